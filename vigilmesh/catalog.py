@@ -36,6 +36,7 @@ TABLE_JOBS = (
     partitioning.shuffled_training_batches,
     partitioning.site_label_skew,
     training.federated_training,
+    training.client_epoch_losses,
     training.federated_training_resume,
     training.federated_training_uniform,
     training.rare_attack_training,
@@ -85,6 +86,7 @@ TABLE_JOBS = (
     login_model.clean_login_log,
     login_model.login_logistic_fit,
     login_model.login_success_classifier,
+    login_model.login_classification_report,
     profiling.table_info,
     profiling.duplicate_row_counts,
     profiling.approx_distinct_counts,
@@ -97,6 +99,7 @@ TABLE_JOBS = (
     profiling.feature_correlations,
     profiling.feature_class_relevance,
     profiling.profile_csv_exports,
+    profiling.load_session_csv,
     report.automatic_profile_report,
     record_streams.stream_ingest_connection_lines,
     record_streams.stream_score_connections,

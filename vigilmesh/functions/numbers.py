@@ -19,11 +19,11 @@ def matches(text: str, pattern: str) -> str:
 
 def is_finite(number: str) -> str:
     """False for null, NaN and infinite values."""
-    return f"coalesce(abs(double({number})) < {INFINITY}, FALSE)"
+    return f"({number} IS NOT NULL AND abs(double({number})) < {INFINITY})"
 
 
 def finite_or_null(number: str) -> str:
-    return f"IF({is_finite(number)}, double({number}), NULL)"
+    return f"IF(abs(double({number})) < {INFINITY}, double({number}), NULL)"
 
 
 def all_finite(numbers: str) -> str:

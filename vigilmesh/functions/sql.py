@@ -44,6 +44,15 @@ def first_that_applies(cases: Mapping[str, str], otherwise: str | None = None) -
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def computed_once(expression: str) -> str:
+    """The expression as a generated column, for one that is long or costly.
+
+    The optimiser copies a projected expression into every later filter, and compiles it into one
+    method with the scan, which can grow too long for the JIT. A generated column escapes both.
+    """
+    return f"explode(array({expression}))"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, one per keyword."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -6,7 +6,6 @@ Every pair uses all rows in which both of its columns have a value.
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilmesh.functions.sql import array_of, named, quoted
 from vigilmesh.operators.columns import stack_numbers
+from vigilmesh.operators.pair_moments import PairMoments, block_moments
 from vigilmesh.operators.profiling import value_bounds
 from vigilmesh.session import checkpoint, local_table
 
@@ -32,14 +32,17 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             for batch in batches
         )
-        parts = (part for block in blocks for part in _block_moments(block))
-        total = reduce(_PairMoments.merge, parts, _PairMoments(*np.zeros((6, len(pairs)))))
+        parts = (part for block in blocks for part in block_moments(block))
+        total = reduce(PairMoments.merge, parts, PairMoments.empty(len(pairs)))
         yield pa.record_batch({"pair": np.arange(len(pairs)), **total._asdict()})
 
-    schema = "pair bigint, " + ", ".join(f"{name} double" for name in _PairMoments._fields)
+    schema = "pair bigint, " + ", ".join(f"{name} double" for name in PairMoments._fields)
     numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{i}" for i, name in enumerate(columns)))
-    # Offsets from the mean of the largest task are exactly 0 for a constant column.
-    offsets = [f"mean_{v} - max_by(mean_{v}, n) OVER (PARTITION BY pair) AS d{v}" for v in "xy"]
+    # A pair has one row per task. Their means are measured from the origin of the largest.
+    offsets = [
+        f"origin_{v} - max_by(origin_{v}, n) OVER (PARTITION BY pair) + offset_{v} AS d{v}"
+        for v in "xy"
+    ]
     merged = {
         a + b: f"sum({a}{b} + n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n)"
         for a, b in ("xx", "yy", "xy")
@@ -142,65 +145,5 @@ def _for_all_pairs(
         [(index, *pair) for index, pair in enumerate(pairs)],
         f"pair bigint, {names[0]} string, {names[1]} string",
     )
-    complete = listing.coalesce(1).join(F.broadcast(figures), "pair", "left")
+    complete = listing.join(F.broadcast(figures), "pair", "left")
     return complete.selectExpr(*names, "coalesce(n, 0) AS n", measure)
-
-
-class _PairMoments(NamedTuple):
-    """Row counts, means and centred sums of products, with one entry per pair of columns."""
-
-    n: np.ndarray
-    mean_x: np.ndarray
-    mean_y: np.ndarray
-    xx: np.ndarray
-    yy: np.ndarray
-    xy: np.ndarray
-
-    def merge(self, other: "_PairMoments") -> "_PairMoments":
-        n = self.n + other.n
-        share = other.n / np.maximum(n, 1)
-        dx, dy = other.mean_x - self.mean_x, other.mean_y - self.mean_y
-        weight = self.n * share
-        return _PairMoments(
-            n,
-            self.mean_x + dx * share,
-            self.mean_y + dy * share,
-            self.xx + other.xx + weight * dx * dx,
-            self.yy + other.yy + weight * dy * dy,
-            self.xy + other.xy + weight * dx * dy,
-        )
-
-
-def _block_moments(block: np.ndarray) -> Iterator[_PairMoments]:
-    """The moments of a block's complete rows, by one matrix product, and of its rows with gaps."""
-    first, second = np.triu_indices(block.shape[1], k=1)
-    finite = np.isfinite(block)
-    complete = finite.all(axis=1)
-    if complete.any():
-        n, mean, centred = _centre(block[complete], finite[complete])
-        sums = centred.T @ centred
-        squares = sums.diagonal()
-        yield _PairMoments(
-            n[first],
-            mean[first],
-            mean[second],
-            squares[first],
-            squares[second],
-            sums[first, second],
-        )
-    gaps, finite = np.where(finite, block, 0.0)[~complete], finite[~complete]
-    step = max(1, 2**18 // len(first))
-    for rows in (slice(start, start + step) for start in range(0, len(gaps), step)):
-        shared = finite[rows][:, first] & finite[rows][:, second]
-        n, mean_x, x = _centre(gaps[rows][:, first], shared)
-        _, mean_y, y = _centre(gaps[rows][:, second], shared)
-        yield _PairMoments(n, mean_x, mean_y, (x * x).sum(0), (y * y).sum(0), (x * y).sum(0))
-
-
-def _centre(values: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each column's count, mean and deviations over its used cells; exact for a constant."""
-    n = used.sum(axis=0)
-    origin = values[used.argmax(axis=0), np.arange(values.shape[1])]
-    offsets = (values - origin) * used
-    shift = offsets.sum(axis=0) / np.maximum(n, 1)
-    return n, origin + shift, (offsets - shift) * used

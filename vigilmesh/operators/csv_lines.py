@@ -10,11 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from vigilmesh.functions.numbers import parse_double, parse_long, weighted_mean
-from vigilmesh.functions.sql import first_that_applies, literal, named
+from vigilmesh.functions.sql import computed_once, first_that_applies, literal, named, quoted
 from vigilmesh.functions.text import csv_fields, is_csv_record, null_if_missing
-from vigilmesh.operators.lookups import lookup_join
+from vigilmesh.operators.lookups import lookup_joiner
 from vigilmesh.session import checkpoint
 
+MAX_COLUMNS = 10_000
+
 
 class CsvLines(NamedTuple):
     """Readable lines, with ``header`` and ``fields``; and malformed ones, with a ``reason``."""
@@ -44,15 +46,17 @@ def parse_csv_lines(lines: DataFrame) -> CsvLines:
             "width": "size(fields) != size(header)",
         }
     )
-    data_lines = lines.where("line_no > 1 AND line != ''").distinct()
-    judged = (
-        lookup_join(data_lines, headers, ["file_id"], "left")
-        .selectExpr("*", f"explode(array({csv_fields('line')})) AS fields")
-        .selectExpr("*", f"{reason} AS reason")
-    )
+    with_header = lookup_joiner(headers, ["file_id"], "left")
+
+    def judge(body: DataFrame) -> DataFrame:
+        split = with_header(body).selectExpr("*", f"{computed_once(csv_fields('line'))} AS fields")
+        return split.selectExpr("*", f"{reason} AS reason")
+
+    # Copies are dropped where the rows are smallest: as raw lines, or once only the faulty remain.
+    body = lines.where("line_no > 1 AND line != ''")
     return CsvLines(
-        records=judged.where("reason IS NULL").drop("line", "reason"),
-        malformed=judged.where("reason IS NOT NULL").drop("header", "fields"),
+        records=judge(body.distinct()).where("reason IS NULL").drop("line", "reason"),
+        malformed=judge(body).where("reason IS NOT NULL").drop("header", "fields").distinct(),
     )
 
 
@@ -61,15 +65,35 @@ def select_fields(records: DataFrame, keep: Sequence[str], sources: Mapping[str,
 
     Missing marks and columns that a file lacks give null.
     """
+    names = {quoted(name): source for name, source in sources.items()}
     picked = [
         f"get(fields, int(array_position(header, {literal(source)})) - 1) AS {name}"
-        for name, source in sources.items()
+        for name, source in names.items()
     ]
     return records.selectExpr(*keep, *picked).selectExpr(
-        *keep, *(f"{null_if_missing(name)} AS {name}" for name in sources)
+        *keep, *(f"{null_if_missing(name)} AS {name}" for name in names)
     )
 
 
+def select_typed_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Make one column, of the type inferred from all lines, per name that any header holds.
+
+    Columns are in alphabetical order. A name that is empty, or taken but for its case, gets a
+    trailing underscore.
+    """
+    values = stack_fields(records, []).selectExpr("column_name", f"{null_if_missing('val')} AS val")
+    types = inferred_types(values)
+    sources, taken = {}, {"", *(name.lower() for name in keep)}
+    for header in sorted(types):
+        name = header
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        sources[name] = header
+    casts = (f"CAST({quoted(c)} AS {types[h]}) AS {quoted(c)}" for c, h in sources.items())
+    return select_fields(records, keep, sources).selectExpr(*keep, *casts)
+
+
 def stack_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per field, with its ``column_name`` and its text ``val``."""
     return (
@@ -93,6 +117,15 @@ def inferred_type(text: str) -> str:
     )
 
 
+def inferred_types(values: DataFrame) -> dict[str, str]:
+    """The type of each column of a table of ``column_name`` and text ``val``."""
+    types = values.groupBy("column_name").agg(*named(kind=inferred_type("val")))
+    found = types.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files name over {MAX_COLUMNS} columns; do they all have a header?")
+    return dict(found)
+
+
 def profile_fields(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Infer the type of each column of ``stack_fields``, and count and summarise its values."""
     texts = (

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from vigilmesh.domain import CLASSES, FEATURES
-from vigilmesh.operators.columns import text_columns
-from vigilmesh.operators.scaling import FeatureScale, fit_scales, standardized
+from vigilmesh.functions.sql import array_of, computed_once, named, quoted
+from vigilmesh.operators.columns import name_at, text_columns
+from vigilmesh.operators.scaling import FeatureScale, fit_scales, pooled_scale, standardized
 from vigilmesh.operators.vocabulary import Vocabulary
+from vigilmesh.session import INLINE_ENTRIES
 
 
 def text_features(records: DataFrame, features: Sequence[str] = FEATURES) -> list[str]:
@@ -30,9 +32,16 @@ class FeatureState:
     ) -> "FeatureState":
         """Fit the vocabularies on all records, and the scaler on the ``training`` ones.
 
-        Test records are in the vocabularies so that a service which only they use has a code.
+        Features must be complete. Test records are in the vocabularies so that a service which
+        only they use has a code. With small vocabularies one scan is enough, because the scale of
+        a code follows from how often each value occurs.
         """
-        vocabulary = Vocabulary.fit(records, text_features(records, features))
+        texts = text_features(records, features)
+        most = len(features) - len(texts) + INLINE_ENTRIES.of(records.sparkSession)
+        summary = _summarize(records, features, texts, training).take(most + 1) if texts else []
+        if 0 < len(summary) <= most:
+            return cls(*_fit_from_summary(summary, features, texts))
+        vocabulary = Vocabulary.fit(records, texts)
         encoded = vocabulary.encode(records.where(training), strict=False)
         return cls(vocabulary, fit_scales(encoded, features))
 
@@ -42,4 +51,41 @@ class FeatureState:
 
     def standardize(self, encoded: DataFrame) -> DataFrame:
         """Add the ``features`` vector to records whose text features are codes already."""
-        return encoded.selectExpr("*", f"{standardized(self.scales)} AS features")
+        return encoded.selectExpr("*", f"{computed_once(standardized(self.scales))} AS features")
+
+
+def _summarize(
+    records: DataFrame, features: Sequence[str], texts: Sequence[str], training: str
+) -> DataFrame:
+    """Training counts per text value, and training moments of each numeric feature's non-zeros.
+
+    Most counters and rates are 0, so leaving zeros out skips most of the aggregation.
+    """
+    numbers = [feature for feature in features if feature not in texts]
+    vector = array_of(["1D"] * len(texts) + [f"double({quoted(name)})" for name in numbers])
+    text = " ".join(f"WHEN {pos} THEN {quoted(name)}" for pos, name in enumerate(texts))
+    mean = "IF(var_pop(value) = 0, max(value), avg(value))"
+    return (
+        records.selectExpr(
+            *map(quoted, texts), f"{training} AS trains", f"posexplode({vector}) AS (pos, value)"
+        )
+        .where(f"value != 0 AND (trains OR pos < {len(texts)})")
+        .groupBy("pos", *named(val=f"CASE pos {text} ELSE '' END"))
+        .agg(*named(n="count_if(trains)", mean=mean, variance="var_pop(value)"))
+        .selectExpr(f"{name_at([*texts, *numbers])} AS feature", "val", "n", "mean", "variance")
+    )
+
+
+def _fit_from_summary(
+    summary: list[Row], features: Sequence[str], texts: Sequence[str]
+) -> tuple[Vocabulary, tuple[FeatureScale, ...]]:
+    uses = {(row.feature, row.val): row.n for row in summary if row.feature in texts}
+    vocabulary = Vocabulary.of_values(uses, texts)
+    n_train = sum(n for (feature, _), n in uses.items() if feature == texts[0])
+    parts = {feature: [] if feature in texts else [(n_train, 0, 0)] for feature in features}
+    for feature, val, code in vocabulary.entries:
+        parts[feature].append((uses[feature, val], code, 0))
+    for feature, _, n, mean, variance in summary:
+        if feature not in texts:
+            parts[feature] = [(n, mean, variance), (n_train - n, 0, 0)]
+    return vocabulary, tuple(pooled_scale(feature, parts[feature]) for feature in features)

@@ -40,7 +40,7 @@ def train_full_batch(
         for _ in range(descent.epochs):
             gradients = _mean_gradients(blocks, assignment, local)
             for client, gradient in gradients.items():
-                descent.step(local[client], velocity[client], gradient.params)
+                descent.step(local[client].params, velocity[client], gradient.params)
         trained = [local[client].params for client in gradients]
         sizes = [gradient.n_examples for gradient in gradients.values()]
         shared = Network(shared.layers, np.average(trained, axis=0, weights=sizes))

@@ -1,6 +1,6 @@
 """Joins to lookup tables whose size is not known in advance and whose keys may be hot."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,11 +53,23 @@ def lookup_join(
     The lookup is measured first, so it should be a stored or checkpointed table. It is broadcast
     if it is small. Otherwise both sides are shuffled, and hot keys are spread over many tasks.
     """
-    if estimated_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return lookup_joiner(lookup, keys, how)(rows)
+
+
+def lookup_joiner(
+    lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """``lookup_join`` as a function of the rows, for a lookup that is used more than once."""
+    is_small = estimated_bytes(lookup) <= BROADCAST_BYTES.of(lookup.sparkSession)
+
+    def join(rows: DataFrame) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(lookup), list(keys), how)
+        if rows.isStreaming:
+            return rows.join(lookup, list(keys), how)
+        return _salted_join(rows, lookup, list(keys), how)
+
+    return join
 
 
 def estimated_bytes(df: DataFrame) -> int:

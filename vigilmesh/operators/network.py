@@ -10,8 +10,6 @@ import pyarrow as pa
 
 from vigilmesh.domain import BATCH_SIZE
 
-Layer = tuple[np.ndarray, np.ndarray]
-
 
 def tensor_sizes(layers: Sequence[int]) -> list[int]:
     """The number of weights and then of biases, layer by layer."""
@@ -27,7 +25,10 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Layer widths and one vector of parameters: per layer, weights row by row, then biases."""
+    """Layer widths and one vector of parameters: per layer, weights row by row, then biases.
+
+    All arithmetic is done in the precision of that vector.
+    """
 
     layers: tuple[int, ...]
     params: np.ndarray
@@ -46,20 +47,26 @@ class Network:
         ]
         return cls(tuple(layers), np.concatenate(draws))
 
-    def tensors(self) -> list[Layer]:
+    def tensors(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's weight matrix and biases, as views of ``params``."""
         parts = np.split(self.params, np.cumsum(tensor_sizes(self.layers))[:-1])
         return [(flat.reshape(len(bias), -1), bias) for flat, bias in zip(parts[::2], parts[1::2])]
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        return _forward(self.tensors(), features)[-1]
+        *hidden, (last_weights, last_bias) = self.tensors()
+        values = features.astype(self.params.dtype)
+        for weights, bias in hidden:
+            values = np.maximum(values @ weights.T + bias, 0)
+        return values @ last_weights.T + last_bias
 
     def gradient_sum(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the cross-entropy summed over the records."""
-        gradient = Network.zeros(self.layers)
-        targets, shares = np.eye(self.layers[-1])[classes], np.ones((len(classes), 1))
-        _backward(self.tensors(), gradient.tensors(), features, targets, shares)
-        return gradient.params
+        work = _Workspace(self, len(classes))
+        targets = np.eye(self.layers[-1])[:, classes]
+        inputs = np.column_stack([features, np.ones(len(classes))]).T
+        gradient = np.empty_like(self.params)
+        gradient[work.order] = work.gradient(inputs, targets, 1.0, np.empty(targets.shape))
+        return gradient
 
 
 @dataclass(frozen=True)
@@ -72,67 +79,83 @@ class Descent:
     momentum: float = 0.9
     class_weights: tuple[float, ...] | None = None
 
-    def __post_init__(self) -> None:
-        if self.epochs < 1 or self.batch_size < 1:
-            raise ValueError("epochs and batch size must be at least 1")
-
-    def step(self, network: Network, velocity: np.ndarray, gradient: np.ndarray) -> None:
-        """Update the velocity and the network in place."""
+    def step(self, params: np.ndarray, velocity: np.ndarray, gradient: np.ndarray) -> None:
+        """Update the velocity and the parameters in place."""
         velocity *= self.momentum
         velocity += gradient
-        np.subtract(network.params, self.learning_rate * velocity, out=network.params)
+        params -= self.learning_rate * velocity
 
     def sweep(
         self, network: Network, velocity: np.ndarray, features: np.ndarray, classes: np.ndarray
     ) -> float:
-        """Take one step per batch of the records, in their order; sum the losses before each."""
-        starts = np.arange(0, len(classes), self.batch_size)
-        weights = np.array(self.class_weights or [1.0] * network.layers[-1])[classes]
-        batch_weights = np.add.reduceat(weights, starts)[np.arange(len(classes)) // self.batch_size]
-        shares = (weights / batch_weights)[:, None]
-        targets = np.eye(network.layers[-1])[classes] * shares
-
-        gradient = Network.zeros(network.layers)
-        tensors, slopes = network.tensors(), gradient.tensors()
-        loss = 0.0
-        for start in starts.tolist():
-            batch = slice(start, start + self.batch_size)
-            loss += _backward(tensors, slopes, features[batch], targets[batch], shares[batch])
-            self.step(network, velocity, gradient.params)
-        return float(loss)
-
-
-def _forward(tensors: list[Layer], features: np.ndarray) -> list[np.ndarray]:
-    """The input of every layer, followed by the logits."""
-    values = [features.astype(np.float64)]
-    for depth, (weights, bias) in enumerate(tensors, start=1):
-        output = values[-1].dot(weights.T)
-        output += bias
-        values.append(np.maximum(output, 0.0, out=output) if depth < len(tensors) else output)
-    return values
-
-
-def _backward(
-    tensors: list[Layer],
-    slopes: list[Layer],
-    features: np.ndarray,
-    targets: np.ndarray,
-    shares: np.ndarray,
-) -> float:
-    """Return the loss and write its gradient to ``slopes``.
-
-    ``shares`` holds each record's weight in the loss, and ``targets`` that weight at its class.
+        """Take one step per batch of the records, in their order, changing both in place.
+
+        Returns the sum of the batches' losses, each taken before its step.
+        """
+        precision = network.params.dtype
+        weights = np.diag(self.class_weights or [1.0] * network.layers[-1]).astype(precision)
+        inputs = self._batches(np.column_stack([features, np.ones(len(classes), precision)]))
+        targets = self._batches(weights[classes])
+        targets /= targets.sum(axis=(1, 2), keepdims=True)
+        shares, logits = targets.sum(axis=1), np.empty_like(targets)
+
+        work = _Workspace(network, self.batch_size)
+        speed = velocity[work.order]
+        for batch in zip(inputs.astype(precision, copy=False), targets, shares, logits):
+            self.step(work.params, speed, work.gradient(*batch))
+        network.params[work.order], velocity[work.order] = work.params, speed
+
+        log_odds = logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        return -float((targets * log_odds).sum(dtype=np.float64))
+
+    def _batches(self, rows: np.ndarray) -> np.ndarray:
+        """One matrix per batch with a column per record; zeros fill the last, and weigh nothing."""
+        padded = np.pad(rows, ((0, -len(rows) % self.batch_size), (0, 0)))
+        return padded.reshape(-1, self.batch_size, rows.shape[1]).transpose(0, 2, 1).copy()
+
+
+class _Workspace:
+    """A copy of a network, laid out so that a step costs few NumPy calls and no allocation.
+
+    A layer's biases are the last column of its matrix, and its input ends in a row of ones.
+    ``order`` gives the position in ``Network.params`` of each parameter here.
     """
-    *inputs, logits = _forward(tensors, features)
-    logits -= logits.max(axis=1, keepdims=True)
-    odds = np.exp(logits)
-    totals = odds.sum(axis=1, keepdims=True)
-    error = odds * (shares / totals) - targets
-    for depth in reversed(range(len(tensors))):
-        weight_slope, bias_slope = slopes[depth]
-        error.T.dot(inputs[depth], out=weight_slope)
-        error.sum(axis=0, out=bias_slope)
-        if depth:
-            error = error.dot(tensors[depth][0])
-            error *= inputs[depth] > 0
-    return np.vdot(shares, np.log(totals)) - np.vdot(targets, logits)
+
+    def __init__(self, network: Network, batch_size: int):
+        positions = Network(network.layers, np.arange(len(network.params))).tensors()
+        layers = [np.column_stack(tensors) for tensors in positions]
+        ends = np.cumsum([layer.size for layer in layers])
+        self.order = np.concatenate(layers, axis=None)
+        self.params = network.params[self.order]
+        self._gradient = np.empty_like(self.params)
+        self._matrices, self._slopes = (
+            [part.reshape(layer.shape) for part, layer in zip(np.split(vector, ends), layers)]
+            for vector in (self.params, self._gradient)
+        )
+        self._hidden = [
+            np.ones((width + 1, batch_size), self.params.dtype) for width in network.layers[1:-1]
+        ]
+
+    def gradient(
+        self, batch: np.ndarray, targets: np.ndarray, shares: np.ndarray | float, logits: np.ndarray
+    ) -> np.ndarray:
+        """The gradient of the batch's loss; ``logits`` gets the scores less each record's largest.
+
+        ``shares`` holds each record's weight in the loss, and ``targets`` that weight at its class.
+        """
+        inputs = [batch, *self._hidden]
+        for matrix, below, above in zip(self._matrices, inputs, self._hidden):
+            units = matrix.dot(below, out=above[:-1])
+            np.maximum(units, 0.0, out=units)
+        self._matrices[-1].dot(inputs[-1], out=logits)
+        logits -= np.maximum.reduce(logits)
+        error = np.exp(logits)
+        error *= shares / np.add.reduce(error)
+        error -= targets
+        for depth in range(len(inputs) - 1, 0, -1):
+            error.dot(inputs[depth].T, out=self._slopes[depth])
+            error = self._matrices[depth].T.dot(error)
+            error *= inputs[depth] > 0.0
+            error = error[:-1]
+        error.dot(batch.T, out=self._slopes[0])
+        return self._gradient

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from vigilmesh.domain import FEATURES, NUMERIC_FEATURES, RECORD_WIDTH, TEXT_FEATURES
 from vigilmesh.functions.numbers import DECIMAL_PATTERN, INFINITY
-from vigilmesh.functions.sql import first_that_applies, literal, named
+from vigilmesh.functions.sql import computed_once, first_that_applies, literal, named
 from vigilmesh.operators.lookups import Lookup, lookup_join
 from vigilmesh.operators.taxonomy import with_category
 from vigilmesh.operators.vocabulary import Vocabulary
@@ -19,20 +19,32 @@ HAS_CONTENT = "line != ''"
 FEATURE_HEADER = ",".join(FEATURES)
 
 # A record starts with one number, three texts and 37 more numbers.
-_FEATURES_PATTERN = rf"\A{DECIMAL_PATTERN}(?:,[^,]*+){{3}}(?:,{DECIMAL_PATTERN}){{37}}(?:,|\z)"
-_NUMBERS = "try_cast(concat(slice(fields, 1, 1), slice(fields, 5, 37)) AS ARRAY<DOUBLE>)"
+_RECORD_START = r"\A{number}(?:,[^,]*+){{3}}(?:,{number}){{37}}(?:,|\z)"
+_NUMBERS = (
+    "try_cast(array_prepend(slice(split(get(head, 4), ','), 1, 37), get(head, 0)) AS ARRAY<DOUBLE>)"
+)
+
+# Without an exponent, 300 digits are always finite, so most lines are judged without parsing.
+_PLAIN_NUMBER = r"[+-]?[0-9]{1,300}+(?:\.[0-9]++)?+"
 _HAS_SOUND_NUMBERS = (
-    f"(line RLIKE {literal(_FEATURES_PATTERN)}"
-    f" AND NOT arrays_overlap({_NUMBERS}, array({INFINITY}, -{INFINITY})))"
+    f"(line RLIKE {literal(_RECORD_START.format(number=_PLAIN_NUMBER))}"
+    f" OR (line RLIKE {literal(_RECORD_START.format(number=DECIMAL_PATTERN))}"
+    f" AND NOT arrays_overlap({_NUMBERS}, array({INFINITY}, -{INFINITY}))))"
 )
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the line's ``fields``, its text features and its ``label``."""
-    texts = [f"get(fields, {FEATURES.index(name)}) AS {name}" for name in TEXT_FEATURES]
-    # A generated column is computed once; a projected one is inlined into every later filter.
-    split = lines.selectExpr("*", "explode(array(split(line, ','))) AS fields")
-    return split.selectExpr("*", *texts, f"get(fields, {len(FEATURES)}) AS label")
+    """Add the line's ``width``, its text features, and its last field but one as ``label``.
+
+    Only the ``head`` of the line is split; its numbers stay in one piece until they are needed.
+    """
+    texts = [f"get(head, {FEATURES.index(name)}) AS {name}" for name in TEXT_FEATURES]
+    return lines.selectExpr("*", computed_once("split(line, ',', 5)") + " AS head").selectExpr(
+        "*",
+        *texts,
+        "octet_length(line) - octet_length(replace(line, ',', '')) + 1 AS width",
+        "substring_index(substring_index(line, ',', -2), ',', 1) AS label",
+    )
 
 
 def typed_records(split: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
@@ -41,22 +53,25 @@ def typed_records(split: DataFrame, before: Sequence[str], after: Sequence[str]
         name if name in TEXT_FEATURES else f"get(numbers, {NUMERIC_FEATURES.index(name)}) AS {name}"
         for name in FEATURES
     ]
-    return split.selectExpr("*", f"{_NUMBERS} AS numbers").selectExpr(*before, *features, *after)
+    parsed = split.selectExpr("*", f"{computed_once(_NUMBERS)} AS numbers")
+    return parsed.selectExpr(*before, *features, *after)
 
 
 def check_delivered_lines(lines: DataFrame, taxonomy: Lookup) -> DataFrame:
     """Split training or test lines; add ``category``, three fault flags and the first ``fault``."""
-    full_width = f"size(fields) = {RECORD_WIDTH}"
     has_texts = " AND ".join(f"{name} != ''" for name in TEXT_FEATURES)
-    flags = {
-        "wrong_width": f"{HAS_CONTENT} AND NOT {full_width}",
-        "bad_features": f"{full_width} AND NOT ({has_texts} AND {_HAS_SOUND_NUMBERS})",
-        "bad_label": f"{full_width} AND category IS NULL",
-    }
-    fault = first_that_applies(dict(zip(("width", "feature", "label"), flags.values())))
-    return with_category(split_lines(lines), taxonomy).selectExpr(
-        "*", *(f"{test} AS {flag}" for flag, test in flags.items()), f"{fault} AS fault"
+    flags = (
+        f"struct({HAS_CONTENT} AND width != {RECORD_WIDTH} AS wrong_width, "
+        f"width = {RECORD_WIDTH} AND NOT ({has_texts} AND {_HAS_SOUND_NUMBERS}) AS bad_features, "
+        f"width = {RECORD_WIDTH} AND category IS NULL AS bad_label)"
+    )
+    fault = first_that_applies(
+        {"width": "flags.wrong_width", "feature": "flags.bad_features", "label": "flags.bad_label"}
+    )
+    flagged = with_category(split_lines(lines), taxonomy).selectExpr(
+        "*", f"{computed_once(flags)} AS flags"
     )
+    return flagged.selectExpr("* EXCEPT (flags)", "flags.*", f"{fault} AS fault")
 
 
 def delivery_verdicts(checked: DataFrame) -> DataFrame:
@@ -91,7 +106,7 @@ def check_upload_lines(
     """Split uploaded lines, encode their text features, and add each line's first ``fault``."""
     fault = first_that_applies(
         {
-            "width": f"size(fields) != {width}",
+            "width": f"width != {width}",
             "unseen": " OR ".join(f"{name} IS NULL" for name in TEXT_FEATURES),
             "number": f"NOT {_HAS_SOUND_NUMBERS}",
         }

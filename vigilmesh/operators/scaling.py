@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilmesh.functions.sql import array_of, literal, named, quoted
 from vigilmesh.operators.columns import name_at, stack_numbers
 
+_NO_RECORDS = "there are no training records to fit the scaler on"
+
 
 class FeatureScale(NamedTuple):
     feature: str
@@ -52,10 +55,21 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> tuple[FeatureScale, ...
     fitted = with_scale(feature_moments(df, columns)).selectExpr(*FeatureScale._fields)
     scales = {row.feature: FeatureScale(*row) for row in fitted.collect()}
     if len(scales) < len(columns):
-        raise ValueError("there are no training records to fit the scaler on")
+        raise ValueError(_NO_RECORDS)
     return tuple(scales[column] for column in columns)
 
 
+def pooled_scale(feature: str, parts: Sequence[tuple[int, float, float]]) -> FeatureScale:
+    """A feature's scale from the count, mean and variance of disjoint parts of its values."""
+    filled = [part for part in parts if part[0]]
+    if not filled:
+        raise ValueError(_NO_RECORDS)
+    counts, means, variances = np.array(filled, dtype=float).T
+    mean = np.average(means, weights=counts) if len(filled) > 1 else means[0]
+    variance = np.average(variances + (means - mean) ** 2, weights=counts)
+    return FeatureScale(feature, float(mean), float(np.sqrt(variance)) or 1.0)
+
+
 def standardized(scales: Sequence[FeatureScale]) -> str:
     """SQL: the feature vector, computed in double precision and rounded to 32-bit floats."""
     return array_of(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vigilmesh.domain import ATTACKS, FEATURES
 from vigilmesh.functions.classes import class_code
-from vigilmesh.functions.sql import first_that_applies, named, quoted
+from vigilmesh.functions.sql import computed_once, first_that_applies, named, quoted
 from vigilmesh.operators.columns import is_complete
 from vigilmesh.operators.lookups import Lookup
 
@@ -55,7 +55,7 @@ def unusable_records(
         }
     )
     judged = with_category(records, taxonomy).selectExpr(
-        "* EXCEPT (category)", f"{reason} AS reason"
+        "* EXCEPT (category)", f"{computed_once(reason)} AS reason"
     )
     return judged.where("reason IS NOT NULL")
 

@@ -1,6 +1,6 @@
 """Ordinal vocabularies: a text's code is its rank, in code-point order, within its column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +43,15 @@ class Vocabulary:
         few = _all_if_few(values)
         if few is None:
             return cls(tuple(columns), checkpoint(assign_codes(values)))
+        return cls.of_values(few, columns)
+
+    @classmethod
+    def of_values(cls, values: Collection[tuple[str, str]], columns: Sequence[str]) -> "Vocabulary":
+        """Number a few distinct pairs of a column name and a value."""
         entries = [
             (column, val, code)
             for column in columns
-            for code, val in enumerate(sorted(val for name, val in few if name == column))
+            for code, val in enumerate(sorted(val for name, val in values if name == column))
         ]
         return cls(tuple(columns), entries)
 
@@ -59,7 +64,7 @@ class Vocabulary:
     def to_table(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.entries, DataFrame):
             return self.entries
-        return local_table(spark, self.entries, VOCABULARY_SCHEMA).coalesce(1)
+        return local_table(spark, self.entries, VOCABULARY_SCHEMA)
 
     def encode(
         self, df: DataFrame, outputs: Mapping[str, str] | None = None, strict: bool = True

@@ -69,7 +69,9 @@ def record_store(spark: SparkSession, folder: str) -> DeliveryStore:
 
 def load_lines(lines: DataFrame, taxonomy: Lookup, store: DeliveryStore) -> None:
     """Judge every file of a table of lines, and save the outcome as one delivery."""
-    verdicts = checkpoint(delivery_verdicts(check_delivered_lines(lines, taxonomy)))
+    # The quarantine holds the unknown labels line by line, so they need not be gathered per file.
+    counts = delivery_verdicts(check_delivered_lines(lines, taxonomy)).drop("unmapped")
+    verdicts = checkpoint(counts)
     sound, refused = lines_by_verdict(lines, verdicts, "file_id")
     records = typed_records(
         with_category(split_lines(sound.distinct()), taxonomy),
@@ -81,4 +83,7 @@ def load_lines(lines: DataFrame, taxonomy: Lookup, store: DeliveryStore) -> None
 
 
 def stored_records(store: DeliveryStore) -> DataFrame:
-    return store.accepted().selectExpr(*_LINE_COLUMNS, f"* EXCEPT ({', '.join(_LINE_COLUMNS)})")
+    """The current records, with ``is_test`` turned back from a folder name into its column."""
+    return store.accepted().selectExpr(
+        "file_id", "line_no", "boolean(is_test) AS is_test", "* EXCEPT (file_id, line_no, is_test)"
+    )

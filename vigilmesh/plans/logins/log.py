@@ -6,12 +6,12 @@ from vigilmesh.domain import DEFAULT_SEED
 from vigilmesh.functions.numbers import parse_long
 from vigilmesh.functions.sql import named
 from vigilmesh.functions.text import normalized, yes_no_flag
-from vigilmesh.operators.csv_lines import parse_csv_lines, select_fields
+from vigilmesh.operators.csv_lines import select_fields
 from vigilmesh.operators.profiling import first_seen, preview, ranked_value_counts
 from vigilmesh.operators.sketches import frequent_value_estimates
 from vigilmesh.operators.splits import exact_holdout, stable_holdout
-from vigilmesh.session import new_folder, run_together
-from vigilmesh.sources.csv_files import read_csv, write_csv
+from vigilmesh.session import new_folder
+from vigilmesh.sources.csv_files import read_csv, write_csv, write_from_csv_lines
 from vigilmesh.sources.tables import read_table, write_table
 from vigilmesh.sources.text_files import read_lines
 
@@ -37,13 +37,14 @@ _DESCRIBED = ("success", "username", "ip_address")
 
 def load_login_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the login exports of ``csv_lines`` into one typed table; quarantine malformed lines."""
+    output = output or new_folder(spark, "logins")
     lines = read_table(spark, tables, "csv_lines").where("dataset = 'logins'").drop("dataset")
-    return _load_logins(lines, output or new_folder(spark, "logins"))
+    return write_from_csv_lines(lines, _typed_logins, output, "logins")
 
 
 def load_login_folder(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Load a folder of login exports, each file by its own header, as ``load_login_csv`` does."""
-    return _load_logins(read_lines(spark, exports), output)
+    return write_from_csv_lines(read_lines(spark, exports), _typed_logins, output, "logins")
 
 
 def export_login_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -122,14 +123,7 @@ def with_outcome(log: DataFrame) -> DataFrame:
     return log.selectExpr("*", f"{yes_no_flag('success')} AS outcome")
 
 
-def _load_logins(lines: DataFrame, output: str) -> DataFrame:
-    records, malformed = parse_csv_lines(lines)
+def _typed_logins(records: DataFrame) -> DataFrame:
     typed = [f"{parse_long(c)} AS {c}" if c in _COUNTERS else c for c in _CSV_HEADERS]
     line_id = ["file_id", "line_no"]
-    logins = select_fields(records, line_id, _CSV_HEADERS).selectExpr(*line_id, *typed)
-    written, _ = run_together(
-        lines.sparkSession,
-        lambda: write_table(logins, f"{output}/logins"),
-        lambda: write_table(malformed, f"{output}/malformed_lines"),
-    )
-    return written
+    return select_fields(records, line_id, _CSV_HEADERS).selectExpr(*line_id, *typed)

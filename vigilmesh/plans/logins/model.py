@@ -96,6 +96,15 @@ def login_success_classifier(
     return predictions
 
 
+def login_classification_report(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Give held-out precision, recall and F1 of ``login_success_classifier``, per outcome."""
+    output = output or new_folder(spark, "login-classifier")
+    login_success_classifier(spark, tables, output)
+    return spark.read.parquet(f"{output}/held_out_report")
+
+
 def _fit_and_save(entries: DataFrame, output: str) -> LogisticModel:
     model = LogisticModel.fit(entries, LOGIN_FEATURES, "success")
     write_json(entries.sparkSession, f"{output}/model.json", asdict(model))

@@ -10,7 +10,7 @@ from vigilmesh.domain import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from vigilmesh.functions.sql import literal
 from vigilmesh.operators.associations import correlations, uncertainties, variance_ratios
 from vigilmesh.operators.columns import numeric_columns, text_columns
-from vigilmesh.operators.csv_lines import parse_csv_lines, profile_fields, stack_fields
+from vigilmesh.operators.csv_lines import profile_fields, select_typed_fields, stack_fields
 from vigilmesh.operators.profiling import (
     column_info,
     duplicate_counts,
@@ -21,7 +21,8 @@ from vigilmesh.operators.profiling import (
 from vigilmesh.operators.sketches import distinct_estimates, quantile_estimates
 from vigilmesh.plans.inputs import training_connections
 from vigilmesh.session import new_folder, run_together
-from vigilmesh.sources.tables import read_as_stored, read_table, write_table
+from vigilmesh.sources.csv_files import write_from_csv_lines
+from vigilmesh.sources.tables import read_as_stored, read_table
 from vigilmesh.sources.text_files import read_lines
 
 _SESSION_CATEGORIES = ("transport", "cipher", "agent")
@@ -120,15 +121,19 @@ def profile_csv_folder(spark: SparkSession, exports: str, output: str) -> DataFr
     return _profile_lines(lines, output)
 
 
+def load_session_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Load the session exports of ``csv_lines`` into one table, finding its columns and types."""
+    output = output or new_folder(spark, "sessions")
+    lines = read_table(spark, tables, "csv_lines").where("dataset = 'sessions'").drop("dataset")
+    typed = partial(select_typed_fields, keep=["file_id", "line_no"])
+    return write_from_csv_lines(lines, typed, output, "sessions")
+
+
 def _profile_lines(lines: DataFrame, output: str) -> DataFrame:
-    records, malformed = parse_csv_lines(lines)
-    profile = profile_fields(stack_fields(records, ["dataset"]), by=["dataset"])
-    written, _ = run_together(
-        lines.sparkSession,
-        lambda: write_table(profile, f"{output}/column_profile"),
-        lambda: write_table(malformed, f"{output}/malformed_lines"),
-    )
-    return written
+    def profile(records: DataFrame) -> DataFrame:
+        return profile_fields(stack_fields(records, ["dataset"]), by=["dataset"])
+
+    return write_from_csv_lines(lines, profile, output, "column_profile")
 
 
 def _per_table(

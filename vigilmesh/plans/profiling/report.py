@@ -7,38 +7,38 @@ The report is one long table, so that it can be filtered, charted or compared wi
     metric        which figure the row holds
     other_column  the second column of an association
     place         the bin of a histogram, or the rank of a value
-    text_value, number_value, n
+    text_value    a listed text value, or the stored type of a column
+    number_value  the figure, a listed number, or the lower edge of a bin
+    n             the rows with that value, in that bin, or behind that association
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import permutations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.functions.sql import array_of, literal, named, quoted
 from vigilmesh.operators.associations import correlations, uncertainties, variance_ratios
-from vigilmesh.operators.columns import is_present, numeric_columns
+from vigilmesh.operators.columns import is_present, numeric_columns, stack_texts
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.profiling import (
-    column_info,
     duplicate_counts,
     extreme_values,
     histograms,
     number_summaries,
-    text_counts,
 )
 from vigilmesh.session import local_table, new_folder, run_together
 from vigilmesh.sources.csv_files import read_csv
 from vigilmesh.sources.tables import read_as_stored, write_table
 
-# A number with no more distinct values than this is a code or a flag, not a quantity.
-MAX_NUMERIC_CATEGORIES = 10
+# A column with no more distinct values than this holds codes or flags, even if they are numbers.
+FEW_VALUES = 10
 # A text whose values repeat less often than this on average is an identifier or prose.
 MIN_CATEGORY_REPEATS = 3
 
 _REPORT_TYPES = {
-    "section": "string",
     "column_name": "string",
     "metric": "string",
     "other_column": "string",
@@ -49,6 +49,23 @@ _REPORT_TYPES = {
 }
 
 
+class ColumnFacts(NamedTuple):
+    name: str
+    data_type: str
+    is_number: bool
+    n_present: int = 0
+    n_missing: int = 0
+    n_distinct: int = 0
+
+    @property
+    def kind(self) -> str:
+        if self.n_distinct <= FEW_VALUES:
+            return "categorical"
+        if self.is_number:
+            return "numeric"
+        return "categorical" if self.n_present >= MIN_CATEGORY_REPEATS * self.n_distinct else "text"
+
+
 def automatic_profile_report(
     spark: SparkSession, tables: str, output: str | None = None, table: str = "net_sessions"
 ) -> DataFrame:
@@ -59,126 +76,108 @@ def automatic_profile_report(
 
 def csv_profile_report(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Write the same report for CSV files that share a header, inferring their types first."""
-    return write_table(profile_report(read_csv(spark, exports)), f"{output}/report")
+    typed = write_table(read_csv(spark, exports), f"{output}/typed_rows")
+    return write_table(profile_report(typed), f"{output}/report")
 
 
 def profile_report(df: DataFrame) -> DataFrame:
     """Decide each column's kind, and describe it with the figures that suit that kind."""
-    cardinalities = _cardinalities(df)
-    numbers = numeric_columns(df)
-    kinds = {
-        column: _kind(column in numbers, *cardinality)
-        for column, cardinality in cardinalities.items()
-    }
-    distinct = local_table(
-        df.sparkSession,
-        [(column, n_distinct) for column, (_, n_distinct) in cardinalities.items()],
-        "column_name string, n_distinct bigint",
-    )
-    sections = run_together(
-        df.sparkSession,
-        lambda: _figures(distinct.coalesce(1), "columns"),
-        *_table_sections(df),
-        *_distribution_sections(df, [c for c, kind in kinds.items() if kind == "numeric"]),
-        *_association_sections(df, kinds),
+    facts = column_facts(df)
+    numeric = [column.name for column in facts if column.kind == "numeric"]
+    # A column with one value, or none, can tell nothing about another.
+    categorical = [c.name for c in facts if c.kind == "categorical" and c.n_distinct > 1]
+    sections = [
+        partial(_table_section, df),
+        partial(_columns_section, df.sparkSession, facts),
+        partial(_values_section, df, numeric),
+    ]
+    if numeric:
+        sections.append(partial(_summary_section, df, numeric))
+        sections.append(partial(_histogram_section, df, numeric))
+    if len(numeric) > 1:
+        sections.append(lambda: _associations("pearson", correlations(df, numeric)))
+    if len(categorical) > 1:
+        pairs = list(permutations(categorical, 2))
+        sections.append(lambda: _associations("uncertainty", uncertainties(df, pairs)))
+    if numeric and categorical:
+        ratios = partial(variance_ratios, df, categorical, numeric)
+        sections.append(lambda: _associations("correlation_ratio", ratios()))
+
+    rows = reduce(DataFrame.union, run_together(df.sparkSession, *sections))
+    kinds = Lookup({column.name: column.kind for column in facts}, "string")
+    return kinds.apply(rows, "column_name", "kind").selectExpr(
+        "section", "column_name", "kind", "* EXCEPT (section, column_name, kind)"
     )
-    report = Lookup(kinds, "string").apply(reduce(DataFrame.union, sections), "column_name", "kind")
-    return report.selectExpr("section", "column_name", "kind", *list(_REPORT_TYPES)[2:])
 
 
-def _cardinalities(df: DataFrame) -> dict[str, tuple[int, int]]:
-    """Each column's number of values, and of distinct ones."""
+def column_facts(df: DataFrame) -> list[ColumnFacts]:
+    """Count each column's present, missing and distinct values exactly."""
     numbers = numeric_columns(df)
-    # Adding 0 turns -0 into 0 before numbers are compared as text.
-    present = df.selectExpr(
-        *(
-            f"IF({is_present(df, c)}, {quoted(c)}{' + 0' * (c in numbers)}, NULL) AS {quoted(c)}"
-            for c in df.columns
-        )
+
+    def value(column: str) -> str:
+        # Adding 0 turns -0 into 0 before numbers are compared as text.
+        plain = f"{quoted(column)} + 0" if column in numbers else quoted(column)
+        return f"IF({is_present(df, column)}, {plain}, NULL) AS {quoted(column)}"
+
+    stacked = stack_texts(df.selectExpr(*map(value, df.columns)), df.columns)
+    figures = named(
+        n_present="count(val)", n_missing="count_if(val IS NULL)", n_distinct="count(DISTINCT val)"
     )
-    totals = text_counts(present, df.columns).groupBy("column_name")
-    found = totals.agg(*named(n="sum(n)", n_distinct="count(*)")).collect()
-    return dict.fromkeys(df.columns, (0, 0)) | {name: (n, distinct) for name, n, distinct in found}
+    counts = {row[0]: row[1:] for row in stacked.groupBy("column_name").agg(*figures).collect()}
+    return [ColumnFacts(c, kind, c in numbers, *counts.get(c, ())) for c, kind in df.dtypes]
 
 
-def _kind(is_number: bool, n: int, n_distinct: int) -> str:
-    if n_distinct <= MAX_NUMERIC_CATEGORIES:
-        return "categorical"
-    if is_number:
-        return "numeric"
-    return "categorical" if n >= MIN_CATEGORY_REPEATS * n_distinct else "text"
+def _table_section(df: DataFrame) -> DataFrame:
+    figures = duplicate_counts(df).selectExpr("NULL AS column_name", "*")
+    return _section("table", _one_row_per_figure(figures))
 
 
-def _table_sections(df: DataFrame) -> Iterator[Callable[[], DataFrame]]:
-    yield lambda: _figures(duplicate_counts(df).selectExpr("NULL AS column_name", "*"), "table")
-    yield lambda: _rows(
-        column_info(df).selectExpr(
-            "*", "explode(map('n_present', n_present, 'n_missing', n_missing)) AS (figure, amount)"
-        ),
-        "columns",
-        column_name="column_name",
-        metric="figure",
-        text_value="data_type",
-        number_value="amount",
-    )
+def _columns_section(spark: SparkSession, facts: Sequence[ColumnFacts]) -> DataFrame:
+    rows = [
+        (column.name, metric, column.data_type, getattr(column, metric))
+        for column in facts
+        for metric in ("n_present", "n_missing", "n_distinct")
+    ]
+    schema = "column_name string, metric string, text_value string, number_value bigint"
+    return _section("columns", local_table(spark, rows, schema))
+
+
+def _values_section(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    values = extreme_values(df, [c for c in df.columns if c not in numeric], numeric)
+    return _section("values", values.withColumnRenamed("ranking", "metric"))
 
 
-def _distribution_sections(
-    df: DataFrame, numeric: Sequence[str]
-) -> Iterator[Callable[[], DataFrame]]:
-    others = [column for column in df.columns if column not in numeric]
-    yield lambda: _rows(
-        extreme_values(df, others, numeric),
-        "values",
-        metric="ranking",
-        **{name: name for name in ("column_name", "place", "text_value", "number_value", "n")},
+def _summary_section(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    return _section("summary", _one_row_per_figure(number_summaries(df, numeric)))
+
+
+def _histogram_section(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    bins = histograms(df, numeric).selectExpr(
+        "column_name", "'bin' AS metric", "bin_no + 1 AS place", "lower_edge AS number_value", "n"
     )
-    if numeric:
-        yield lambda: _figures(number_summaries(df, numeric), "summary")
-        yield lambda: _rows(
-            histograms(df, numeric),
-            "histogram",
-            column_name="column_name",
-            metric="'lower_edge'",
-            place="bin_no + 1",
-            number_value="lower_edge",
-            n="n",
-        )
-
-
-def _association_sections(
-    df: DataFrame, kinds: dict[str, str]
-) -> Iterator[Callable[[], DataFrame]]:
-    numeric = [column for column, kind in kinds.items() if kind == "numeric"]
-    categorical = [column for column, kind in kinds.items() if kind == "categorical"]
-
-    def section(pairs: DataFrame, metric: str) -> DataFrame:
-        columns = ("column_name", "other_column", "n", "number_value")
-        as_they_are = {name: name for name in columns}
-        return _rows(pairs.toDF(*columns), "associations", metric=literal(metric), **as_they_are)
+    return _section("histogram", bins)
 
-    if len(numeric) > 1:
-        yield lambda: section(correlations(df, numeric), "pearson")
-    if len(categorical) > 1:
-        yield lambda: section(uncertainties(df, list(permutations(categorical, 2))), "uncertainty")
-    if numeric and categorical:
-        yield lambda: section(variance_ratios(df, categorical, numeric), "correlation_ratio")
 
+def _associations(metric: str, pairs: DataFrame) -> DataFrame:
+    renamed = pairs.toDF("column_name", "other_column", "n", "number_value")
+    return _section("associations", renamed.selectExpr("*", f"{literal(metric)} AS metric"))
 
-def _figures(wide: DataFrame, section: str) -> DataFrame:
-    """One report row per ``column_name`` and other column of ``wide``."""
+
+def _one_row_per_figure(wide: DataFrame) -> DataFrame:
     figures = array_of(
-        f"struct({literal(name)} AS figure, double({name}) AS amount)"
+        f"struct({literal(name)} AS metric, double({name}) AS number_value)"
         for name in wide.columns
         if name != "column_name"
     )
-    tall = wide.selectExpr("column_name", f"inline({figures})")
-    return _rows(tall, section, column_name="column_name", metric="figure", number_value="amount")
+    return wide.selectExpr("column_name", f"inline({figures})")
 
 
-def _rows(df: DataFrame, section: str, **sources: str) -> DataFrame:
-    """Bring rows into the report's layout; report columns without a source are null."""
-    sources = {"section": literal(section), **sources}
-    return df.selectExpr(
-        *(f"CAST({sources.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in _REPORT_TYPES.items())
+def _section(name: str, rows: DataFrame) -> DataFrame:
+    """Bring rows into the report's layout; the columns that they lack are null."""
+    return rows.selectExpr(
+        f"{literal(name)} AS section",
+        *(
+            f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in _REPORT_TYPES.items()
+        ),
     )

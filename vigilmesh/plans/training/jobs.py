@@ -39,6 +39,21 @@ def federated_training(
     return predictions.selectExpr("round_no", "record_id", "actual", "predicted")
 
 
+def client_epoch_losses(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: TrainingSettings = STANDARD_RUN,
+) -> DataFrame:
+    """Give each label-skewed client's training loss per round and epoch.
+
+    If ``output`` holds the finished ``federated_training`` run, nothing is trained again.
+    """
+    run, train, test = _open_run(spark, tables, output, settings)
+    run.train("label_skew", partition_by_class(train), test)
+    return run.epoch_losses()
+
+
 def federated_training_resume(
     spark: SparkSession,
     tables: str,

@@ -79,10 +79,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """Turn a few tuples into a DataFrame that is read without starting Python workers."""
+    """Turn a few tuples into one partition that is read without starting Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,20 +1,24 @@
 """Folders of CSV files with a header and RFC 4180 quoting."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigilmesh.functions.sql import named, quoted
+from vigilmesh.functions.sql import quoted
 from vigilmesh.functions.text import null_if_missing
 from vigilmesh.operators.columns import stack_texts
-from vigilmesh.operators.csv_lines import inferred_type
-from vigilmesh.session import TASK_ROWS
-from vigilmesh.sources.tables import table_writer
+from vigilmesh.operators.csv_lines import inferred_types, parse_csv_lines
+from vigilmesh.session import TASK_ROWS, run_together
+from vigilmesh.sources.tables import table_writer, write_table
 
-# Spark's defaults escape with backslashes, trim on writing and rewrite line breaks in values.
+# Spark's defaults escape with backslashes, trim on writing, rewrite line breaks within values and
+# drop NUL characters between quotes.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -39,11 +43,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return table if schema else _with_inferred_types(table)
 
 
+def write_from_csv_lines(
+    lines: DataFrame, derive: Callable[[DataFrame], DataFrame], output: str, name: str
+) -> DataFrame:
+    """Write a table derived from the readable lines, and the others as ``malformed_lines``."""
+    records, malformed = parse_csv_lines(lines)
+    written, _ = run_together(
+        lines.sparkSession,
+        lambda: write_table(derive(records), f"{output}/{name}"),
+        lambda: write_table(malformed, f"{output}/malformed_lines"),
+    )
+    return written
+
+
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     names = {column: quoted(column) for column in texts.columns}
     cleaned = texts.selectExpr(*(f"{null_if_missing(name)} AS {name}" for name in names.values()))
-    found = stack_texts(cleaned, texts.columns).groupBy("column_name")
-    types = dict(found.agg(*named(kind=inferred_type("val"))).collect())
+    types = inferred_types(stack_texts(cleaned, texts.columns))
     return cleaned.selectExpr(
         *(f"CAST({name} AS {types.get(c, 'double')}) AS {name}" for c, name in names.items())
     )

@@ -12,10 +12,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or any path that matches a glob pattern, exists."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return count_matches(spark, pattern) > 0
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

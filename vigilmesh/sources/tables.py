@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from vigilmesh.domain import FEATURES, TEXT_FEATURES
 from vigilmesh.functions.sql import quoted
-from vigilmesh.sources.files import exists
+from vigilmesh.sources.files import count_matches
 
 SUCCESS_MARKER = "_SUCCESS"
+_WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,part-*,*=*}"
 
 _RATE_FEATURES = FEATURES[24:31] + FEATURES[33:]
 _FEATURE_TYPES = (
@@ -73,10 +74,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def table_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces what Spark wrote at ``path`` before, and refuses anything else."""
+    """A writer that replaces an earlier table at ``path``, and refuses if anything else is there."""
     spark = df.sparkSession
-    occupied = exists(spark, path)
-    if occupied and not exists(spark, f"{path}/{{{SUCCESS_MARKER},_temporary,part-*}}"):
-        raise FileExistsError(f"{path} exists and is not a table written by Spark")
-    writer = df.write.mode("overwrite" if occupied else "errorifexists")
+    entries = count_matches(spark, f"{path}/*")
+    if entries and entries > count_matches(spark, f"{path}/{_WRITTEN_BY_SPARK}"):
+        raise FileExistsError(f"{path} holds files that are not part of a table written by Spark")
+    writer = df.write.mode("overwrite" if entries else "append")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

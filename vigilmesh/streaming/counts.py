@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vigilmesh.functions.sql import named
 from vigilmesh.operators.client_messages import ROUND_KEY
@@ -11,14 +12,9 @@ from vigilmesh.operators.taxonomy import with_category
 from vigilmesh.plans.inputs import read_taxonomy
 from vigilmesh.plans.logins.log import OUTCOME_COUNTS, with_outcome
 from vigilmesh.session import new_folder
-from vigilmesh.sources.versioned import KeyedTable, VersionedTable
-from vigilmesh.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    read_stream,
-    rows_of_touched_keys,
-    run_stream,
-)
+from vigilmesh.sources.versioned import KeyedTable
+from vigilmesh.streaming.batch_log import BatchLog
+from vigilmesh.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 _HOUR_KEY = ("event_day", "event_hour", "category")
 _HOUR_SCHEMA = "event_day date, event_hour int, category string, n bigint"
@@ -34,7 +30,8 @@ def stream_hourly_attack_counts(
     """
     output = output or new_folder(spark, "hourly-counts")
     taxonomy = read_taxonomy(spark, tables)
-    log = VersionedTable(spark, f"{output}/site_counts", f"{_HOUR_SCHEMA}, site_id bigint")
+    site_schema = StructType.fromDDL(f"{_HOUR_SCHEMA}, site_id bigint")
+    log = BatchLog(spark, f"{output}/site_counts", _HOUR_KEY, site_schema)
     hours = KeyedTable(
         spark, f"{output}/hourly_counts", _HOUR_KEY, f"{_HOUR_SCHEMA}, n_sites bigint"
     )
@@ -46,8 +43,8 @@ def stream_hourly_attack_counts(
             "coalesce(category, 'unmapped') AS category",
             "site_id",
         )
-        log.write(records.groupBy(*_HOUR_KEY, "site_id").agg(*named(n="count(*)")), batch_no)
-        touched = rows_of_touched_keys(log, batch_no, _HOUR_KEY).groupBy(*_HOUR_KEY)
+        per_site = records.groupBy(*_HOUR_KEY, "site_id").agg(*named(n="count(*)"))
+        touched = log.append_and_recall(per_site, batch_no).groupBy(*_HOUR_KEY)
         hours.upsert(touched.agg(*named(n="sum(n)", n_sites="count(DISTINCT site_id)")), batch_no)
 
     timed = read_stream(spark, tables, "connections", pace).where("captured_at IS NOT NULL")

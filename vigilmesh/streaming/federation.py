@@ -16,14 +16,8 @@ from vigilmesh.operators.client_messages import (
 )
 from vigilmesh.plans.federation.jobs import global_model_table, round_history_table
 from vigilmesh.session import new_folder
-from vigilmesh.sources.versioned import VersionedTable
-from vigilmesh.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    read_stream,
-    rows_of_touched_keys,
-    run_stream,
-)
+from vigilmesh.streaming.batch_log import BatchLog
+from vigilmesh.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_federated_average(
@@ -37,12 +31,11 @@ def stream_federated_average(
     updates = with_update_fault(read_stream(spark, tables, "client_updates", pace)).selectExpr(
         "* EXCEPT (fault)", "coalesce(fault, 'valid') AS status"
     )
-    log = VersionedTable(spark, f"{output}/update_log", updates.schema, partition_by=["status"])
+    log = BatchLog(spark, f"{output}/update_log", ROUND_KEY, updates.schema, ["status"])
     models = global_model_table(spark, output)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        log.write(batch, batch_no)
-        valid = rows_of_touched_keys(log, batch_no, ROUND_KEY, "status = 'valid'")
+        valid = log.append_and_recall(batch, batch_no).where("status = 'valid'")
         models.upsert(global_models(valid), batch_no)
 
     run_stream(updates, refresh, output, pace)
@@ -55,12 +48,11 @@ def stream_round_metrics(
     """Keep the history of every round's global accuracy and loss current."""
     output = output or new_folder(spark, "history-stream")
     reports = read_stream(spark, tables, "client_evaluations", pace)
-    log = VersionedTable(spark, f"{output}/report_log", reports.schema)
+    log = BatchLog(spark, f"{output}/report_log", ROUND_KEY, reports.schema)
     history = round_history_table(spark, output)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        log.write(batch, batch_no)
-        history.upsert(round_metrics(rows_of_touched_keys(log, batch_no, ROUND_KEY)), batch_no)
+        history.upsert(round_metrics(log.append_and_recall(batch, batch_no)), batch_no)
 
     run_stream(reports, refresh, output, pace)
     return history.read().drop("n_accuracies")

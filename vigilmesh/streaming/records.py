@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilmesh.domain import FEATURES
 from vigilmesh.functions.sql import first_that_applies
 from vigilmesh.operators.columns import is_complete
+from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.record_lines import HAS_CONTENT, check_delivered_lines, typed_records
 from vigilmesh.operators.scoring import score
 from vigilmesh.plans.inputs import read_taxonomy
@@ -13,8 +14,10 @@ from vigilmesh.plans.scoring.uploads import Detector, load_detector
 from vigilmesh.session import new_folder
 from vigilmesh.sources.files import exists
 from vigilmesh.sources.versioned import VersionedTable
+from vigilmesh.streaming.batch_log import BatchLog
 from vigilmesh.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
+_LINE_COLUMNS = ("file_id", "line_no", "is_test", "status", "category")
 _PREDICTION_SCHEMA = "record_id bigint, site_id bigint, status string, predicted_label string"
 
 
@@ -24,25 +27,23 @@ def stream_ingest_connection_lines(
     """Load connection lines one by one, each once, and give the status of every line.
 
     In ``lines`` the partition ``status=loaded`` is the typed record table. The other partitions
-    are the quarantine, and keep the raw line instead of the numbers.
+    are the quarantine, and keep the raw line instead of the numbers. Copies are recognised in
+    that table, so a line may come again at any time without a state entry per line.
     """
     output = output or new_folder(spark, "line-stream")
+    taxonomy = read_taxonomy(spark, tables)
     arriving = read_stream(spark, tables, "connection_lines", pace).where(HAS_CONTENT)
-    checked = check_delivered_lines(
-        arriving.dropDuplicates(["file_id", "line_no"]), read_taxonomy(spark, tables)
-    )
-    sorted_out = checked.selectExpr(
-        "* EXCEPT (fields, category, line)",
-        "coalesce(fault, 'loaded') AS status",
-        "IF(fault IS NULL, fields, NULL) AS fields",
-        "IF(fault IS NULL, category, NULL) AS category",
-        "IF(fault IS NULL, NULL, line) AS line",
-    )
-    columns = ["file_id", "line_no", "is_test", "status", "category"]
-    lines = typed_records(sorted_out, before=columns, after=["label", "line"])
-    table = VersionedTable(spark, f"{output}/lines", lines.schema, partition_by=["status"])
-    run_stream(lines, table.write, output, pace)
-    return table.read().selectExpr(*columns)
+    schema = _load_or_quarantine(arriving, taxonomy).schema
+    log = BatchLog(spark, f"{output}/lines", ["file_id"], schema, partition_by=["status"])
+
+    def append_new_lines(batch: DataFrame, batch_no: int) -> None:
+        new, known = batch.distinct(), log.earlier_rows(batch, batch_no)
+        if known is not None:
+            new = new.join(known, ["file_id", "line_no"], "anti")
+        log.rows.write(_load_or_quarantine(new, taxonomy), batch_no)
+
+    run_stream(arriving, append_new_lines, output, pace)
+    return log.rows.read().selectExpr(*_LINE_COLUMNS)
 
 
 def stream_score_connections(
@@ -98,3 +99,14 @@ def score_or_set_aside(records: DataFrame, detector: Detector) -> DataFrame:
         "status",
         "IF(status = 'scored', predicted_label, NULL) AS predicted_label",
     )
+
+
+def _load_or_quarantine(lines: DataFrame, taxonomy: Lookup) -> DataFrame:
+    sorted_out = check_delivered_lines(lines, taxonomy).selectExpr(
+        "* EXCEPT (head, category, line)",
+        "coalesce(fault, 'loaded') AS status",
+        "IF(fault IS NULL, head, NULL) AS head",
+        "IF(fault IS NULL, category, NULL) AS category",
+        "IF(fault IS NULL, NULL, line) AS line",
+    )
+    return typed_records(sorted_out, before=_LINE_COLUMNS, after=["label", "line"])

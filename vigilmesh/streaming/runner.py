@@ -1,15 +1,12 @@
 """Reading a table as a stream, and running a stream into idempotent batch writes."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.operators.lookups import lookup_join
-from vigilmesh.session import checkpoint
 from vigilmesh.sources.tables import SCHEMAS
-from vigilmesh.sources.versioned import VersionedTable
 
 # State grows with the keys, so it is kept on disk, and only its changes go to the checkpoint.
 _STATE_DEFAULTS = {
@@ -65,24 +62,6 @@ def run_stream(
         query.stop()
 
 
-def rows_of_touched_keys(
-    log: VersionedTable, batch_no: int, keys: Sequence[str], condition: str = "TRUE"
-) -> DataFrame:
-    """The logged rows of one batch, and those of earlier batches that have the same keys."""
-    arrived = log.read([batch_no]).where(condition)
-    earlier = [version for version in log.versions() if version < batch_no]
-    if not earlier:
-        return arrived
-    touched = checkpoint(arrived.selectExpr(*keys).distinct())
-
-    def of_touched_keys(versions: list[int]) -> DataFrame:
-        return lookup_join(log.read(versions).where(condition), touched, keys, "semi")
-
-    # Only the key columns of the whole log are read; they tell which batches are worth opening.
-    holders = [row[0] for row in of_touched_keys(earlier).select("version").distinct().collect()]
-    return arrived.unionByName(of_touched_keys(holders)) if holders else arrived
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has not set; a query copies them when it starts."""
