@@ -54,6 +54,19 @@ def test_sweep_with_a_short_last_batch_equals_plain_descent(class_weights):
     assert network.params == pytest.approx(np.concatenate(model, axis=None), abs=1e-14)
 
 
+def test_the_gradient_limit_tames_an_extreme_record_and_leaves_others_alone():
+    def distance(extreme: float, limit: float) -> float:
+        rng = np.random.default_rng(0)
+        x, y = rng.normal(size=(320, 41)), rng.integers(0, 5, 320)
+        x[100, 7] = extreme
+        start, network = (Network.random(DETECTOR_LAYERS, seed=0) for _ in range(2))
+        Descent(max_gradient_norm=limit).sweep(network, np.zeros(4933), x, y)
+        return np.linalg.norm(network.params - start.params)
+
+    assert distance(1.0, limit=10) == distance(1.0, limit=np.inf)
+    assert distance(1e6, limit=10) < 2 < 100 < distance(1e6, limit=np.inf)
+
+
 def test_equal_features_get_identical_logits_wherever_they_lie(cramped):
     vectors = "transform(sequence(1, 41), i -> float(sin(i * (id % 7 + 1)))) AS features"
     records = cramped.range(1000, numPartitions=3).selectExpr(vectors)

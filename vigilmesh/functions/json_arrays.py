@@ -4,11 +4,12 @@
 """
 
 from vigilmesh.functions.numbers import matches
-from vigilmesh.functions.sql import array_of, literal
+from vigilmesh.functions.sql import literal
 
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_LARGEST_LONG = 2**63 - 1
+# How counts are nearly always written. Any few hundred of them add up within 64 bits.
+_PLAIN_COUNT = r"(?:0|[1-9][0-9]{0,14}+)(?:\.0)?+"
 
 
 def number_array(body: str) -> str:
@@ -17,27 +18,29 @@ def number_array(body: str) -> str:
     return f"IF({matches(body, pattern)}, CAST({_number_tokens(body)} AS ARRAY<DOUBLE>), NULL)"
 
 
-def square_cells(body: str, size: int) -> str:
-    """The cells, as text, of a JSON array of ``size`` arrays of ``size`` numbers; else null."""
-    repeats = f"{{{size - 1}}}"
-    pattern = _SPACE + _array_pattern(_array_pattern(_NUMBER, repeats), repeats) + _SPACE
-    return f"IF({matches(body, pattern)}, {_number_tokens(body)}, NULL)"
-
+def square_counts(body: str, size: int) -> str:
+    """The cells, row by row, of a JSON array of ``size`` arrays of ``size`` counts; else null.
 
-def count_square(cells: str, size: int) -> str:
-    """Cells from ``square_cells`` as a matrix of counts.
-
-    Null unless all are non-negative whole numbers, such as 3 or 3.0, whose sum fits 64 bits.
+    A count is a non-negative whole number, such as 3, 3.0 or 3e0. Their sum must fit 64 bits.
     """
-    exact = f"try_cast({cells} AS ARRAY<DECIMAL(38, 19)>)"
-    whole = (
-        f"forall(zip_with({cells}, {exact}, (cell, value) -> "
-        "value >= 0 AND value = floor(value) AND (value > 0 OR double(cell) = 0)), ok -> ok)"
+    digits = _number_tokens(f"replace({body}, '.0', '')")
+    plain = f"try_cast({digits} AS ARRAY<BIGINT>)"
+    tokens = _number_tokens(body)
+    is_count = "value >= 0 AND value = floor(value) AND (value > 0 OR double(token) = 0)"
+    counts = (
+        f"zip_with({tokens}, try_cast({tokens} AS ARRAY<DECIMAL(38, 19)>), "
+        f"(token, value) -> IF({is_count}, try_cast(value AS BIGINT), NULL))"
+    )
+    total = f"aggregate({counts}, 0L, (so_far, n) -> try_add(so_far, n))"
+    return (
+        f"CASE WHEN {matches(body, _square_pattern(_PLAIN_COUNT, size))} THEN {plain} "
+        f"WHEN {matches(body, _square_pattern(_NUMBER, size))} AND {total} >= 0 THEN {counts} END"
     )
-    counts = f"try_cast({exact} AS ARRAY<BIGINT>)"
-    fits = f"aggregate({counts}, 0L, (total, n) -> try_add(total, n)) <= {_LARGEST_LONG}"
-    rows = array_of(f"slice({counts}, {row * size + 1}, {size})" for row in range(size))
-    return f"IF({whole} AND {fits}, {rows}, NULL)"
+
+
+def _square_pattern(cell: str, size: int) -> str:
+    repeats = f"{{{size - 1}}}"
+    return _SPACE + _array_pattern(_array_pattern(cell, repeats), repeats) + _SPACE
 
 
 def _array_pattern(entry: str, repeats: str) -> str:

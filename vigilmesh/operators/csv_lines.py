@@ -65,13 +65,11 @@ def select_fields(records: DataFrame, keep: Sequence[str], sources: Mapping[str,
 
     Missing marks and columns that a file lacks give null.
     """
-    names = {quoted(name): source for name, source in sources.items()}
-    picked = [
-        f"get(fields, int(array_position(header, {literal(source)})) - 1) AS {name}"
-        for name, source in names.items()
-    ]
-    return records.selectExpr(*keep, *picked).selectExpr(
-        *keep, *(f"{null_if_missing(name)} AS {name}" for name in names)
+    field = "get(fields, int(array_position(header, name)) - 1)"
+    picked = f"transform({literal(sources.values())}, name -> {field})"
+    present = f"transform({picked}, text -> {null_if_missing('text')})"
+    return records.selectExpr(*keep, f"{present} AS picked").selectExpr(
+        *keep, *(f"picked[{pos}] AS {quoted(name)}" for pos, name in enumerate(sources))
     )
 
 

@@ -71,18 +71,23 @@ class Network:
 
 @dataclass(frozen=True)
 class Descent:
-    """Mini-batch gradient descent with momentum on the (weighted) mean cross-entropy."""
+    """Mini-batch gradient descent with momentum on the (weighted) mean cross-entropy.
+
+    A gradient longer than ``max_gradient_norm`` is shortened to that length.
+    """
 
     epochs: int = 3
     batch_size: int = BATCH_SIZE
     learning_rate: float = 0.01
     momentum: float = 0.9
     class_weights: tuple[float, ...] | None = None
+    max_gradient_norm: float = math.inf
 
     def step(self, params: np.ndarray, velocity: np.ndarray, gradient: np.ndarray) -> None:
         """Update the velocity and the parameters in place."""
+        excess = math.sqrt(gradient.dot(gradient)) / self.max_gradient_norm
         velocity *= self.momentum
-        velocity += gradient
+        velocity += gradient / excess if excess > 1 else gradient
         params -= self.learning_rate * velocity
 
     def sweep(

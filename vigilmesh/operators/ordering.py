@@ -14,6 +14,9 @@ from vigilmesh.functions.numbers import random_key
 from vigilmesh.functions.sql import listed, named, quoted
 from vigilmesh.session import checkpoint, shuffle_partitions
 
+# Many small slices fill the tasks evenly, and sort faster than a few large ones.
+_MIN_SLICE_BITS = 10
+
 
 def with_running_totals(
     df: DataFrame,
@@ -36,8 +39,9 @@ def with_running_totals(
     else:
         sliced = df.selectExpr("*", f"{slices} AS _slice")
 
-    # One struct as the key matches null groups too, and lets join and window share a shuffle.
-    slice_key = f"struct({listed([*by, '_slice'])}) AS _slice_key"
+    # As a struct, a null group matches itself in a plain join, which shares the window's shuffle.
+    group_key = [f"struct({listed(by)}) AS _group"] if by else []
+    keys = ["_slice", "_group"] if by else ["_slice"]
     group = f"PARTITION BY {listed(by)}" if by else ""
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     slice_starts, results = [], []
@@ -46,14 +50,15 @@ def with_running_totals(
             f"coalesce(sum(_{name}) OVER ({group} ORDER BY _slice {earlier}), 0) AS _{name}_start",
             f"sum(_{name}) OVER ({group}) AS {name}_total",
         ]
-        within = f"OVER (PARTITION BY _slice_key ORDER BY {', '.join(order)} {earlier})"
+        within = f"OVER (PARTITION BY {listed(keys)} ORDER BY {', '.join(order)} {earlier})"
         results += [
             f"_{name}_start + coalesce(sum({amount}) {within}, 0) AS {name}_before",
             f"{name}_total",
         ]
     totals = named(**{f"_{name}": f"sum({amount})" for name, amount in amounts.items()})
-    starts = sliced.groupBy(*by, "_slice").agg(*totals).selectExpr(slice_key, *slice_starts)
-    joined = sliced.selectExpr("*", slice_key).join(starts, "_slice_key")
+    per_slice = sliced.groupBy(*by, "_slice").agg(*totals)
+    starts = per_slice.selectExpr("_slice", *group_key, *slice_starts)
+    joined = sliced.selectExpr("*", *group_key).join(starts, keys)
     return joined.selectExpr(*map(quoted, df.columns), *results)
 
 
@@ -74,7 +79,7 @@ def with_shuffled_position(
 
     Random keys are uniform, so their leading bits make even slices without any sampling.
     """
-    bits = (4 * shuffle_partitions(df.sparkSession)).bit_length()
+    bits = max(_MIN_SLICE_BITS, (4 * shuffle_partitions(df.sparkSession)).bit_length())
     keyed = df.selectExpr("*", f"{random_key(seed, [*by, *row_id])} AS _random")
     order = ["_random", *map(quoted, row_id)]
     return with_position(keyed, order, by, f"shiftright(_random, {64 - bits})").drop("_random")

@@ -2,29 +2,26 @@
 
 In epoch e a client's records are ordered by the MD5 of the text ``e:<row id>``. Every step needs
 the one before it, so a client cannot be trained in parallel, but it need not fit a task either.
-A large client's records are sorted by the whole cluster and cut into legs; each leg is a task of
-bounded size that hands its parameters and momentum to the next through a written table.
+The whole cluster sorts and packs a large client's records into pieces of that order. The chain
+then runs in legs: tasks of bounded size that hand their state on through a written table.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vigilmesh.functions.sql import quoted
+from vigilmesh.functions.sql import named, quoted
+from vigilmesh.operators.blocks import BLOCK_SCHEMA, pack_block, unpack_blocks
 from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.operators.network import Descent, Network, as_matrix
-from vigilmesh.operators.ordering import with_position
-from vigilmesh.session import LEG_ROWS, checkpoint, new_folder
+from vigilmesh.session import LEG_ROWS, checkpoint, new_folder, run_together
 
-_STATE_SCHEMA = (
-    "client_id bigint, visits bigint, params array<double>, velocity array<double>, "
-    "losses array<double>"
-)
+_PIECES_PER_LEG = 16
+_RESULT_SCHEMA = "client_id bigint, n_examples bigint, params array<double>, losses array<double>"
 
 
 def train_sequentially(
@@ -35,104 +32,132 @@ def train_sequentially(
     Gives each ``client_id`` with its ``n_examples``, final ``params``, and ``losses``, the sum of
     the batch losses of each epoch.
     """
-    leg_rows = max(LEG_ROWS.of(records.sparkSession) // descent.batch_size, 1) * descent.batch_size
+    spark = records.sparkSession
     records = records.selectExpr(
         f"bigint({quoted(client)}) AS client_id",
         f"{quoted(row_id)} AS row_id",
         "class_code",
         "features",
     )
-    large = checkpoint(
-        records.groupBy("client_id")
-        .agg(F.expr(f"ceil(count(*) / {leg_rows}) AS epoch_legs"))
-        .where("epoch_legs > 1")
-    )
-    run_leg = partial(_run_leg, start, descent)
+    sizes = named(n_examples="count(*)", epoch_legs=f"ceil(count(*) / {LEG_ROWS.of(spark)})")
+    large = checkpoint(records.groupBy("client_id").agg(*sizes).where("epoch_legs > 1"))
     if large.isEmpty():
-        trained = _train_whole(records, descent.epochs, run_leg)
-    else:
-        small_records = lookup_join(records, large, ["client_id"], "anti")
-        trained = _train_whole(small_records, descent.epochs, run_leg).unionByName(
-            _train_in_legs(records, large, descent.epochs, leg_rows, run_leg)
-        )
-    return trained.selectExpr(
-        "client_id", f"visits DIV {descent.epochs} AS n_examples", "params", "losses"
+        return _train_whole(records, start, descent)
+    sized = lookup_join(records, large.drop("n_examples"), ["client_id"], "left")
+    small_clients, large_clients = run_together(
+        spark,
+        lambda: checkpoint(_train_whole(sized.where("epoch_legs IS NULL"), start, descent)),
+        lambda: _train_in_legs(sized.where("epoch_legs > 1"), large, start, descent),
     )
+    return small_clients.unionByName(large_clients)
+
+
+@dataclass
+class _Chain:
+    """A client's progress. ``waiting`` holds the records, class last, of an unfilled batch."""
+
+    params: np.ndarray
+    velocity: np.ndarray
+    losses: np.ndarray
+    waiting: np.ndarray
+
+    @classmethod
+    def begin(cls, start: Network, epochs: int) -> "_Chain":
+        return cls(start.params.copy(), np.zeros_like(start.params), np.zeros(epochs), np.zeros(0))
 
 
 def _sort_key(epoch: int | str) -> str:
     return f"md5(concat({epoch}, ':', row_id))"
 
 
-def _train_whole(records: DataFrame, epochs: int, run_leg: Callable) -> DataFrame:
-    """Run all epochs of clients that fit one leg."""
-    keys = [f"{_sort_key(epoch)} AS key_{epoch}" for epoch in range(1, epochs + 1)]
-    grouped = records.selectExpr("*", *keys).groupBy("client_id")
-    return grouped.applyInArrow(lambda leg: run_leg(leg, []), _STATE_SCHEMA)
+def _in_key_order(records: pa.Table, key: str) -> np.ndarray:
+    return pc.sort_indices(records, [(key, "ascending"), ("row_id", "ascending")]).to_numpy()
+
+
+def _train_whole(records: DataFrame, start: Network, descent: Descent) -> DataFrame:
+    """Run all epochs of the clients that fit one leg."""
+
+    def train(own: pa.Table) -> pa.Table:
+        chain = _Chain.begin(start, descent.epochs)
+        network = Network(start.layers, chain.params)
+        features, classes = as_matrix(own["features"]), own["class_code"].to_numpy()
+        for epoch in range(descent.epochs):
+            order = _in_key_order(own, f"key_{epoch + 1}")
+            chain.losses[epoch] = descent.sweep(
+                network, chain.velocity, features[order], classes[order]
+            )
+        result = {"n_examples": [own.num_rows], "params": [chain.params], "losses": [chain.losses]}
+        return pa.table({"client_id": own["client_id"][:1], **result})
+
+    keys = [f"{_sort_key(epoch)} AS key_{epoch}" for epoch in range(1, descent.epochs + 1)]
+    return records.selectExpr("*", *keys).groupBy("client_id").applyInArrow(train, _RESULT_SCHEMA)
 
 
 def _train_in_legs(
-    records: DataFrame, large: DataFrame, epochs: int, leg_rows: int, run_leg: Callable
+    records: DataFrame, large: DataFrame, start: Network, descent: Descent
 ) -> DataFrame:
     """Run the large clients side by side, one Spark job per leg."""
     spark = records.sparkSession
     folder = new_folder(spark, "training-legs")
-    visits = (
-        lookup_join(records, large, ["client_id"])
-        .selectExpr("*", f"explode(sequence(1, {epochs})) AS epoch")
+    packed = _packed_pieces(records, descent.epochs)
+    packed.write.partitionBy("leg").parquet(f"{folder}/pieces")
+    pieces = spark.read.schema(packed.schema).parquet(f"{folder}/pieces")
+
+    unstarted = [f"CAST(NULL AS ARRAY<DOUBLE>) AS {name}" for name in _Chain.__annotations__]
+    states = large.selectExpr("*", *unstarted)
+    schema, own_legs = states.schema.toNullable(), f"{descent.epochs} * epoch_legs"
+    for leg in range(large.selectExpr(f"max({own_legs})").first()[0]):
+        running = states.where(f"{leg} < {own_legs}").groupBy("client_id")
+        paired = running.cogroup(pieces.where(f"leg = {leg}").groupBy("client_id"))
+        advanced = paired.applyInArrow(partial(_run_leg, start, descent, leg), schema)
+        advanced.write.parquet(f"{folder}/states/leg={leg}")
+        states = spark.read.schema(schema).parquet(f"{folder}/states/leg={leg}")
+    finished = spark.read.schema(schema).parquet(f"{folder}/states").where(f"leg = {own_legs} - 1")
+    return finished.selectExpr("client_id", "n_examples", "params", "losses")
+
+
+def _packed_pieces(records: DataFrame, epochs: int) -> DataFrame:
+    """Cut every epoch's order into pieces by the leading digits of its keys, which are uniform."""
+
+    def pack(key: tuple[pa.Scalar, ...], piece: pa.Table) -> pa.Table:
+        block = pack_block(piece.take(_in_key_order(piece, "key")))
+        return pa.table({"client_id": [key[0]], "piece": [key[1]], **block})
+
+    per_epoch = f"(epoch_legs * {_PIECES_PER_LEG})"
+    progress = "conv(substr(key, 1, 12), 16, 10) / pow(16, 12)"
+    return (
+        records.selectExpr("*", f"explode(sequence(1, {epochs})) AS epoch")
         .selectExpr("*", f"{_sort_key('epoch')} AS key")
+        .selectExpr("*", f"(epoch - 1) * {per_epoch} + floor({progress} * {per_epoch}) AS piece")
+        .groupBy("client_id", "piece")
+        .applyInArrow(pack, f"client_id bigint, piece bigint, {BLOCK_SCHEMA}")
+        .selectExpr("*", f"piece DIV {_PIECES_PER_LEG} AS leg")
     )
-    # Keys are uniform, so their leading digits cut an epoch into slices of about one leg.
-    slices = "floor(conv(substr(key, 1, 12), 16, 10) / pow(16, 12) * epoch_legs)"
-    legs = with_position(visits, ["key", "row_id"], ["client_id", "epoch"], slices).selectExpr(
-        *records.columns,
-        *(f"IF(epoch = {epoch}, key, NULL) AS key_{epoch}" for epoch in range(1, epochs + 1)),
-        f"(epoch - 1) * epoch_legs + position DIV {leg_rows} AS leg",
-    )
-    legs.write.partitionBy("leg").parquet(f"{folder}/records")
-
-    def continue_client(leg: pa.Table, state: pa.Table) -> pa.Table:
-        return run_leg(leg, state.to_pylist()) if leg.num_rows else state.slice(0, 0)
-
-    leg_schema = legs.drop("leg").schema
-    states = spark.createDataFrame([], _STATE_SCHEMA)
-    for leg in range(epochs * large.selectExpr("max(epoch_legs)").collect()[0][0]):
-        current = spark.read.schema(leg_schema).parquet(f"{folder}/records/leg={leg}")
-        paired = current.groupBy("client_id").cogroup(states.groupBy("client_id"))
-        target = f"{folder}/states/leg={leg}"
-        paired.applyInArrow(continue_client, _STATE_SCHEMA).write.parquet(target)
-        states = spark.read.schema(_STATE_SCHEMA).parquet(target)
-
-    last_legs = large.selectExpr("client_id", f"{epochs} * epoch_legs - 1 AS leg")
-    return spark.read.parquet(f"{folder}/states").join(last_legs, ["client_id", "leg"]).drop("leg")
-
-
-def _run_leg(start: Network, descent: Descent, leg: pa.Table, previous: list[dict]) -> pa.Table:
-    """Continue one client over a leg. A record takes part in the epochs in which it has a key."""
-    untrained = {
-        "visits": 0,
-        "params": start.params,
-        "velocity": np.zeros_like(start.params),
-        "losses": np.zeros(descent.epochs),
-    }
-    (state,) = previous or [untrained]
-    network = Network(start.layers, np.array(state["params"]))
-    velocity, losses = np.array(state["velocity"]), np.array(state["losses"])
-    features, classes = as_matrix(leg["features"]), leg["class_code"].to_numpy()
-    visits = state["visits"]
-    for epoch in range(descent.epochs):
-        key = f"key_{epoch + 1}"
-        order = pc.sort_indices(leg, [(key, "ascending"), ("row_id", "ascending")]).to_numpy()
-        order = order[: leg.num_rows - leg[key].null_count]
-        if len(order):
-            losses[epoch] += descent.sweep(network, velocity, features[order], classes[order])
-            visits += len(order)
-    return pa.table(
-        {
-            "client_id": leg["client_id"].slice(0, 1),
-            "visits": [visits],
-            "params": [network.params],
-            "velocity": [velocity],
-            "losses": [losses],
-        }
-    )
+
+
+def _run_leg(
+    start: Network, descent: Descent, leg: int, states: pa.Table, pieces: pa.Table
+) -> pa.Table:
+    """Continue one client's chain over the pieces of one leg."""
+    (state,) = states.to_pylist()
+    chain = _Chain.begin(start, descent.epochs)
+    if leg > 0:
+        chain = _Chain(*(np.array(state[name]) for name in vars(chain)))
+    network = Network(start.layers, chain.params)
+    epoch, earlier_legs = divmod(leg, state["epoch_legs"])
+
+    def train(rows: np.ndarray) -> None:
+        if len(rows):
+            classes = rows[:, -1].astype(int)
+            chain.losses[epoch] += descent.sweep(network, chain.velocity, rows[:, :-1], classes)
+
+    waiting = chain.waiting.reshape(-1, start.layers[0] + 1)
+    for _, features, classes in unpack_blocks(pieces.sort_by("piece").to_batches()):
+        rows = np.concatenate([waiting, np.column_stack([features, classes])])
+        full_batches, waiting = np.split(rows, [len(rows) - len(rows) % descent.batch_size])
+        train(full_batches)
+    if earlier_legs + 1 == state["epoch_legs"]:
+        train(waiting)
+        waiting = waiting[:0]
+    chain.waiting = waiting.ravel()
+    return pa.Table.from_pylist([state | vars(chain)], states.schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.operators.ordering import latest
-from vigilmesh.session import checkpoint
+from vigilmesh.session import checkpoint, shuffle_partitions
 from vigilmesh.sources.files import exists
 
 _OWNER = ("run_id", "client_id")
@@ -26,7 +26,9 @@ class ConfusionFiles:
                 "stored_round IS NULL OR round_no >= stored_round"
             )
             newest = checkpoint(later.drop("stored_round"))
-        writer = newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The rows are tiny but each is a file, so they are kept from being merged into one task.
+        spread = newest.repartition(shuffle_partitions(self._spark), *_OWNER)
+        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*_OWNER).json(self._folder)
 
     def read(self, run_id: int | None = None, client_id: int | None = None) -> DataFrame:
