@@ -235,7 +235,8 @@ def result_files(rng: random.Random) -> list[tuple]:
     matrices += [None, "", matrix(rows=4), matrix()[:-3], matrix() + "x", f" \n{matrix()}\r\n"]
     matrices += [json.dumps([[0] * 5] * 5), matrix() * 2]
     histories = ["[]", "[ ]", " [0.5 ,\n1, -2e-1, 7.5] ", json.dumps([0.25] * 3000), "[1]\n"]
-    histories += [None, "", "[0.5", "[0.5,]", "[null]", '["0.5"]', "[[0.5]]", "[NaN]", "0.5", "[1]x"]
+    histories += [None, "", "[0.5", "[0.5,]", "[null]", '["0.5"]', "[[0.5]]"]
+    histories += ["[NaN]", "0.5", "[1]x"]
     clients = ["0", "007", "-1", "9" * 18, "9" * 19, ""]
     names = [f"confusion_client_{client}.json" for client in clients]
     names += ["old_confusion_client_1.json", "confusion_client_1.json\n", "ACCURACY_HISTORY.JSON"]
@@ -253,7 +254,7 @@ def result_files(rng: random.Random) -> list[tuple]:
 def auth_logs(rng: random.Random) -> list[tuple]:
     users = [*ODD_TEXTS, None, 'a,"b"', "two\r\nlines\r", "NA", "#x", " pad\t", "x" * 3000, '"']
     addresses = [None, "", "192.0.2.10", "192.0.2.9", "2001:db8::1", "not an address"]
-    answers = [" Yes　", "\xa0NO\t", "no\r", "\x85yes", "y es", "", None, "​yes", "ＮＯ"]
+    answers = [" Yes\u3000", "\xa0NO\t", "no\r", "\x85yes", "y es", "", None, "\u200byes", "ＮＯ"]
     rows = []
     for index in range(300):
         attempts = rng.randrange(1, 6)

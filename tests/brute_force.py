@@ -98,7 +98,8 @@ def federated_round(model, records: Records, round_no: int) -> tuple[list[np.nda
     clients, trained, log = label_skew_clients(records), [], []
     for client, held in clients.items():
         shuffler, n = np.random.default_rng([42, round_no, 0, client]), len(held.y)
-        local, losses = descend(model, [in_batches(held, shuffler.permutation(n)) for _ in range(3)])
+        epochs = [in_batches(held, shuffler.permutation(n)) for _ in range(3)]
+        local, losses = descend(model, epochs)
         trained.append(local)
         log += [(client, epoch, n, loss) for epoch, loss in enumerate(losses, start=1)]
     return average(trained, [len(held.y) for held in clients.values()]), log

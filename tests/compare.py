@@ -59,7 +59,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and wanted is not None:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)

@@ -14,7 +14,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            # The tables are too small for the optimising JIT compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -77,7 +77,8 @@ def test_reports_agree_with_the_predictions(spark, finished, output):
 def test_a_finished_run_trains_nothing(spark, awkward_tables, finished):
     folder, predictions = finished
     before = model_files(folder)
-    assert rows_of(federated_training(spark, awkward_tables, str(folder), TWO_ROUNDS)) == predictions
+    again = federated_training(spark, awkward_tables, str(folder), TWO_ROUNDS)
+    assert rows_of(again) == predictions
     assert model_files(folder) == before
 
 
@@ -128,7 +129,10 @@ def test_resuming_skips_a_cut_off_round_of_the_table(spark, awkward_tables, tmp_
 def test_shards_are_bounded_disjoint_and_the_same_on_any_cluster(spark, cramped):
     def shards_of(session):
         records = session.range(2000).selectExpr(
-            "id", "IF(id < 1500, 1, id % 9) AS client_id", "0L AS class_code", "array(id) AS features"
+            "id",
+            "IF(id < 1500, 1, id % 9) AS client_id",
+            "0L AS class_code",
+            "array(id) AS features",
         )
         sizes = records.groupBy("client_id").count().withColumnRenamed("count", "n")
         return rows_of(pack_shards(records, sizes, ["id"], seed=1, shard_rows=100))

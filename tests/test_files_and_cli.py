@@ -145,11 +145,12 @@ def test_from_raw_files_to_predictions(spark, run, tmp_path, output):
     assert rows_of(again) == rows
     assert {file: file.stat().st_mtime_ns for file in Path(output).rglob("*.parquet")} == tables
 
-    scoring = {"uploads": folders["uploads"], "model": output, "output": f"{output}/uploads/round_1"}
+    scored = f"{output}/uploads/round_1"
+    scoring = {"uploads": folders["uploads"], "model": output, "output": scored}
     write_files(folders["uploads"], a=[HEADER, test[7].rsplit(",", 2)[0]])
     replaced = run("score_upload_folder", "--headed", **scoring, round_no=1)
     assert rows_of(replaced.drop_columns("encoded")) == [("a.csv", 2, tested[7][4])]
-    verdicts = prediction_store(spark, scoring["output"]).verdicts()
+    verdicts = prediction_store(spark, scored).verdicts()
     assert_rows(verdicts.select("upload_id", "reason"), [("a.csv", None), ("b.csv", "unseen")])
     with pytest.raises(ModelError, match="round 3"):
         run("score_upload_folder", **scoring)

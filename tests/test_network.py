@@ -46,7 +46,8 @@ def test_sweep_with_a_short_last_batch_equals_plain_descent(class_weights):
     records = brute_force.Records(ids, ids, rng.normal(size=(70, 4)), rng.integers(0, 3, 70))
     network = Network.random((4, 6, 3), seed=0)
     start = [tensor.copy() for layer in network.tensors() for tensor in layer]
-    model, losses = brute_force.descend(start, [brute_force.in_batches(records, ids)], class_weights)
+    batches = brute_force.in_batches(records, ids)
+    model, losses = brute_force.descend(start, [batches], class_weights)
 
     descent = Descent(class_weights=class_weights)
     loss = descent.sweep(network, np.zeros_like(network.params), records.x, records.y)

@@ -27,7 +27,12 @@ def steps(plan: str, name: str) -> int:
 
 @pytest.mark.parametrize(
     ("job", "shuffles"),
-    [(predict_classes, 0), (stable_holdout_split, 0), (login_preview, 0), (classification_report, 1)],
+    [
+        (predict_classes, 0),
+        (stable_holdout_split, 0),
+        (login_preview, 0),
+        (classification_report, 1),
+    ],
 )
 def test_no_needless_shuffle(plan_of, job, shuffles):
     assert steps(plan_of(job), "Exchange") == shuffles

@@ -56,7 +56,8 @@ def test_decoding_undoes_encoding_and_unseen_values_fail(request, session):
 
 def test_the_saved_state_reproduces_the_prepared_sets(spark, awkward_tables, output):
     prepared = jobs.prepare_datasets(spark, awkward_tables, output).select("record_id", "features")
-    again = load_state(spark, f"{output}/state").transform(usable_connections(spark, awkward_tables))
+    state = load_state(spark, f"{output}/state")
+    again = state.transform(usable_connections(spark, awkward_tables))
     kept = rows_of(prepared)
     assert rows_of(again.select("record_id", "features")) == kept
 

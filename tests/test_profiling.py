@@ -6,7 +6,7 @@ import pytest
 from tests.compare import STATEMENTS, assert_rows, rows_of, run_sql
 from vigilmesh.domain import NUMERIC_FEATURES
 from vigilmesh.operators.associations import correlations, variance_ratios
-from vigilmesh.operators.profiling import number_summaries
+from vigilmesh.operators.profiling import number_counts, number_summaries
 from vigilmesh.operators.sketches import frequent_value_estimates
 from vigilmesh.plans.logins.log import approx_frequent_logins
 from vigilmesh.plans.profiling.jobs import (
@@ -66,7 +66,8 @@ def test_a_large_offset_changes_no_measure(spark):
         numbers = spark.range(3000, numPartitions=4).selectExpr(
             f"{offset} + id % 5 + id * id % 7 AS x", "IF(id % 9 = 0, NULL, id % 5) AS y"
         )
-        shape = number_summaries(numbers, ["x"]).select("variance", "skewness", "kurtosis").first()
+        summary = number_summaries(number_counts(numbers, ["x"]))
+        shape = summary.select("variance", "skewness", "kurtosis").first()
         r = correlations(numbers, ["x", "y"]).first().r
         return [*shape, r, variance_ratios(numbers, ["y"], ["x"]).first().eta]
 

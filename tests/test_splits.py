@@ -49,7 +49,9 @@ def test_no_row_changes_sides_as_the_table_grows(spark):
     assert late[:500] == early != rows_of(stable_holdout(spark.range(500), ["id"], seed=1))
 
 
-@pytest.mark.parametrize(("n", "sizes"), [(2, [0, 1, 1]), (10, [3, 3, 4]), (9001, [3000, 3000, 3001])])
+@pytest.mark.parametrize(
+    ("n", "sizes"), [(2, [0, 1, 1]), (10, [3, 3, 4]), (9001, [3000, 3000, 3001])]
+)
 def test_both_ways_of_dealing_uniformly_agree(spark, n, sizes):
     dealt = rows_of(partition_uniformly(spark.range(n), ["id"]))
     assert [sum(client == c for _, client in dealt) for c in range(3)] == sizes

@@ -1,5 +1,6 @@
 """Streams must end with the batch result, however rows arrive and wherever they are stopped."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -19,7 +20,7 @@ STREAMS = {job.__name__: job for job in TABLE_JOBS if job.__name__.startswith("s
 
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_tables, tmp_path_factory):
-    """Each stream's result after three batches, of which the second ran twice."""
+    """Each stream's result after three batches: the second runs twice, the third is very late."""
     folder = tmp_path_factory.mktemp("streams")
     write_fixed_tables(folder)
     model = publish_detector(spark, awkward_tables, str(folder / "model"))
@@ -41,6 +42,8 @@ def interrupted(spark, awkward_tables, tmp_path_factory):
         for commit in ("1", ".1.crc"):
             Path(folder, name, "stream_progress", "commits", commit).unlink()
     arrive(2)
+    for late in folder.glob("*.parquet/part-2.parquet"):
+        os.utime(late, (0, 1e9))
     return dict(zip(STREAMS, run_together(spark, *(partial(catch_up, name) for name in STREAMS))))
 
 

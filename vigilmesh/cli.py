@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from typing import Any, get_args, get_origin
@@ -16,6 +17,8 @@ Job = Callable[..., DataFrame]
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vigilmesh").setLevel(logging.INFO)
     spark = build_session(options.master)
     result = options.job(spark, **job_arguments(options))
     if options.result:

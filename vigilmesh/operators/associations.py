@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from vigilmesh.functions.sql import array_of, named, quoted
 from vigilmesh.operators.columns import stack_numbers
 from vigilmesh.operators.pair_moments import PairMoments, block_moments
-from vigilmesh.operators.profiling import value_bounds
 from vigilmesh.session import checkpoint, local_table
 
 
@@ -99,9 +98,10 @@ def variance_ratios(df: DataFrame, categories: Sequence[str], numbers: Sequence[
     """
     labels = array_of(f"string({quoted(column)})" for column in categories)
     # Measured from the column's minimum, large numbers such as epochs keep their precision.
+    minimum_per_column = stack_numbers(df, numbers).groupBy("pos").agg(*named(lo="min(value)"))
     groups = checkpoint(
         stack_numbers(df, numbers, keep=[f"{labels} AS labels"])
-        .join(F.broadcast(value_bounds(df, numbers)), "pos")
+        .join(F.broadcast(minimum_per_column), "pos")
         .selectExpr("pos", "value - lo AS value", "posexplode(labels) AS (category_pos, label)")
         .where("value IS NOT NULL AND label IS NOT NULL")
         .groupBy(F.expr(f"bigint(category_pos * {len(numbers)} + pos) AS pair"), "label")

@@ -48,15 +48,15 @@ def parse_csv_lines(lines: DataFrame) -> CsvLines:
     )
     with_header = lookup_joiner(headers, ["file_id"], "left")
 
-    def judge(body: DataFrame) -> DataFrame:
+    def check(body: DataFrame) -> DataFrame:
         split = with_header(body).selectExpr("*", f"{computed_once(csv_fields('line'))} AS fields")
         return split.selectExpr("*", f"{reason} AS reason")
 
     # Copies are dropped where the rows are smallest: as raw lines, or once only the faulty remain.
     body = lines.where("line_no > 1 AND line != ''")
     return CsvLines(
-        records=judge(body.distinct()).where("reason IS NULL").drop("line", "reason"),
-        malformed=judge(body).where("reason IS NOT NULL").drop("header", "fields").distinct(),
+        records=check(body.distinct()).where("reason IS NULL").drop("line", "reason"),
+        malformed=check(body).where("reason IS NOT NULL").drop("header", "fields").distinct(),
     )
 
 

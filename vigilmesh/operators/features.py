@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, Row
 from vigilmesh.domain import CLASSES, FEATURES
 from vigilmesh.functions.sql import array_of, computed_once, named, quoted
 from vigilmesh.operators.columns import name_at, text_columns
-from vigilmesh.operators.scaling import FeatureScale, fit_scales, pooled_scale, standardized
+from vigilmesh.operators.scaling import (
+    FeatureScale,
+    ValuePart,
+    fit_scales,
+    pooled_scale,
+    standardized,
+)
 from vigilmesh.operators.vocabulary import Vocabulary
 from vigilmesh.session import INLINE_ENTRIES
 
@@ -64,15 +70,21 @@ def _summarize(
     numbers = [feature for feature in features if feature not in texts]
     vector = array_of(["1D"] * len(texts) + [f"double({quoted(name)})" for name in numbers])
     text = " ".join(f"WHEN {pos} THEN {quoted(name)}" for pos, name in enumerate(texts))
-    mean = "IF(var_pop(value) = 0, max(value), avg(value))"
+    part = named(
+        n="count_if(trains)",
+        mean="avg(value)",
+        variance="var_pop(value)",
+        minimum="min(value)",
+        maximum="max(value)",
+    )
     return (
         records.selectExpr(
             *map(quoted, texts), f"{training} AS trains", f"posexplode({vector}) AS (pos, value)"
         )
         .where(f"value != 0 AND (trains OR pos < {len(texts)})")
         .groupBy("pos", *named(val=f"CASE pos {text} ELSE '' END"))
-        .agg(*named(n="count_if(trains)", mean=mean, variance="var_pop(value)"))
-        .selectExpr(f"{name_at([*texts, *numbers])} AS feature", "val", "n", "mean", "variance")
+        .agg(*part)
+        .selectExpr(f"{name_at([*texts, *numbers])} AS feature", "val", *ValuePart._fields)
     )
 
 
@@ -80,12 +92,15 @@ def _fit_from_summary(
     summary: list[Row], features: Sequence[str], texts: Sequence[str]
 ) -> tuple[Vocabulary, tuple[FeatureScale, ...]]:
     uses = {(row.feature, row.val): row.n for row in summary if row.feature in texts}
-    vocabulary = Vocabulary.of_values(uses, texts)
+    non_zeros = {row.feature: ValuePart(*row[2:]) for row in summary if row.feature not in texts}
     n_train = sum(n for (feature, _), n in uses.items() if feature == texts[0])
-    parts = {feature: [] if feature in texts else [(n_train, 0, 0)] for feature in features}
-    for feature, val, code in vocabulary.entries:
-        parts[feature].append((uses[feature, val], code, 0))
-    for feature, _, n, mean, variance in summary:
-        if feature not in texts:
-            parts[feature] = [(n, mean, variance), (n_train - n, 0, 0)]
-    return vocabulary, tuple(pooled_scale(feature, parts[feature]) for feature in features)
+    vocabulary = Vocabulary.of_values(uses, texts)
+
+    def parts(feature: str) -> list[ValuePart]:
+        if feature in texts:
+            codes = [(val, code) for name, val, code in vocabulary.entries if name == feature]
+            return [ValuePart.copies(uses[feature, val], float(code)) for val, code in codes]
+        others = non_zeros.get(feature, ValuePart.copies(0, 0.0))
+        return [others, ValuePart.copies(n_train - others.n, 0.0)]
+
+    return vocabulary, tuple(pooled_scale(feature, parts(feature)) for feature in features)

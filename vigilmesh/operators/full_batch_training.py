@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from vigilmesh.operators.averaging import Average, collect_averages
 from vigilmesh.operators.blocks import BLOCK_SCHEMA, pack_block, unpack_blocks
 from vigilmesh.operators.network import Descent, Network
+from vigilmesh.operators.scaling import NoTrainingRecordsError
 from vigilmesh.session import checkpoint
 
 
@@ -68,5 +69,5 @@ def _mean_gradients(
     schema = "client bigint, n_examples bigint, params array<double>"
     gradients = collect_averages(blocks.mapInArrow(task_gradients, schema), "client")
     if not gradients:
-        raise ValueError("there are no training records")
+        raise NoTrainingRecordsError
     return gradients

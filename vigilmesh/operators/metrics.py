@@ -149,7 +149,7 @@ def mean_losses(batched: DataFrame, weights: Sequence[float], by: Sequence[str]
 
 
 def alarm_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Judge a model as an alarm for any attack: detection rate, false alarm rate and ROC area.
+    """Rate a model as an alarm for any attack: detection rate, false alarm rate and ROC area.
 
     The area is the share of (attack, normal) pairs that the model's margin orders correctly. It
     comes from a running count of normal rows along the margin, so no pair is ever formed.

@@ -67,39 +67,39 @@ def first_seen(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
 
 
 def text_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number ``n`` of rows per ``column_name`` and non-null ``val``."""
-    present = stack_texts(df, columns).where("val IS NOT NULL")
-    return present.groupBy("column_name", "val").agg(*named(n="count(*)"))
+    """The number ``n`` of rows per ``column_name`` and text ``val``, null included."""
+    return stack_texts(df, columns).groupBy("column_name", "val").agg(*named(n="count(*)"))
+
+
+def number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number ``n`` of rows per ``column_name`` and ``value``, which is null unless finite."""
+    stacked = stack_numbers(df, columns).selectExpr("*", "TRUE AS is_row")
+    counts = with_every_column(stacked, len(columns)).groupBy("pos", "value")
+    return counts.agg(*named(n="count(is_row)")).selectExpr(
+        f"{name_at(columns)} AS column_name", "value", "n"
+    )
 
 
 def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``text_counts`` with each value's ``share`` and its ``place``, most frequent first."""
+    """Each non-null value's ``n`` rows, its ``share`` and its ``place``, most frequent first."""
+    counts = text_counts(df, columns).where("val IS NOT NULL")
     amounts = {"places": "1L", "uses": "n"}
-    ranked = with_running_totals(text_counts(df, columns), amounts, ["-n", "val"], ["column_name"])
-    return ranked.selectExpr(
+    return with_running_totals(counts, amounts, ["-n", "val"], ["column_name"]).selectExpr(
         "column_name", "val", "n", "n / uses_total AS share", "places_before + 1 AS place"
     )
 
 
-def extreme_values(
-    df: DataFrame, texts: Sequence[str], numbers: Sequence[str], k: int = 10
-) -> DataFrame:
-    """The ``k`` most frequent values per column, and the smallest and largest of the numeric."""
-    number_rankings = (
-        stack_numbers(df, numbers)
-        .where("value IS NOT NULL")
-        .groupBy("pos", "value")
-        .agg(*named(n="count(*)"))
-        .selectExpr(
-            f"{name_at(numbers)} AS column_name",
-            "explode(array('frequent', 'smallest', 'largest')) AS ranking",
-            "value AS number_value",
-            "n",
-        )
-    )
-    text_rankings = text_counts(df, texts).selectExpr(
+def extreme_values(texts: DataFrame, numbers: DataFrame, k: int = 10) -> DataFrame:
+    """From ``text_counts`` and ``number_counts``: the most frequent, smallest and largest ``k``."""
+    text_rankings = texts.where("val IS NOT NULL").selectExpr(
         "column_name", "'frequent' AS ranking", "val AS text_value", "n"
     )
+    number_rankings = numbers.where("value IS NOT NULL").selectExpr(
+        "column_name",
+        "explode(array('frequent', 'smallest', 'largest')) AS ranking",
+        "value AS number_value",
+        "n",
+    )
     order = (
         "IF(ranking = 'frequent', n, 0) DESC, "
         "IF(ranking = 'largest', -number_value, number_value), text_value"
@@ -113,55 +113,55 @@ def extreme_values(
     )
 
 
-def value_bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column position ``pos``: its least and greatest finite value, ``lo``, ``hi``."""
-    return stack_numbers(df, columns).groupBy("pos").agg(*named(lo="min(value)", hi="max(value)"))
+def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """Equal-width bins over each column's finite values, from two scans that shuffle no value."""
+    binned = bin_values(stack_numbers(df, columns).selectExpr("*", "1L AS n"), "pos", bins)
+    return binned.selectExpr(f"{name_at(columns)} AS column_name", "* EXCEPT (pos)")
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Equal-width bins over each column's finite values; a constant column has one bin."""
+def bin_values(values: DataFrame, column: str = "column_name", bins: int = 10) -> DataFrame:
+    """Bin rows of a ``value`` and its count ``n``, per column; a constant column has one bin."""
+    finite = values.where("value IS NOT NULL")
+    bounds_per_column = finite.groupBy(column).agg(*named(lo="min(value)", hi="max(value)"))
     bin_no = f"IF(lo = hi, 0, least({bins - 1}, floor(((value - lo) * {bins}) / (hi - lo))))"
-    counts = array_of(f"count_if(bin_no = {each})" for each in range(bins))
+    bounds = named(lo="min(lo)", hi="max(hi)")
     return (
-        stack_numbers(df, columns)
-        .where("value IS NOT NULL")
-        .join(F.broadcast(value_bounds(df, columns)), "pos")
-        .selectExpr("pos", "lo", "hi", f"{bin_no} AS bin_no")
-        .groupBy("pos")
-        .agg(*named(lo="min(lo)", hi="max(hi)", counts=counts))
-        .selectExpr("pos", "lo", "hi", "posexplode(counts) AS (bin_no, n)")
-        .where("bin_no = 0 OR lo < hi")
+        finite.join(F.broadcast(bounds_per_column), column)
+        .groupBy(column, *named(bin_no=bin_no))
+        .agg(*bounds, *named(n="sum(n)"))
+        .groupBy(column)
+        .agg(*bounds, *named(filled="map_from_entries(collect_list(struct(bin_no, n)))"))
+        .selectExpr("*", f"explode(sequence(0, IF(lo = hi, 0, {bins - 1}))) AS bin_no")
         .selectExpr(
-            f"{name_at(columns)} AS column_name",
+            column,
             "bin_no",
             f"lo + bin_no * (hi - lo) / {bins} AS lower_edge",
             f"lo + (bin_no + 1) * (hi - lo) / {bins} AS upper_edge",
-            "n",
+            "coalesce(try_element_at(filled, bin_no), 0) AS n",
         )
     )
 
 
-def number_summaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: counts, range, exact quantiles, and sample spread and shape.
+def number_summaries(numbers: DataFrame) -> DataFrame:
+    """From ``number_counts``: each column's counts, range, exact quantiles, spread and shape.
 
-    Everything comes from one count per distinct value. Quantiles are read off the running count
-    along the values, where Spark's ``percentile`` would gather a whole column in one task.
+    Quantiles are read off the running count along the values, where Spark's ``percentile`` would
+    gather a whole column in one task.
     """
-    counts = stack_numbers(df, columns).groupBy("pos", "value").agg(*named(uses="count(*)"))
-    counts = with_every_column(counts, len(columns))
+    counts = numbers.withColumnRenamed("n", "uses")
     amounts = {"finite": "IF(value IS NULL, 0, uses)", "amount": "coalesce(value * uses, 0)"}
-    ordered = with_running_totals(counts, amounts, ["value"], ["pos"])
+    ordered = with_running_totals(counts, amounts, ["value"], ["column_name"])
 
     # Powers are taken around a first estimate of the mean, whose small error e1 is then removed.
     powers = {f"e{k}": f"sum(uses * pow(gap, {k}) / finite_total)" for k in range(1, 5)}
     quantiles = {f"p{pct:02d}": _interpolated_quantile(pct) for pct in PERCENTILES}
     summary = (
         ordered.selectExpr("*", "value - try_divide(amount_total, finite_total) AS gap")
-        .groupBy("pos")
+        .groupBy("column_name")
         .agg(
             *named(
                 n="max(finite_total)",
-                n_missing="coalesce(sum(IF(value IS NULL, uses, 0)), 0)",
+                n_missing="sum(IF(value IS NULL, uses, 0))",
                 n_distinct="count(value)",
                 n_zero="sum(IF(value = 0, uses, 0))",
                 min_value="min(value)",
@@ -183,7 +183,7 @@ def number_summaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     skewness = "m3 / pow(m2, 1.5) * sqrt(size * (size - 1)) / (size - 2)"
     kurtosis = "((size + 1) * (m4 / m2 / m2 - 3) + 6) * (size - 1) / ((size - 2) * (size - 3))"
     return summary.selectExpr(
-        f"{name_at(columns)} AS column_name",
+        "column_name",
         "n",
         "n_missing",
         "n_distinct",

@@ -1,7 +1,7 @@
 """Checking and parsing connection records that arrive as comma-separated lines.
 
 A table of lines has a file key, ``line_no`` and ``line``; rows with the same key and number are
-copies. Lines are judged one by one and verdicts are counts, so no file ever has to fit a task.
+copies. Lines are checked one by one and verdicts are counts, so no file ever has to fit a task.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,7 @@ _NUMBERS = (
     "try_cast(array_prepend(slice(split(get(head, 4), ','), 1, 37), get(head, 0)) AS ARRAY<DOUBLE>)"
 )
 
-# Without an exponent, 300 digits are always finite, so most lines are judged without parsing.
+# Without an exponent, 300 digits are always finite, so most lines are checked without parsing.
 _PLAIN_NUMBER = r"[+-]?[0-9]{1,300}+(?:\.[0-9]++)?+"
 _HAS_SOUND_NUMBERS = (
     f"(line RLIKE {literal(_RECORD_START.format(number=_PLAIN_NUMBER))}"

@@ -1,22 +1,49 @@
 """Standardising features by their mean and population standard deviation."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilmesh.functions.sql import array_of, literal, named, quoted
 from vigilmesh.operators.columns import name_at, stack_numbers
+from vigilmesh.session import local_table
 
-_NO_RECORDS = "there are no training records to fit the scaler on"
+_SCALER_SCHEMA = (
+    "pos int, feature string, n bigint, mean double, scale double, minimum double, maximum double"
+)
+
+
+class NoTrainingRecordsError(ValueError):
+    def __init__(self) -> None:
+        super().__init__("there are no training records")
 
 
 class FeatureScale(NamedTuple):
+    """What the training records tell about one feature. A constant feature has scale 1."""
+
     feature: str
+    n: int
     mean: float
     scale: float
+    minimum: float
+    maximum: float
+
+
+class ValuePart(NamedTuple):
+    """Some of a feature's values, summarised."""
+
+    n: int
+    mean: float
+    variance: float
+    minimum: float
+    maximum: float
+
+    @classmethod
+    def copies(cls, n: int, value: float) -> "ValuePart":
+        return cls(n, value, 0.0, value, value)
 
 
 def feature_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -42,12 +69,8 @@ def feature_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 
 def with_scale(moments: DataFrame) -> DataFrame:
-    """Add ``scale`` and ``is_constant``. A constant feature gets scale 1, so it maps to 0."""
-    return moments.selectExpr(
-        "*",
-        "IF(minimum = maximum, 1D, sqrt(squares / n)) AS scale",
-        "minimum = maximum AS is_constant",
-    )
+    """Add ``scale``. A constant feature gets scale 1, so it maps to 0."""
+    return moments.selectExpr("*", "IF(minimum = maximum, 1D, sqrt(squares / n)) AS scale")
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> tuple[FeatureScale, ...]:
@@ -55,26 +78,34 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> tuple[FeatureScale, ...
     fitted = with_scale(feature_moments(df, columns)).selectExpr(*FeatureScale._fields)
     scales = {row.feature: FeatureScale(*row) for row in fitted.collect()}
     if len(scales) < len(columns):
-        raise ValueError(_NO_RECORDS)
+        raise NoTrainingRecordsError
     return tuple(scales[column] for column in columns)
 
 
-def pooled_scale(feature: str, parts: Sequence[tuple[int, float, float]]) -> FeatureScale:
-    """A feature's scale from the count, mean and variance of disjoint parts of its values."""
-    filled = [part for part in parts if part[0]]
+def pooled_scale(feature: str, parts: Sequence[ValuePart]) -> FeatureScale:
+    """A feature's scale from disjoint parts that hold all its values."""
+    filled = [part for part in parts if part.n]
     if not filled:
-        raise ValueError(_NO_RECORDS)
-    counts, means, variances = np.array(filled, dtype=float).T
-    mean = np.average(means, weights=counts) if len(filled) > 1 else means[0]
-    variance = np.average(variances + (means - mean) ** 2, weights=counts)
-    return FeatureScale(feature, float(mean), float(np.sqrt(variance)) or 1.0)
+        raise NoTrainingRecordsError
+    n = sum(part.n for part in filled)
+    lo, hi = min(part.minimum for part in filled), max(part.maximum for part in filled)
+    if lo == hi:
+        return FeatureScale(feature, n, lo, 1.0, lo, hi)
+    mean = math.fsum(part.n * part.mean for part in filled) / n
+    squares = math.fsum(part.n * (part.variance + (part.mean - mean) ** 2) for part in filled)
+    return FeatureScale(feature, n, mean, math.sqrt(squares / n), lo, hi)
+
+
+def scaler_table(spark: SparkSession, scales: Sequence[FeatureScale]) -> DataFrame:
+    """One row per feature, with its ``pos`` in the feature vector."""
+    return local_table(spark, [(pos, *scale) for pos, scale in enumerate(scales)], _SCALER_SCHEMA)
 
 
 def standardized(scales: Sequence[FeatureScale]) -> str:
     """SQL: the feature vector, computed in double precision and rounded to 32-bit floats."""
     return array_of(
-        f"float(({quoted(feature)} - {literal(mean)}) / {literal(scale)})"
-        for feature, mean, scale in scales
+        f"float(({quoted(each.feature)} - {literal(each.mean)}) / {literal(each.scale)})"
+        for each in scales
     )
 
 
@@ -99,12 +130,11 @@ def cumulative_moments(moments: DataFrame, period: str) -> DataFrame:
     )
 
 
-def scaled_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Describe each feature of ``test`` as a scaler fitted on ``train`` would present it."""
-    scaler_row_per_column = F.broadcast(with_scale(feature_moments(train, columns)))
+def scaled_shift(test: DataFrame, scales: Sequence[FeatureScale]) -> DataFrame:
+    """Describe each numeric feature of ``test`` as the fitted scales would present it."""
     return (
-        stack_numbers(test, columns)
-        .join(scaler_row_per_column, "pos")
+        stack_numbers(test, [scale.feature for scale in scales])
+        .join(F.broadcast(scaler_table(test.sparkSession, scales)), "pos")
         .groupBy("feature")
         .agg(
             *named(

@@ -54,10 +54,10 @@ def unusable_records(
             "unmapped_label": "category IS NULL",
         }
     )
-    judged = with_category(records, taxonomy).selectExpr(
+    checked = with_category(records, taxonomy).selectExpr(
         "* EXCEPT (category)", f"{computed_once(reason)} AS reason"
     )
-    return judged.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL")
 
 
 def unmapped_label_counts(

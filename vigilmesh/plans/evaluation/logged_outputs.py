@@ -65,7 +65,7 @@ def classification_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def attack_alarm_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge each round's model as an alarm that only tells attacks from normal traffic."""
+    """Rate each round's model as an alarm that only tells attacks from normal traffic."""
     return alarm_quality(logged_predictions(spark, tables), ROUND_KEY)
 
 

@@ -1,4 +1,4 @@
-"""The saved global models, judged on the usable test records."""
+"""The saved global models, evaluated on the usable test records."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +74,7 @@ def attack_detection_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def site_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge the final model on each site's own test records, to find sites it serves badly."""
+    """Test the final model on each site's own test records, to find sites it serves badly."""
     _, scored = _score_test_records(spark, tables)
     return scored.groupBy("site_id").agg(
         *named(

@@ -68,7 +68,7 @@ def record_store(spark: SparkSession, folder: str) -> DeliveryStore:
 
 
 def load_lines(lines: DataFrame, taxonomy: Lookup, store: DeliveryStore) -> None:
-    """Judge every file of a table of lines, and save the outcome as one delivery."""
+    """Check every file of a table of lines, and save the outcome as one delivery."""
     # The quarantine holds the unknown labels line by line, so they need not be gathered per file.
     counts = delivery_verdicts(check_delivered_lines(lines, taxonomy)).drop("unmapped")
     verdicts = checkpoint(counts)

@@ -73,7 +73,7 @@ def login_success_classifier(
     cleaned = clean_login_log(spark, tables, output)
     complete = is_complete(cleaned, cleaned.columns)
 
-    def fit_and_judge() -> DataFrame:
+    def fit_and_evaluate() -> DataFrame:
         split = exact_holdout(cleaned.where(complete), ["log_id"], share, seed)
         model = _fit_and_save(split.where("NOT is_test"), output)
         predictions = write_table(
@@ -88,7 +88,7 @@ def login_success_classifier(
 
     predictions, *_ = run_together(
         spark,
-        fit_and_judge,
+        fit_and_evaluate,
         lambda: write_table(column_info(cleaned), f"{output}/missing_values"),
         lambda: write_table(cleaned.groupBy("success").count(), f"{output}/outcome_counts"),
         lambda: write_table(cleaned.where(f"NOT {complete}"), f"{output}/set_aside"),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.domain import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
+from vigilmesh.domain import NUMERIC_FEATURES, TEXT_FEATURES
 from vigilmesh.functions.classes import class_code
 from vigilmesh.functions.sql import named
 from vigilmesh.operators.columns import stack_texts
@@ -14,9 +14,11 @@ from vigilmesh.operators.metrics import inverse_frequency_weights
 from vigilmesh.operators.ordering import with_position
 from vigilmesh.operators.record_lines import check_delivered_lines, lines_by_verdict, split_lines
 from vigilmesh.operators.scaling import (
+    NoTrainingRecordsError,
     cumulative_moments,
     feature_moments,
     scaled_shift,
+    scaler_table,
     with_scale,
 )
 from vigilmesh.operators.taxonomy import (
@@ -54,18 +56,19 @@ def prepare_connections(spark: SparkSession, tables: str, output: str) -> DataFr
     """The work of ``prepare_datasets``; the result also keeps each record's site."""
     connections, taxonomy = read_table(spark, tables, "connections"), read_taxonomy(spark, tables)
     usable = usable_records(connections, taxonomy)
-    prepared, _ = run_together(
+    state, _ = run_together(
         spark,
-        lambda: write_prepared(usable, ["record_id", "site_id"], output),
+        lambda: FeatureState.fit(usable),
         lambda: write_table(unusable_records(connections, taxonomy), f"{output}/unusable"),
     )
-    return prepared
+    return write_prepared(usable, state, ["record_id", "site_id"], output)
 
 
-def write_prepared(usable: DataFrame, keep: Sequence[str], output: str) -> DataFrame:
-    """Fit the state on any usable records, and write it together with the prepared sets."""
+def write_prepared(
+    usable: DataFrame, state: FeatureState, keep: Sequence[str], output: str
+) -> DataFrame:
+    """Write the prepared sets of any usable records, and the state that they were made with."""
     spark = usable.sparkSession
-    state = FeatureState.fit(usable)
     prepared = state.transform(usable).selectExpr(
         *keep, "is_test", "class_code", "category", "features"
     )
@@ -168,12 +171,18 @@ def vocabulary_refresh(spark: SparkSession, tables: str, output: str | None = No
 
 
 def fit_scaler(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Fit and save the mean and scale of all 41 features, text codes included."""
+    """Fit the mean and scale of all 41 features, and save them with the codes that they assume."""
     output = output or new_folder(spark, "scaler")
-    train = _encoded_connections(spark, tables).where("NOT is_test")
-    scaler = with_scale(feature_moments(train, FEATURES))
-    return write_table(
-        scaler.selectExpr("feature", "pos", "n", "mean", "scale", "is_constant"), f"{output}/scaler"
+    try:
+        state = FeatureState.fit(usable_connections(spark, tables))
+    except NoTrainingRecordsError:
+        scales = ()
+    else:
+        scales = state.scales
+        save_state(spark, state, f"{output}/state")
+    scaler = write_table(scaler_table(spark, scales), f"{output}/scaler")
+    return scaler.selectExpr(
+        "feature", "pos", "n", "mean", "scale", "minimum = maximum AS is_constant"
     )
 
 
@@ -200,8 +209,12 @@ def incremental_scaler_merge(
 
 def scaled_test_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Show how far each standardised test feature strays from what the scaler saw in training."""
-    encoded = _encoded_connections(spark, tables)
-    return scaled_shift(encoded.where("NOT is_test"), encoded.where("is_test"), FEATURES)
+    records = usable_connections(spark, tables)
+    try:
+        state = FeatureState.fit(records)
+    except NoTrainingRecordsError:
+        return scaled_shift(records, scales=())
+    return scaled_shift(state.vocabulary.encode(records.where("is_test")), state.scales)
 
 
 def class_weights(spark: SparkSession, tables: str) -> DataFrame:
@@ -209,11 +222,6 @@ def class_weights(spark: SparkSession, tables: str) -> DataFrame:
     return inverse_frequency_weights(training_connections(spark, tables))
 
 
-def _encoded_connections(spark: SparkSession, tables: str) -> DataFrame:
-    records = usable_connections(spark, tables)
-    return Vocabulary.fit(records, text_features(records)).encode(records, strict=False)
-
-
 def _delivered_values(lines: DataFrame, taxonomy: Lookup) -> DataFrame:
     """The text values in the files that would load; copies of lines cannot add any."""
     faulty = check_delivered_lines(lines, taxonomy).where("fault IS NOT NULL")

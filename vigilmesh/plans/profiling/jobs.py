@@ -16,7 +16,9 @@ from vigilmesh.operators.profiling import (
     duplicate_counts,
     extreme_values,
     histograms,
+    number_counts,
     number_summaries,
+    text_counts,
 )
 from vigilmesh.operators.sketches import distinct_estimates, quantile_estimates
 from vigilmesh.plans.inputs import training_connections
@@ -54,13 +56,14 @@ def approx_distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
 def numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Give counts, range, exact quantiles, spread and shape of each numeric session column."""
     sessions = read_table(spark, tables, "net_sessions")
-    return number_summaries(sessions, numeric_columns(sessions))
+    return number_summaries(number_counts(sessions, numeric_columns(sessions)))
 
 
 def top_values(spark: SparkSession, tables: str) -> DataFrame:
     """List each session column's ten most frequent values, and the extremes of numeric ones."""
     sessions = read_table(spark, tables, "net_sessions")
-    return extreme_values(sessions, text_columns(sessions), numeric_columns(sessions))
+    texts = text_counts(sessions, text_columns(sessions))
+    return extreme_values(texts, number_counts(sessions, numeric_columns(sessions)))
 
 
 def uncertainty_coefficients(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,17 +19,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.functions.sql import array_of, literal, named, quoted
+from vigilmesh.functions.sql import array_of, literal, named
 from vigilmesh.operators.associations import correlations, uncertainties, variance_ratios
-from vigilmesh.operators.columns import is_present, numeric_columns, stack_texts
+from vigilmesh.operators.columns import numeric_columns
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.profiling import (
+    bin_values,
     duplicate_counts,
     extreme_values,
-    histograms,
+    number_counts,
     number_summaries,
+    text_counts,
 )
-from vigilmesh.session import local_table, new_folder, run_together
+from vigilmesh.session import checkpoint, local_table, new_folder, run_together
 from vigilmesh.sources.csv_files import read_csv
 from vigilmesh.sources.tables import read_as_stored, write_table
 
@@ -81,19 +83,31 @@ def csv_profile_report(spark: SparkSession, exports: str, output: str) -> DataFr
 
 
 def profile_report(df: DataFrame) -> DataFrame:
-    """Decide each column's kind, and describe it with the figures that suit that kind."""
-    facts = column_facts(df)
+    """Decide each column's kind, and describe it with the figures that suit that kind.
+
+    Every value is counted once. All that concerns a single column is derived from those counts,
+    so only duplicates and associations read the table again.
+    """
+    spark, number_columns = df.sparkSession, numeric_columns(df)
+    other_columns = [column for column in df.columns if column not in number_columns]
+    texts, numbers = run_together(
+        spark,
+        lambda: checkpoint(text_counts(df, other_columns)),
+        lambda: checkpoint(number_counts(df, number_columns)),
+    )
+    facts = _column_facts(df, texts, numbers)
     numeric = [column.name for column in facts if column.kind == "numeric"]
     # A column with one value, or none, can tell nothing about another.
     categorical = [c.name for c in facts if c.kind == "categorical" and c.n_distinct > 1]
+
     sections = [
         partial(_table_section, df),
-        partial(_columns_section, df.sparkSession, facts),
-        partial(_values_section, df, numeric),
+        partial(_columns_section, spark, facts),
+        partial(_values_section, texts, numbers),
     ]
     if numeric:
-        sections.append(partial(_summary_section, df, numeric))
-        sections.append(partial(_histogram_section, df, numeric))
+        quantities = numbers.where(f"array_contains({literal(numeric)}, column_name)")
+        sections += [partial(_summary_section, quantities), partial(_histogram_section, quantities)]
     if len(numeric) > 1:
         sections.append(lambda: _associations("pearson", correlations(df, numeric)))
     if len(categorical) > 1:
@@ -103,28 +117,25 @@ def profile_report(df: DataFrame) -> DataFrame:
         ratios = partial(variance_ratios, df, categorical, numeric)
         sections.append(lambda: _associations("correlation_ratio", ratios()))
 
-    rows = reduce(DataFrame.union, run_together(df.sparkSession, *sections))
+    rows = reduce(DataFrame.union, run_together(spark, *sections))
     kinds = Lookup({column.name: column.kind for column in facts}, "string")
     return kinds.apply(rows, "column_name", "kind").selectExpr(
         "section", "column_name", "kind", "* EXCEPT (section, column_name, kind)"
     )
 
 
-def column_facts(df: DataFrame) -> list[ColumnFacts]:
-    """Count each column's present, missing and distinct values exactly."""
-    numbers = numeric_columns(df)
-
-    def value(column: str) -> str:
-        # Adding 0 turns -0 into 0 before numbers are compared as text.
-        plain = f"{quoted(column)} + 0" if column in numbers else quoted(column)
-        return f"IF({is_present(df, column)}, {plain}, NULL) AS {quoted(column)}"
-
-    stacked = stack_texts(df.selectExpr(*map(value, df.columns)), df.columns)
+def _column_facts(df: DataFrame, texts: DataFrame, numbers: DataFrame) -> list[ColumnFacts]:
+    values = texts.selectExpr("column_name", "val IS NOT NULL AS present", "n").union(
+        numbers.selectExpr("column_name", "value IS NOT NULL", "n")
+    )
     figures = named(
-        n_present="count(val)", n_missing="count_if(val IS NULL)", n_distinct="count(DISTINCT val)"
+        n_present="sum(IF(present, n, 0))",
+        n_missing="sum(IF(present, 0, n))",
+        n_distinct="count_if(present)",
     )
-    counts = {row[0]: row[1:] for row in stacked.groupBy("column_name").agg(*figures).collect()}
-    return [ColumnFacts(c, kind, c in numbers, *counts.get(c, ())) for c, kind in df.dtypes]
+    counts = {row[0]: row[1:] for row in values.groupBy("column_name").agg(*figures).collect()}
+    numeric = numeric_columns(df)
+    return [ColumnFacts(c, kind, c in numeric, *counts.get(c, ())) for c, kind in df.dtypes]
 
 
 def _table_section(df: DataFrame) -> DataFrame:
@@ -142,17 +153,16 @@ def _columns_section(spark: SparkSession, facts: Sequence[ColumnFacts]) -> DataF
     return _section("columns", local_table(spark, rows, schema))
 
 
-def _values_section(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    values = extreme_values(df, [c for c in df.columns if c not in numeric], numeric)
-    return _section("values", values.withColumnRenamed("ranking", "metric"))
+def _values_section(texts: DataFrame, numbers: DataFrame) -> DataFrame:
+    return _section("values", extreme_values(texts, numbers).withColumnRenamed("ranking", "metric"))
 
 
-def _summary_section(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    return _section("summary", _one_row_per_figure(number_summaries(df, numeric)))
+def _summary_section(numbers: DataFrame) -> DataFrame:
+    return _section("summary", _one_row_per_figure(number_summaries(numbers)))
 
 
-def _histogram_section(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    bins = histograms(df, numeric).selectExpr(
+def _histogram_section(numbers: DataFrame) -> DataFrame:
+    bins = bin_values(numbers).selectExpr(
         "column_name", "'bin' AS metric", "bin_no + 1 AS place", "lower_edge AS number_value", "n"
     )
     return _section("histogram", bins)

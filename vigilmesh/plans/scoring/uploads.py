@@ -79,7 +79,7 @@ def headed_upload_lines(lines: DataFrame) -> DataFrame:
 def score_upload_lines(
     lines: DataFrame, detector: Detector, width: int = RECORD_WIDTH
 ) -> ScoredUploads:
-    """Judge every upload, and predict each line of the accepted ones."""
+    """Check every upload, and predict each line of the accepted ones."""
     state, network = detector
     verdicts = checkpoint(upload_verdicts(check_upload_lines(lines, state.vocabulary, width)))
     sound, refused = lines_by_verdict(lines, verdicts, "upload_id")

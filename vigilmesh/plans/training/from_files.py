@@ -7,6 +7,7 @@ that it finds finished there.
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.functions.classes import class_code
+from vigilmesh.operators.features import FeatureState
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.scoring import score
 from vigilmesh.operators.splits import partition_by_class
@@ -66,7 +67,7 @@ def _train_and_score(
         if loaded.is_empty():
             load_lines(lines, taxonomy, loaded)
         records = stored_records(loaded).selectExpr("*", f"{class_code('category')} AS class_code")
-        return write_prepared(records, _LINE_ID, folder)
+        return write_prepared(records, FeatureState.fit(records), _LINE_ID, folder)
 
     prepared = run.prepared(load_and_prepare)
     test = prepared.where("is_test")

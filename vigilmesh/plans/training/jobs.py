@@ -1,4 +1,4 @@
-"""Federations that differ in who the clients are, and the baselines to judge them against."""
+"""Federations that differ in who the clients are, and the baselines to compare them with."""
 
 from functools import partial
 from itertools import accumulate

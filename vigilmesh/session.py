@@ -1,5 +1,6 @@
 """Session set-up, size limits, and the shared folder that checkpoints and outputs go to."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -12,9 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Training and streams repeat the same plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which a stage over a wide table could otherwise be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 class Limit(NamedTuple):
     """A size at which an operator changes strategy. It affects speed, never results."""
@@ -40,9 +52,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session; without a master, the one that spark-submit names applies."""
-    builder = SparkSession.builder.appName("vigilmesh").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("vigilmesh")
+    builder = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -67,7 +78,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder below the shared one."""
-    return f"{shared_folder(spark)}/vigilmesh/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/vigilmesh/{purpose}-{uuid.uuid4().hex}"
+    logger.info("writing to %s", folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def table_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table at ``path``, and refuses if anything else is there."""
+    """A writer that replaces an earlier table at ``path``, but no other kind of file."""
     spark = df.sparkSession
     entries = count_matches(spark, f"{path}/*")
     if entries and entries > count_matches(spark, f"{path}/{_WRITTEN_BY_SPARK}"):

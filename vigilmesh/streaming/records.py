@@ -87,10 +87,10 @@ def score_or_set_aside(records: DataFrame, detector: Detector) -> DataFrame:
     )
     flagged = records.selectExpr("*", f"{is_complete(records, FEATURES)} AS complete")
     encoded = state.standardize(state.vocabulary.encode(flagged, strict=False))
-    judged = encoded.selectExpr("record_id", "site_id", f"{status} AS status", "features")
+    checked = encoded.selectExpr("record_id", "site_id", f"{status} AS status", "features")
     # The others go through the network as zeros, which saves reading the batch a second time.
     zeros = f"array_repeat(float(0), {len(FEATURES)})"
-    inputs = judged.selectExpr(
+    inputs = checked.selectExpr(
         "* EXCEPT (features)", f"IF(status = 'scored', features, {zeros}) AS features"
     )
     return score(inputs, network, state.classes).selectExpr(

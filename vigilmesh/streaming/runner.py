@@ -34,7 +34,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, tables: str, name: str, pace: Pace) -> DataFrame:
     """Read ``<tables>/<name>.parquet`` as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would pass over a late file that is a week older than the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     # As a glob, the name may be a single file as well as a folder that files arrive in.
     pattern = f"{tables}/{{{name}.parquet}}"
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)

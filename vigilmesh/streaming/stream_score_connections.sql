@@ -1,5 +1,5 @@
 WITH vocabulary AS (${fit_vocabularies}),
-judged AS (
+checked AS (
     SELECT
         record_id, site_id, 3 AS round_no,
         CASE
@@ -13,8 +13,8 @@ judged AS (
     LEFT JOIN vocabulary AS v2 ON v2.column_name = 'f2' AND v2.val = f2
     LEFT JOIN vocabulary AS v3 ON v3.column_name = 'f3' AND v3.val = f3
 ),
-unscaled AS MATERIALIZED (SELECT * FROM judged WHERE status = 'scored'),
+unscaled AS MATERIALIZED (SELECT * FROM checked WHERE status = 'scored'),
 inputs AS (${standardized})
 SELECT record_id, site_id, status, predicted_label FROM (${forward_pass})
 UNION ALL
-SELECT record_id, site_id, status, NULL FROM judged WHERE status != 'scored'
+SELECT record_id, site_id, status, NULL FROM checked WHERE status != 'scored'
