@@ -106,6 +106,25 @@ def test_types_are_inferred_after_missing_marks_are_removed(spark, tmp_path):
     assert_rows(table, [(1, 1.0, "1", None), (None, 2.5, "2x", None), (-3, None, None, None)])
 
 
+def test_a_csv_file_with_windows_line_ends_is_profiled(run, tmp_path, output):
+    lines = ["name,size\r", *(f'"two\nlines",{size}\r' for size in range(21))]
+    report = run("csv_profile_report", exports=write_files(tmp_path / "in", a=lines), output=output)
+    figures = report.to_pandas().set_index(["column_name", "metric"]).sort_index()
+    assert figures.number_value["size", "p50"].item() == 10
+    assert figures.text_value["name", "frequent"].item() == "two\nlines"
+
+
+def test_raw_folders_are_loaded_file_by_file(run, tmp_path, output):
+    line = record_line(random.Random(0), "satan")
+    train = write_files(tmp_path / "train", a=["", line], refused=[line, f"{line},1"])
+    test = write_files(tmp_path / "test", a=[line])
+    records = run("load_connection_folders", train=train, test=test, output=output)
+    assert rows_of(records.select(["file_id", "line_no", "is_test", "category"])) == [
+        ("test/a.csv", 1, True, "probe"),
+        ("train/a.csv", 2, False, "probe"),
+    ]
+
+
 def test_exports_are_loaded_and_profiled_by_their_own_headers(run, tmp_path, output):
     exports = write_files(
         tmp_path / "exports",

@@ -3,6 +3,7 @@
 import json
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -29,6 +30,12 @@ def test_outputs_default_to_the_folder_that_the_session_names(spark, output):
     assert new_folder(session, "a") != new_folder(session, "a")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "a")
+
+
 def test_a_table_is_replaced_but_foreign_files_are_not(spark, output):
     table_io.write_table(spark.range(3), output)
     assert_rows(table_io.write_table(spark.range(1), output), [(0,)])

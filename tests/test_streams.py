@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_rows, write_fixed_tables, write_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from vigilmesh.catalog import TABLE_JOBS
 from vigilmesh.plans.scoring.jobs import publish_detector
 from vigilmesh.session import run_together
 from vigilmesh.sources.models import ModelError
+from vigilmesh.streaming.batch_log import BatchLog
 from vigilmesh.streaming.records import stream_score_connections
 from vigilmesh.streaming.runner import Pace
 
@@ -57,6 +58,14 @@ def test_streams_leave_the_session_as_they_found_it(spark, interrupted):
     assert not spark.streams.active
 
 
+def test_a_batch_recalls_its_keys_from_only_the_batches_that_hold_them(spark, output):
+    log = BatchLog(spark, output, ["id"], spark.range(0).schema, merge_every=2)
+    for batch_no, key in enumerate([7, 8, 9, 7, 9, 7]):
+        recalled = log.append_and_recall(spark.range(key, key + 1).coalesce(1), batch_no)
+    assert_rows(recalled, [(7, 0), (7, 3), (7, 5)])
+    assert len([file for file in recalled.inputFiles() if "/rows/" in file]) == 3
+
+
 def test_scoring_without_a_model_fails_before_it_starts(spark, awkward_tables, tmp_path, output):
     with pytest.raises(ModelError):
         stream_score_connections(spark, awkward_tables, output, model=str(tmp_path / "nothing"))

@@ -14,12 +14,39 @@ RARE_CLASSES = (CLASSES.index("r2l"), CLASSES.index("u2r"))
 
 # The attack names of each category, for jobs that are not given a taxonomy table.
 ATTACKS = {
-    "dos": "apache2 back land mailbomb neptune pod processtable smurf teardrop udpstorm",
-    "normal": "normal",
-    "probe": "ipsweep mscan nmap portsweep saint satan",
-    "r2l": "ftp_write guess_passwd httptunnel imap multihop named phf sendmail snmpgetattack "
-    "snmpguess spy warezclient warezmaster worm xlock xsnoop",
-    "u2r": "buffer_overflow loadmodule perl ps rootkit sqlattack xterm",
+    "dos": (
+        "apache2",
+        "back",
+        "land",
+        "mailbomb",
+        "neptune",
+        "pod",
+        "processtable",
+        "smurf",
+        "teardrop",
+        "udpstorm",
+    ),
+    "normal": ("normal",),
+    "probe": ("ipsweep", "mscan", "nmap", "portsweep", "saint", "satan"),
+    "r2l": (
+        "ftp_write",
+        "guess_passwd",
+        "httptunnel",
+        "imap",
+        "multihop",
+        "named",
+        "phf",
+        "sendmail",
+        "snmpgetattack",
+        "snmpguess",
+        "spy",
+        "warezclient",
+        "warezmaster",
+        "worm",
+        "xlock",
+        "xsnoop",
+    ),
+    "u2r": ("buffer_overflow", "loadmodule", "perl", "ps", "rootkit", "sqlattack", "xterm"),
 }
 
 DETECTOR_LAYERS = (len(FEATURES), 64, 32, len(CLASSES))

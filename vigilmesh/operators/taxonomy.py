@@ -14,8 +14,7 @@ from vigilmesh.operators.lookups import Lookup
 LABELS_IN_MESSAGE = 100
 
 STANDARD_TAXONOMY = Lookup(
-    {attack: category for category, attacks in ATTACKS.items() for attack in attacks.split()},
-    "string",
+    {attack: category for category, attacks in ATTACKS.items() for attack in attacks}, "string"
 )
 
 

@@ -12,14 +12,12 @@ from vigilmesh.operators.csv_lines import inferred_types, parse_csv_lines
 from vigilmesh.session import TASK_ROWS, run_together
 from vigilmesh.sources.tables import table_writer, write_table
 
-# Spark's defaults escape with backslashes, trim on writing, rewrite line breaks within values and
-# drop NUL characters between quotes.
+# Spark's defaults escape with backslashes, trim on writing and drop NUL characters between quotes.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -29,7 +27,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Export a table in place of an earlier export. Null and empty text are both empty fields."""
     # A file whose values may span lines cannot be split, so none gets more than one task's rows.
     file_rows = TASK_ROWS.of(df.sparkSession)
-    table_writer(df, path).options(**_DIALECT, emptyValue="", maxRecordsPerFile=file_rows).csv(path)
+    writer = table_writer(df, path).options(**_DIALECT, maxRecordsPerFile=file_rows)
+    writer.csv(path, emptyValue="", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

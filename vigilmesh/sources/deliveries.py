@@ -33,9 +33,11 @@ class DeliveryStore:
         """Store one delivery. The verdicts come last, so a delivery counts whole or not at all."""
         version = max(self._accepted.next_version(), self._quarantine.next_version())
         self._accepted = replace(self._accepted, schema=accepted.schema)
+        # Sorted by file, so that reading one file's rows skips most pages.
+        by_file = accepted.sortWithinPartitions(*self._accepted.partition_by, self._key, "line_no")
         run_together(
             self._spark,
-            lambda: self._accepted.write(accepted, version),
+            lambda: self._accepted.write(by_file, version),
             lambda: self._quarantine.write(quarantined, version),
         )
         self._verdicts.write(verdicts, version)

@@ -12,8 +12,8 @@ from vigilmesh.sources.versioned import VersionedTable
 class BatchLog:
     """Every batch as a version of ``rows``, with an index of the keys that each batch holds.
 
-    Through the index a batch opens only those earlier batches that share a key with it, so its
-    cost follows the keys it touches and not the age of the stream.
+    Through the index a batch opens only those earlier batches that share a key with it. Every
+    ``merge_every`` batches the index is written whole, so it too stays in a few folders.
     """
 
     def __init__(
@@ -23,10 +23,12 @@ class BatchLog:
         keys: Sequence[str],
         schema: StructType,
         partition_by: Sequence[str] = (),
+        merge_every: int = 32,
     ):
         self.rows = VersionedTable(spark, f"{folder}/rows", schema, partition_by=partition_by)
-        self._keys = keys
-        self._index = VersionedTable(spark, f"{folder}/keys", StructType([schema[k] for k in keys]))
+        index_schema = StructType([schema[key] for key in keys]).add("batch_no", "integer")
+        self._index = VersionedTable(spark, f"{folder}/keys", index_schema)
+        self._keys, self._merge_every = keys, merge_every
 
     def append_and_recall(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Log a batch, and return its rows together with the earlier rows of the same keys."""
@@ -36,13 +38,21 @@ class BatchLog:
         return arrived if earlier is None else arrived.unionByName(earlier)
 
     def earlier_rows(self, batch: DataFrame, batch_no: int) -> DataFrame | None:
-        """The rows logged before this batch that share a key with it; None if there are none."""
+        """Index a batch, and return the earlier rows that share a key with it, if there are any."""
+        # A first batch has nothing to look up, so it is indexed only when a second one comes.
         if batch_no == 0:
             return None
-        # A first batch has nothing to look up, so its keys are indexed when a second one comes.
         if batch_no == 1:
-            self._index.write(self.rows.read([0]).selectExpr(*self._keys).distinct(), 0)
-        self._index.write(batch.selectExpr(*self._keys).distinct(), batch_no)
-        touched = lookup_joiner(self._index.read([batch_no]).drop("version"), self._keys, "semi")
-        holders = touched(self._index.read(range(batch_no))).select("version").distinct().collect()
-        return touched(self.rows.read([row.version for row in holders])) if holders else None
+            self._index.write(self._index_entries(self.rows.read([0]), 0), 0)
+        last_merge = (batch_no - 1) // self._merge_every * self._merge_every
+        known = self._index.read(range(last_merge, batch_no)).drop("version")
+        own = self._index_entries(batch, batch_no)
+        self._index.write(own if batch_no % self._merge_every else own.union(known), batch_no)
+
+        own_keys = self._index.read([batch_no]).where(f"batch_no = {batch_no}")
+        with_own_keys = lookup_joiner(own_keys.selectExpr(*self._keys), self._keys, "semi")
+        holders = [row[0] for row in with_own_keys(known).select("batch_no").distinct().collect()]
+        return with_own_keys(self.rows.read(holders)) if holders else None
+
+    def _index_entries(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        return batch.selectExpr(*self._keys, f"{batch_no} AS batch_no").distinct()

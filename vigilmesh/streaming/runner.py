@@ -66,9 +66,13 @@ def run_stream(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has not set; a query copies them when it starts."""
-    unset = [setting for setting in _STATE_DEFAULTS if spark.conf.get(setting, None) is None]
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for 200 stores.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
-        spark.conf.set(setting, _STATE_DEFAULTS[setting])
+        spark.conf.set(setting, defaults[setting])
     try:
         yield
     finally:
