@@ -109,9 +109,9 @@ def test_types_are_inferred_after_missing_marks_are_removed(spark, tmp_path):
 def test_a_csv_file_with_windows_line_ends_is_profiled(run, tmp_path, output):
     lines = ["name,size\r", *(f'"two\nlines",{size}\r' for size in range(21))]
     report = run("csv_profile_report", exports=write_files(tmp_path / "in", a=lines), output=output)
-    figures = report.to_pandas().set_index(["column_name", "metric"]).sort_index()
-    assert figures.number_value["size", "p50"].item() == 10
-    assert figures.text_value["name", "frequent"].item() == "two\nlines"
+    figures = {(row["column_name"], row["metric"]): row for row in report.to_pylist()}
+    assert figures["size", "p50"]["number_value"] == 10
+    assert figures["name", "frequent"]["text_value"] == "two\nlines"
 
 
 def test_raw_folders_are_loaded_file_by_file(run, tmp_path, output):

@@ -27,7 +27,7 @@ class ConfusionFiles:
             )
             newest = checkpoint(later.drop("stored_round"))
         # The rows are tiny but each is a file, so they are kept from being merged into one task.
-        spread = newest.repartition(shuffle_partitions(self._spark), *_OWNER)
+        spread = newest.repartition(shuffle_partitions(self._spark))
         writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*_OWNER).json(self._folder)
 
