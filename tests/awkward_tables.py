@@ -180,6 +180,8 @@ def client_updates(rng: random.Random) -> list[tuple]:
         *((3, 1, 0, arch, 5, tensors()) for arch in (None, "MLP", "mlp", "")),
         *((3, 1, 1, "linear", count, tensors()) for count in (None, 0, -3)),
         *((3, 1, 2, "linear", 0, tensors(last=value)) for value in (None, nan, inf, -inf)),
+        *((3, 1, 3, "linear", 5, [[value] + [0.0] * 204, [0.0] * 5]) for value in (None, nan)),
+        *((3, 1, 4, "mlp", 5, tensors(wide, last=value)) for value in (None, -inf)),
         *((3, 2, 0, "linear", 5, shape) for shape in (None, [], [[]], [tensors()[0], None])),
         *((3, 2, 1, "linear", 5, tensors(sizes)) for sizes in ((5, 205), (210,), (205, 5, 1))),
     ]

@@ -20,7 +20,6 @@ from vigilmesh.plans.scoring.uploads import prediction_store
 from vigilmesh.plans.training.run import TrainingSettings
 from vigilmesh.session import local_table
 from vigilmesh.sources.csv_files import read_csv, write_csv
-from vigilmesh.sources.models import ModelError
 from vigilmesh.sources.text_files import read_lines
 
 
@@ -171,5 +170,5 @@ def test_from_raw_files_to_predictions(spark, run, tmp_path, output):
     assert rows_of(replaced.drop_columns("encoded")) == [("a.csv", 2, tested[7][4])]
     verdicts = prediction_store(spark, scored).verdicts()
     assert_rows(verdicts.select("upload_id", "reason"), [("a.csv", None), ("b.csv", "unseen")])
-    with pytest.raises(ModelError, match="round 3"):
+    with pytest.raises(SystemExit, match="no saved model of round 3"):
         run("score_upload_folder", **scoring)

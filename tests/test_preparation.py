@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_tables import awkward_rows, write_fixed_tables, write_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from vigilmesh.errors import UnmappedLabelsError
 from vigilmesh.operators.features import FeatureState
-from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY, UnmappedLabelsError
+from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY
 from vigilmesh.operators.vocabulary import Vocabulary
 from vigilmesh.plans.ingest.jobs import validate_connection_files
 from vigilmesh.plans.inputs import read_taxonomy, usable_connections

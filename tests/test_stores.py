@@ -10,13 +10,14 @@ import pytest
 
 from tests.awkward_tables import record_line, write_fixed_tables, write_table
 from tests.compare import assert_rows
+from vigilmesh.errors import ModelError
 from vigilmesh.operators.network import Network
 from vigilmesh.plans.federation.jobs import aggregate_client_updates
 from vigilmesh.plans.ingest.jobs import load_connection_files, record_store
 from vigilmesh.session import local_table, new_folder
 from vigilmesh.sources import tables as table_io
 from vigilmesh.sources.confusion_files import ConfusionFiles
-from vigilmesh.sources.models import ModelError, ModelStore, read_networks
+from vigilmesh.sources.models import ModelStore, read_networks
 from vigilmesh.sources.versioned import KeyedTable
 
 LAYERS = (3, 4, 2)

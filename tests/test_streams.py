@@ -9,9 +9,9 @@ import pytest
 from tests.awkward_tables import awkward_rows, write_fixed_tables, write_table
 from tests.compare import assert_matches_sql, assert_rows
 from vigilmesh.catalog import TABLE_JOBS
+from vigilmesh.errors import ModelError
 from vigilmesh.plans.scoring.jobs import publish_detector
 from vigilmesh.session import run_together
-from vigilmesh.sources.models import ModelError
 from vigilmesh.streaming.batch_log import BatchLog
 from vigilmesh.streaming.records import stream_score_connections
 from vigilmesh.streaming.runner import Pace

@@ -10,6 +10,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from vigilmesh.catalog import FOLDER_JOBS, TABLE_JOBS
+from vigilmesh.errors import InputError
 from vigilmesh.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -19,8 +20,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vigilmesh").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    result = options.job(spark, **job_arguments(options))
+    try:
+        arguments = job_arguments(options)
+        spark = build_session(options.master)
+        result = options.job(spark, **arguments)
+    except InputError as refusal:
+        raise SystemExit(f"vigilmesh: {refusal}") from refusal
     if options.result:
         result.write.parquet(options.result)
         result = spark.read.parquet(options.result)

@@ -1,7 +1,8 @@
 """Names and values as Spark SQL text."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,6 +22,12 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def consecutive_slices(array: str, sizes: Sequence[int]) -> list[str]:
+    """The array cut, from its start, into pieces of the given sizes."""
+    starts = accumulate(sizes, initial=1)
+    return [f"slice({array}, {start}, {size})" for start, size in zip(starts, sizes)]
+
+
 def literal(value: Any) -> str:
     """A number, string, mapping or sequence as a constant. Any string is safe to pass."""
     if isinstance(value, str):

@@ -3,7 +3,7 @@
 Every pair uses all rows in which both of its columns have a value.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import combinations, product
 
@@ -54,14 +54,16 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(*named(n="bigint(sum(n))", **merged))
     )
     r = "IF(xx > 0 AND yy > 0, greatest(-1D, least(1D, xy / sqrt(xx) / sqrt(yy))), NULL) AS r"
-    return _for_all_pairs(moments, pairs, ("column_a", "column_b"), r)
+    return _for_all_pairs(moments, dict(enumerate(pairs)), ("column_a", "column_b"), r)
 
 
 def uncertainties(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Theil's ``coefficient``: the share of ``column_x``'s entropy that ``column_y`` removes."""
+    # Both directions of a pair are read off the same joint counts.
+    counted = {(min(pair), max(pair)): index for index, pair in enumerate(pairs)}
     values = array_of(
         f"struct({index}L AS pair, string({quoted(x)}) AS x, string({quoted(y)}) AS y)"
-        for index, (x, y) in enumerate(pairs)
+        for (x, y), index in counted.items()
     )
     joint = checkpoint(
         df.selectExpr(f"inline({values})")
@@ -86,9 +88,15 @@ def uncertainties(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
             )
         )
     )
-    share = "greatest(0D, least(1D, (hx + hy - hxy) / hx))"
-    coefficient = f"CASE WHEN hx = 0 THEN 1D WHEN hx > 0 THEN {share} END AS coefficient"
-    return _for_all_pairs(entropies, pairs, ("column_x", "column_y"), coefficient)
+    directed = entropies.selectExpr(
+        "n",
+        "hx + hy - hxy AS information",
+        "inline(array((2 * pair AS id, hx AS h), (2 * pair + 1 AS id, hy AS h))) AS (pair, h)",
+    )
+    share = "greatest(0D, least(1D, information / h))"
+    coefficient = f"CASE WHEN h = 0 THEN 1D WHEN h > 0 THEN {share} END AS coefficient"
+    wanted = {2 * counted[min(x, y), max(x, y)] + (x > y): (x, y) for x, y in pairs}
+    return _for_all_pairs(directed, wanted, ("column_x", "column_y"), coefficient)
 
 
 def variance_ratios(df: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
@@ -132,17 +140,17 @@ def variance_ratios(df: DataFrame, categories: Sequence[str], numbers: Sequence[
     )
     ratio = "sqrt(`between` / (`between` + `within`))"
     eta = f"CASE WHEN varies THEN {ratio} WHEN NOT varies THEN 0D END AS eta"
-    pairs = list(product(categories, numbers))
+    pairs = dict(enumerate(product(categories, numbers)))
     return _for_all_pairs(parts, pairs, ("category_column", "number_column"), eta)
 
 
 def _for_all_pairs(
-    figures: DataFrame, pairs: Sequence[tuple[str, str]], names: tuple[str, str], measure: str
+    figures: DataFrame, pairs: Mapping[int, tuple[str, str]], names: tuple[str, str], measure: str
 ) -> DataFrame:
     """Name the rows of ``figures``, at most one per pair, and add the pairs that have no rows."""
     listing = local_table(
         figures.sparkSession,
-        [(index, *pair) for index, pair in enumerate(pairs)],
+        [(index, *pair) for index, pair in pairs.items()],
         f"pair bigint, {names[0]} string, {names[1]} string",
     )
     complete = listing.join(F.broadcast(figures), "pair", "left")

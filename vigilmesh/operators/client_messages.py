@@ -4,13 +4,18 @@ Messages can repeat, arrive late and be sent again in a new version. Per run, ro
 the one with the greatest message number counts.
 """
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 
 from vigilmesh.domain import ARCHITECTURES
 from vigilmesh.functions.numbers import all_finite, finite_or_null, weighted_mean
-from vigilmesh.functions.sql import array_of, first_that_applies, literal, named
+from vigilmesh.functions.sql import (
+    array_of,
+    computed_once,
+    consecutive_slices,
+    first_that_applies,
+    literal,
+    named,
+)
 from vigilmesh.operators.averaging import average_strips, join_strips
 from vigilmesh.operators.network import tensor_sizes
 from vigilmesh.operators.ordering import latest
@@ -33,17 +38,20 @@ _TENSOR_SIZES = {arch: tensor_sizes(layers) for arch, layers in ARCHITECTURES.it
 
 def with_update_fault(updates: DataFrame) -> DataFrame:
     """Add the first ``fault`` that keeps an update out of the average; null for a valid one."""
-    expected = f"try_element_at({literal(_TENSOR_SIZES)}, arch)"
-    sizes = "transform(tensors, tensor -> bigint(array_size(tensor)))"
+    shapes = (f"arch = {literal(a)} AND {_has_sizes(sizes)}" for a, sizes in _TENSOR_SIZES.items())
+    bad_tensors = (
+        f"size(tensors) > {i} AND NOT {all_finite(f'get(tensors, {i})')}"
+        for i in range(max(map(len, _TENSOR_SIZES.values())))
+    )
     fault = first_that_applies(
         {
-            "bad_arch": f"{expected} IS NULL",
-            "bad_shape": f"NOT ({sizes} <=> {expected})",
-            "bad_value": f"NOT {all_finite('flatten(tensors)')}",
+            "bad_arch": f"arch IS NULL OR NOT array_contains({literal(list(ARCHITECTURES))}, arch)",
+            "bad_shape": f"NOT ({' OR '.join(shapes)})",
+            "bad_value": " OR ".join(bad_tensors),
             "bad_count": "coalesce(n_examples, 0) <= 0",
         }
     )
-    return updates.selectExpr("*", f"{fault} AS fault")
+    return updates.selectExpr("*", f"{computed_once(fault)} AS fault")
 
 
 def counted_updates(valid: DataFrame) -> DataFrame:
@@ -60,11 +68,7 @@ def global_models(valid: DataFrame) -> DataFrame:
     A round is one row so that replacing it also drops an architecture that is no longer in use.
     """
     cases = " ".join(
-        f"WHEN {literal(arch)} THEN "
-        + array_of(
-            f"slice(params, {start}, {size})"
-            for start, size in zip(accumulate(sizes, initial=1), sizes)
-        )
+        f"WHEN {literal(arch)} THEN {array_of(consecutive_slices('params', sizes))}"
         for arch, sizes in _TENSOR_SIZES.items()
     )
     model = f"struct(arch, CASE arch {cases} END AS tensors, n_clients, n_examples)"
@@ -96,3 +100,9 @@ def round_metrics(reports: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _has_sizes(sizes: list[int]) -> str:
+    """SQL: ``tensors`` holds exactly arrays of these lengths; false, not null, if any is null."""
+    lengths = [f"array_size(get(tensors, {i})) <=> {size}" for i, size in enumerate(sizes)]
+    return " AND ".join([f"array_size(tensors) <=> {len(sizes)}", *lengths])

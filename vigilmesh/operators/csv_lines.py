@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from vigilmesh.errors import InputError
 from vigilmesh.functions.numbers import parse_double, parse_long, weighted_mean
 from vigilmesh.functions.sql import computed_once, first_that_applies, literal, named, quoted
 from vigilmesh.functions.text import csv_fields, is_csv_record, null_if_missing
@@ -120,7 +121,7 @@ def inferred_types(values: DataFrame) -> dict[str, str]:
     types = values.groupBy("column_name").agg(*named(kind=inferred_type("val")))
     found = types.take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name over {MAX_COLUMNS} columns; do they all have a header?")
+        raise InputError(f"the files name over {MAX_COLUMNS} columns; do they all have a header?")
     return dict(found)
 
 

@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vigilmesh.errors import NoTrainingRecordsError
 from vigilmesh.operators.averaging import Average, collect_averages
 from vigilmesh.operators.blocks import BLOCK_SCHEMA, pack_block, unpack_blocks
 from vigilmesh.operators.network import Descent, Network
-from vigilmesh.operators.scaling import NoTrainingRecordsError
 from vigilmesh.session import checkpoint
 
 

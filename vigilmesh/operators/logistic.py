@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilmesh.errors import InputError
 from vigilmesh.functions.sql import literal, quoted
 from vigilmesh.operators.columns import number_vector
 
@@ -27,7 +28,7 @@ class LogisticModel:
         """Fit on rows without nulls whose ``label`` is 0 or 1. Both outcomes must occur."""
         n, positives = df.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").collect()[0]
         if positives in (0, n):
-            raise ValueError(f"the training rows must hold both outcomes of {label}")
+            raise InputError(f"the training rows must hold both outcomes of {label}")
         # MLlib averages the loss and by default penalises standardised weights; both are undone.
         fitted = LogisticRegression(
             regParam=penalty / n, standardization=False, family="binomial", maxIter=200, tol=1e-10

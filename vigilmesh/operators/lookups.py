@@ -34,11 +34,19 @@ class Lookup:
         value_type = pairs.schema[1].dataType.simpleString()
         return cls(dict(head) if len(head) <= most else pairs, value_type)
 
-    def apply(self, df: DataFrame, column: str, output: str) -> DataFrame:
-        """Set ``output`` to the value of the key in ``column``, or null if it has none."""
+    def apply(
+        self, df: DataFrame, column: str, output: str, unjoined: DataFrame | None = None
+    ) -> DataFrame:
+        """Set ``output`` to the value of the key in ``column``, or null if it has none.
+
+        In a chain of lookups, pass the table that it began with as ``unjoined``. Hot keys are then
+        counted there, without running the earlier joins a second time.
+        """
         if isinstance(self.entries, DataFrame):
-            keyed = df.selectExpr("*", f"{quoted(column)} AS _key")
-            joined = lookup_join(keyed, self.entries.toDF("_key", "_value"), ["_key"], "left")
+            key = f"{quoted(column)} AS _key"
+            keys_in_use = None if unjoined is None else unjoined.selectExpr(key)
+            join = lookup_joiner(self.entries.toDF("_key", "_value"), ["_key"], "left", keys_in_use)
+            joined = join(df.selectExpr("*", key))
             return joined.withColumn(output, F.expr("_value")).drop("_key", "_value")
         found = f"try_element_at({literal(self.entries)}, {quoted(column)})"
         value = f"CAST({found if self.entries else 'NULL'} AS {self.value_type})"
@@ -57,9 +65,12 @@ def lookup_join(
 
 
 def lookup_joiner(
-    lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    lookup: DataFrame, keys: Sequence[str], how: str = "inner", keys_in_use: DataFrame | None = None
 ) -> Callable[[DataFrame], DataFrame]:
-    """``lookup_join`` as a function of the rows, for a lookup that is used more than once."""
+    """``lookup_join`` as a function of the rows, for a lookup that is used more than once.
+
+    Hot keys are counted in ``keys_in_use`` if that is given, and else in the rows themselves.
+    """
     is_small = estimated_bytes(lookup) <= BROADCAST_BYTES.of(lookup.sparkSession)
 
     def join(rows: DataFrame) -> DataFrame:
@@ -67,7 +78,8 @@ def lookup_joiner(
             return rows.join(F.broadcast(lookup), list(keys), how)
         if rows.isStreaming:
             return rows.join(lookup, list(keys), how)
-        return _salted_join(rows, lookup, list(keys), how)
+        hot = _hot_keys(rows if keys_in_use is None else keys_in_use, keys)
+        return _salted_join(rows, lookup, F.broadcast(hot), list(keys), how)
 
     return join
 
@@ -90,20 +102,27 @@ def _field_bytes(field: StructField) -> str:
     return text
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    spark = rows.sparkSession
-    tasks, task_rows = shuffle_partitions(spark), TASK_ROWS.of(spark)
-    # No key outside the `tasks` most frequent can hold more than an average task's share.
-    hot = F.broadcast(
-        checkpoint(
-            rows.groupBy(*keys)
-            .agg(F.expr("count(*) AS _rows"))
-            .where(f"_rows > {task_rows}")
-            .orderBy(F.desc("_rows"))
-            .limit(tasks)
-            .selectExpr(*keys, f"int(least(ceil(_rows / {task_rows}), {4 * tasks})) AS _salts")
-        )
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that overfill a task, at most one per task, with the number of salts each needs.
+
+    No key outside that many of the most frequent can hold more than an average task's share.
+    """
+    tasks, task_rows = shuffle_partitions(rows.sparkSession), TASK_ROWS.of(rows.sparkSession)
+    return checkpoint(
+        rows.groupBy(*keys)
+        .agg(F.expr("count(*) AS _rows"))
+        .where(f"_rows > {task_rows}")
+        .orderBy(F.desc("_rows"))
+        .limit(tasks)
+        .selectExpr(*keys, f"int(least(ceil(_rows / {task_rows}), {4 * tasks})) AS _salts")
     )
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    """Spread a hot key's rows by the partition that they come from, and copy its lookup row."""
+    tasks = shuffle_partitions(rows.sparkSession)
     # Null keys match nothing, so they may go to any task.
     any_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     salts = f"IF({any_null}, {tasks}, coalesce(_salts, 1))"

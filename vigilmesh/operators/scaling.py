@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilmesh.errors import NoTrainingRecordsError
 from vigilmesh.functions.sql import array_of, literal, named, quoted
 from vigilmesh.operators.columns import name_at, stack_numbers
 from vigilmesh.session import local_table
@@ -16,11 +17,6 @@ _SCALER_SCHEMA = (
 )
 
 
-class NoTrainingRecordsError(ValueError):
-    def __init__(self) -> None:
-        super().__init__("there are no training records")
-
-
 class FeatureScale(NamedTuple):
     """What the training records tell about one feature. A constant feature has scale 1."""
 

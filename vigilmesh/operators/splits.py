@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from vigilmesh.domain import BATCH_SIZE, CLIENT_CLASSES, DEFAULT_SEED
+from vigilmesh.errors import InputError
 from vigilmesh.functions.classes import N_CLASSES, class_counts
 from vigilmesh.functions.numbers import random_key
 from vigilmesh.functions.sql import array_of, literal, named, quoted
@@ -81,7 +82,7 @@ def client_records(
 ) -> DataFrame:
     """One client's rows. Asking for a client that the assignment lacks is an error."""
     if client_id not in assignment:
-        raise ValueError(f"there is no client {client_id}; the clients are {sorted(assignment)}")
+        raise InputError(f"there is no client {client_id}; the clients are {sorted(assignment)}")
     return partitioned.where(f"client_id = {client_id}")
 
 
@@ -120,7 +121,7 @@ def assign_batches(
 
 def _as_fraction(share: float) -> Fraction:
     if not 0 <= share <= 1:
-        raise ValueError(f"the held-out share must lie from 0 to 1, not {share}")
+        raise InputError(f"the held-out share must lie from 0 to 1, not {share}")
     return Fraction(str(share))
 
 
@@ -153,4 +154,4 @@ def _find_cuts(df: DataFrame, key: str, sizes: Callable[[int], list[int]]) -> li
             return [cuts[size] for size in wanted]
         open_buckets = ", ".join(str(lowest >> shift) for lowest, _ in searching.values())
         keys = keys.where(f"shiftright(key, {shift}) IN ({open_buckets})")
-    raise ValueError("the rows cannot be split exactly, because their ids are not unique")
+    raise InputError("the rows cannot be split exactly, because their ids are not unique")

@@ -10,23 +10,11 @@ from vigilmesh.functions.sql import computed_once, first_that_applies, named, qu
 from vigilmesh.operators.columns import is_complete
 from vigilmesh.operators.lookups import Lookup
 
-# An error message names at most this many labels; the written reports hold all of them.
-LABELS_IN_MESSAGE = 100
-
 STANDARD_TAXONOMY = Lookup(
     {attack: category for category, attacks in ATTACKS.items() for attack in attacks}, "string"
 )
 
 
-class UnmappedLabelsError(ValueError):
-    """Records carry attack names that the taxonomy does not know."""
-
-    def __init__(self, source: str, labels: Sequence[str | None]):
-        self.labels = list(labels[:LABELS_IN_MESSAGE])
-        more = " and more" if len(labels) > LABELS_IN_MESSAGE else ""
-        super().__init__(f"{source} holds labels outside the taxonomy: {self.labels}{more}")
-
-
 def with_category(records: DataFrame, taxonomy: Lookup, label: str = "label") -> DataFrame:
     """Add the ``category`` of the label, matched exactly; null if the label is unknown."""
     return taxonomy.apply(records, label, "category")

@@ -73,24 +73,26 @@ class Vocabulary:
 
         Null stays null. A value without a code fails the job if ``strict``, else it gives null.
         """
+        encoded = df
         for column in self.columns:
-            output = (outputs or {}).get(column, column)
-            lookup = self._lookup(column)
+            lookup, output = self._lookup(column), (outputs or {}).get(column, column)
             if not strict:
-                df = lookup.apply(df, column, output)
+                encoded = lookup.apply(encoded, column, output, unjoined=df)
                 continue
             text = quoted(column)
             unseen = f"raise_error(concat({literal(f'unseen value in {column}: ')}, {text}))"
             code = F.expr(f"coalesce(_code, IF({text} IS NULL, NULL, {unseen}))")
-            df = lookup.apply(df, column, "_code").withColumn(output, code).drop("_code")
-        return df
+            coded = lookup.apply(encoded, column, "_code", unjoined=df)
+            encoded = coded.withColumn(output, code).drop("_code")
+        return encoded
 
     def decode(self, df: DataFrame, inputs: Mapping[str, str] | None = None) -> DataFrame:
         """Undo ``encode``; ``inputs`` is what was passed there as ``outputs``."""
+        decoded = df
         for column in self.columns:
             source = (inputs or {}).get(column, column)
-            df = self._lookup(column, inverse=True).apply(df, source, column)
-        return df
+            decoded = self._lookup(column, inverse=True).apply(decoded, source, column, unjoined=df)
+        return decoded
 
     def _lookup(self, column: str, inverse: bool = False) -> Lookup:
         value_type = "string" if inverse else "bigint"

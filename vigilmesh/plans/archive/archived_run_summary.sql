@@ -11,6 +11,7 @@ SELECT
     run_id, max(n_clients) AS n_clients, sum(row_sum)::BIGINT AS n,
     sum(hits) / nullif(n, 0) AS accuracy,
     avg(2 * hits / greatest(row_sum + column_sum, 1)) AS macro_f1,
-    coalesce(list(${classes}[code + 1] ORDER BY code) FILTER (column_sum = 0), []) AS never_predicted
+    coalesce(list(${classes}[code + 1] ORDER BY code) FILTER (column_sum = 0), [])
+        AS never_predicted
 FROM per_class
 GROUP BY run_id

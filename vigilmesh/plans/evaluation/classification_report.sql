@@ -14,7 +14,9 @@ scores AS (
         if(p + r = 0, 0, 2 * p * r / (p + r)) AS f
     FROM counts
 )
-SELECT run_id, round_no, ${classes}[code + 1] AS entry, p AS "precision", r AS recall, f AS f1, support
+SELECT
+    run_id, round_no, ${classes}[code + 1] AS entry, p AS "precision", r AS recall, f AS f1,
+    support
 FROM scores
 UNION ALL
 SELECT

@@ -1,7 +1,9 @@
 WITH outputs AS (
     SELECT
         *, ${loss_weight} AS weight,
-        (row_number() OVER (PARTITION BY run_id, round_no, client_id ORDER BY output_id) - 1) // 32 AS batch_no
+        (row_number() OVER (
+            PARTITION BY run_id, round_no, client_id ORDER BY output_id
+        ) - 1) // 32 AS batch_no
     FROM (${usable_outputs})
 ),
 means AS (

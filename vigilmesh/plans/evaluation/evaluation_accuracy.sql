@@ -2,7 +2,11 @@ WITH per_class AS (
     SELECT
         run_id, round_no, client_id, actual,
         count(predicted) AS support, count(*) FILTER (predicted = actual) AS hits
-    FROM (SELECT DISTINCT run_id, round_no, client_id, actual FROM eval_outputs, range(5) AS codes (actual))
+    FROM (
+        SELECT
+            DISTINCT run_id, round_no, client_id, actual FROM eval_outputs,
+            range(5) AS codes (actual)
+    )
     LEFT JOIN (${usable_outputs}) USING (run_id, round_no, client_id, actual)
     GROUP BY ALL
 )

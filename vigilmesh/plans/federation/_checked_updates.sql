@@ -6,7 +6,8 @@ WITH checked AS (
             WHEN [len(tensor) FOR tensor IN tensors]
                 IS DISTINCT FROM if(arch = 'mlp', [2624, 64, 2048, 32, 160, 5], [205, 5])
                 THEN 'bad_shape'
-            WHEN len([x FOR x IN flatten(tensors) IF x IS NULL OR NOT isfinite(x)]) > 0 THEN 'bad_value'
+            WHEN len([x FOR x IN flatten(tensors) IF x IS NULL OR NOT isfinite(x)]) > 0
+                THEN 'bad_value'
             WHEN n_examples IS NULL OR n_examples <= 0 THEN 'bad_count'
         END AS fault
     FROM (SELECT *, count(*) AS copies FROM client_updates GROUP BY ALL)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilmesh.errors import LABELS_IN_MESSAGE, UnmappedLabelsError
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.record_lines import (
     check_delivered_lines,
@@ -10,12 +11,7 @@ from vigilmesh.operators.record_lines import (
     split_lines,
     typed_records,
 )
-from vigilmesh.operators.taxonomy import (
-    LABELS_IN_MESSAGE,
-    STANDARD_TAXONOMY,
-    UnmappedLabelsError,
-    with_category,
-)
+from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY, with_category
 from vigilmesh.plans.inputs import read_taxonomy
 from vigilmesh.session import checkpoint, new_folder
 from vigilmesh.sources.deliveries import DeliveryStore

@@ -3,7 +3,9 @@ sound AS (
     SELECT *, [TRY_CAST(field AS DOUBLE) FOR field IN fields] AS x
     FROM checked
     WHERE has_content
-      AND file_id NOT IN (SELECT file_id FROM checked WHERE wrong_width OR bad_features OR bad_label)
+      AND file_id NOT IN (
+          SELECT file_id FROM checked WHERE wrong_width OR bad_features OR bad_label
+      )
 )
 SELECT
     file_id, line_no, is_test, x[1] AS f0, fields[2] AS f1, fields[3] AS f2, fields[4] AS f3,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.domain import NUMERIC_FEATURES, TEXT_FEATURES
+from vigilmesh.errors import LABELS_IN_MESSAGE, NoTrainingRecordsError, UnmappedLabelsError
 from vigilmesh.functions.classes import class_code
 from vigilmesh.functions.sql import named
 from vigilmesh.operators.columns import stack_texts
@@ -14,20 +15,13 @@ from vigilmesh.operators.metrics import inverse_frequency_weights
 from vigilmesh.operators.ordering import with_position
 from vigilmesh.operators.record_lines import check_delivered_lines, lines_by_verdict, split_lines
 from vigilmesh.operators.scaling import (
-    NoTrainingRecordsError,
     cumulative_moments,
     feature_moments,
     scaled_shift,
     scaler_table,
     with_scale,
 )
-from vigilmesh.operators.taxonomy import (
-    LABELS_IN_MESSAGE,
-    UnmappedLabelsError,
-    unmapped_label_counts,
-    unusable_records,
-    usable_records,
-)
+from vigilmesh.operators.taxonomy import unmapped_label_counts, unusable_records, usable_records
 from vigilmesh.operators.vocabulary import (
     VOCABULARY_SCHEMA,
     Vocabulary,

@@ -1,6 +1,8 @@
 WITH cells AS (${feature_values}),
 trained AS (
-    SELECT feature, favg(x) AS mean, min(x) AS lo, max(x) AS hi, if(lo = hi, 1, stddev_pop(x)) AS scale
+    SELECT
+        feature, favg(x) AS mean, min(x) AS lo, max(x) AS hi,
+        if(lo = hi, 1, stddev_pop(x)) AS scale
     FROM cells
     WHERE NOT is_test
     GROUP BY feature

@@ -1 +1,4 @@
-count(CASE WHEN typeof(COLUMNS(*)) != 'DOUBLE' OR NOT isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)) THEN COLUMNS(*) END)
+count(
+    CASE WHEN typeof(COLUMNS(*)) != 'DOUBLE' OR NOT isnan(TRY_CAST(COLUMNS(*) AS DOUBLE))
+        THEN COLUMNS(*) END
+)

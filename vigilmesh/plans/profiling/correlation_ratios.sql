@@ -1,5 +1,7 @@
 WITH mixed_pairs AS (
-    SELECT [unnest(['transport', 'cipher', 'agent']), column_name] AS pair, x, unnest([transport, cipher, agent]) AS y
+    SELECT
+        [unnest(['transport', 'cipher', 'agent']), column_name] AS pair, x,
+        unnest([transport, cipher, agent]) AS y
     FROM (${session_numbers})
 )
 SELECT category_column, number_column, coalesce(n, 0) AS n, eta

@@ -1,7 +1,9 @@
 WITH numbers AS (${connection_numbers}),
 bounds AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM numbers GROUP BY feature),
 counts AS (
-    SELECT feature, if(lo = hi, 0, least(9, floor(((x - lo) * 10) / (hi - lo)))) AS bin_no, count(*) AS n
+    SELECT
+        feature, if(lo = hi, 0, least(9, floor(((x - lo) * 10) / (hi - lo)))) AS bin_no,
+        count(*) AS n
     FROM numbers JOIN bounds USING (feature)
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH present AS (
 )
 SELECT
     present.table_name, column_name, (ordinal_position - 1)::INT AS pos,
-    CASE data_type WHEN 'BIGINT' THEN 'long' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
+    CASE data_type WHEN 'BIGINT' THEN 'long' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END
+        AS data_type,
     n_rows, (count(*) OVER (PARTITION BY present.table_name))::INT AS n_columns,
     n_rows - value AS n_missing, value AS n_present
 FROM present

@@ -1,4 +1,6 @@
-WITH names AS (SELECT unnest(['transport', 'cipher', 'agent', 'flagged']) AS name, unnest(range(1, 5)) AS i),
+WITH names AS (
+    SELECT unnest(['transport', 'cipher', 'agent', 'flagged']) AS name, unnest(range(1, 5)) AS i
+),
 pairs AS (
     SELECT [a.i, b.i] AS pair, a.name AS column_x, b.name AS column_y
     FROM names AS a JOIN names AS b ON a.i != b.i

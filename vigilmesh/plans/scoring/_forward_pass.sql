@@ -10,13 +10,16 @@ numbered AS MATERIALIZED (SELECT row_number() OVER () AS input_no, * FROM inputs
 first_layer AS (
     SELECT
         input_no, round_no,
-        list(greatest(list_dot_product(weights, features::DOUBLE[]) + bias, 0) ORDER BY out_idx) AS x
+        list(greatest(list_dot_product(weights, features::DOUBLE[]) + bias, 0) ORDER BY out_idx)
+            AS x
     FROM numbered JOIN neurons USING (round_no)
     WHERE layer = 1
     GROUP BY input_no, round_no
 ),
 second_layer AS (
-    SELECT input_no, round_no, list(greatest(list_dot_product(weights, x) + bias, 0) ORDER BY out_idx) AS x
+    SELECT
+        input_no, round_no,
+        list(greatest(list_dot_product(weights, x) + bias, 0) ORDER BY out_idx) AS x
     FROM first_layer JOIN neurons USING (round_no)
     WHERE layer = 2
     GROUP BY input_no, round_no

@@ -1,13 +1,14 @@
 """Federations that differ in who the clients are, and the baselines to compare them with."""
 
 from functools import partial
-from itertools import accumulate
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.domain import CLIENT_CLASSES, FINAL_ROUND, LINEAR_LAYERS
+from vigilmesh.errors import ModelError
 from vigilmesh.functions.classes import predicted_class, softmax
-from vigilmesh.functions.sql import array_of
+from vigilmesh.functions.sql import array_of, consecutive_slices
 from vigilmesh.operators.features import FeatureState
 from vigilmesh.operators.full_batch_training import train_full_batch
 from vigilmesh.operators.metrics import inverse_frequency_weights
@@ -19,7 +20,7 @@ from vigilmesh.plans.inputs import records_state_and_networks, saved_networks, u
 from vigilmesh.plans.preparation.jobs import prepare_connections
 from vigilmesh.plans.training.run import TrainingRun, TrainingSettings
 from vigilmesh.session import new_folder
-from vigilmesh.sources.models import ModelError, ModelStore, complete_rounds, save_state
+from vigilmesh.sources.models import ModelStore, complete_rounds, save_state
 from vigilmesh.sources.tables import read_table, write_table
 
 STANDARD_RUN = TrainingSettings()
@@ -166,11 +167,11 @@ def site_local_training(spark: SparkSession, tables: str, output: str | None = N
     output = output or new_folder(spark, "site-updates")
     trained, start = _train_sites(spark, tables)
     updates = write_table(trained.drop("losses"), f"{output}/site_updates")
-    sizes = tensor_sizes(start.layers)
+    names = product(range(1, len(start.layers)), ("weight", "bias"))
+    slices = consecutive_slices("params", tensor_sizes(start.layers))
     tensors = array_of(
-        f"struct({index // 2 + 1} AS layer, '{('weight', 'bias')[index % 2]}' AS kind, "
-        f"slice(params, {first}, {size}) AS params)"
-        for index, (first, size) in enumerate(zip(accumulate(sizes, initial=1), sizes))
+        f"struct({layer} AS layer, '{kind}' AS kind, {values} AS params)"
+        for (layer, kind), values in zip(names, slices)
     )
     return updates.selectExpr("site_id", f"inline({tensors})", "n_examples")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilmesh.domain import RARE_CLASSES
+from vigilmesh.errors import InputError
 from vigilmesh.functions.classes import N_CLASSES, f1_score, row_total
 from vigilmesh.operators.network import Network
 from vigilmesh.operators.sharded_training import average_shards, pack_shards, train_shards
@@ -63,7 +64,7 @@ def compare_federations(
     spark = prepared.sparkSession
     shared = {(settings.seed, settings.shard_rows) for _, settings in candidates}
     if len(shared) != 1:
-        raise ValueError("the candidates must share one seed and one shard size")
+        raise InputError("the candidates must share one seed and one shard size")
     ((seed, shard_rows),) = shared
 
     def shard(assignment: str) -> DataFrame:

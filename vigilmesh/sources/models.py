@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.domain import DETECTOR_LAYERS
+from vigilmesh.errors import ModelError
 from vigilmesh.functions.sql import named
 from vigilmesh.operators.features import FeatureState
 from vigilmesh.operators.network import Network, tensor_sizes
@@ -32,10 +33,6 @@ _PARAMETER_ORDER = [
 ]
 
 
-class ModelError(ValueError):
-    """A model or its fitted state is missing or has the wrong shape."""
-
-
 def complete_rounds(parameters: DataFrame, layers: Sequence[int] = DETECTOR_LAYERS) -> list[int]:
     """The rounds of a table of parameters that were not cut off while being written, ascending."""
     sizes = parameters.groupBy("round_no").count()

@@ -14,14 +14,14 @@ from vigilmesh.plans.logins.log import OUTCOME_COUNTS, with_outcome
 from vigilmesh.session import new_folder
 from vigilmesh.sources.versioned import KeyedTable
 from vigilmesh.streaming.batch_log import BatchLog
-from vigilmesh.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from vigilmesh.streaming.runner import IN_STEPS, Pace, read_stream, run_stream
 
 _HOUR_KEY = ("event_day", "event_hour", "category")
 _HOUR_SCHEMA = "event_day date, event_hour int, category string, n bigint"
 
 
 def stream_hourly_attack_counts(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep the number of records and of affected sites per hour of capture and attack category.
 
@@ -53,7 +53,7 @@ def stream_hourly_attack_counts(
 
 
 def stream_confusion_counts(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep the confusion matrix and per-class accuracy of every run and round."""
     output = output or new_folder(spark, "confusion-counts")
@@ -63,7 +63,7 @@ def stream_confusion_counts(
 
 
 def stream_login_outcomes(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep every user's outcome counts, and the outcome of the user's last entry in the log."""
     output = output or new_folder(spark, "login-outcomes")

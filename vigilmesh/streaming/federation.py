@@ -17,11 +17,11 @@ from vigilmesh.operators.client_messages import (
 from vigilmesh.plans.federation.jobs import global_model_table, round_history_table
 from vigilmesh.session import new_folder
 from vigilmesh.streaming.batch_log import BatchLog
-from vigilmesh.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from vigilmesh.streaming.runner import AT_ONCE, Pace, read_stream, run_stream
 
 
 def stream_federated_average(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = AT_ONCE
 ) -> DataFrame:
     """Keep each round's global model current, and give one row per tensor.
 
@@ -43,7 +43,7 @@ def stream_federated_average(
 
 
 def stream_round_metrics(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = AT_ONCE
 ) -> DataFrame:
     """Keep the history of every round's global accuracy and loss current."""
     output = output or new_folder(spark, "history-stream")

@@ -15,14 +15,14 @@ from vigilmesh.session import new_folder
 from vigilmesh.sources.files import exists
 from vigilmesh.sources.versioned import VersionedTable
 from vigilmesh.streaming.batch_log import BatchLog
-from vigilmesh.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from vigilmesh.streaming.runner import AT_ONCE, IN_STEPS, Pace, read_stream, run_stream
 
 _LINE_COLUMNS = ("file_id", "line_no", "is_test", "status", "category")
 _PREDICTION_SCHEMA = "record_id bigint, site_id bigint, status string, predicted_label string"
 
 
 def stream_ingest_connection_lines(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = AT_ONCE
 ) -> DataFrame:
     """Load connection lines one by one, each once, and give the status of every line.
 
@@ -51,7 +51,7 @@ def stream_score_connections(
     tables: str,
     output: str | None = None,
     model: str | None = None,
-    pace: Pace = CATCH_UP,
+    pace: Pace = IN_STEPS,
 ) -> DataFrame:
     """Predict the category of each arriving record, and set aside those that cannot be scored.
 

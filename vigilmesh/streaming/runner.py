@@ -22,23 +22,27 @@ class Pace:
     """How a stream proceeds.
 
     With an ``interval`` such as "1 minute" it keeps polling until it is stopped; without one it
-    ends when nothing is left. Either way a backlog is taken ``files_per_batch`` at a time.
+    ends when nothing is left. A backlog is taken ``files_per_batch`` at a time, or all at once.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     interval: str | None = None
 
 
-CATCH_UP = Pace()
+IN_STEPS = Pace(files_per_batch=1000)
+# For streams in which a batch rereads the history of its keys: many small steps through a backlog
+# would reread a hot key's history in every one of them.
+AT_ONCE = Pace()
 
 
 def read_stream(spark: SparkSession, tables: str, name: str, pace: Pace) -> DataFrame:
     """Read ``<tables>/<name>.parquet`` as a stream with its declared schema."""
     # By default Spark would pass over a late file that is a week older than the newest one.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a glob, the name may be a single file as well as a folder that files arrive in.
-    pattern = f"{tables}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+    return reader.parquet(f"{tables}/{{{name}.parquet}}")
 
 
 def run_stream(

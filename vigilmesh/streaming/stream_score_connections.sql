@@ -3,7 +3,8 @@ checked AS (
     SELECT
         record_id, site_id, 3 AS round_no,
         CASE
-            WHEN list_count([f1, f2, f3]) + len([x FOR x IN numbers IF isfinite(x)]) < 41 THEN 'incomplete'
+            WHEN list_count([f1, f2, f3]) + len([x FOR x IN numbers IF isfinite(x)]) < 41
+                THEN 'incomplete'
             WHEN v1.code IS NULL OR v2.code IS NULL OR v3.code IS NULL THEN 'unseen'
             ELSE 'scored'
         END AS status,
