@@ -98,6 +98,8 @@ def test_a_half_written_round_is_trained_again(spark, awkward_tables, finished,
 def test_a_run_cannot_continue_under_other_settings(spark, awkward_tables, finished):
     with pytest.raises(ValueError, match="differs in seed"):
         federated_training(spark, awkward_tables, str(finished[0]), replace(TWO_ROUNDS, seed=1))
+    with pytest.raises(ValueError, match="differs in inputs"):
+        federated_training(spark, "elsewhere", str(finished[0]), TWO_ROUNDS)
 
 
 def test_neither_test_labels_nor_row_order_change_the_model(spark, finished, tmp_path, output):

@@ -8,10 +8,9 @@ import pytest
 from tests.brute_force import logistic_minimum, logistic_objective
 from tests.compare import STATEMENTS, assert_rows, rows_of, run_sql
 from vigilmesh.operators.logistic import LogisticModel
-from vigilmesh.operators.vocabulary import Vocabulary
 from vigilmesh.plans.logins.model import (
-    ENCODED_COLUMNS,
     LOGIN_FEATURES,
+    decode_login_folder,
     login_classification_report,
     login_logistic_fit,
     login_success_classifier,
@@ -34,8 +33,7 @@ def test_the_fit_reaches_the_minimum_and_its_codes_decode(spark, awkward_tables,
     assert objective == pytest.approx(logistic_objective(logistic_minimum(x, y), x, y), rel=1e-7)
     assert json.loads(Path(output, "model.json").read_text())["intercept"] == theta[-1]
 
-    saved = Vocabulary.from_table(spark.read.parquet(f"{output}/vocabularies"), ENCODED_COLUMNS)
-    decoded = saved.decode(spark.read.parquet(f"{output}/cleaned_logins"), ENCODED_COLUMNS)
+    decoded = decode_login_folder(spark, output)
     original = run_sql("SELECT log_id, username, ip_address FROM auth_logs", awkward_tables)
     assert_rows(decoded.select("log_id", "username", "ip_address"), rows_of(original))
 

@@ -110,13 +110,14 @@ TABLE_JOBS = (
     federation_streams.stream_round_metrics,
 )
 
-# Jobs that start from folders of raw files.
+# Jobs that start from folders of raw files or of earlier results.
 FOLDER_JOBS = (
     ingest.load_connection_folders,
     from_files.train_and_score_folders,
     scoring.score_upload_folder,
     archive.run_folder_report,
     login_log.load_login_folder,
+    login_model.decode_login_folder,
     profiling.profile_csv_folder,
     report.csv_profile_report,
 )

@@ -43,7 +43,10 @@ def model_checkpoint_store(
 
 
 def confusion_file_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep the latest round's confusion matrix of every run and client in a file of its own."""
+    """Keep the latest round's confusion matrix of every run and client in a file of its own.
+
+    Rounds may be applied in any order, or twice. Gives all stored matrices.
+    """
     files = ConfusionFiles(spark, f"{output or new_folder(spark, 'confusion')}/confusion")
     files.upsert(confusion(logged_predictions(spark, tables), SENDER_KEY))
     return files.read()
@@ -52,7 +55,11 @@ def confusion_file_upsert(spark: SparkSession, tables: str, output: str | None =
 def write_accuracy_histories(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write each run's accuracies, with their round numbers, as JSON, and read them back."""
+    """Write each run's accuracies, with their round numbers, as JSON, and read them back.
+
+    The round numbers keep gaps visible, since a round without an accuracy has no entry. Writing a
+    run again replaces its history.
+    """
     output = output or new_folder(spark, "histories")
     entries = "collect_list(IF(accuracy IS NULL, NULL, struct(round_no, accuracy)))"
     histories = (
@@ -69,7 +76,10 @@ def write_accuracy_histories(
 def read_accuracy_histories(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Give the archived accuracies by run and round; report runs without a readable history."""
+    """Give the archived accuracies by run and round; report runs without a readable history.
+
+    A history is a JSON array of numbers whose first entry is round 1.
+    """
     output = output or new_folder(spark, "history-problems")
     histories = checkpoint(stored_histories(read_table(spark, tables, "result_files")))
     problems = histories.where("problem IS NOT NULL").drop("history")
@@ -82,7 +92,11 @@ def read_accuracy_histories(
 def client_class_accuracy_report(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Give per-class accuracy from every archived confusion matrix; report unreadable files."""
+    """Give per-class accuracy from every archived confusion matrix; report unreadable files.
+
+    A matrix is five JSON arrays of five counts, one per actual class. Gives one row per run, client
+    and class.
+    """
     output = output or new_folder(spark, "matrix-problems")
     return _class_accuracies(read_table(spark, tables, "result_files"), output)
 
@@ -93,7 +107,11 @@ def run_folder_report(spark: SparkSession, runs: str, output: str) -> DataFrame:
 
 
 def archived_run_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare archived runs by accuracy, macro F1 and the classes that they never predict."""
+    """Compare archived runs by accuracy, macro F1 and the classes that they never predict.
+
+    The readable matrices of a run's clients are added up. Accuracy alone would favour a run that
+    ignores the rare attacks.
+    """
     pooled = (
         stored_matrices(read_table(spark, tables, "result_files"))
         .where("matrix IS NOT NULL")

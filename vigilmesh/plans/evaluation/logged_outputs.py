@@ -26,7 +26,10 @@ _LOSS = f"{cross_entropy('logits', 'actual')} AS loss"
 
 
 def predict_classes(spark: SparkSession, tables: str) -> DataFrame:
-    """Give each output's predicted class, whether that is right, and its cross-entropy."""
+    """Give each logged output's predicted class, whether that is right, and its cross-entropy.
+
+    The first of equal logits wins. Sorted by loss, the result shows the most confident mistakes.
+    """
     return logged_predictions(spark, tables).selectExpr(
         "output_id",
         "predicted",
@@ -38,7 +41,11 @@ def predict_classes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def evaluation_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Give overall and per-class accuracy of every evaluation, also of one without usable rows."""
+    """Give overall and per-class accuracy of every evaluation, also of one without usable rows.
+
+    A broken test pass then shows as null accuracy instead of vanishing. A class without outputs
+    scores 0.
+    """
     outputs = read_table(spark, tables, "eval_outputs").selectExpr(
         *SENDER_KEY,
         f"IF({is_usable_output()}, label, NULL) AS actual",
@@ -48,24 +55,39 @@ def evaluation_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confusion_matrices(spark: SparkSession, tables: str) -> DataFrame:
-    """Give all 25 cells of every evaluation's confusion matrix."""
+    """Give all 25 cells of every evaluation's confusion matrix.
+
+    Cells without outputs are 0, so a matrix can be charted or compared as it is.
+    """
     return matrix_cells(confusion(logged_predictions(spark, tables), SENDER_KEY))
 
 
 def cross_entropy_losses(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every evaluation's weighted and plain loss, by batches in log order and unbatched."""
+    """Give every evaluation's weighted and plain loss, by batches in log order and unbatched.
+
+    The batch figures are what a client reports from batches of 32. The unbatched ones do not depend
+    on row order, and are the ones to compare.
+    """
     losses = logged_predictions(spark, tables).selectExpr(*SENDER_KEY, "output_id", "actual", _LOSS)
     batched = assign_batches(losses, ["output_id"], by=SENDER_KEY)
     return mean_losses(batched, EVALUATION_WEIGHTS, by=SENDER_KEY)
 
 
 def classification_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Give precision, recall and F1 per class and on average, for every run and round."""
+    """Give precision, recall and F1 per class and on average, for every run and round.
+
+    A round's clients are pooled. Classes that are neither present nor predicted are left out, and
+    an undefined ratio is 0.
+    """
     return class_report(confusion(logged_predictions(spark, tables), ROUND_KEY))
 
 
 def attack_alarm_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Rate each round's model as an alarm that only tells attacks from normal traffic."""
+    """Rate each round's model as an alarm that only tells attacks from normal traffic.
+
+    Naming the wrong attack still counts as a detection. The two rates hold at the model's own
+    threshold; the ROC area covers all thresholds.
+    """
     return alarm_quality(logged_predictions(spark, tables), ROUND_KEY)
 
 

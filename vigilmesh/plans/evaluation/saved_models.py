@@ -52,7 +52,11 @@ def evaluate_saved_models(spark: SparkSession, tables: str, output: str | None =
 
 
 def attack_detection_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """Show how well the final model finds each attack, and whether training had it at all."""
+    """Show how well the final model finds each attack, and whether training had it at all.
+
+    A good figure for a category can hide an attack that is always missed. ``n_correct`` needs the
+    right category; ``n_alarms`` counts any prediction but normal.
+    """
     records, scored = _score_test_records(spark, tables)
     rates = scored.groupBy("label", "category").agg(
         *named(
@@ -74,7 +78,10 @@ def attack_detection_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def site_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Test the final model on each site's own test records, to find sites it serves badly."""
+    """Test the final model on each site's own test records, to find sites it serves badly.
+
+    Missed attacks and false alarms are counted apart, because they cost a site different things.
+    """
     _, scored = _score_test_records(spark, tables)
     return scored.groupBy("site_id").agg(
         *named(
@@ -87,7 +94,11 @@ def site_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Count, per category, the test records that each round changed, fixed and broke."""
+    """Count, per category, the test records that each round changed, fixed and broke.
+
+    Each saved round is compared with the one before. Steady accuracy with many changes means that
+    the model trades one class for another.
+    """
     records, state, networks = records_state_and_networks(spark, tables)
     predictions = with_logits_per_model(state.transform(records.where("is_test")), networks)
     steps = array_of(

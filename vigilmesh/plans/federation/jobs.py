@@ -26,7 +26,11 @@ _ROUNDING = "1e-12"
 
 
 def validate_client_updates(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every update a status: its first fault, or superseded, or accepted for the average."""
+    """Give every update a status: its first fault, or superseded, or accepted for the average.
+
+    Architecture, shapes, values and row count are checked in that order. A faulty update never
+    supersedes a sound one.
+    """
     messages = checkpoint(
         _checked_updates(spark, tables)
         .groupBy("update_id", *SENDER_KEY, "fault")
@@ -72,14 +76,22 @@ def aggregate_client_updates(
 def aggregate_client_evaluations(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Combine the clients' test reports into each round's accuracy and loss, and upsert them."""
+    """Combine the clients' test reports into each round's accuracy and loss, and upsert them.
+
+    A client's last report counts, whatever it holds. Accuracy is a plain mean and loss is weighted
+    by test rows; figures that are not finite are skipped. Gives the whole stored history.
+    """
     history = round_history_table(spark, output or new_folder(spark, "round-history"))
     history.upsert(round_metrics(read_table(spark, tables, "client_evaluations")))
     return history.read()
 
 
 def client_update_divergence(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how far each counted update lies from its round's average, to spot outliers."""
+    """Measure how far each counted update lies from its round's average, to spot outliers.
+
+    A large distance or a small cosine points to unusual data or a poisoned client, and the weight
+    says how much it matters.
+    """
     counted = checkpoint(counted_updates(_checked_updates(spark, tables).where("fault IS NULL")))
     return with_divergence(counted, MODEL_KEY).selectExpr(
         *SENDER_KEY, "update_id", "weight", "distance", "cosine"
@@ -87,7 +99,11 @@ def client_update_divergence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def round_participation(spark: SparkSession, tables: str) -> DataFrame:
-    """Count per round the run's clients that trained, evaluated, sent twice or stayed silent."""
+    """Count per round the run's clients that trained, evaluated, sent twice or stayed silent.
+
+    A run's members are all clients that it ever heard from. Every message counts, sound or not; a
+    copy of a message is no second sending.
+    """
     updates = read_table(spark, tables, "client_updates").selectExpr(*SENDER_KEY, "update_id")
     reports = read_table(spark, tables, "client_evaluations").selectExpr(*SENDER_KEY, "report_id")
     messages = updates.unionByName(reports, allowMissingColumns=True)
@@ -120,7 +136,11 @@ def round_participation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_progress(spark: SparkSession, tables: str) -> DataFrame:
-    """Pick each run's best round, and count the rounds in which its accuracy fell."""
+    """Pick each run's best round, and count the rounds in which its accuracy fell.
+
+    It tells which saved model to deploy and whether more rounds would help. Rounds without an
+    accuracy are skipped, and the earliest of equally good rounds wins.
+    """
     rounds = round_metrics(read_table(spark, tables, "client_evaluations"))
     return (
         rounds.where("accuracy IS NOT NULL")

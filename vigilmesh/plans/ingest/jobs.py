@@ -44,7 +44,9 @@ def validate_connection_files(
 ) -> DataFrame:
     """Report each delivered file's fault counts, its unknown labels and whether it would load.
 
-    With ``strict``, the first file with unknown labels fails the job once the report is written.
+    Senders can then repair a file in one go. A line of the wrong width is not examined further; any
+    other can have both bad features and a bad label. With ``strict``, the first file with unknown
+    labels fails the job once the report is written.
     """
     output = output or new_folder(spark, "file-verdicts")
     lines = read_table(spark, tables, "connection_lines")

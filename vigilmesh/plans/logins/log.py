@@ -36,7 +36,11 @@ _DESCRIBED = ("success", "username", "ip_address")
 
 
 def load_login_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load the login exports of ``csv_lines`` into one typed table; quarantine malformed lines."""
+    """Load the login exports of ``csv_lines`` into one typed table; quarantine malformed lines.
+
+    Columns are found by name in each file's header. Missing marks, absent columns and counters that
+    are not whole numbers become null.
+    """
     output = output or new_folder(spark, "logins")
     lines = read_table(spark, tables, "csv_lines").where("dataset = 'logins'").drop("dataset")
     return write_from_csv_lines(lines, _typed_logins, output, "logins")
@@ -48,7 +52,11 @@ def load_login_folder(spark: SparkSession, exports: str, output: str) -> DataFra
 
 
 def export_login_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Export the login log as CSV files with headers, and give the rows read back from them."""
+    """Export the login log as CSV files with headers, and give the rows read back from them.
+
+    Comparing the result with the log proves the export lossless, except that empty text returns as
+    null. Exporting again replaces the files.
+    """
     folder = f"{output or new_folder(spark, 'login-export')}/login_csv"
     log = read_table(spark, tables, "auth_logs")
     write_csv(log, folder)
@@ -61,26 +69,40 @@ def login_preview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_seen_values(spark: SparkSession, tables: str) -> DataFrame:
-    """List the raw outcomes, users and addresses in the order of their first appearance."""
+    """List the raw outcomes, users and addresses in the order of their first appearance.
+
+    Nothing is tidied and null is a value, so every spelling that cleaning must handle shows up.
+    """
     firsts = first_seen(read_table(spark, tables, "auth_logs"), _DESCRIBED, "log_id")
     return firsts.withColumnRenamed("first_row", "first_log_id")
 
 
 def login_value_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count and rank the normalised outcomes, the users and the addresses."""
+    """Count and rank the normalised outcomes, the users and the addresses.
+
+    It shows the balance of outcomes and who dominates the log. Nulls are left out, and equal counts
+    are ranked by value.
+    """
     log = read_table(spark, tables, "auth_logs")
     tidied = log.selectExpr("* EXCEPT (success)", f"{normalized('success')} AS success")
     return ranked_value_counts(tidied, _DESCRIBED)
 
 
 def approx_frequent_logins(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the users and addresses with at least 1 % of the log, without counting the long tail."""
+    """Find the users and addresses with at least 1 % of the log, without counting the long tail.
+
+    No such value is missed, and a count is short by at most 0.1 % of the column's values.
+    """
     log = read_table(spark, tables, "auth_logs")
     return frequent_value_estimates(log, ["username", "ip_address"])
 
 
 def login_outcomes_by_address(spark: SparkSession, tables: str) -> DataFrame:
-    """Summarise each source address: its entries, the users it tried and how often it failed."""
+    """Summarise each source address: its entries, the users it tried and how often it failed.
+
+    Many users with a high failure share suggest password spraying. Unclear outcomes do not enter
+    that share.
+    """
     per_user = (
         with_outcome(read_table(spark, tables, "auth_logs").where("ip_address IS NOT NULL"))
         .groupBy("ip_address", "username")
@@ -103,7 +125,11 @@ def holdout_split(
     share: float = 0.3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Hold out exactly 30 % of the login log at random, and write both parts."""
+    """Hold out exactly 30 % of the login log at random, and write both parts.
+
+    The count is rounded up. Reruns agree, but new rows can move a few entries across;
+    ``stable_holdout_split`` avoids that.
+    """
     output = output or new_folder(spark, "login-split")
     split = exact_holdout(read_table(spark, tables, "auth_logs"), ["log_id"], share, seed)
     written = write_table(split, f"{output}/login_split", partition_by=["is_test"])

@@ -43,8 +43,18 @@ def clean_login_log(spark: SparkSession, tables: str, output: str | None = None)
     return write_table(cleaned, f"{output}/cleaned_logins")
 
 
+def decode_login_folder(spark: SparkSession, cleaned: str) -> DataFrame:
+    """Turn the codes in an output folder of ``clean_login_log`` back into users and addresses."""
+    vocabulary = Vocabulary(tuple(ENCODED_COLUMNS), spark.read.parquet(f"{cleaned}/vocabularies"))
+    return vocabulary.decode(spark.read.parquet(f"{cleaned}/cleaned_logins"), ENCODED_COLUMNS)
+
+
 def login_logistic_fit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Fit the success model on every complete entry; give its coefficients and its objective."""
+    """Fit the success model on every complete entry; give its coefficients and its objective.
+
+    The objective is the summed log loss plus half the squared weights. The model is saved as
+    ``model.json`` beside the vocabularies that it needs.
+    """
     output = output or new_folder(spark, "login-model")
     complete = clean_login_log(spark, tables, output).dropna()
     model = _fit_and_save(complete, output)

@@ -34,14 +34,22 @@ def label_skew_partition(
 def uniform_partition(
     spark: SparkSession, tables: str, clients: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Shuffle the training records once and deal them out in disjoint, nearly equal slices."""
+    """Shuffle the training records once and deal them out in disjoint, nearly equal slices.
+
+    All clients then see the same mix of classes, which is the contrast to label skew. ``pos`` is a
+    record's place in the seeded order.
+    """
     records = checkpoint(training_connections(spark, tables).selectExpr("record_id", "category"))
     dealt = partition_by_position(records, ["record_id"], clients, seed)
     return dealt.withColumnRenamed("position", "pos")
 
 
 def client_partition_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Show each label-skew client's records, its classes and its weight in the average."""
+    """Show each label-skew client's records, its classes and its weight in the average.
+
+    It reveals how little say the client with the rare attacks has. A record counts for every client
+    that holds its class.
+    """
     held = partition_by_class(training_connections(spark, tables).selectExpr("class_code"))
     # A row without a class counts nowhere, but keeps a client without records in the result.
     roster = local_table(spark, [(client,) for client in CLIENT_CLASSES], "client_id int")
@@ -55,7 +63,11 @@ def client_partition_summary(spark: SparkSession, tables: str) -> DataFrame:
 def shuffled_training_batches(
     spark: SparkSession, tables: str, epochs: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Cut each label-skew client's records into mini-batches, reshuffled for every epoch."""
+    """Cut each label-skew client's records into mini-batches, reshuffled for every epoch.
+
+    The result is a reproducible schedule with one row per client, epoch and record. Batches hold 32
+    records, and the last of an epoch the rest.
+    """
     records = checkpoint(training_connections(spark, tables).selectExpr("record_id", "class_code"))
     visits = partition_by_class(records).selectExpr(
         "client_id", f"explode(sequence(1, {epochs}, 1)) AS epoch", "record_id"
@@ -64,7 +76,11 @@ def shuffled_training_batches(
 
 
 def site_label_skew(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure the total variation distance between each site's class mix and the overall one."""
+    """Measure the total variation distance between each site's class mix and the overall one.
+
+    It runs from 0 to 1. Sites with both a large distance and a large weight will pull a federated
+    model towards their own traffic.
+    """
     sites = checkpoint(partition_summary(training_connections(spark, tables), by=["site_id"]))
     codes = range(N_CLASSES)
     overall = sites.selectExpr(*(f"coalesce(sum(class_counts[{c}]), 0)" for c in codes)).first()

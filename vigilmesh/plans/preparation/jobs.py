@@ -77,7 +77,9 @@ def write_prepared(
 def unmapped_labels(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
     """List the labels that the taxonomy lacks, sorted, for the train and the test set.
 
-    With ``strict``, any such label fails the job.
+    Their records are lost to training, so each label comes with its count and a first record to
+    look at. Matching is exact, and null is listed last. With ``strict``, any such label fails the
+    job.
     """
     connections = read_table(spark, tables, "connections")
     counts = unmapped_label_counts(
@@ -95,7 +97,11 @@ def unmapped_labels(spark: SparkSession, tables: str, strict: bool = False) -> D
 
 
 def attack_category_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the train and test records of every known attack, and flag those only in the test."""
+    """Count the train and test records of every known attack, also where there are none.
+
+    Features are not checked. ``test_only`` marks the attacks that a model is tested on without
+    having seen them.
+    """
     counts = (
         read_table(spark, tables, "connections")
         .groupBy(*named(attack="label"))
@@ -116,7 +122,11 @@ def attack_category_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_vocabularies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Fit and save the codes of the text features, with how often train and test use each value."""
+    """Fit and save the codes of the text features, with how often train and test use each value.
+
+    A code is the value's rank in code-point order among the usable records, so it depends on
+    neither frequency nor row order.
+    """
     output = output or new_folder(spark, "vocabularies")
     records = usable_connections(spark, tables)
     uses = (
@@ -165,7 +175,11 @@ def vocabulary_refresh(spark: SparkSession, tables: str, output: str | None = No
 
 
 def fit_scaler(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Fit the mean and scale of all 41 features, and save them with the codes that they assume."""
+    """Fit the mean and scale of all 41 features, and save them with the codes that they assume.
+
+    Only usable training records count, so nothing of the test set's distribution reaches a model.
+    Without any, the result is empty.
+    """
     output = output or new_folder(spark, "scaler")
     try:
         state = FeatureState.fit(usable_connections(spark, tables))
@@ -202,7 +216,11 @@ def incremental_scaler_merge(
 
 
 def scaled_test_shift(spark: SparkSession, tables: str) -> DataFrame:
-    """Show how far each standardised test feature strays from what the scaler saw in training."""
+    """Show how far each standardised test feature strays from what the scaler saw in training.
+
+    A mean far from 0, a deviation far from 1, or values outside the training range warn that the
+    model is tested on other traffic than it learnt from.
+    """
     records = usable_connections(spark, tables)
     try:
         state = FeatureState.fit(records)
@@ -212,7 +230,11 @@ def scaled_test_shift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the training records of each class and derive inverse-frequency loss weights."""
+    """Count the training records of each class and derive inverse-frequency loss weights.
+
+    Under these weights every class adds the same to a loss. They are not normalised, and a class
+    without records has none.
+    """
     return inverse_frequency_weights(training_connections(spark, tables))
 
 

@@ -31,14 +31,21 @@ _SESSION_CATEGORIES = ("transport", "cipher", "agent")
 
 
 def table_info(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the shape of the three raw tables and, per column, its type and missing values."""
+    """Give the shape of the three raw tables and, per column, its type and missing values.
+
+    Only null and NaN are missing here; empty text and infinity are present.
+    """
     names = ("connections", "auth_logs", "net_sessions")
     stored = run_together(spark, *(partial(read_as_stored, spark, tables, name) for name in names))
     return _per_table(dict(zip(names, stored)), column_info)
 
 
 def duplicate_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the rows of the three raw tables that repeat another row's content, ids aside."""
+    """Count the rows of the three raw tables that repeat another row's content, ids aside.
+
+    Copies weigh twice in training and can fall on both sides of a split. They are only counted, not
+    removed.
+    """
     contents = {
         "connections": read_table(spark, tables, "connections").selectExpr(*FEATURES, "label"),
         "auth_logs": read_table(spark, tables, "auth_logs").drop("log_id"),
@@ -48,57 +55,89 @@ def duplicate_row_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate the distinct values of every login and session column, to size vocabularies."""
+    """Estimate the distinct values of every login and session column, to size vocabularies.
+
+    It takes one scan and shuffles no value. Estimates are typically within 1 %.
+    """
     raw = {name: read_table(spark, tables, name) for name in ("auth_logs", "net_sessions")}
     return _per_table(raw, distinct_estimates)
 
 
 def numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Give counts, range, exact quantiles, spread and shape of each numeric session column."""
+    """Give counts, range, exact quantiles, spread and shape of each numeric session column.
+
+    Values that are not finite count as missing. Quantiles are interpolated; variance, skewness and
+    excess kurtosis are the sample forms.
+    """
     sessions = read_table(spark, tables, "net_sessions")
     return number_summaries(number_counts(sessions, numeric_columns(sessions)))
 
 
 def top_values(spark: SparkSession, tables: str) -> DataFrame:
-    """List each session column's ten most frequent values, and the extremes of numeric ones."""
+    """List each session column's ten most frequent values, and the extremes of numeric ones.
+
+    Placeholders such as -1 or the word None tend to show up here.
+    """
     sessions = read_table(spark, tables, "net_sessions")
     texts = text_counts(sessions, text_columns(sessions))
     return extreme_values(texts, number_counts(sessions, numeric_columns(sessions)))
 
 
 def uncertainty_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how much each categorical session column tells about each other one."""
+    """Measure how much each categorical session column tells about each other one.
+
+    0 means that ``column_y`` says nothing about ``column_x``, and 1 that it determines it. The two
+    directions differ.
+    """
     pairs = list(permutations([*_SESSION_CATEGORIES, "flagged"], 2))
     return uncertainties(read_table(spark, tables, "net_sessions"), pairs)
 
 
 def correlation_ratios(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how strongly each numeric session column depends on each categorical one."""
+    """Measure how strongly each numeric session column depends on each categorical one.
+
+    0 means that all categories have the same mean, and 1 that the category determines the number.
+    """
     sessions = read_table(spark, tables, "net_sessions")
     return variance_ratios(sessions, _SESSION_CATEGORIES, numeric_columns(sessions))
 
 
 def feature_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    """Give a ten-bin histogram of every numeric connection feature."""
+    """Give a ten-bin histogram of every numeric connection feature.
+
+    All finite values count, whatever else their record holds. Empty bins stay, so heavy tails are
+    visible.
+    """
     binned = histograms(read_table(spark, tables, "connections"), NUMERIC_FEATURES)
     return binned.withColumnRenamed("column_name", "feature")
 
 
 def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate five quantiles of every numeric connection feature, for train and for test."""
+    """Estimate five quantiles of every numeric connection feature, for train and for test.
+
+    Each estimate is a value that occurs, and its rank is off by at most 0.1 %. Unlike exact
+    quantiles, that needs no sort.
+    """
     connections = read_table(spark, tables, "connections")
     estimates = quantile_estimates(connections, NUMERIC_FEATURES, by=["is_test"])
     return estimates.withColumnRenamed("column_name", "feature")
 
 
 def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the Pearson correlation of every pair of numeric connection features."""
+    """Give the Pearson correlation of every pair of numeric connection features.
+
+    It finds features that repeat each other. A pair in which one is constant has no correlation.
+    """
     pairs = correlations(read_table(spark, tables, "connections"), NUMERIC_FEATURES)
     return pairs.toDF("feature_a", "feature_b", "n", "r")
 
 
 def feature_class_relevance(spark: SparkSession, tables: str) -> DataFrame:
-    """Score, from 0 to 1, how much each feature tells about the class of the training records."""
+    """Score, from 0 to 1, how much each feature tells about the class of the training records.
+
+    Text features get the uncertainty coefficient and numeric ones the correlation ratio, so compare
+    scores within a measure.
+    """
     train = training_connections(spark, tables)
     texts, numbers = run_together(
         spark,
@@ -112,7 +151,11 @@ def feature_class_relevance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profile_csv_exports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Infer the type of every column of each dataset in ``csv_lines``, and profile its values."""
+    """Infer the type of every column of each dataset in ``csv_lines``, and profile its values.
+
+    Types come from all lines of all files, so that one late oddity cannot break a load. Malformed
+    lines are quarantined.
+    """
     output = output or new_folder(spark, "csv-profile")
     return _profile_lines(read_table(spark, tables, "csv_lines"), output)
 

@@ -45,7 +45,10 @@ def score_uploads(
 def score_headed_uploads(
     spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Like ``score_uploads``, for uploads that have a header and only the 41 features."""
+    """Predict the category of every line of the sound uploads that begin with a header.
+
+    Such uploads hold only the 41 features. Everything else is as in ``score_uploads``.
+    """
     output = output or new_folder(spark, "upload-predictions")
     detector = load_detector(spark, model) if model else table_detector(spark, tables)
     lines = read_table(spark, tables, "upload_lines")
@@ -66,7 +69,11 @@ def score_upload_folder(
 
 
 def validate_uploads(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell for each upload whether it can be scored and, if not, where and why it first fails."""
+    """Tell for each upload whether it can be scored and, if not, where and why it first fails.
+
+    A line fails by its ``width``, else by an ``unseen`` protocol, service or flag, else by a
+    malformed ``number``. Empty lines are skipped, and a header counts as a faulty line.
+    """
     records = usable_connections(spark, tables)
     vocabulary = Vocabulary.fit(records, text_features(records))
     lines = read_table(spark, tables, "upload_lines")
@@ -74,7 +81,11 @@ def validate_uploads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upload_threat_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Summarise each scored upload: its categories, its share of attacks and its leading threat."""
+    """Summarise each scored upload: its categories, its share of attacks and its leading threat.
+
+    It tells an analyst which uploads to open first, and at which line. Refused and empty uploads
+    are left out.
+    """
     lines = read_table(spark, tables, "upload_lines")
     predictions = score_upload_lines(lines, table_detector(spark, tables)).predictions
     threats = array_of("0" if c == NORMAL else f"class_counts[{c}]" for c in range(N_CLASSES))
@@ -99,7 +110,10 @@ def upload_threat_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def network_logits(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the final model's raw scores and predicted class for every usable record."""
+    """Give the final model's raw scores and predicted class for every usable record.
+
+    Scores are in class code order and without softmax, for callers who set their own thresholds.
+    """
     records, state, networks = records_state_and_networks(spark, tables, [FINAL_ROUND])
     scored = score(state.transform(records), networks[FINAL_ROUND])
     return scored.selectExpr("record_id", "logits", "predicted", "predicted_label")

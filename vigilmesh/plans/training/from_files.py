@@ -32,11 +32,12 @@ def train_and_score_from_files(
     settings: TrainingSettings = STANDARD_RUN,
 ) -> DataFrame:
     """Train on ``connection_lines``, then predict its test lines and those of ``upload_lines``."""
+    output = output or new_folder(spark, "training")
     return _train_and_score(
         read_table(spark, tables, "connection_lines"),
         read_table(spark, tables, "upload_lines"),
         read_taxonomy(spark, tables),
-        TrainingRun(spark, output or new_folder(spark, "training"), settings),
+        TrainingRun(spark, output, settings, "label_skew", [tables]),
     )
 
 
@@ -53,7 +54,7 @@ def train_and_score_folders(
         read_connection_files(spark, train, test),
         read_lines(spark, uploads, "upload_id"),
         STANDARD_TAXONOMY,
-        TrainingRun(spark, output, settings),
+        TrainingRun(spark, output, settings, "label_skew", [train, test]),
     )
 
 
@@ -71,7 +72,7 @@ def _train_and_score(
 
     prepared = run.prepared(load_and_prepare)
     test = prepared.where("is_test")
-    run.train("label_skew", partition_by_class(prepared.where("NOT is_test")), test, _LINE_ID)
+    run.train(partition_by_class(prepared.where("NOT is_test")), test, _LINE_ID)
 
     detector = load_detector(spark, run.folder, last_round)
     predictions = prediction_store(spark, f"{run.folder}/uploads/round_{last_round}")

@@ -33,9 +33,14 @@ def federated_training(
     output: str | None = None,
     settings: TrainingSettings = STANDARD_RUN,
 ) -> DataFrame:
-    """Train the detector on three label-skewed clients; give each round's test predictions."""
-    run, train, test = _open_run(spark, tables, output, settings)
-    networks = run.train("label_skew", partition_by_class(train), test)
+    """Train the detector on three label-skewed clients; give each round's test predictions.
+
+    In a round every client trains from the global model, and the results are averaged by record
+    count. Each round is saved and evaluated in ``output``, where a stopped run also continues.
+    Equal seeds give equal results.
+    """
+    run, train, test = _open_run(spark, tables, output, settings, "label_skew")
+    networks = run.train(partition_by_class(train), test)
     predictions = _predictions(test, {r: network for r, network in networks.items() if r > 0})
     return predictions.selectExpr("round_no", "record_id", "actual", "predicted")
 
@@ -50,8 +55,8 @@ def client_epoch_losses(
 
     If ``output`` holds the finished ``federated_training`` run, nothing is trained again.
     """
-    run, train, test = _open_run(spark, tables, output, settings)
-    run.train("label_skew", partition_by_class(train), test)
+    run, train, test = _open_run(spark, tables, output, settings, "label_skew")
+    run.train(partition_by_class(train), test)
     return run.epoch_losses()
 
 
@@ -69,9 +74,9 @@ def federated_training_resume(
     saved = [round_no for round_no in saved if round_no <= settings.rounds]
     if not saved:
         raise ModelError("there is no completely saved round to resume from")
-    run, train, test = _open_run(spark, tables, output, settings)
+    run, train, test = _open_run(spark, tables, output, settings, "label_skew")
     starts = saved_networks(spark, tables, saved)
-    networks = run.train("label_skew", partition_by_class(train), test, starts=starts)
+    networks = run.train(partition_by_class(train), test, starts=starts)
     predictions = _predictions(test, {r: n for r, n in networks.items() if r >= saved[-1]})
     return predictions.selectExpr(
         "round_no", "record_id", f"round_no = {saved[-1]} AS restored", "actual", "predicted"
@@ -84,10 +89,13 @@ def federated_training_uniform(
     output: str | None = None,
     settings: TrainingSettings = STANDARD_RUN,
 ) -> DataFrame:
-    """Train on three random, disjoint clients, which shows what label skew costs."""
-    run, train, test = _open_run(spark, tables, output, settings)
+    """Train on three random, disjoint clients, which shows what label skew costs.
+
+    Everything else is as in ``federated_training``. Gives the last round's test predictions.
+    """
+    run, train, test = _open_run(spark, tables, output, settings, "uniform")
     clients = partition_uniformly(train, ["record_id"], seed=settings.seed)
-    networks = run.train("uniform", clients, test)
+    networks = run.train(clients, test)
     return _final_predictions(test, networks).selectExpr("record_id", "actual", "predicted")
 
 
@@ -97,11 +105,15 @@ def rare_attack_training(
     output: str | None = None,
     settings: TrainingSettings = STANDARD_RUN,
 ) -> DataFrame:
-    """Train on uniform clients with inverse-frequency class weights, to find rare attacks."""
-    run, train, test = _open_run(spark, tables, output, settings)
+    """Train on uniform clients with inverse-frequency class weights, to find rare attacks.
+
+    Unweighted, the few r2l and u2r records hardly move the model. The weights come from all
+    training records, not from each client's. Gives the last round's test predictions.
+    """
+    run, train, test = _open_run(spark, tables, output, settings, "uniform_weighted")
     weights = tuple(row.weight or 0.0 for row in sorted(inverse_frequency_weights(train).collect()))
     clients = partition_uniformly(train, ["record_id"], seed=settings.seed)
-    networks = run.train("uniform_weighted", clients, test, class_weights=weights)
+    networks = run.train(clients, test, class_weights=weights)
     return _final_predictions(test, networks).selectExpr("record_id", "actual", "predicted")
 
 
@@ -111,11 +123,15 @@ def federated_site_training(
     output: str | None = None,
     settings: TrainingSettings = STANDARD_RUN,
 ) -> DataFrame:
-    """Improve the final saved model in a new run in which every site is a client."""
+    """Improve the final saved model in a new run in which every site is a client.
+
+    A site trains on its own records only, be it one or a third of all. Gives the last round's test
+    predictions with their sites.
+    """
     start = saved_networks(spark, tables, [FINAL_ROUND])[FINAL_ROUND]
-    run, train, test = _open_run(spark, tables, output, settings)
+    run, train, test = _open_run(spark, tables, output, settings, "sites")
     sites = train.selectExpr("*", "site_id AS client_id")
-    networks = run.train("sites", sites, test, starts={0: start}, reporting=())
+    networks = run.train(sites, test, starts={0: start}, reporting=())
     return _final_predictions(test, networks).selectExpr(
         "record_id", "site_id", "actual", "predicted"
     )
@@ -131,8 +147,8 @@ def centralized_training(
 
     The pool is trained as random shards that are averaged after every few epochs.
     """
-    run, train, test = _open_run(spark, tables, output, settings)
-    networks = run.train("pooled", train.selectExpr("*", "0 AS client_id"), test, reporting=[0])
+    run, train, test = _open_run(spark, tables, output, settings, "pooled")
+    networks = run.train(train.selectExpr("*", "0 AS client_id"), test, reporting=[0])
     scored = _final_predictions(test, networks).selectExpr(
         "record_id", "actual", f"{softmax('logits')} AS probabilities"
     )
@@ -163,7 +179,11 @@ def federated_linear_training(
 
 
 def site_local_training(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Train one replayable network per site from the saved start, and write each site's update."""
+    """Train one replayable network per site from the saved start, and write each site's update.
+
+    No seed or sharding is involved, so a site can check its update number by number. Gives one row
+    per site and tensor.
+    """
     output = output or new_folder(spark, "site-updates")
     trained, start = _train_sites(spark, tables)
     updates = write_table(trained.drop("losses"), f"{output}/site_updates")
@@ -177,7 +197,11 @@ def site_local_training(spark: SparkSession, tables: str, output: str | None = N
 
 
 def site_epoch_losses(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every site's summed batch loss per epoch of ``site_local_training``."""
+    """Give every site's summed batch loss per epoch of ``site_local_training``.
+
+    A loss that does not fall from epoch to epoch marks a site whose training fails. Divide by
+    ``n_batches`` to compare sites of different size.
+    """
     trained, _ = _train_sites(spark, tables)
     return trained.selectExpr("*", "posexplode(losses) AS (passed, loss)").selectExpr(
         "site_id",
@@ -189,10 +213,15 @@ def site_epoch_losses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _open_run(
-    spark: SparkSession, tables: str, output: str | None, settings: TrainingSettings
+    spark: SparkSession,
+    tables: str,
+    output: str | None,
+    settings: TrainingSettings,
+    federation: str,
 ) -> tuple[TrainingRun, DataFrame, DataFrame]:
     """A run over the connection records, with its train and its test set."""
-    run = TrainingRun(spark, output or new_folder(spark, "training"), settings)
+    output = output or new_folder(spark, "training")
+    run = TrainingRun(spark, output, settings, federation, [f"{tables.rstrip('/')}/connections"])
     prepared = run.prepared(partial(prepare_connections, spark, tables))
     return run, prepared.where("NOT is_test"), prepared.where("is_test")
 
