@@ -60,6 +60,12 @@ def test_the_report_leaves_out_classes_that_never_occur(spark):
     )
 
 
+def test_absurd_row_counts_do_not_stop_the_average(spark):
+    claims = [(1, [1.0], 2**62), (1, [3.0], 2**62)]
+    updates = local_table(spark, claims, "model int, params array<float>, n_examples bigint")
+    assert_rows(federated_average(updates, ["model"]), [(1, [2.0], 2, None)])
+
+
 def test_averaging_weighs_by_rows_and_keeps_equal_vectors(spark):
     same = [index / 8 for index in range(70)]
     updates = local_table(

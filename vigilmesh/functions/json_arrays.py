@@ -8,6 +8,7 @@ from vigilmesh.functions.sql import literal
 
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER_PARTS = r"([0-9]+)\.?([0-9]*)[eE]?(.*)"
 # How counts are nearly always written. Any few hundred of them add up within 64 bits.
 _PLAIN_COUNT = r"(?:0|[1-9][0-9]{0,14}+)(?:\.0)?+"
 
@@ -25,12 +26,7 @@ def square_counts(body: str, size: int) -> str:
     """
     digits = _number_tokens(f"replace({body}, '.0', '')")
     plain = f"try_cast({digits} AS ARRAY<BIGINT>)"
-    tokens = _number_tokens(body)
-    is_count = "value >= 0 AND value = floor(value) AND (value > 0 OR double(token) = 0)"
-    counts = (
-        f"zip_with({tokens}, try_cast({tokens} AS ARRAY<DECIMAL(38, 19)>), "
-        f"(token, value) -> IF({is_count}, try_cast(value AS BIGINT), NULL))"
-    )
+    counts = f"transform({_number_tokens(body)}, token -> {_exact_count('token')})"
     total = f"aggregate({counts}, 0L, (so_far, n) -> try_add(so_far, n))"
     return (
         f"CASE WHEN {matches(body, _square_pattern(_PLAIN_COUNT, size))} THEN {plain} "
@@ -38,6 +34,20 @@ def square_counts(body: str, size: int) -> str:
     )
 
 
+def _exact_count(token: str) -> str:
+    """A JSON number as a count, or null. It works on the digits, so that nothing is rounded."""
+    whole, fraction, exponent = (
+        f"regexp_extract({token}, {literal(_NUMBER_PARTS)}, {part})" for part in (1, 2, 3)
+    )
+    digits = f"trim(TRAILING '0' FROM concat({whole}, {fraction}))"
+    zeros = f"coalesce(try_cast({exponent} AS DOUBLE), 0) + length({whole}) - length({digits})"
+    return (
+        f"CASE WHEN {digits} = '' THEN 0L "
+        f"WHEN NOT startswith({token}, '-') AND {zeros} >= 0 AND {zeros} < 19 "
+        f"THEN try_cast(concat({digits}, repeat('0', int({zeros}))) AS BIGINT) END"
+    )
+
+
 def _square_pattern(cell: str, size: int) -> str:
     repeats = f"{{{size - 1}}}"
     return _SPACE + _array_pattern(_array_pattern(cell, repeats), repeats) + _SPACE

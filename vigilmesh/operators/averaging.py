@@ -29,7 +29,7 @@ def average_strips(updates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Average ``params`` by ``n_examples``, giving one row per group and strip of the vector.
 
     A row holds the strip's ``start``, its ``params``, and the group's ``n_clients`` and total
-    ``n_examples``.
+    ``n_examples``. A total beyond 64 bits is null, so that one absurd claim cannot stop all runs.
     """
     means = array_of(
         f"sum(weight * get(params, start + {offset})) / sum(weight)" for offset in range(_STRIP)
@@ -47,7 +47,7 @@ def average_strips(updates: DataFrame, by: Sequence[str]) -> DataFrame:
             *named(
                 params=f"slice({means}, 1, max(size(params)) - start)",
                 n_clients="count(*)",
-                n_examples="sum(n_examples)",
+                n_examples="try_sum(n_examples)",
             )
         )
     )
