@@ -6,7 +6,7 @@ import pytest
 
 from vigilmesh.plans.evaluation.logged_outputs import classification_report, predict_classes
 from vigilmesh.plans.federation.jobs import round_participation, run_progress
-from vigilmesh.plans.logins.log import login_preview, stable_holdout_split
+from vigilmesh.plans.logins.log import login_preview, login_value_counts, stable_holdout_split
 from vigilmesh.plans.preparation.jobs import attack_category_counts, class_weights
 from vigilmesh.plans.profiling.jobs import top_values
 from vigilmesh.plans.scoring.jobs import network_logits
@@ -38,6 +38,11 @@ def test_no_needless_shuffle(plan_of, job, shuffles):
     assert steps(plan_of(job), "Exchange") == shuffles
 
 
+def test_numbering_rows_broadcasts_nothing(plan_of):
+    plan = plan_of(login_value_counts)
+    assert [steps(plan, step) for step in ("BroadcastExchange", "ShuffledHashJoin")] == [0, 1]
+
+
 def test_scoring_is_one_scan_and_one_arrow_call(plan_of):
     plan = plan_of(network_logits)
     assert [steps(plan, step) for step in ("Scan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]

@@ -58,7 +58,8 @@ def with_running_totals(
     totals = named(**{f"_{name}": f"sum({amount})" for name, amount in amounts.items()})
     per_slice = sliced.groupBy(*by, "_slice").agg(*totals)
     starts = per_slice.selectExpr("_slice", *group_key, *slice_starts)
-    joined = sliced.selectExpr("*", *group_key).join(starts, keys)
+    # Size estimates cannot tell the two sides apart, and might have the rows broadcast.
+    joined = sliced.selectExpr("*", *group_key).join(starts.hint("shuffle_hash"), keys)
     return joined.selectExpr(*map(quoted, df.columns), *results)
 
 

@@ -102,21 +102,23 @@ def attack_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     Features are not checked. ``test_only`` marks the attacks that a model is tested on without
     having seen them.
     """
-    counts = (
-        read_table(spark, tables, "connections")
-        .groupBy(*named(attack="label"))
-        .agg(*named(n_train="count_if(NOT is_test)", n_test="count_if(is_test)"))
+    records = read_table(spark, tables, "connections").selectExpr("label AS attack", "is_test")
+    taxonomy = read_table(spark, tables, "attack_taxonomy")
+    figures = named(
+        category="max(category)", n_train="count_if(NOT is_test)", n_test="count_if(is_test)"
     )
     return (
-        read_table(spark, tables, "attack_taxonomy")
-        .join(counts, "attack", "left")
+        records.unionByName(taxonomy, allowMissingColumns=True)
+        .groupBy("attack")
+        .agg(*figures)
+        .where("category IS NOT NULL")
         .selectExpr(
             "attack",
             "category",
             f"{class_code('category')} AS class_code",
-            "coalesce(n_train, 0) AS n_train",
-            "coalesce(n_test, 0) AS n_test",
-            "coalesce(n_train = 0, FALSE) AS test_only",
+            "n_train",
+            "n_test",
+            "n_train = 0 AND n_test > 0 AS test_only",
         )
     )
 

@@ -39,7 +39,7 @@ def stream_ingest_connection_lines(
     def append_new_lines(batch: DataFrame, batch_no: int) -> None:
         new, known = batch.distinct(), log.earlier_rows(batch, batch_no)
         if known is not None:
-            new = new.join(known, ["file_id", "line_no"], "anti")
+            new = new.join(known.hint("merge"), ["file_id", "line_no"], "anti")
         log.rows.write(_load_or_quarantine(new, taxonomy), batch_no)
 
     run_stream(arriving, append_new_lines, output, pace)
