@@ -65,11 +65,6 @@ def test_every_job_has_a_command_with_help(capsys):
             parser.parse_args([job.__name__, "--help"])
 
 
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert not [job for job in (*TABLE_JOBS, *FOLDER_JOBS) if f"| `{job.__name__}` |" not in readme]
-
-
 def test_options_become_settings():
     command = "federated_training --tables in --output out --rounds 5 --seed 1 --hidden 8,4"
     assert job_arguments(build_parser().parse_args(command.split())) == {

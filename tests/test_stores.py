@@ -17,8 +17,9 @@ from vigilmesh.plans.ingest.jobs import load_connection_files, record_store
 from vigilmesh.session import local_table, new_folder
 from vigilmesh.sources import tables as table_io
 from vigilmesh.sources.confusion_files import ConfusionFiles
+from vigilmesh.sources.files import read_json, write_json
 from vigilmesh.sources.models import ModelStore, read_networks
-from vigilmesh.sources.versioned import KeyedTable
+from vigilmesh.sources.versioned import KeyedTable, VersionedTable
 
 LAYERS = (3, 4, 2)
 
@@ -61,6 +62,22 @@ def test_upserts_survive_snapshots_and_unfinished_writes(spark, output):
     assert all("version=3" in file or "version=4" in file for file in table.read().inputFiles())
 
 
+def test_upserts_go_on_when_only_a_snapshot_is_left(spark, output):
+    VersionedTable(spark, f"{output}/snapshots").write(spark.range(2), version=31)
+    table = KeyedTable(spark, output, ["id"])
+    table.upsert(spark.range(1, 3))
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
+def test_a_document_that_was_cut_off_counts_as_absent(spark, tmp_path):
+    path = str(tmp_path / "state.json")
+    write_json(spark, path, {"name": "é"})
+    assert read_json(spark, path) == {"name": "é"}
+    for file in tmp_path.iterdir():
+        file.write_bytes(b"")
+    assert read_json(spark, path) is None
+
+
 def test_a_round_is_replaced_only_by_a_complete_one(spark, output):
     store = ModelStore(spark, output, LAYERS)
     first, second, third = (Network.random(LAYERS, seed) for seed in range(3))

@@ -1,6 +1,8 @@
 """Streams must end with the batch result, however rows arrive and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from vigilmesh.errors import ModelError
 from vigilmesh.plans.scoring.jobs import publish_detector
 from vigilmesh.session import run_together
 from vigilmesh.streaming.batch_log import BatchLog
+from vigilmesh.streaming.counts import stream_login_outcomes
 from vigilmesh.streaming.records import stream_score_connections
 from vigilmesh.streaming.runner import Pace
 
@@ -58,6 +61,31 @@ def test_streams_leave_the_session_as_they_found_it(spark, interrupted):
     assert not spark.streams.active
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output):
+    rows = awkward_rows()["auth_logs"]
+    write_table(tmp_path, "auth_logs", rows[:100])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(stream_login_outcomes, spark, str(tmp_path), output, pace)
+
+        def wait_for_batch(batch_no: int) -> None:
+            deadline = time.monotonic() + 120
+            while not Path(output, "stream_progress", "commits", str(batch_no)).exists():
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.1)
+
+        try:
+            wait_for_batch(0)
+            write_table(tmp_path / "staging", "auth_logs", rows[100:], part=1)
+            arrival = "auth_logs.parquet/part-1.parquet"
+            (tmp_path / arrival).hardlink_to(tmp_path / "staging" / arrival)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), "stream_login_outcomes", str(tmp_path))
+
+
 def test_a_batch_recalls_its_keys_from_only_the_batches_that_hold_them(spark, output):
     log = BatchLog(spark, output, ["id"], spark.range(0).schema, merge_every=2)
     for batch_no, key in enumerate([7, 8, 9, 7, 9, 7]):

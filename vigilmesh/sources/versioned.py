@@ -83,7 +83,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace the given rows, at most one per key."""
-        version = self._changes.write(rows.sortWithinPartitions(*self._keys), version)
+        if version is None:
+            version = max(self._changes.next_version(), self._snapshots.next_version())
+        self._changes.write(rows.sortWithinPartitions(*self._keys), version)
         due = self._snapshot_every and (version + 1) % self._snapshot_every == 0
         if due and version not in self._snapshots.versions():
             self._snapshots.write(self.read(), version)
