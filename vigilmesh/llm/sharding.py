@@ -20,9 +20,10 @@ from vigilmesh.errors import InputError
 from vigilmesh.functions.sql import literal, named
 from vigilmesh.llm.components import both_directions
 from vigilmesh.llm.corpus import text_bytes, text_digest
+from vigilmesh.llm.narrow_tables import narrow_checkpoint
 from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.operators.ordering import with_position, with_running_totals, with_shuffled_position
-from vigilmesh.session import checkpoint, local_table, shuffle_partitions
+from vigilmesh.session import local_table, shuffle_partitions
 
 # Quotas are set on the driver, from a few numbers for each pair of shards.
 MAX_SHARDS = 1024
@@ -63,17 +64,17 @@ def shard_documents(
         F.crc32(text_bytes()).alias("text_crc32"),
         text_digest(),
     )
-    numbered = with_shuffled_position(checkpoint(rows), ["doc_id", "digest"], seed)
-    nodes = checkpoint(numbered.withColumnRenamed("position", "node").drop("group_size"))
+    numbered = with_shuffled_position(narrow_checkpoint(rows), ["doc_id", "digest"], seed)
+    nodes = narrow_checkpoint(numbered.withColumnRenamed("position", "node").drop("group_size"))
     n_nodes, total = nodes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     slices = f"node DIV {n_nodes // (4 * shuffle_partitions(docs.sparkSession)) + 1}"
 
-    edges = checkpoint(both_directions(_node_links(nodes, links)).distinct())
-    linked = checkpoint(edges.selectExpr("node", f"{_LINKED} AS tier").distinct())
+    edges = narrow_checkpoint(both_directions(_node_links(nodes, links)).distinct())
+    linked = narrow_checkpoint(edges.selectExpr("node", f"{_LINKED} AS tier").distinct())
     by_size = F.expr(f"IF(size > {total // max(n_nodes, 1)}, {_LARGE}, {_SMALL})")
     tiered = lookup_join(nodes.drop("digest"), linked, ["node"], "left")
     tiered = tiered.withColumn("tier", F.coalesce("tier", by_size))
-    queued = checkpoint(with_running_totals(tiered, {"bytes": "size"}, ["node"], ["tier"], slices))
+    queued = narrow_checkpoint(with_running_totals(tiered, {"bytes": "size"}, ["node"], ["tier"], slices))
     tier_sizes = defaultdict(int, queued.groupBy("tier").sum("size").collect())
 
     def poured(tier: int, loads: Sequence[int]) -> DataFrame:
@@ -92,7 +93,7 @@ def shard_documents(
         placed = _move(placed, wishes, granted)
 
     placed = placed.unionByName(poured(_LARGE, loads))
-    placed = checkpoint(placed.unionByName(poured(_SMALL, _loads(placed, n_shards))))
+    placed = narrow_checkpoint(placed.unionByName(poured(_SMALL, _loads(placed, n_shards))))
     slotted = with_position(placed, ["node"], ["shard"], slices)
     return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", "position AS slot")
 
@@ -133,11 +134,11 @@ def grant_quotas(
 def _node_links(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     """Link each copy of a text to the first, and translate the given links from ids to nodes."""
     groups = nodes.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("copies"))
-    firsts = checkpoint(groups.where("copies > 1"))
+    firsts = narrow_checkpoint(groups.where("copies > 1"))
     edges = lookup_join(nodes, firsts, ["digest"]).select("node", "other")
     if links is None:
         return edges
-    node_of = checkpoint(nodes.groupBy("doc_id").agg(F.min("node")))
+    node_of = narrow_checkpoint(nodes.groupBy("doc_id").agg(F.min("node")))
     given = lookup_join(links.toDF("from_id", "to_id"), node_of.toDF("from_id", "node"), ["from_id"])
     given = lookup_join(given, node_of.toDF("to_id", "other"), ["to_id"])
     return edges.union(given.select("node", "other"))
@@ -164,7 +165,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, salt: str, n_lots: int) -> Data
         best=f"max(struct(count, xxhash64({salt}, node, target), target))",
         at_home="sum(IF(target = shard, count, 0))",
     )
-    wishes = checkpoint(
+    wishes = narrow_checkpoint(
         votes.join(placed.hint("merge"), "node")
         .groupBy("node", "shard", "size")
         .agg(*tally)
@@ -174,7 +175,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, salt: str, n_lots: int) -> Data
     yielding = edges.where(f"xxhash64({salt}, other) < xxhash64({salt}, node)")
     waiting = lookup_join(yielding, wishes.selectExpr("node AS other"), ["other"], "semi")
     going = wishes.join(waiting.select("node").distinct().hint("merge"), "node", "anti")
-    return checkpoint(going.selectExpr("*", f"int(pmod(xxhash64(node, {salt}), {n_lots})) AS lot"))
+    return narrow_checkpoint(going.selectExpr("*", f"int(pmod(xxhash64(node, {salt}), {n_lots})) AS lot"))
 
 
 def _move(placed: DataFrame, wishes: DataFrame, granted: Sequence[Lot]) -> DataFrame:
@@ -183,4 +184,4 @@ def _move(placed: DataFrame, wishes: DataFrame, granted: Sequence[Lot]) -> DataF
     )
     moves = wishes.join(F.broadcast(lots), lots.columns).select("node", "target")
     moved = placed.join(moves.hint("merge"), "node", "left")
-    return checkpoint(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+    return narrow_checkpoint(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
