@@ -10,6 +10,8 @@ from vigilmesh.functions.sql import quoted
 from vigilmesh.llm.arrays import CHUNK_BYTES, text_portions
 from vigilmesh.operators.lookups import lookup_join
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -23,6 +25,15 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default is 64 MB, of which both the JVM and the worker hold several copies.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 4 << 20)
+
+
 def text_bytes(column: str = "text") -> Column:
     """A column of texts in UTF-8, with null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)

@@ -26,7 +26,7 @@ from vigilmesh.llm.arrays import (
     text_portions,
     value_counts,
 )
-from vigilmesh.llm.corpus import restored, set_aside, text_bytes, text_digest
+from vigilmesh.llm.corpus import bound_arrow_batches, restored, set_aside, text_bytes, text_digest
 from vigilmesh.llm.segments import ANCHOR_BYTES, Segments, cut_segments
 from vigilmesh.llm.suffix_sort import sort_suffixes
 from vigilmesh.operators.lookups import lookup_join
@@ -34,9 +34,9 @@ from vigilmesh.operators.ordering import with_position
 from vigilmesh.session import Limit, checkpoint
 
 # The number of suffixes that one bucket should hold.
-BUCKET_SUFFIXES = Limit("spark.vigilmesh.llm.bucketSuffixes", 6_000_000)
+BUCKET_SUFFIXES = Limit("spark.vigilmesh.llm.bucketSuffixes", 4_000_000)
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2_200_000
 _SORTED_AT_ONCE = 1 << 17
 # An anchor is hot if it would fill this much of a bucket. A sample finds them; missing one costs
 # balance and nothing else.
@@ -59,6 +59,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < ANCHOR_BYTES:
         raise InputError(f"the window must have at least {ANCHOR_BYTES} bytes")
+    bound_arrow_batches(docs.sparkSession)
     rows = _with_origins(set_aside(docs, F.col("doc_id").cast("long"), text_bytes()))
     texts = rows.select("doc_id", "origin", "text")
     repeats = _repeated_windows(texts.where(f"doc_id IS NOT NULL AND length(text) >= {window}"), window)
@@ -96,6 +97,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     packed = texts.mapInArrow(deal, "bucket long, places binary, text binary")
 
     def search(bucket: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(_search_bucket(bucket, window))
 
     buckets = packed.repartition(n_buckets, "bucket").groupBy("bucket")
