@@ -42,7 +42,7 @@ class EditEmbedding:
         longest_first = np.argsort(-lengths)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             rows = longest_first[first : first + _TEXTS_AT_ONCE]
-            stands = starts[rows, None, None] + self._walk(points, starts[rows], lengths[rows])
+            stands = starts[rows, None, None] + self.stands(points, starts[rows], lengths[rows])
             hashes = self._random(1, (self.walks, SAMPLES_PER_BAND))
             for shift in range(_CONTEXT):
                 hashes = mix(hashes ^ points[stands + shift])
@@ -84,7 +84,7 @@ class EditEmbedding:
     @staticmethod
     def _phases(points: np.ndarray) -> np.ndarray:
         """Each character reads the one sequence of coins from a place of its own."""
-        return (mix(points) % np.uint64(_PERIOD)).view(np.int64)
+        return mix(points).view(np.int64) & _PERIOD - 1
 
     @cached_property
     def _walk_phases(self) -> np.ndarray:
@@ -95,9 +95,9 @@ class EditEmbedding:
         """How many steps pass from each coin on until one moves the walk, that one included."""
         heads = np.flatnonzero(np.tile(self._random(0, (_PERIOD,)) >> np.uint64(63), 4))
         places = np.arange(3 * _PERIOD)
-        return (heads[np.searchsorted(heads, places)] - places + 1).astype(np.int32)
+        return (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint8)
 
-    def _walk(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def stands(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Run all walks over texts of falling length; tell where they stand at the sampled steps."""
         wanted = self.sampled_steps(lengths) + self._walk_phases[:, None]
         stands = np.broadcast_to(lengths[:, None, None], wanted.shape).copy()
@@ -120,8 +120,9 @@ class EditEmbedding:
 
     def _arrivals(self, steps: np.ndarray, phases: np.ndarray) -> np.ndarray:
         """By position in a slab, walk and text, the step at which the walk gets there."""
-        arrivals = np.empty((_SLAB + 1, *steps.shape), np.int32)
-        arrivals[0], stays = steps, self._stays
-        for here, following, phase in zip(arrivals, arrivals[1:], phases.astype(np.int32)):
-            np.add(here, stays.take(here + phase), out=following)
-        return arrivals
+        arrivals = np.empty((_SLAB + 1, steps.size), np.intp)
+        arrivals[0], stay = steps.ravel(), self._stays.take
+        for here, following, coins in zip(arrivals, arrivals[1:], np.tile(phases, self.walks)):
+            coins += here
+            np.add(here, stay(coins), following)
+        return arrivals.reshape(-1, *steps.shape)
