@@ -3,23 +3,45 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from vigilmesh.llm.arrays import code_points
+
 _STRIDES = (4, 256)
+# After a difference, the greedy alignment looks this far ahead for so many equal characters.
+_LOOKAHEAD, _ANCHOR = 64, 8
+
+
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether ``limit`` insertions, deletions and substitutions turn one text into the other."""
+    if abs(len(one) - len(other)) > limit:
+        return False
+    return _aligns_greedily(one, other, limit) or _aligns_at_best(one, other, limit)
+
 
+def _aligns_greedily(one: str, other: str, limit: int) -> bool:
+    """Try one alignment in linear time. It is proof enough for most near copies."""
+    i = j = edits = 0
+    while i < len(one):
+        for stride in (256, 16, 1):
+            while i + stride <= len(one) and other.startswith(one[i : i + stride], j):
+                i, j = i + stride, j + stride
+        for skip in range(min(limit - edits, len(one) - i) + 1):
+            found = other.find(one[i + skip : i + skip + _ANCHOR], j, j + 2 * skip + _LOOKAHEAD)
+            if found >= 0:
+                break
+        else:
+            return False
+        i, j, edits = i + skip, found, edits + max(skip, found - j)
+    return edits + len(other) - j <= limit
 
-def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and substitutions turn one array into the other.
 
-    For each number of edits it keeps how far every diagonal of the edit table gets, so the work
-    grows with the square of the distance and only linearly with the length.
+def _aligns_at_best(first: str, second: str, limit: int) -> bool:
+    """For each number of edits, keep how far every diagonal of the edit table gets.
+
+    The work grows with the square of the distance, and only linearly with the length.
     """
-    n, m = len(one), len(other)
-    if abs(n - m) > limit:
-        return False
-    # Paddings that match nothing stop every diagonal at the end of either array.
-    one, other = (
-        sliding_window_view(np.append(text, [pad] * _STRIDES[-1]).astype(np.int32), _STRIDES[-1])
-        for text, pad in ((one, -1), (other, -2))
-    )
+    n, m = len(first), len(second)
+    # Paddings that match nothing stop every diagonal at the end of either text.
+    one, other = _windows(first, -1), _windows(second, -2)
     reached = np.full(2 * limit + 3, -2)
     reached[limit + 1] = -1
     for edits in range(limit + 1):
@@ -41,3 +63,8 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
         if reached[limit + 1 + m - n] == n:
             return True
     return False
+
+
+def _windows(text: str, padding: int) -> np.ndarray:
+    points = np.append(code_points([text])[0], np.full(_STRIDES[-1], padding))
+    return sliding_window_view(points.astype(np.int32), _STRIDES[-1])

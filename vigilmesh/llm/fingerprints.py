@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilmesh.errors import InputError
-from vigilmesh.llm.arrays import binary_array, code_points, decoded, flat_bytes
+from vigilmesh.llm.arrays import binary_array, decoded, flat_bytes
 from vigilmesh.llm.corpus import over_texts
 from vigilmesh.llm.edit_distance import within_edits
 from vigilmesh.llm.edit_embedding import SAMPLES_PER_BAND, EditEmbedding
@@ -77,8 +77,7 @@ class _EditMatcher:
     def __init__(self, similarity: float, sketches: pa.Array, texts: pa.Array):
         self.similarity = similarity
         self.bands = flat_bytes(sketches)[0].view("<u8").reshape(len(sketches), -1)
-        points, offsets = code_points(decoded(texts))
-        self.texts = np.split(points, offsets[1:-1])
+        self.texts = decoded(texts)
 
     def likely(self, one: int, others: np.ndarray) -> np.ndarray:
         return others[(self.bands[others] == self.bands[one]).any(axis=1)]
