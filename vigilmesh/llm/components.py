@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilmesh.llm.narrow_tables import narrow_checkpoint
 from vigilmesh.operators.lookups import lookup_join
-from vigilmesh.session import checkpoint
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -21,19 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         neighbours = both_directions(links)
-        around = checkpoint(
+        around = narrow_checkpoint(
             neighbours.groupBy("node").agg(F.min("other").alias("low"), F.max("other").alias("high"))
         )
         # In a forest of stars, a node with a smaller neighbour has no other.
         if not around.where("low < node AND low < high").count():
             return around.selectExpr("node", "least(node, low) AS root")
-        large_stars = checkpoint(
+        large_stars = narrow_checkpoint(
             lookup_join(neighbours.where("other > node"), around, ["node"]).selectExpr(
                 "other AS node", "least(node, low) AS other"
             )
         )
-        lowest = checkpoint(large_stars.groupBy("node").agg(F.min("other").alias("low")))
+        lowest = narrow_checkpoint(large_stars.groupBy("node").agg(F.min("other").alias("low")))
         small_stars = lookup_join(large_stars, lowest, ["node"]).selectExpr(
             "IF(other = low, node, other) AS node", "low AS other"
         )
-        links = checkpoint(small_stars.distinct())
+        links = narrow_checkpoint(small_stars.distinct())

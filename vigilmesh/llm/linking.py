@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vigilmesh.llm.components import connected_components
 from vigilmesh.llm.corpus import join_text_facts, restored, text_bytes, text_digest
+from vigilmesh.llm.narrow_tables import narrow_checkpoint
 from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.session import Limit, checkpoint
 
@@ -73,7 +74,7 @@ def linked_classes(
     members = _cell_members(nodes, postings)
 
     def forests(places: DataFrame) -> DataFrame:
-        return checkpoint(_verify_blocks(docs, nodes, places, matcher))
+        return narrow_checkpoint(_verify_blocks(docs, nodes, places, matcher))
 
     links = forests(_blocks_around_hubs(members, max(tile_bytes // _BLOCKS_PER_TILE, 1)))
     strays = links.where("is_cut AND root != hub").select("hub", "node")
@@ -103,14 +104,14 @@ def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _cell_members(nodes: DataFrame, postings: DataFrame) -> DataFrame:
     lists = postings.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    hubs = checkpoint(lists.where("size > 1").drop("size"))
+    hubs = narrow_checkpoint(lists.where("size > 1").drop("size"))
     members = lookup_join(postings, hubs, ["key"]).select("hub", "node").distinct()
-    return checkpoint(members.join(nodes.select("node", "weight").hint("merge"), "node"))
+    return narrow_checkpoint(members.join(nodes.select("node", "weight").hint("merge"), "node"))
 
 
 def _blocks_around_hubs(members: DataFrame, block_bytes: int) -> DataFrame:
     blocks = F.expr(f"least(ceil(sum(weight) / {block_bytes}), count(*) - 1) AS blocks")
-    cut_cells = checkpoint(members.groupBy("hub").agg(blocks).where("blocks > 1"))
+    cut_cells = narrow_checkpoint(members.groupBy("hub").agg(blocks).where("blocks > 1"))
     sized = lookup_join(members, cut_cells, ["hub"], "left").fillna({"blocks": 1})
     return sized.selectExpr(
         "node",
@@ -126,12 +127,12 @@ def _blocks_around_hubs(members: DataFrame, block_bytes: int) -> DataFrame:
 
 def _tiles_for_strays(members: DataFrame, strays: DataFrame, tile_bytes: int) -> DataFrame:
     """Lay each cell out as a grid, its strays along the rows and all members along the columns."""
-    members = lookup_join(members, checkpoint(strays.select("hub").distinct()), ["hub"], "semi")
+    members = lookup_join(members, narrow_checkpoint(strays.select("hub").distinct()), ["hub"], "semi")
     grids = members.groupBy("hub").agg(
         F.expr(f"ceil(sum(IF(root != hub, weight, 0)) / {tile_bytes}) AS height"),
         F.expr(f"ceil(sum(weight) / {tile_bytes}) AS width"),
     )
-    sized = lookup_join(members, checkpoint(grids), ["hub"])
+    sized = lookup_join(members, narrow_checkpoint(grids), ["hub"])
 
     def placed(rows: DataFrame, tiles: str, asks: bool) -> DataFrame:
         roles = [f"{asks} AS asks", f"{not asks} AS answers"]
@@ -150,7 +151,7 @@ def _verify_blocks(
 ) -> DataFrame:
     """Send the nodes' texts to their places, and give the smallest node each reaches there."""
     wanted = places.groupBy("node").agg(F.expr("collect_list(struct(* EXCEPT (node))) AS places"))
-    wanted = checkpoint(wanted.join(nodes.select("node", "digest", "sketch").hint("merge"), "node"))
+    wanted = narrow_checkpoint(wanted.join(nodes.select("node", "digest", "sketch").hint("merge"), "node"))
     texts = lookup_join(docs.select(text_digest(), text_bytes()), wanted, ["digest"])
     placed = texts.dropDuplicates(["node"]).select("node", "sketch", "text", F.inline("places"))
 
@@ -186,10 +187,10 @@ def _spanning_roots(
 
 def _classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     texts = nodes.select("node", "digest", "first_id", "copies")
-    grouped = checkpoint(
+    grouped = narrow_checkpoint(
         lookup_join(texts, roots, ["node"], "left")
         .where("root IS NOT NULL OR copies > 1")
         .selectExpr("digest", "first_id", "coalesce(root, node) AS root")
     )
-    names = checkpoint(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return checkpoint(lookup_join(grouped.drop("first_id"), names, ["root"]))
+    names = narrow_checkpoint(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return narrow_checkpoint(lookup_join(grouped.drop("first_id"), names, ["root"]))
