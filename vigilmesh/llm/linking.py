@@ -27,6 +27,8 @@ TILE_BYTES = Limit("spark.vigilmesh.llm.tileBytes", 4 * 1024 * 1024)
 _BLOCKS_PER_TILE = 16
 # Counting this for every node bounds the number of short texts in a block.
 _NODE_BYTES = 2048
+# One task copies a text to at most this many blocks of a cell.
+_BLOCKS_PER_LOT = 4096
 
 
 class Matcher(Protocol):
@@ -99,7 +101,8 @@ def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     rows = join_text_facts(docs, classes, "doc_id")
     place = F.expr("row_number() OVER (PARTITION BY root ORDER BY digest)")
     firsts = rows.where("root IS NOT NULL AND doc_id <=> component_id").withColumn("place", place)
-    return restored(rows.where("root IS NULL").union(firsts.where("place = 1").drop("place")), docs, {})
+    alone = rows.where("root IS NULL")
+    return restored(alone.union(firsts.where("place = 1").drop("place")), docs, {})
 
 
 def _cell_members(nodes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -112,22 +115,22 @@ def _cell_members(nodes: DataFrame, postings: DataFrame) -> DataFrame:
 def _blocks_around_hubs(members: DataFrame, block_bytes: int) -> DataFrame:
     blocks = F.expr(f"least(ceil(sum(weight) / {block_bytes}), count(*) - 1) AS blocks")
     cut_cells = narrow_checkpoint(members.groupBy("hub").agg(blocks).where("blocks > 1"))
-    sized = lookup_join(members, cut_cells, ["hub"], "left").fillna({"blocks": 1})
-    return sized.selectExpr(
-        "node",
+    others = lookup_join(members.where("node != hub"), cut_cells, ["hub"], "left")
+    places = others.selectExpr(
+        "explode(array(node, hub)) AS member",
         "hub",
-        "explode(IF(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks))))"
-        " AS block",
-        "blocks > 1 AS is_cut",
-        "node AS root",
-        "true AS asks",
-        "true AS answers",
+        "pmod(xxhash64(node), coalesce(blocks, 1)) AS block",
+        "blocks IS NOT NULL AS is_cut",
+    )
+    return places.distinct().selectExpr(
+        "member AS node", "* EXCEPT (member)", "member AS root", "true AS asks", "true AS answers"
     )
 
 
 def _tiles_for_strays(members: DataFrame, strays: DataFrame, tile_bytes: int) -> DataFrame:
     """Lay each cell out as a grid, its strays along the rows and all members along the columns."""
-    members = lookup_join(members, narrow_checkpoint(strays.select("hub").distinct()), ["hub"], "semi")
+    cells = narrow_checkpoint(strays.select("hub").distinct())
+    members = lookup_join(members, cells, ["hub"], "semi")
     grids = members.groupBy("hub").agg(
         F.expr(f"ceil(sum(IF(root != hub, weight, 0)) / {tile_bytes}) AS height"),
         F.expr(f"ceil(sum(weight) / {tile_bytes}) AS width"),
@@ -150,10 +153,19 @@ def _verify_blocks(
     docs: DataFrame, nodes: DataFrame, places: DataFrame, matcher: MatcherFactory
 ) -> DataFrame:
     """Send the nodes' texts to their places, and give the smallest node each reaches there."""
-    wanted = places.groupBy("node").agg(F.expr("collect_list(struct(* EXCEPT (node))) AS places"))
-    wanted = narrow_checkpoint(wanted.join(nodes.select("node", "digest", "sketch").hint("merge"), "node"))
-    texts = lookup_join(docs.select(text_digest(), text_bytes()), wanted, ["digest"])
-    placed = texts.dropDuplicates(["node"]).select("node", "sketch", "text", F.inline("places"))
+    places = narrow_checkpoint(places)
+    wanted = nodes.select("node", "digest", "sketch").join(
+        places.select("node").distinct().hint("merge"), "node"
+    )
+    texts = docs.select(text_digest(), text_bytes())
+    texts = lookup_join(texts, narrow_checkpoint(wanted), ["digest"]).dropDuplicates(["node"])
+    lots = places.groupBy("node", F.expr(f"block DIV {_BLOCKS_PER_LOT} AS lot")).agg(
+        F.collect_list(F.struct(*places.drop("node").columns)).alias("places")
+    )
+    placed = texts.join(lots.hint("merge"), "node")
+    if places.where(F.col("block") >= _BLOCKS_PER_LOT).count():
+        placed = placed.repartition("node", "lot")
+    placed = placed.select("node", "sketch", "text", F.inline("places"))
 
     def verify(block: pa.Table) -> pa.Table:
         block = block.sort_by("node").combine_chunks().to_batches()[0]
