@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from tests.llm.texts import documents, odd_rows, prose, unordered
 from vigilmesh.errors import InputError
 from vigilmesh.llm.queries import repeated_passages
 from vigilmesh.llm.repeated_spans import remove_repeated_spans
+from vigilmesh.llm.segments import Segments, cut_segments
 from vigilmesh.llm.suffix_sort import sort_suffixes
 
 PIECES = [b"\x00", b"\xff", b"ab", b"a" * 19, b"abcdefghijklmnopqrstuvwxyz0123456789"]
@@ -68,3 +70,22 @@ def test_the_query_checksums_what_is_left(spark, small_tables):
 def test_a_window_shorter_than_an_anchor_is_refused(spark):
     with pytest.raises(InputError):
         remove_repeated_spans(documents(spark, []), window=15)
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_segments_cover_every_window_once_and_survive_packing(compress):
+    texts = [prose(0, 300).encode(), b"a" * 50, b"ab" * 400]
+    docs = pa.record_batch({"doc_id": [5, -1, 2**62], "origin": [0, 0, 0], "text": texts})
+    segments, keys = cut_segments(docs, 50, np.empty(0, np.uint64))
+    packed = segments.pack(np.array([1, 7, len(keys) - 8]), compress)
+    found = Segments.unpack(pa.table(packed), 50, compress)
+    assert list(found.anchors(50)) == list(keys)
+    assert [
+        (doc_id, start + n, text.as_py()[n : n + 50])
+        for doc_id, start, n_windows, text in zip(*found)
+        for n in range(n_windows)
+    ] == [
+        (doc_id, start, text[start : start + 50])
+        for doc_id, text in zip(docs["doc_id"].to_pylist(), texts)
+        for start in range(len(text) - 49)
+    ]

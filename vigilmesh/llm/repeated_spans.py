@@ -45,8 +45,8 @@ _HOT_SAMPLED_WINDOWS = 20_000
 _MAX_HOT_ANCHORS = 1 << 20
 # Different texts under one id are told apart by origins that lie this far apart.
 _TEXT_SPACE = 1 << 32
-
-_PACKED = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "text": pa.binary()})
+# With more buckets, what a chunk has for each is too little to be worth compressing by itself.
+_MAX_BUCKETS_TO_COMPRESS = 2048
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -98,7 +98,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
     def search(bucket: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
-        return pa.Table.from_batches(_search_bucket(bucket, window))
+        return pa.Table.from_batches(_search_bucket(bucket, window, n_buckets))
 
     buckets = packed.repartition(n_buckets, "bucket").groupBy("bucket")
     return buckets.applyInArrow(search, "doc_id long, start long, end long")
@@ -125,6 +125,7 @@ def _deal_out(
     window: int, hot_anchors: np.ndarray, n_buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pack each chunk's segments by bucket. Of equal segments only the earliest carry bytes."""
+    compress = n_buckets <= _MAX_BUCKETS_TO_COMPRESS
     for chunk in chunks(batches, _CHUNK_BYTES):
         parts, keys = zip(*(cut_segments(docs, window, hot_anchors) for docs in chunks([chunk])))
         segments = Segments.concat(parts)
@@ -136,26 +137,23 @@ def _deal_out(
 
         originals = np.flatnonzero(~is_copy)
         originals = originals[np.argsort(buckets[originals], kind="stable")]
-        packed = [
-            {"bucket": buckets[rows[0]], **segments.take(rows).pack()}
-            for rows in np.split(originals, runs(buckets[originals])[0][1:])
-        ]
+        firsts, sizes = runs(buckets[originals])
+        packed = segments.take(originals).pack(sizes, compress)
+        yield pa.record_batch({"bucket": buckets[originals[firsts]], **packed})
         if is_copy.any():
             copies = segments.take(np.flatnonzero(is_copy))._replace(text=None)
-            packed.append({"bucket": int(mix(copies.doc_id[:1])[0]) % n_buckets, **copies.pack()})
-        yield pa.RecordBatch.from_pylist(packed, _PACKED)
-
+            anywhere = mix(copies.doc_id[:1]).view(np.int64) % n_buckets
+            packed = copies.pack(is_copy.sum(keepdims=True), compress)
+            yield pa.record_batch({"bucket": anywhere, **packed})
 
-def _search_bucket(bucket: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
-    def unpacked(rows: pa.Table) -> list[Segments]:
-        packs = zip(rows["places"], rows["text"])
-        return [Segments.unpack(places.as_py(), text.as_py(), window) for places, text in packs]
 
-    for copies in unpacked(bucket.filter(bucket["text"].is_null())):
-        yield _covered_bytes(copies, window)
-    if bucket["text"].null_count == len(bucket):
+def _search_bucket(bucket: pa.Table, window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    compressed = n_buckets <= _MAX_BUCKETS_TO_COMPRESS
+    copies = Segments.unpack(bucket.filter(bucket["text"].is_null()), window, compressed)
+    yield _covered_bytes(copies, window)
+    segments = Segments.unpack(bucket.drop_null(), window, compressed)
+    if not len(segments.text):
         return
-    segments = Segments.concat(unpacked(bucket.drop_null()))
     anchors = segments.anchors(window)
     order = np.argsort(anchors)
     firsts, sizes = runs(anchors[order])
@@ -164,7 +162,7 @@ def _search_bucket(bucket: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
     is_shared = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
     n_suffixes = np.add.reduceat(segments.n_windows[order], firsts)[is_shared]
     firsts, sizes = firsts[is_shared], sizes[is_shared]
-    for part in portions(n_suffixes, _SORTED_AT_ONCE) or [slice(0)]:
+    for part in portions(n_suffixes, _SORTED_AT_ONCE):
         members = segments.take(order[ranges(firsts[part], sizes[part])])
         yield _covered_bytes(_later_occurrences(members, n_suffixes[part], window), window)
 

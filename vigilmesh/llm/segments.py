@@ -4,19 +4,20 @@ A window's anchor is the smallest hash of the short strings inside it (its minim
 windows mostly have the same anchor, and travel as one segment instead of one row each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from vigilmesh.llm.arrays import binary_array, flat_bytes, mix, portions, ranges
+from vigilmesh.llm.arrays import binary_array, flat_bytes, mix, offsets_of, portions, ranges
 
 ANCHOR_BYTES = 16
 # Periodic text keeps one anchor for ever; cutting it bounds a segment's length.
 _MAX_WINDOWS = 128
 _COLUMNS = 3
+_PLACE_BYTES = 8 * _COLUMNS
 _PORTION_BYTES = 1 << 19
 
 
@@ -39,19 +40,27 @@ class Segments(NamedTuple):
     def take(self, rows: np.ndarray) -> "Segments":
         return Segments(*(values[rows] for values in self[:_COLUMNS]), self.text.take(rows))
 
-    def pack(self) -> dict[str, bytes | None]:
-        """Compress for a shuffle. Bytes of equal significance are put together, so zeros vanish."""
-        planes = np.stack(self[:_COLUMNS], axis=1).view(np.uint8).T
-        text = None if self.text is None else zstandard.compress(flat_bytes(self.text)[0], 2)
-        return {"places": zstandard.compress(planes.tobytes(), 1), "text": text}
+    def pack(self, sizes: np.ndarray, compress: bool) -> dict[str, pa.Array]:
+        """Make one row for a shuffle of each run of so many segments."""
+        numbers = np.stack(self[:_COLUMNS], axis=1)
+        places, text = binary_array(numbers, sizes * _PLACE_BYTES), pa.nulls(len(sizes), pa.binary())
+        if self.text is not None:
+            data, offsets = flat_bytes(self.text)
+            text = binary_array(data, np.diff(offsets[offsets_of(sizes)]))
+        if compress:
+            places = _each(lambda raw: zstandard.compress(_transposed(raw, -1, _PLACE_BYTES), 1), places)
+            text = _each(zstandard.ZstdCompressor(level=2).compress, text)
+        return {"places": places, "text": text}
 
     @staticmethod
-    def unpack(places: bytes, text: bytes | None, window: int) -> "Segments":
-        planes = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(8 * _COLUMNS, -1)
-        doc_id, start, n_windows = planes.T.copy().view(np.int64).T
-        if text is not None:
-            data = np.frombuffer(zstandard.decompress(text), np.uint8)
-            text = binary_array(data, n_windows + window - 1)
+    def unpack(rows: pa.Table, window: int, compressed: bool) -> "Segments":
+        """Undo ``pack`` for rows of which either all have bytes or none."""
+        places, text = rows["places"].combine_chunks(), rows["text"].combine_chunks()
+        if compressed:
+            places = _each(lambda raw: _transposed(zstandard.decompress(raw), _PLACE_BYTES, -1), places)
+            text = _each(zstandard.ZstdDecompressor().decompress, text)
+        doc_id, start, n_windows = flat_bytes(places)[0].view(np.int64).reshape(-1, _COLUMNS).T
+        text = None if text.null_count else binary_array(flat_bytes(text)[0], n_windows + window - 1)
         return Segments(doc_id, start, n_windows, text)
 
     def anchors(self, window: int) -> np.ndarray:
@@ -103,6 +112,15 @@ def cut_segments(
     return segments, keys[starts]
 
 
+def _each(change: Callable[[bytes], bytes], values: pa.Array) -> pa.Array:
+    return pa.array((change(raw.as_py()) if raw.is_valid else None for raw in values), pa.binary())
+
+
+def _transposed(raw: bytes, *shape: int) -> bytes:
+    """With bytes of equal significance put together, the zeros of small numbers compress away."""
+    return np.frombuffer(raw, np.uint8).reshape(shape).T.tobytes()
+
+
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on, as a view."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
