@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
-from vigilmesh.functions.sql import literal, quoted
+from vigilmesh.functions.sql import listed, literal, quoted
 from vigilmesh.session import (
     BROADCAST_BYTES,
     INLINE_ENTRIES,
@@ -84,6 +84,23 @@ def lookup_joiner(
     return join
 
 
+def copy_remover(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """``distinct`` for any part of ``rows``, which shuffles only rows whose key comes twice."""
+    key = f"xxhash64({listed(keys)}) AS _copy_key"
+    counts = rows.selectExpr(key).groupBy("_copy_key").count()
+    repeated = checkpoint(counts.where("count > 1").selectExpr("_copy_key", "TRUE AS _repeated"))
+    if repeated.isEmpty():
+        return lambda part: part
+    mark = lookup_joiner(repeated, ["_copy_key"], "left")
+
+    def remove_copies(part: DataFrame) -> DataFrame:
+        marked = mark(part.selectExpr("*", key))
+        once = marked.where("_repeated IS NULL").union(marked.where("_repeated").distinct())
+        return once.drop("_copy_key", "_repeated")
+
+    return remove_copies
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Measure roughly how much memory the rows take in a hash table."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, df.schema)])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigilmesh.functions.numbers import random_key
 from vigilmesh.functions.sql import listed, named, quoted
+from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.session import checkpoint, shuffle_partitions
 
 # Many small slices fill the tasks evenly, and sort faster than a few large ones.
@@ -67,12 +68,41 @@ def with_position(
     df: DataFrame, order: Sequence[str], by: Sequence[str] = (), slices: str | None = None
 ) -> DataFrame:
     """Add the row's zero-based ``position`` in its group, and the ``group_size``."""
+    if slices is None:
+        sort_keys = [F.expr(key) for key in [*map(quoted, by), *order]]
+        return with_position_as_read(
+            df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys), by
+        )
     numbered = with_running_totals(df, {"members": "1L"}, order, by, slices)
     return numbered.withColumnsRenamed(
         {"members_before": "position", "members_total": "group_size"}
     )
 
 
+def with_position_as_read(
+    df: DataFrame, by: Sequence[str] = (), slices: str = "spark_partition_id()"
+) -> DataFrame:
+    """``with_position`` for rows that are in order already, without moving them.
+
+    A group's rows in one slice must follow each other in one partition. Each slice's starting
+    point is looked up. Partitions may differ from job to job, so the rows are checkpointed.
+    """
+    numbered = checkpoint(
+        df.selectExpr("*", f"{slices} AS _slice", "monotonically_increasing_id() AS _number")
+    )
+    key = f"struct({listed([*by, '_slice'])}) AS _key"
+    group = f"PARTITION BY {listed(by)}" if by else ""
+    sizes = numbered.groupBy(*by, "_slice").agg(*named(_rows="count(*)", _last="max(_number)"))
+    shifts = sizes.selectExpr(
+        key,
+        f"sum(_rows) OVER ({group} ORDER BY _slice) - 1 - _last AS _shift",
+        f"sum(_rows) OVER ({group}) AS group_size",
+    )
+    return lookup_join(numbered.selectExpr("*", key), checkpoint(shifts), ["_key"]).selectExpr(
+        *map(quoted, df.columns), "_number + _shift AS position", "group_size"
+    )
+
+
 def with_shuffled_position(
     df: DataFrame, row_id: Sequence[str], seed: int, by: Sequence[str] = ()
 ) -> DataFrame:

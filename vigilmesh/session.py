@@ -21,6 +21,7 @@ MAX_CONCURRENT_ACTIONS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training and streams repeat the same plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, which a stage over a wide table could otherwise be.
@@ -46,6 +47,8 @@ BROADCAST_BYTES = Limit("spark.vigilmesh.broadcastBytes", 64 * 1024 * 1024)
 TASK_ROWS = Limit("spark.vigilmesh.taskRows", 1_000_000)
 # The most records of one client that a task holds during strictly sequential training.
 LEG_ROWS = Limit("spark.vigilmesh.legRows", 262_144)
+# Not a strategy but a guard: files without a header name a new column with every value.
+MAX_COLUMNS = Limit("spark.vigilmesh.maxColumns", 10_000)
 
 
 def build_session(
