@@ -13,10 +13,12 @@ from vigilmesh.errors import InputError
 from vigilmesh.functions.numbers import parse_double, parse_long, weighted_mean
 from vigilmesh.functions.sql import computed_once, first_that_applies, literal, named, quoted
 from vigilmesh.functions.text import csv_fields, is_csv_record, null_if_missing
-from vigilmesh.operators.lookups import lookup_joiner
-from vigilmesh.session import checkpoint
+from vigilmesh.operators.lookups import copy_remover, lookup_joiner
+from vigilmesh.operators.ordering import with_running_totals
+from vigilmesh.session import MAX_COLUMNS, checkpoint, run_together
 
-MAX_COLUMNS = 10_000
+# A quote that is not closed within this many lines is taken for a fault, not for a long value.
+MAX_RECORD_LINES = 10_000
 
 
 class CsvLines(NamedTuple):
@@ -34,12 +36,17 @@ def parse_csv_lines(lines: DataFrame) -> CsvLines:
     first_names = (
         "transform(names, (name, i) -> IF(array_position(names, name) = i + 1, name, NULL))"
     )
-    headers = checkpoint(
+    first_lines = (
         lines.where(f"line_no = 1 AND line != '' AND {is_csv_record('line')}")
         .dropDuplicates(["file_id"])
         .selectExpr("file_id", f"{csv_fields('line')} AS names")
         .selectExpr("file_id", f"{first_names} AS header")
     )
+    headers, without_copies = run_together(
+        lines.sparkSession,
+        lambda: checkpoint(first_lines),
+        lambda: copy_remover(lines, ["file_id", "line_no"]),
+    )
     reason = first_that_applies(
         {
             "no_header": "header IS NULL",
@@ -56,11 +63,40 @@ def parse_csv_lines(lines: DataFrame) -> CsvLines:
     # Copies are dropped where the rows are smallest: as raw lines, or once only the faulty remain.
     body = lines.where("line_no > 1 AND line != ''")
     return CsvLines(
-        records=check(body.distinct()).where("reason IS NULL").drop("line", "reason"),
+        records=check(without_copies(body)).where("reason IS NULL").drop("line", "reason"),
         malformed=check(body).where("reason IS NOT NULL").drop("header", "fields").distinct(),
     )
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one line of each record whose quoted values span several, cut at line feeds.
+
+    It keeps the number of its first line and loses a final carriage return. Lines that do not make
+    a well-formed record together stay apart, so an unclosed quote takes no other line with it.
+    """
+    is_odd = "bigint(regexp_count(line, '\"') % 2)"
+    counted = with_running_totals(
+        lines, {"odd": is_odd}, ["line_no"], ["file_id"], f"line_no DIV {MAX_RECORD_LINES}"
+    )
+    span = f"IF(odd_before % 2 + {is_odd} > 0, odd_before DIV 2, NULL) AS span"
+    spanned = checkpoint(counted.selectExpr("file_id", "line_no", "line", span))
+    spans = spanned.where("span IS NOT NULL").groupBy("file_id", "span").count()
+    sized = lookup_joiner(checkpoint(spans), ["file_id", "span"], "left")(spanned)
+
+    is_joinable = f"coalesce(count <= {MAX_RECORD_LINES}, FALSE)"
+    gathered = sized.where(is_joinable).groupBy("file_id", "span")
+    parts = gathered.agg(*named(parts="sort_array(collect_list(struct(line_no, line)))"))
+    record = _without_return(r"array_join(parts.line, '\n')")
+    whole = f"array(struct(parts[0].line_no AS line_no, {record} AS line))"
+    joined = parts.selectExpr("file_id", f"inline(IF({is_csv_record(record)}, {whole}, parts))")
+    records = joined.union(sized.where(f"NOT {is_joinable}").select(joined.columns))
+    return records.selectExpr("file_id", "line_no", f"{_without_return('line')} AS line")
+
+
+def _without_return(line: str) -> str:
+    return rf"regexp_replace({line}, r'\r\z', '')"
+
+
 def select_fields(records: DataFrame, keep: Sequence[str], sources: Mapping[str, str]) -> DataFrame:
     """Make one text column per key of ``sources`` from the field of that header name.
 
@@ -119,9 +155,12 @@ def inferred_type(text: str) -> str:
 def inferred_types(values: DataFrame) -> dict[str, str]:
     """The type of each column of a table of ``column_name`` and text ``val``."""
     types = values.groupBy("column_name").agg(*named(kind=inferred_type("val")))
-    found = types.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise InputError(f"the files name over {MAX_COLUMNS} columns; do they all have a header?")
+    most = MAX_COLUMNS.of(values.sparkSession)
+    found = types.take(most + 1)
+    if len(found) > most:
+        raise InputError(
+            f"the files name over {most} columns; if all have a header, raise {MAX_COLUMNS.setting}"
+        )
     return dict(found)
 
 

@@ -1,16 +1,17 @@
 """Getting the login log in and out of CSV, describing it, and splitting it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilmesh.domain import DEFAULT_SEED
 from vigilmesh.functions.numbers import parse_long
 from vigilmesh.functions.sql import named
 from vigilmesh.functions.text import normalized, yes_no_flag
-from vigilmesh.operators.csv_lines import select_fields
+from vigilmesh.operators.csv_lines import join_quoted_lines, select_fields
 from vigilmesh.operators.profiling import first_seen, preview, ranked_value_counts
 from vigilmesh.operators.sketches import frequent_value_estimates
 from vigilmesh.operators.splits import exact_holdout, stable_holdout
-from vigilmesh.session import new_folder
+from vigilmesh.session import checkpoint, new_folder
 from vigilmesh.sources.csv_files import read_csv, write_csv, write_from_csv_lines
 from vigilmesh.sources.tables import read_table, write_table
 from vigilmesh.sources.text_files import read_lines
@@ -47,8 +48,16 @@ def load_login_csv(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def load_login_folder(spark: SparkSession, exports: str, output: str) -> DataFrame:
-    """Load a folder of login exports, each file by its own header, as ``load_login_csv`` does."""
-    return write_from_csv_lines(read_lines(spark, exports), _typed_logins, output, "logins")
+    """Load a folder of login exports, each file by its own header, as ``load_login_csv`` does.
+
+    It also takes what ``export_login_csv`` writes: values may span lines, and the time may be
+    headed ``logged_at``. Lines must end in a line feed.
+    """
+    lines = checkpoint(join_quoted_lines(read_lines(spark, exports, line_end="\n")))
+    renamed = F.expr("transform(header, name -> IF(name = 'logged_at', 'timestamp', name))")
+    return write_from_csv_lines(
+        lines, lambda rows: _typed_logins(rows.withColumn("header", renamed)), output, "logins"
+    )
 
 
 def export_login_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

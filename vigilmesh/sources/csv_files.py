@@ -11,6 +11,7 @@ from vigilmesh.operators.columns import stack_texts
 from vigilmesh.operators.csv_lines import inferred_types, parse_csv_lines
 from vigilmesh.session import TASK_ROWS, run_together
 from vigilmesh.sources.tables import table_writer, write_table
+from vigilmesh.sources.text_files import warn_of_hidden_files
 
 # Spark's defaults escape with backslashes, trim on writing and drop NUL characters between quotes.
 _DIALECT = {
@@ -38,7 +39,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     each column gets the narrowest type that holds all its values.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    table = reader.csv(path, schema=schema)
+    warn_of_hidden_files(spark, path)
+    table = reader.csv(path, schema=schema, recursiveFileLookup=True)
     return table if schema else _with_inferred_types(table)
 
 

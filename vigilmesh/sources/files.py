@@ -12,6 +12,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def matching_entries(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """The paths that match a glob pattern, and for each whether it is a file."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return {status.getPath().toString(): status.isFile() for status in found}
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, location = _locate(spark, pattern)
     return len(file_system.globStatus(location) or [])

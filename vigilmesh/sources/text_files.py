@@ -1,26 +1,57 @@
 """Folders of raw files, read into the tables that the jobs take."""
 
+import re
+import warnings
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.functions.sql import literal
-from vigilmesh.operators.ordering import with_position
+from vigilmesh.operators.ordering import with_position_as_read
+from vigilmesh.session import local_table
+from vigilmesh.sources.files import absolute_path, exists, matching_entries, matching_paths
+
+# What writers leave beside their data.
+_MARKERS = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\.[^/]*\.crc)$")
+
 
+class HiddenFilesWarning(UserWarning):
+    """A folder holds data that Spark will not read, because of its name."""
 
-def read_lines(spark: SparkSession, folder: str, key: str = "file_id") -> DataFrame:
-    """One row per line of the folder's files: the file's name as ``key``, ``line_no``, ``line``.
 
-    A large file is read by many tasks; its pieces are the slices in which lines are numbered.
+def read_lines(
+    spark: SparkSession, folder: str, key: str = "file_id", line_end: str | None = None
+) -> DataFrame:
+    """One row per line of the files below a folder: ``key``, ``line_no`` and ``line``.
+
+    The key is the file's path below that folder, or from a pattern's first wildcard on. Files are
+    read once, a large one by many tasks, and no line is shuffled to get its number.
     """
-    pieces = spark.read.text(folder).selectExpr(
-        f"_metadata.file_name AS {key}",
+    warn_of_hidden_files(spark, folder)
+    # Spark gives paths as URIs, in which a plus sign is not a space.
+    root = re.split(r"/[^/]*[*?{\[]", absolute_path(spark, folder))[0].rstrip("/")
+    prefix = f"^[^/]*(//[^/]*)?/([^/]*/){{0,{root.count('/')}}}"
+    below = f"regexp_replace(_metadata.file_path, {literal(prefix)}, '')"
+    pieces = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).selectExpr(
+        f"url_decode(replace({below}, '+', '%2B')) AS {key}",
         "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS read_order",
         "value AS line",
     )
-    numbered = with_position(pieces, ["read_order"], by=[key], slices="piece")
+    numbered = with_position_as_read(pieces, [key], "piece")
     return numbered.selectExpr(key, "position + 1 AS line_no", "line")
 
 
+def warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Spark passes over files and folders whose names begin with an underscore or a dot."""
+    levels = takewhile(
+        lambda level: exists(spark, f"{level}/*"), (folder + "/*" * depth for depth in count())
+    )
+    found = (path for level in levels for path in matching_paths(spark, f"{level}/[_.]*"))
+    if hidden := [path for path in found if not _MARKERS.search(path)]:
+        message = f"rename these to have them read: {', '.join(hidden)}"
+        warnings.warn(message, HiddenFilesWarning, stacklevel=3)
+
+
 def read_connection_files(spark: SparkSession, train: str, test: str) -> DataFrame:
     """The lines of a folder of training files and a folder of test files, with ``is_test``."""
     train_lines, test_lines = (
@@ -36,15 +67,21 @@ def read_connection_files(spark: SparkSession, train: str, test: str) -> DataFra
 
 
 def read_result_files(spark: SparkSession, runs: str) -> DataFrame:
-    """The JSON files of the run folders in ``runs`` as an archive; ``run_id`` names the folder."""
-    return (
-        spark.read.format("binaryFile")
-        .load(f"{runs}/*/*.json")
-        .selectExpr(
-            "0L AS version_id",
+    """The files of the run folders in ``runs`` as an archive; ``run_id`` names the folder.
+
+    Only JSON files have a body. Each folder also gets a row without a file, in case it has none.
+    """
+    folders, entries = (matching_entries(spark, runs + depth) for depth in ("/*", "/*/*"))
+    names = [(path.split("/")[-1], None) for path, is_file in folders.items() if not is_file]
+    names += [path.split("/")[-2:] for path, is_file in entries.items() if is_file]
+    files = local_table(spark, names, "run_id string, file_name string")
+    if exists(spark, f"{runs}/*/*.json"):
+        bodies = spark.read.load(f"{runs}/*/*.json", "binaryFile").selectExpr(
             "split_part(path, '/', -2) AS run_id",
             "split_part(path, '/', -1) AS file_name",
-            "modificationTime AS written_at",
             "string(content) AS body",
         )
-    )
+        files = files.join(bodies.hint("merge"), files.columns, "left")
+    else:
+        files = files.selectExpr("*", "string(NULL) AS body")
+    return files.selectExpr("*", "0L AS version_id", "timestamp(NULL) AS written_at")
