@@ -63,7 +63,7 @@ def test_the_report_leaves_out_classes_that_never_occur(spark):
 def test_absurd_row_counts_do_not_stop_the_average(spark):
     claims = [(1, [1.0], 2**62), (1, [3.0], 2**62)]
     updates = local_table(spark, claims, "model int, params array<float>, n_examples bigint")
-    assert_rows(federated_average(updates, ["model"]), [(1, [2.0], 2, None)])
+    assert_rows(federated_average(updates, ["model"]).drop("weight"), [(1, [2.0], 2, None)])
 
 
 def test_averaging_weighs_by_rows_and_keeps_equal_vectors(spark):
@@ -73,4 +73,5 @@ def test_averaging_weighs_by_rows_and_keeps_equal_vectors(spark):
         [(1, [1.0], 1), (1, [5.0], 3), (2, same, 7), (2, same, 1000)],
         "model int, params array<float>, n_examples bigint",
     )
-    assert_rows(federated_average(updates, ["model"]), [(1, [4.0], 2, 4), (2, same, 2, 1007)], 0)
+    expected = [(1, [4.0], 2, 4, 4.0), (2, same, 2, 1007, 1007.0)]
+    assert_rows(federated_average(updates, ["model"]), expected, 0)

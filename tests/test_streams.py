@@ -10,6 +10,7 @@ import pytest
 
 from tests.awkward_tables import awkward_rows, write_fixed_tables, write_table
 from tests.compare import assert_matches_sql, assert_rows
+from tests.work import measured
 from vigilmesh.catalog import TABLE_JOBS
 from vigilmesh.errors import ModelError
 from vigilmesh.plans.scoring.jobs import publish_detector
@@ -94,6 +95,34 @@ def test_a_batch_recalls_its_keys_from_only_the_batches_that_hold_them(spark, ou
     assert len([file for file in recalled.inputFiles() if "/rows/" in file]) == 3
 
 
+HOT_KEYS = {
+    "stream_round_metrics": ("client_evaluations", lambda n: (n, 1, 1, n, n / 7, n, 0.5, None)),
+    "stream_federated_average": (
+        "client_updates",
+        lambda n: (n, 1, 1, n, "linear", 1 + n % 5, [[n / 8] * 205, [1.0] * 5], None),
+    ),
+    "stream_ingest_connection_lines": ("connection_lines", lambda n: (1, n, False, "short")),
+}
+
+
+def test_a_batch_does_not_reread_the_history_of_a_hot_key(spark, tmp_path):
+    write_fixed_tables(tmp_path)
+
+    def deliver(name: str, parts: dict[int, range | tuple]):
+        table, message = HOT_KEYS[name]
+        for part, numbers in parts.items():
+            write_table(tmp_path, table, list(map(message, numbers)), part)
+        return STREAMS[name](spark, str(tmp_path), str(tmp_path / name), Pace(files_per_batch=1))
+
+    history = {part: range(500 * part, 500 * part + 500) for part in range(19)}
+    run_together(spark, *(partial(deliver, name, history) for name in HOT_KEYS))
+    for name in HOT_KEYS:
+        with measured(spark) as work:
+            result = deliver(name, {19: (3, 9500, 9501)})
+        assert work["read"] < 2500
+        assert_matches_sql(result, name, str(tmp_path))
+
+
 def test_scoring_without_a_model_fails_before_it_starts(spark, awkward_tables, tmp_path, output):
     with pytest.raises(ModelError):
         stream_score_connections(spark, awkward_tables, output, model=str(tmp_path / "nothing"))

@@ -30,7 +30,10 @@ def average_strips(updates: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A row holds the strip's ``start``, its ``params``, and the group's ``n_clients`` and total
     ``n_examples``. A total beyond 64 bits is null, so that one absurd claim cannot stop all runs.
+    Rows may be averages themselves, with the ``weight`` and ``n_clients`` that they stand for.
     """
+    if "weight" not in updates.columns:
+        updates = updates.selectExpr("*", "double(n_examples) AS weight", "1L AS n_clients")
     means = array_of(
         f"sum(weight * get(params, start + {offset})) / sum(weight)" for offset in range(_STRIP)
     )
@@ -39,15 +42,17 @@ def average_strips(updates: DataFrame, by: Sequence[str]) -> DataFrame:
             *by,
             "params",
             "n_examples",
-            "double(n_examples) AS weight",
+            "weight",
+            "n_clients",
             f"explode(sequence(0, size(params) - 1, {_STRIP})) AS start",
         )
         .groupBy(*by, "start")
         .agg(
             *named(
                 params=f"slice({means}, 1, max(size(params)) - start)",
-                n_clients="count(*)",
-                n_examples="try_sum(n_examples)",
+                n_clients="sum(n_clients)",
+                n_examples="IF(count(n_examples) = count(*), try_sum(n_examples), NULL)",
+                weight="sum(weight)",
             )
         )
     )
@@ -60,12 +65,13 @@ def join_strips(strips: DataFrame, by: Sequence[str]) -> DataFrame:
             params="flatten(sort_array(collect_list(struct(start, params))).params)",
             n_clients="max(n_clients)",
             n_examples="max(n_examples)",
+            weight="max(weight)",
         )
     )
 
 
 def federated_average(updates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group, with its averaged ``params``, ``n_clients`` and ``n_examples``."""
+    """One row per group, with its mean ``params``, ``n_clients``, ``n_examples`` and ``weight``."""
     return join_strips(average_strips(updates, by), by)
 
 

@@ -4,10 +4,12 @@ Messages can repeat, arrive late and be sent again in a new version. Per run, ro
 the one with the greatest message number counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from vigilmesh.domain import ARCHITECTURES
-from vigilmesh.functions.numbers import all_finite, finite_or_null, weighted_mean
+from vigilmesh.functions.numbers import all_finite, finite_or_null, is_finite
 from vigilmesh.functions.sql import (
     array_of,
     computed_once,
@@ -62,8 +64,8 @@ def counted_updates(valid: DataFrame) -> DataFrame:
     return latest(flat, SENDER_KEY, ["update_id"])
 
 
-def global_models(valid: DataFrame) -> DataFrame:
-    """Average the valid updates into one row per round, with one of ``models`` per architecture.
+def global_models(counted: DataFrame) -> DataFrame:
+    """Average counted updates into one row per round, with one of ``models`` per architecture.
 
     A round is one row so that replacing it also drops an architecture that is no longer in use.
     """
@@ -72,7 +74,7 @@ def global_models(valid: DataFrame) -> DataFrame:
         for arch, sizes in _TENSOR_SIZES.items()
     )
     model = f"struct(arch, CASE arch {cases} END AS tensors, n_clients, n_examples)"
-    strips = average_strips(counted_updates(valid), MODEL_KEY).repartition(*ROUND_KEY)
+    strips = average_strips(counted, MODEL_KEY).repartition(*ROUND_KEY)
     averages = join_strips(strips, MODEL_KEY)
     return averages.groupBy(*ROUND_KEY).agg(*named(models=f"collect_list({model})"))
 
@@ -86,18 +88,30 @@ def model_tensors(rounds: DataFrame) -> DataFrame:
 
 def round_metrics(reports: DataFrame) -> DataFrame:
     """Per run and round: the plain mean accuracy, and the loss weighted by test rows."""
+    return metrics_from_sums(report_sums(reports, ROUND_KEY))
+
+
+def report_sums(reports: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What the metrics need of the counted reports, per round or per part of its clients."""
     accuracy = finite_or_null("accuracy")
-    loss = f"IF(n_examples > 0, {finite_or_null('loss')}, NULL)"
-    return (
-        latest(reports, SENDER_KEY, ["report_id"])
-        .groupBy(*ROUND_KEY)
-        .agg(
-            *named(
-                n_clients="count(*)",
-                n_accuracies=f"count({accuracy})",
-                accuracy=f"avg({accuracy})",
-                loss=weighted_mean(loss, "n_examples"),
-            )
+    weight = f"IF(n_examples > 0 AND {is_finite('loss')}, double(n_examples), NULL)"
+    sums = named(
+        n_clients="count(*)",
+        n_accuracies=f"count({accuracy})",
+        accuracies=f"sum({accuracy})",
+        losses=f"sum({weight} * loss)",
+        weight=f"sum({weight})",
+    )
+    return latest(reports, SENDER_KEY, ["report_id"]).groupBy(*by).agg(*sums)
+
+
+def metrics_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*ROUND_KEY).agg(
+        *named(
+            n_clients="sum(n_clients)",
+            n_accuracies="sum(n_accuracies)",
+            accuracy="try_divide(sum(accuracies), sum(n_accuracies))",
+            loss="sum(losses) / sum(weight)",
         )
     )
 

@@ -65,7 +65,7 @@ def aggregate_client_updates(
     invalid = checked.where("fault IS NOT NULL").dropDuplicates(["update_id"])
     run_together(
         spark,
-        lambda: models.upsert(global_models(checked.where("fault IS NULL"))),
+        lambda: models.upsert(global_models(counted_updates(checked.where("fault IS NULL")))),
         lambda: quarantine.upsert(invalid),
     )
     return model_tensors(models.read()).selectExpr(

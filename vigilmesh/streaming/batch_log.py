@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigilmesh.operators.lookups import lookup_joiner
+from vigilmesh.operators.lookups import lookup_join
+from vigilmesh.session import checkpoint
 from vigilmesh.sources.versioned import VersionedTable
 
 
@@ -37,11 +38,35 @@ class BatchLog:
         earlier = self.earlier_rows(arrived, batch_no)
         return arrived if earlier is None else arrived.unionByName(earlier)
 
+    def carry_forward(self, batch: DataFrame, batch_no: int, part: str) -> DataFrame:
+        """Log and return all current rows of the batch's keys: its own replace their ``part``.
+
+        A log that is written in this way has a key's rows whole in the last batch that held it.
+        """
+        own_keys, holders = self._index_and_find(batch, batch_no, only_last=True)
+        if holders:
+            earlier = lookup_join(self.rows.read(holders), own_keys, [*self._keys, "version"])
+            parts = [*self._keys, part]
+            untouched = earlier.join(batch.select(*parts).hint("merge"), parts, "anti")
+            batch = batch.unionByName(untouched.drop("version"))
+        self.rows.write(batch, batch_no)
+        return self.rows.read([batch_no]).drop("version")
+
     def earlier_rows(self, batch: DataFrame, batch_no: int) -> DataFrame | None:
         """Index a batch, and return the earlier rows that share a key with it, if there are any."""
+        own_keys, holders = self._index_and_find(batch, batch_no, only_last=False)
+        if not holders:
+            return None
+        rows = self.rows.read(holders)
+        return lookup_join(rows, own_keys, [*self._keys, "version"]).select(rows.columns)
+
+    def _index_and_find(
+        self, batch: DataFrame, batch_no: int, only_last: bool
+    ) -> tuple[DataFrame | None, list[int]]:
+        """Each of the batch's keys with the earlier versions that hold it, and those versions."""
         # A first batch has nothing to look up, so it is indexed only when a second one comes.
         if batch_no == 0:
-            return None
+            return None, []
         if batch_no == 1:
             self._index.write(self._index_entries(self.rows.read([0]), 0), 0)
         last_merge = (batch_no - 1) // self._merge_every * self._merge_every
@@ -50,9 +75,11 @@ class BatchLog:
         self._index.write(own if batch_no % self._merge_every else own.union(known), batch_no)
 
         own_keys = self._index.read([batch_no]).where(f"batch_no = {batch_no}")
-        with_own_keys = lookup_joiner(own_keys.selectExpr(*self._keys), self._keys, "semi")
-        holders = [row[0] for row in with_own_keys(known).select("batch_no").distinct().collect()]
-        return with_own_keys(self.rows.read(holders)) if holders else None
+        held = lookup_join(known, own_keys.selectExpr(*self._keys), self._keys, "semi")
+        if only_last:
+            held = held.groupBy(*self._keys).max("batch_no")
+        held = checkpoint(held.toDF(*self._keys, "version"))
+        return held, [row.version for row in held.select("version").distinct().collect()]
 
     def _index_entries(self, batch: DataFrame, batch_no: int) -> DataFrame:
         return batch.selectExpr(*self._keys, f"{batch_no} AS batch_no").distinct()

@@ -1,27 +1,37 @@
 """Global models and round metrics, kept current as client messages arrive and replace others.
 
 A new message can replace an old one, and subtracting the old from a running sum would leave
-rounding errors that depend on arrival order. So every batch is appended to a log, and the rounds
-that it touches are computed afresh from their messages, by the same code as the batch jobs.
+rounding errors that depend on arrival order. So a round's clients are taken in cohorts of a few
+neighbouring ids. A batch sums up afresh only the cohorts that it touches, from their logged
+messages, and then adds the sums of all cohorts of those rounds.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilmesh.operators.averaging import federated_average
 from vigilmesh.operators.client_messages import (
     ROUND_KEY,
+    counted_updates,
     global_models,
+    metrics_from_sums,
     model_tensors,
-    round_metrics,
+    report_sums,
     with_update_fault,
 )
 from vigilmesh.plans.federation.jobs import global_model_table, round_history_table
-from vigilmesh.session import new_folder
+from vigilmesh.session import checkpoint, new_folder
 from vigilmesh.streaming.batch_log import BatchLog
-from vigilmesh.streaming.runner import AT_ONCE, Pace, read_stream, run_stream
+from vigilmesh.streaming.runner import IN_STEPS, Pace, read_stream, run_stream
+
+COHORT_CLIENTS = 64
+_COHORT = f"coalesce(client_id DIV {COHORT_CLIENTS}, 0) AS cohort"
+_COHORT_KEY = (*ROUND_KEY, "cohort")
 
 
 def stream_federated_average(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = AT_ONCE
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep each round's global model current, and give one row per tensor.
 
@@ -31,28 +41,52 @@ def stream_federated_average(
     updates = with_update_fault(read_stream(spark, tables, "client_updates", pace)).selectExpr(
         "* EXCEPT (fault)", "coalesce(fault, 'valid') AS status"
     )
-    log = BatchLog(spark, f"{output}/update_log", ROUND_KEY, updates.schema, ["status"])
+
+    def average_cohorts(logged: DataFrame) -> DataFrame:
+        counted = counted_updates(logged.where("status = 'valid'")).selectExpr("*", _COHORT)
+        return federated_average(counted, [*_COHORT_KEY, "arch"])
+
+    current_sums = _cohort_sums(updates, average_cohorts, f"{output}/update_log", ["status"])
     models = global_model_table(spark, output)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        valid = log.append_and_recall(batch, batch_no).where("status = 'valid'")
-        models.upsert(global_models(valid), batch_no)
+        models.upsert(global_models(current_sums(batch, batch_no)), batch_no)
 
     run_stream(updates, refresh, output, pace)
     return model_tensors(models.read())
 
 
 def stream_round_metrics(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = AT_ONCE
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep the history of every round's global accuracy and loss current."""
     output = output or new_folder(spark, "history-stream")
     reports = read_stream(spark, tables, "client_evaluations", pace)
-    log = BatchLog(spark, f"{output}/report_log", ROUND_KEY, reports.schema)
+    current_sums = _cohort_sums(
+        reports, lambda logged: report_sums(logged, _COHORT_KEY), f"{output}/report_log"
+    )
     history = round_history_table(spark, output)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        history.upsert(round_metrics(log.append_and_recall(batch, batch_no)), batch_no)
+        history.upsert(metrics_from_sums(current_sums(batch, batch_no)), batch_no)
 
     run_stream(reports, refresh, output, pace)
     return history.read().drop("n_accuracies")
+
+
+def _cohort_sums(
+    stream: DataFrame,
+    sum_up: Callable[[DataFrame], DataFrame],
+    folder: str,
+    partition_by: Sequence[str] = (),
+) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that logs a batch and gives the sums of all cohorts of the rounds it touches."""
+    spark, messages = stream.sparkSession, stream.selectExpr("*", _COHORT)
+    log = BatchLog(spark, folder, _COHORT_KEY, messages.schema, partition_by)
+    sums = BatchLog(spark, f"{folder}/cohorts", ROUND_KEY, sum_up(messages).schema)
+
+    def current_sums(batch: DataFrame, batch_no: int) -> DataFrame:
+        touched = sum_up(log.append_and_recall(batch.selectExpr("*", _COHORT), batch_no))
+        return sums.carry_forward(checkpoint(touched), batch_no, "cohort")
+
+    return current_sums

@@ -15,26 +15,29 @@ from vigilmesh.session import new_folder
 from vigilmesh.sources.files import exists
 from vigilmesh.sources.versioned import VersionedTable
 from vigilmesh.streaming.batch_log import BatchLog
-from vigilmesh.streaming.runner import AT_ONCE, IN_STEPS, Pace, read_stream, run_stream
+from vigilmesh.streaming.runner import IN_STEPS, Pace, read_stream, run_stream
 
 _LINE_COLUMNS = ("file_id", "line_no", "is_test", "status", "category")
+_LINES_PER_PAGE = 256
 _PREDICTION_SCHEMA = "record_id bigint, site_id bigint, status string, predicted_label string"
 
 
 def stream_ingest_connection_lines(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = AT_ONCE
+    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Load connection lines one by one, each once, and give the status of every line.
 
     In ``lines`` the partition ``status=loaded`` is the typed record table. The other partitions
     are the quarantine, and keep the raw line instead of the numbers. Copies are recognised in
-    that table, so a line may come again at any time without a state entry per line.
+    that table, so a line may come again at any time without a state entry per line. A batch looks
+    only at earlier lines with numbers near its own, however long their file is.
     """
     output = output or new_folder(spark, "line-stream")
     taxonomy = read_taxonomy(spark, tables)
     arriving = read_stream(spark, tables, "connection_lines", pace).where(HAS_CONTENT)
+    arriving = arriving.selectExpr("*", f"line_no DIV {_LINES_PER_PAGE} AS page")
     schema = _load_or_quarantine(arriving, taxonomy).schema
-    log = BatchLog(spark, f"{output}/lines", ["file_id"], schema, partition_by=["status"])
+    log = BatchLog(spark, f"{output}/lines", ["file_id", "page"], schema, partition_by=["status"])
 
     def append_new_lines(batch: DataFrame, batch_no: int) -> None:
         new, known = batch.distinct(), log.earlier_rows(batch, batch_no)
@@ -109,4 +112,4 @@ def _load_or_quarantine(lines: DataFrame, taxonomy: Lookup) -> DataFrame:
         "IF(fault IS NULL, category, NULL) AS category",
         "IF(fault IS NULL, NULL, line) AS line",
     )
-    return typed_records(sorted_out, before=_LINE_COLUMNS, after=["label", "line"])
+    return typed_records(sorted_out, before=_LINE_COLUMNS, after=["label", "line", "page"])

@@ -32,9 +32,6 @@ class Pace:
 
 
 IN_STEPS = Pace(files_per_batch=1000)
-# For streams in which a batch rereads the history of its keys: many small steps through a backlog
-# would reread a hot key's history in every one of them.
-AT_ONCE = Pace()
 
 
 def read_stream(spark: SparkSession, tables: str, name: str, pace: Pace) -> DataFrame:
