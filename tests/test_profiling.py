@@ -108,13 +108,24 @@ def test_the_report_chooses_kinds_and_agrees_with_the_single_figures(spark, smal
     assert bins.n.sum() == figure("duration_s", "n")
 
 
+def test_kinds_survive_repeated_rows_and_every_number_is_summarised(spark, small_tables):
+    sessions = spark.read.parquet(f"{small_tables}/net_sessions.parquet")
+    tripled = sessions.union(sessions).union(sessions)
+    report = profile_report(tripled, {"login_tries": "categorical", "cipher": "text"}).toPandas()
+    kinds = report.groupby("kind").column_name.agg(set)
+    assert kinds["text"] == {"session_key", "remark", "cipher"}
+    assert kinds["categorical"] == {"transport", "agent", "flagged", "login_tries"}
+    assert report.query("section == 'summary'").column_name.nunique() == 8
+    assert not kinds["text"] & set(report.query("section == 'associations'").column_name)
+
+
 @pytest.mark.parametrize("rows", [0, 40])
 def test_the_report_takes_any_names_and_types(spark, rows):
     table = spark.range(rows).selectExpr(
         "id / 3 AS `a.b`", "id % 2 = 0 AS `n`", "date_add('2026-01-01', int(id)) AS `the ``day```"
     )
     kinds = profile_report(table).where("metric = 'n_present'").select("column_name", "kind")
-    expected = ["numeric", "categorical", "text"] if rows else ["categorical"] * 3
+    expected = ["numeric", "categorical", "text"] if rows else ["numeric", *["categorical"] * 2]
     assert_rows(kinds, zip(table.columns, expected))
 
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from functools import partial
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,11 @@ from vigilmesh.session import build_session
 
 Job = Callable[..., DataFrame]
 
+_JOBS = (*FOLDER_JOBS, *TABLE_JOBS)
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = _JOBS) -> None:
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vigilmesh").setLevel(logging.INFO)
     try:
@@ -32,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = _JOBS) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--result", metavar="FOLDER", help="a new folder for the whole result")
@@ -40,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="vigilmesh", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (*FOLDER_JOBS, *TABLE_JOBS):
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%").replace("``", "")
         command = commands.add_parser(
@@ -80,7 +83,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif get_origin(kind) is tuple:
-        command.add_argument(flag, type=_widths, default=default, metavar="N,N")
+        values = partial(_separated, get_args(kind)[0])
+        command.add_argument(flag, type=values, default=default, metavar="A,B")
     elif default is inspect.Parameter.empty:
         command.add_argument(flag, type=kind, required=True, metavar="FOLDER")
     else:
@@ -88,5 +92,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         command.add_argument(flag, type=(get_args(kind) or [kind])[0], default=default, help=hint)
 
 
-def _widths(text: str) -> tuple[int, ...]:
-    return tuple(int(width) for width in text.split(",") if width)
+def _separated(kind: type, text: str) -> tuple:
+    return tuple(kind(value) for value in text.split(",") if value)

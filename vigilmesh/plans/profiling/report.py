@@ -12,16 +12,17 @@ The report is one long table, so that it can be filtered, charted or compared wi
     n             the rows with that value, in that bin, or behind that association
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import permutations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.functions.sql import array_of, literal, named
+from vigilmesh.errors import InputError
+from vigilmesh.functions.sql import array_of, literal, named, quoted
 from vigilmesh.operators.associations import correlations, uncertainties, variance_ratios
-from vigilmesh.operators.columns import numeric_columns
+from vigilmesh.operators.columns import numeric_columns, stack_texts
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.profiling import (
     bin_values,
@@ -35,10 +36,10 @@ from vigilmesh.session import checkpoint, local_table, new_folder, run_together
 from vigilmesh.sources.csv_files import read_csv
 from vigilmesh.sources.tables import read_as_stored, write_table
 
-# A column with no more distinct values than this holds codes or flags, even if they are numbers.
-FEW_VALUES = 10
-# A text whose values repeat less often than this on average is an identifier or prose.
-MIN_CATEGORY_REPEATS = 3
+# Identifiers and prose are text: two different rows hardly ever agree in them. The chance that they
+# do, unlike a count of values, is the same for a table, a sample of it and three copies of it.
+MIN_CATEGORY_AGREEMENT = 0.005
+KINDS = ("numeric", "categorical", "text")
 
 _REPORT_TYPES = {
     "column_name": "string",
@@ -54,26 +55,28 @@ _REPORT_TYPES = {
 class ColumnFacts(NamedTuple):
     name: str
     data_type: str
-    is_number: bool
     n_present: int = 0
     n_missing: int = 0
     n_distinct: int = 0
-
-    @property
-    def kind(self) -> str:
-        if self.n_distinct <= FEW_VALUES:
-            return "categorical"
-        if self.is_number:
-            return "numeric"
-        return "categorical" if self.n_present >= MIN_CATEGORY_REPEATS * self.n_distinct else "text"
+    is_flag: bool = False
 
 
 def automatic_profile_report(
-    spark: SparkSession, tables: str, output: str | None = None, table: str = "net_sessions"
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    table: str = "net_sessions",
+    categories: tuple[str, ...] = (),
+    texts: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Write one report of a table's summaries, distributions and associations."""
+    """Write one report of a table's summaries, distributions and associations.
+
+    ``categories`` and ``texts`` name columns whose kind is not left to the report.
+    """
     output = output or new_folder(spark, "profile")
-    return write_table(profile_report(read_as_stored(spark, tables, table)), f"{output}/report")
+    kinds = dict.fromkeys(categories, "categorical") | dict.fromkeys(texts, "text")
+    report = profile_report(read_as_stored(spark, tables, table), kinds)
+    return write_table(report, f"{output}/report")
 
 
 def csv_profile_report(spark: SparkSession, exports: str, output: str) -> DataFrame:
@@ -82,60 +85,79 @@ def csv_profile_report(spark: SparkSession, exports: str, output: str) -> DataFr
     return write_table(profile_report(typed), f"{output}/report")
 
 
-def profile_report(df: DataFrame) -> DataFrame:
-    """Decide each column's kind, and describe it with the figures that suit that kind.
+def profile_report(df: DataFrame, kinds: Mapping[str, str] | None = None) -> DataFrame:
+    """Decide the kind of each column that ``kinds`` does not name, and describe it accordingly.
 
-    Every value is counted once. All that concerns a single column is derived from those counts,
-    so only duplicates and associations read the table again.
+    Columns of numbers always get a summary, a histogram and correlations. If they hold just 0 and
+    1 they are categorical as well. All that concerns a single column is derived from one count of
+    its values, so only kinds, duplicates and associations read the table again.
     """
-    spark, number_columns = df.sparkSession, numeric_columns(df)
-    other_columns = [column for column in df.columns if column not in number_columns]
-    texts, numbers = run_together(
+    spark, numeric, chosen = df.sparkSession, numeric_columns(df), dict(kinds or {})
+    for column, kind in chosen.items():
+        if kind not in KINDS or column not in (numeric if kind == "numeric" else df.columns):
+            raise InputError(f"there is no column {column} that could be of the kind {kind}")
+    other_columns = [column for column in df.columns if column not in numeric]
+    texts, numbers, free_texts = run_together(
         spark,
         lambda: checkpoint(text_counts(df, other_columns)),
-        lambda: checkpoint(number_counts(df, number_columns)),
+        lambda: checkpoint(number_counts(df, numeric)),
+        lambda: _free_text_columns(df, other_columns),
     )
     facts = _column_facts(df, texts, numbers)
-    numeric = [column.name for column in facts if column.kind == "numeric"]
+    kinds = dict.fromkeys(df.columns, "categorical")
+    kinds |= {c.name: "numeric" for c in facts if c.name in numeric and not c.is_flag}
+    kinds |= dict.fromkeys(free_texts, "text") | chosen
+    quantities = [column for column in numeric if kinds[column] == "numeric"]
     # A column with one value, or none, can tell nothing about another.
-    categorical = [c.name for c in facts if c.kind == "categorical" and c.n_distinct > 1]
+    categorical = [c.name for c in facts if kinds[c.name] == "categorical" and c.n_distinct > 1]
 
     sections = [
         partial(_table_section, df),
         partial(_columns_section, spark, facts),
         partial(_values_section, texts, numbers),
     ]
-    if numeric:
-        quantities = numbers.where(f"array_contains({literal(numeric)}, column_name)")
-        sections += [partial(_summary_section, quantities), partial(_histogram_section, quantities)]
-    if len(numeric) > 1:
+    if any(column.n_present for column in facts if column.name in numeric):
+        sections += [partial(_summary_section, numbers), partial(_histogram_section, numbers)]
+    if sum(column.n_present > 0 for column in facts if column.name in numeric) > 1:
         sections.append(lambda: _associations("pearson", correlations(df, numeric)))
     if len(categorical) > 1:
         pairs = list(permutations(categorical, 2))
         sections.append(lambda: _associations("uncertainty", uncertainties(df, pairs)))
-    if numeric and categorical:
-        ratios = partial(variance_ratios, df, categorical, numeric)
+    if quantities and categorical:
+        ratios = partial(variance_ratios, df, categorical, quantities)
         sections.append(lambda: _associations("correlation_ratio", ratios()))
 
     rows = reduce(DataFrame.union, run_together(spark, *sections))
-    kinds = Lookup({column.name: column.kind for column in facts}, "string")
-    return kinds.apply(rows, "column_name", "kind").selectExpr(
+    labelled = Lookup(kinds, "string").apply(rows, "column_name", "kind")
+    return labelled.selectExpr(
         "section", "column_name", "kind", "* EXCEPT (section, column_name, kind)"
     )
 
 
+def _free_text_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The columns in which two different rows seldom agree."""
+    content = ", ".join(f"string({quoted(column)})" for column in df.columns)
+    rows = df.selectExpr("*", f"xxhash64({content}) AS _content")
+    values = stack_texts(rows, columns, ["_content"]).dropna().distinct()
+    pairs = "double(sum(count)) * (sum(count) - 1)"
+    agreement = named(agreement=f"try_divide(sum(double(count) * (count - 1)), {pairs})")
+    chances = values.groupBy("column_name", "val").count().groupBy("column_name").agg(*agreement)
+    return [row[0] for row in chances.where(f"agreement < {MIN_CATEGORY_AGREEMENT}").collect()]
+
+
 def _column_facts(df: DataFrame, texts: DataFrame, numbers: DataFrame) -> list[ColumnFacts]:
-    values = texts.selectExpr("column_name", "val IS NOT NULL AS present", "n").union(
-        numbers.selectExpr("column_name", "value IS NOT NULL", "n")
+    values = texts.selectExpr("column_name", "val IS NOT NULL AS present", "n", "FALSE AS is_bit")
+    values = values.union(
+        numbers.selectExpr("column_name", "value IS NOT NULL", "n", "value IN (0, 1)")
     )
     figures = named(
         n_present="sum(IF(present, n, 0))",
         n_missing="sum(IF(present, 0, n))",
         n_distinct="count_if(present)",
+        is_flag="coalesce(every(is_bit), FALSE)",
     )
     counts = {row[0]: row[1:] for row in values.groupBy("column_name").agg(*figures).collect()}
-    numeric = numeric_columns(df)
-    return [ColumnFacts(c, kind, c in numeric, *counts.get(c, ())) for c, kind in df.dtypes]
+    return [ColumnFacts(name, kind, *counts.get(name, ())) for name, kind in df.dtypes]
 
 
 def _table_section(df: DataFrame) -> DataFrame:
