@@ -63,3 +63,9 @@ def test_the_report_describes_the_held_out_entries(spark, awkward_tables, output
 def test_one_outcome_cannot_be_fitted(spark, rows):
     with pytest.raises(ValueError, match="both outcomes"):
         LogisticModel.fit(spark.range(rows).selectExpr("id", "1 AS success"), ["id"], "success")
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark):
+    rows = spark.range(200).selectExpr("id AS a", "id * id % 17 AS b", "int(id % 3 = 0) AS y")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        LogisticModel.fit(rows, ["a", "b"], "y", iterations=2)

@@ -53,9 +53,10 @@ def count_matrix(actual: str, predicted: str, size: int = N_CLASSES) -> str:
 
 
 def sum_matrices(matrix: str, size: int = N_CLASSES) -> str:
-    """Aggregate: the cell-by-cell sum."""
+    """Aggregate: the cell-by-cell sum, in doubles so that no count is too large."""
     return array_of(
-        array_of(f"sum({matrix}[{row}][{col}])" for col in range(size)) for row in range(size)
+        array_of(f"sum(double({matrix}[{row}][{col}]))" for col in range(size))
+        for row in range(size)
     )
 
 

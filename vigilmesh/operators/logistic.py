@@ -23,21 +23,35 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        penalty: float = 1.0,
+        iterations: int = 500,
     ) -> "LogisticModel":
-        """Fit on rows without nulls whose ``label`` is 0 or 1. Both outcomes must occur."""
+        """Fit on rows without nulls whose ``label`` is 0 or 1. Both outcomes must occur.
+
+        A fit that uses up its ``iterations`` has not found the minimum, and is an error.
+        """
         n, positives = df.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").collect()[0]
         if positives in (0, n):
             raise InputError(f"the training rows must hold both outcomes of {label}")
         # MLlib averages the loss and by default penalises standardised weights; both are undone.
         fitted = LogisticRegression(
-            regParam=penalty / n, standardization=False, family="binomial", maxIter=200, tol=1e-10
+            regParam=penalty / n,
+            standardization=False,
+            family="binomial",
+            maxIter=iterations,
+            tol=1e-10,
         ).fit(
             df.select(
                 array_to_vector(F.expr(number_vector(features))).alias("features"),
                 F.expr(f"double({quoted(label)}) AS label"),
             )
         )
+        if fitted.summary.totalIterations >= iterations:
+            raise ArithmeticError(f"the logistic fit did not converge in {iterations} iterations")
         weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
         return cls(weights, fitted.intercept, penalty)
 

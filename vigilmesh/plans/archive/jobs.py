@@ -11,7 +11,6 @@ from vigilmesh.functions.classes import (
     class_name,
     column_total,
     f1_score,
-    matrix_total,
     sum_matrices,
 )
 from vigilmesh.functions.sql import array_of, literal, named
@@ -110,13 +109,16 @@ def archived_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Compare archived runs by accuracy, macro F1 and the classes that they never predict.
 
     The readable matrices of a run's clients are added up. Accuracy alone would favour a run that
-    ignores the rare attacks.
+    ignores the rare attacks. ``n`` is null if it exceeds 64 bits.
     """
+    total = "aggregate(flatten(matrix), 0L, (so_far, n) -> try_add(so_far, n))"
+    n = "IF(count(total) = count(*), try_sum(total), NULL)"
     pooled = (
         stored_matrices(read_table(spark, tables, "result_files"))
         .where("matrix IS NOT NULL")
+        .selectExpr("*", f"{total} AS total")
         .groupBy("run_id")
-        .agg(*named(n_clients="count(*)", matrix=sum_matrices("matrix")))
+        .agg(*named(n_clients="count(*)", n=n, matrix=sum_matrices("matrix")))
     )
     f1_sum = " + ".join(f1_score("matrix", code) for code in range(N_CLASSES))
     unpredicted = array_of(
@@ -126,7 +128,7 @@ def archived_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     return pooled.selectExpr(
         "run_id",
         "n_clients",
-        f"{matrix_total('matrix')} AS n",
+        "n",
         f"{accuracy('matrix')} AS accuracy",
         f"({f1_sum}) / {N_CLASSES} AS macro_f1",
         f"array_compact({unpredicted}) AS never_predicted",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.operators.ordering import latest
-from vigilmesh.session import checkpoint, shuffle_partitions
-from vigilmesh.sources.files import exists
+from vigilmesh.session import INLINE_ENTRIES, checkpoint, shuffle_partitions
+from vigilmesh.sources.files import exists, matching_paths
 
 _OWNER = ("run_id", "client_id")
 _SCHEMA = "run_id bigint, client_id bigint, round_no int, matrix array<array<bigint>>"
@@ -21,11 +21,7 @@ class ConfusionFiles:
         """Store each client's latest matrix, unless its file is from a later round already."""
         newest = latest(matrices.selectExpr(*_COLUMNS), _OWNER, ["round_no"])
         if exists(self._spark, self._folder):
-            stored = self.read().selectExpr(*_OWNER, "round_no AS stored_round")
-            later = newest.join(stored, list(_OWNER), "left").where(
-                "stored_round IS NULL OR round_no >= stored_round"
-            )
-            newest = checkpoint(later.drop("stored_round"))
+            newest = checkpoint(self._not_outdated(checkpoint(newest)))
         # The rows are tiny but each is a file, so they are kept from being merged into one task.
         spread = newest.repartition(shuffle_partitions(self._spark))
         writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -37,3 +33,16 @@ class ConfusionFiles:
         stored = reader.json(self._folder if run_id is None else f"{self._folder}/run_id={run_id}")
         chosen = stored if client_id is None else stored.where(f"client_id = {client_id}")
         return chosen.selectExpr(*_COLUMNS)
+
+    def _not_outdated(self, matrices: DataFrame) -> DataFrame:
+        """Compare with the stored rounds. Unless many runs are touched, only theirs are opened."""
+        most = INLINE_ENTRIES.of(self._spark)
+        runs = [row.run_id for row in matrices.select("run_id").distinct().take(most + 1)]
+        chosen = "*" if len(runs) > most or None in runs else f"{{{','.join(map(str, runs))}}}"
+        folders = matching_paths(self._spark, f"{self._folder}/run_id={chosen}")
+        if not folders:
+            return matrices
+        stored = self._spark.read.schema(_SCHEMA).option("basePath", self._folder).json(folders)
+        rounds = stored.selectExpr(*_OWNER, "round_no AS stored_round")
+        compared = matrices.join(rounds, list(_OWNER), "left")
+        return compared.where("stored_round IS NULL OR round_no >= stored_round").select(*_COLUMNS)
