@@ -12,6 +12,8 @@ from tests import brute_force
 from tests.awkward_tables import awkward_rows, model_params, write_fixed_tables, write_table
 from tests.compare import assert_rows, rows_of
 from vigilmesh.domain import DETECTOR_LAYERS
+from vigilmesh.functions.numbers import random_key
+from vigilmesh.operators.full_batch_training import train_pooled
 from vigilmesh.operators.network import Network
 from vigilmesh.operators.sharded_training import pack_shards
 from vigilmesh.plans.archive.jobs import run_folder_report
@@ -20,8 +22,9 @@ from vigilmesh.plans.training.jobs import (
     federated_training,
     federated_training_resume,
 )
-from vigilmesh.plans.training.run import TrainingSettings
+from vigilmesh.plans.training.run import TrainingRun, TrainingSettings
 from vigilmesh.plans.training.sweep import federated_settings_sweep
+from vigilmesh.session import local_table
 from vigilmesh.sources.models import ModelStore
 
 TWO_ROUNDS = TrainingSettings(rounds=2)
@@ -146,6 +149,60 @@ def test_shards_are_bounded_disjoint_and_the_same_on_any_cluster(spark, cramped)
     assert shards_of(cramped) == shards
 
 
+@pytest.mark.parametrize("class_weights", [None, (0.01, 0.02, 0.1, 0.5, 1.0)])
+def test_several_shards_take_plain_steps_even_on_an_extreme_record(spark, output, class_weights):
+    random = np.random.default_rng(0)
+    x, y = random.normal(size=(600, 41)).astype(np.float32), random.integers(5, size=600)
+    x[7, 3] = 400
+    rows = [(n, n // 500, int(y[n]), x[n]) for n in range(600)]
+    schema = "record_id bigint, client_id bigint, class_code bigint, features array<float>"
+    clients = local_table(spark, rows, schema)
+    run = TrainingRun(spark, output, TrainingSettings(rounds=1, shard_rows=200), "given", [])
+    trained = run.train(clients, clients, class_weights=class_weights)[1]
+
+    shard = f"pmod({random_key(42, ['record_id'], 'shard')}, IF(client_id = 0, 3, 1))"
+    owners = np.array(clients.selectExpr(shard, "client_id").collect())
+    start = [t for layer in Network.random(DETECTOR_LAYERS, 42).tensors() for t in layer]
+    records = brute_force.Records(np.arange(600), owners[:, 1], x, y)
+    models, sizes = [], []
+    for owner in np.unique(owners, axis=0):
+        held = records.take((owners == owner).all(axis=1))
+        shuffler = np.random.default_rng([42, 1, *owner])
+        epochs = [brute_force.in_batches(held, shuffler.permutation(len(held.y))) for _ in range(3)]
+        models.append(brute_force.descend(start, epochs, class_weights)[0])
+        sizes.append(len(held.y))
+    expected = np.concatenate(brute_force.average(models, sizes), axis=None)
+    assert len(models) == 4 and trained.params == pytest.approx(expected, abs=1e-4)
+
+
+def test_pooled_training_is_one_model_however_the_records_are_split(spark, cramped, awkward_tables):
+    train = brute_force.prepared_records(awkward_tables, is_test=False)
+    start = Network.random(DETECTOR_LAYERS, 1)
+    model = [tensor for layer in start.tensors() for tensor in layer]
+    means = squares = [0.0] * len(model)
+    for t in (1, 2, 3):
+        _, gradients = brute_force.loss_and_gradients(model, train.x, train.y)
+        means = [0.8 * m + 0.2 * g for m, g in zip(means, gradients)]
+        squares = [0.95 * s + 0.05 * g**2 for s, g in zip(squares, gradients)]
+        model = [
+            tensor - 0.03 * m / (1 - 0.8**t) / (np.sqrt(s / (1 - 0.95**t)) + 1e-8)
+            for tensor, m, s in zip(model, means, squares)
+        ]
+    for session, tasks in ((spark, 1), (cramped, 7)):
+        rows = local_table(
+            session, zip(train.x, train.y), "features array<double>, class_code long"
+        )
+        trained = train_pooled(rows.repartition(tasks), start, steps=3, learning_rate=0.03)
+        assert trained.params == pytest.approx(np.concatenate(model, axis=None), abs=1e-6)
+
+
+def test_a_run_whose_settings_were_cut_off_is_refused(spark, awkward_tables, finished, output):
+    folder = Path(shutil.copytree(finished[0], output, ignore=shutil.ignore_patterns("*.crc")))
+    (folder / "settings.json").write_text('{"rounds": 2, "ep')
+    with pytest.raises(ValueError, match="cut off"):
+        federated_training(spark, awkward_tables, output, TWO_ROUNDS)
+
+
 def test_the_sweep_holds_the_standard_run_and_ranks_all(spark, awkward_tables, finished):
     ranking = federated_settings_sweep(spark, awkward_tables, settings=TWO_ROUNDS).toPandas()
     assert len(ranking) == 2 * 4 * 2

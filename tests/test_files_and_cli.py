@@ -14,13 +14,15 @@ from tests.compare import assert_rows, rows_of
 from vigilmesh.catalog import FOLDER_JOBS, TABLE_JOBS
 from vigilmesh.cli import build_parser, job_arguments, main
 from vigilmesh.domain import CLASSES
+from vigilmesh.functions.text import MISSING_MARKS
 from vigilmesh.operators.network import Network
 from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY
+from vigilmesh.plans.logins.log import export_login_csv, load_login_folder
 from vigilmesh.plans.scoring.uploads import prediction_store
 from vigilmesh.plans.training.run import TrainingSettings
 from vigilmesh.session import local_table
 from vigilmesh.sources.csv_files import read_csv, write_csv
-from vigilmesh.sources.text_files import read_lines
+from vigilmesh.sources.text_files import HiddenFilesWarning, read_lines
 
 
 def write_files(folder: Path, **files: list[str]) -> Path:
@@ -85,6 +87,37 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     assert_rows(read_lines(session, str(tmp_path)), expected)
 
 
+def test_files_are_known_by_their_paths_and_hidden_ones_are_reported(spark, tmp_path):
+    root = write_files(tmp_path / "in put", a=["top"], _c=["hidden"])
+    for folder in ("day=1", "day=2", "feb/a b+c%20é"):
+        write_files(root / folder, a=[folder])
+    (root / "_SUCCESS").touch()
+    with pytest.warns(HiddenFilesWarning, match=r"read: [^,]*/_c\.csv$"):
+        lines = read_lines(spark, str(root))
+    nested = [(f"{folder}/a.csv", 1, folder) for folder in ("day=1", "day=2", "feb/a b+c%20é")]
+    assert_rows(lines, [("a.csv", 1, "top"), *nested])
+    assert_rows(read_lines(spark, f"{root}/day=*"), nested[:2])
+    assert_rows(read_lines(spark, f"file://{root}/a.csv"), [("a.csv", 1, "top")])
+
+
+def test_the_login_export_loads_back_whole(spark, tables, tmp_path, output):
+    exported = export_login_csv(spark, tables, str(tmp_path)).drop("log_id")
+    loaded = load_login_folder(spark, str(tmp_path / "login_csv"), output)
+    expected = exported.replace(list(MISSING_MARKS), None)
+    assert_rows(loaded.select(exported.columns), rows_of(expected))
+
+
+def test_unclosed_quotes_take_no_other_line_with_them(spark, tmp_path, output):
+    lines = [
+        "username,success\r", '"a\r', "", 'b",yes\r', '"cut,no', "bob,no\r", '"cut,yes', "eve,"
+    ]
+    logins = load_login_folder(spark, str(write_files(tmp_path / "in", a=lines)), output)
+    assert_rows(
+        logins.select("line_no", "username", "success"),
+        [(2, "a\r\n\nb", "yes"), (6, "bob", "no"), (8, "eve", None)],
+    )
+
+
 def test_any_text_survives_a_csv_export_that_replaces_another(spark, output):
     rng = random.Random(0)
     alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "é", "\U0001f600", "NA", "x"]
@@ -171,4 +204,11 @@ def test_from_raw_files_to_predictions(spark, run, tmp_path, output):
     verdicts = prediction_store(spark, scored).verdicts()
     assert_rows(verdicts.select("upload_id", "reason"), [("a.csv", None), ("b.csv", "unseen")])
     with pytest.raises(SystemExit, match="no saved model of round 3"):
-        run("score_upload_folder", **scoring)
+        run("score_upload_folder", **scoring, round_no=3)
+
+    folders["uploads"] = write_files(tmp_path / "later", a=test[:3], c=test[:7])
+    later = run("train_and_score_folders", **folders, output=output, rounds=1, hidden=16)
+    assert [(row[1], row[4]) for row in rows_of(later)[40:]] == [
+        (name, row[4]) for name, count in (("a.csv", 3), ("c.csv", 7)) for row in tested[:count]
+    ]
+    assert set(Path(output, "models").rglob("*.parquet")) < set(tables)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-# An error message names at most this many labels; the jobs' results hold all of them.
+# An error message names at most this many labels; it says where all of them are listed.
 LABELS_IN_MESSAGE = 100
 
 
@@ -20,9 +20,12 @@ class NoTrainingRecordsError(InputError):
 
 
 class UnmappedLabelsError(InputError):
-    """Records carry attack names that the taxonomy does not know."""
-
-    def __init__(self, source: str, labels: Sequence[str | None]):
-        self.labels = list(labels[:LABELS_IN_MESSAGE])
-        more = " and more" if len(labels) > LABELS_IN_MESSAGE else ""
-        super().__init__(f"{source} holds labels outside the taxonomy: {self.labels}{more}")
+    """Records carry ``total`` unknown attack names, all of which are in the table ``listing``."""
+
+    def __init__(self, source: str, first: Sequence[str | None], total: int, listing: str):
+        self.labels, self.total, self.listing = list(first), total, listing
+        more = f" and {total - len(first)} more" if total > len(first) else ""
+        super().__init__(
+            f"{source} holds {total} labels outside the taxonomy: {self.labels}{more}; "
+            f"all are listed in {listing}"
+        )

@@ -1,4 +1,4 @@
-"""Federated training in which every step uses all of a client's records.
+"""Training in which every step uses all records, of a client or of the whole pool.
 
 A full-batch gradient is a plain sum, so tasks add up the records that they happen to hold. One
 scan serves all clients, no record is shuffled or copied, and nothing depends on a seed.
@@ -16,6 +16,9 @@ from vigilmesh.operators.blocks import BLOCK_SCHEMA, pack_block, unpack_blocks
 from vigilmesh.operators.network import Descent, Network
 from vigilmesh.session import checkpoint
 
+# Full-batch gradients have no noise to average out, so Adam may forget quickly.
+_MEAN_DECAY, _SQUARE_DECAY = 0.8, 0.95
+
 
 def train_full_batch(
     records: DataFrame,
@@ -29,11 +32,7 @@ def train_full_batch(
     ``records`` has ``features`` and ``class_code``, and ``assignment`` lists each client's
     classes. Clients without records sit out.
     """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(pack_block(batch)) for batch in batches if batch.num_rows)
-
-    blocks = checkpoint(records.selectExpr("features", "class_code").mapInArrow(pack, BLOCK_SCHEMA))
+    blocks = _packed(records)
     shared = start
     for _ in range(rounds):
         local = {client: Network(shared.layers, shared.params.copy()) for client in assignment}
@@ -48,6 +47,29 @@ def train_full_batch(
         yield shared
 
 
+def train_pooled(records: DataFrame, start: Network, steps: int, learning_rate: float) -> Network:
+    """Train one model by Adam (Kingma and Ba, 2015), with one Spark job per step at any size."""
+    blocks, everything = _packed(records), {0: range(start.layers[-1])}
+    network, mean, square = start, 0.0, 0.0
+    for step in range(1, steps + 1):
+        # Rounding hides the order in which the tasks' sums were added.
+        exact = _mean_gradients(blocks, everything, {0: network})[0].params
+        gradient = np.float64(np.float32(exact))
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+        spread = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8
+        direction = mean / (1 - _MEAN_DECAY**step) / spread
+        network = Network(start.layers, network.params - learning_rate * direction)
+    return network
+
+
+def _packed(records: DataFrame) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(pack_block(batch)) for batch in batches if batch.num_rows)
+
+    return checkpoint(records.selectExpr("features", "class_code").mapInArrow(pack, BLOCK_SCHEMA))
+
+
 def _mean_gradients(
     blocks: DataFrame, assignment: Mapping[int, Sequence[int]], networks: Mapping[int, Network]
 ) -> dict[int, Average]:

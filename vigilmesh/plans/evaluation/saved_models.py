@@ -1,47 +1,36 @@
-"""The saved global models, evaluated on the usable test records."""
+"""Saved global models, evaluated on the usable test records.
+
+Each job takes as ``model`` the folder of a training run, and then uses that run's own state and
+models. Without it, the models are those of ``model_params``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.domain import EVALUATION_WEIGHTS, FINAL_ROUND, NORMAL
-from vigilmesh.functions.classes import accuracy, cross_entropy, predicted_class
+from vigilmesh.domain import NORMAL
+from vigilmesh.functions.classes import predicted_class
 from vigilmesh.functions.sql import array_of, named
-from vigilmesh.operators.metrics import confusion, matrix_rows, mean_losses
+from vigilmesh.operators.evaluation import evaluate_in_batches
+from vigilmesh.operators.metrics import matrix_rows
 from vigilmesh.operators.result_files import HISTORY_FILE
 from vigilmesh.operators.scoring import score, with_logits_per_model
-from vigilmesh.operators.splits import assign_batches
-from vigilmesh.plans.inputs import records_state_and_networks
-from vigilmesh.session import checkpoint, new_folder
+from vigilmesh.plans.inputs import records_state_and_final_network, records_state_and_networks
+from vigilmesh.session import new_folder
 from vigilmesh.sources.files import write_json
 from vigilmesh.sources.tables import write_table
 
 
-def evaluate_saved_models(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Give every saved model's confusion matrix, accuracies and class-weighted batch loss.
 
     Also writes each round's matrix and the accuracy history as bare JSON arrays.
     """
     output = output or new_folder(spark, "model-evaluations")
-    records, state, networks = records_state_and_networks(spark, tables)
-    test = state.transform(records.where("is_test"))
-    verdicts = array_of(
-        f"struct({r} AS round_no, {predicted_class(f'logits_{r}')} AS predicted, "
-        f"{cross_entropy(f'logits_{r}', 'class_code')} AS loss)"
-        for r in networks
-    )
-    # Records are scored before they are put in order, so no feature vector is shuffled.
-    scored = checkpoint(
-        with_logits_per_model(test, networks).selectExpr(
-            "record_id", "class_code AS actual", f"{verdicts} AS verdicts"
-        )
-    )
-    batched = assign_batches(scored, ["record_id"]).selectExpr("*", "inline(verdicts)")
-    losses = mean_losses(batched, EVALUATION_WEIGHTS, by=["round_no"])
-    matrices = confusion(scored.selectExpr("actual", "inline(verdicts)"), by=["round_no"])
+    records, state, networks = records_state_and_networks(spark, tables, model=model)
+    figures = evaluate_in_batches(state.transform(records.where("is_test")), networks)
     evaluations = write_table(
-        matrices.join(losses, "round_no").selectExpr(
-            "round_no", "matrix", f"{accuracy('matrix')} AS accuracy", "weighted_batch_loss AS loss"
-        ),
-        f"{output}/evaluations",
+        figures.select("round_no", "matrix", "accuracy", "loss"), f"{output}/evaluations"
     )
 
     rounds = sorted(evaluations.collect())
@@ -51,13 +40,13 @@ def evaluate_saved_models(spark: SparkSession, tables: str, output: str | None =
     return matrix_rows(evaluations).selectExpr("* EXCEPT (accuracy, loss)", "accuracy", "loss")
 
 
-def attack_detection_rates(spark: SparkSession, tables: str) -> DataFrame:
+def attack_detection_rates(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """Show how well the final model finds each attack, and whether training had it at all.
 
     A good figure for a category can hide an attack that is always missed. ``n_correct`` needs the
     right category; ``n_alarms`` counts any prediction but normal.
     """
-    records, scored = _score_test_records(spark, tables)
+    records, scored = _score_test_records(spark, tables, model)
     rates = scored.groupBy("label", "category").agg(
         *named(
             n="count(*)",
@@ -77,12 +66,12 @@ def attack_detection_rates(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def site_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+def site_model_accuracy(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """Test the final model on each site's own test records, to find sites it serves badly.
 
     Missed attacks and false alarms are counted apart, because they cost a site different things.
     """
-    _, scored = _score_test_records(spark, tables)
+    _, scored = _score_test_records(spark, tables, model)
     return scored.groupBy("site_id").agg(
         *named(
             n="count(*)",
@@ -93,13 +82,13 @@ def site_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def prediction_changes(spark: SparkSession, tables: str) -> DataFrame:
+def prediction_changes(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """Count, per category, the test records that each round changed, fixed and broke.
 
     Each saved round is compared with the one before. Steady accuracy with many changes means that
     the model trades one class for another.
     """
-    records, state, networks = records_state_and_networks(spark, tables)
+    records, state, networks = records_state_and_networks(spark, tables, model=model)
     predictions = with_logits_per_model(state.transform(records.where("is_test")), networks)
     steps = array_of(
         f"struct({r} AS round_no, {predicted_class(f'logits_{r - 1}')} AS earlier, "
@@ -122,7 +111,9 @@ def prediction_changes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _score_test_records(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def _score_test_records(
+    spark: SparkSession, tables: str, model: str | None
+) -> tuple[DataFrame, DataFrame]:
     """All usable records, and the test records among them scored by the final model."""
-    records, state, networks = records_state_and_networks(spark, tables, [FINAL_ROUND])
-    return records, score(state.transform(records.where("is_test")), networks[FINAL_ROUND])
+    records, state, network = records_state_and_final_network(spark, tables, model)
+    return records, score(state.transform(records.where("is_test")), network)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilmesh.errors import LABELS_IN_MESSAGE, UnmappedLabelsError
-from vigilmesh.operators.lookups import Lookup
+from vigilmesh.operators.lookups import Lookup, copy_remover
 from vigilmesh.operators.record_lines import (
     check_delivered_lines,
     delivery_verdicts,
@@ -13,7 +13,7 @@ from vigilmesh.operators.record_lines import (
 )
 from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY, with_category
 from vigilmesh.plans.inputs import read_taxonomy
-from vigilmesh.session import checkpoint, new_folder
+from vigilmesh.session import checkpoint, new_folder, run_together
 from vigilmesh.sources.deliveries import DeliveryStore
 from vigilmesh.sources.tables import read_table, write_table
 from vigilmesh.sources.text_files import read_connection_files
@@ -54,10 +54,10 @@ def validate_connection_files(
     verdicts = write_table(delivery_verdicts(checked), f"{output}/file_verdicts")
     if strict:
         offenders = verdicts.where("bad_labels > 0").selectExpr(
-            "file_id", f"slice(unmapped, 1, {LABELS_IN_MESSAGE + 1})"
+            "file_id", f"slice(unmapped, 1, {LABELS_IN_MESSAGE})", "size(unmapped)"
         )
-        for file_id, labels in offenders.orderBy("file_id").take(1):
-            raise UnmappedLabelsError(f"file {file_id}", labels)
+        for file_id, labels, total in offenders.orderBy("file_id").take(1):
+            raise UnmappedLabelsError(f"file {file_id}", labels, total, f"{output}/file_verdicts")
     return verdicts
 
 
@@ -65,19 +65,24 @@ def record_store(spark: SparkSession, folder: str) -> DeliveryStore:
     return DeliveryStore(spark, folder, "file_id", partition_by=["is_test"])
 
 
-def load_lines(lines: DataFrame, taxonomy: Lookup, store: DeliveryStore) -> None:
-    """Check every file of a table of lines, and save the outcome as one delivery."""
+def load_lines(lines: DataFrame, taxonomy: Lookup, store: DeliveryStore) -> DataFrame:
+    """Check every file of a table of lines, save the outcome as one delivery, give the verdicts."""
     # The quarantine holds the unknown labels line by line, so they need not be gathered per file.
     counts = delivery_verdicts(check_delivered_lines(lines, taxonomy)).drop("unmapped")
-    verdicts = checkpoint(counts)
+    verdicts, without_copies = run_together(
+        lines.sparkSession,
+        lambda: checkpoint(counts),
+        lambda: copy_remover(lines, ["file_id", "line_no"]),
+    )
     sound, refused = lines_by_verdict(lines, verdicts, "file_id")
     records = typed_records(
-        with_category(split_lines(sound.distinct()), taxonomy),
+        with_category(split_lines(without_copies(sound)), taxonomy),
         before=_LINE_COLUMNS,
         after=["label", "category"],
     )
     faulty = check_delivered_lines(refused, taxonomy).where("fault IS NOT NULL")
     store.save(verdicts, records, faulty.selectExpr(*_LINE_COLUMNS, "line", "fault").distinct())
+    return verdicts
 
 
 def stored_records(store: DeliveryStore) -> DataFrame:

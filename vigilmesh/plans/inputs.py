@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilmesh.domain import FINAL_ROUND
 from vigilmesh.operators.features import FeatureState
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.network import Network
 from vigilmesh.operators.taxonomy import usable_records
 from vigilmesh.session import run_together
-from vigilmesh.sources.models import read_networks
+from vigilmesh.sources.models import load_run, read_networks
 from vigilmesh.sources.tables import read_table
 
 
@@ -37,9 +38,15 @@ def saved_networks(
 
 
 def records_state_and_networks(
-    spark: SparkSession, tables: str, rounds: Sequence[int] | None = None
+    spark: SparkSession, tables: str, rounds: Sequence[int] | None = None, model: str | None = None
 ) -> tuple[DataFrame, FeatureState, dict[int, Network]]:
-    """The usable records, the state fitted on them, and saved models to apply to them."""
+    """The usable records, and saved models to apply to them, with the state that these need.
+
+    ``model`` is the folder of a training run, which has both. Without it the models are those of
+    ``model_params``, and the state is fitted on the records.
+    """
+    if model:
+        return usable_connections(spark, tables), *load_run(spark, model, rounds)
 
     def fit() -> tuple[DataFrame, FeatureState]:
         records = usable_connections(spark, tables)
@@ -47,3 +54,11 @@ def records_state_and_networks(
 
     fitted, networks = run_together(spark, fit, lambda: saved_networks(spark, tables, rounds))
     return *fitted, networks
+
+
+def records_state_and_final_network(
+    spark: SparkSession, tables: str, model: str | None = None
+) -> tuple[DataFrame, FeatureState, Network]:
+    rounds = None if model else [FINAL_ROUND]
+    records, state, networks = records_state_and_networks(spark, tables, rounds, model)
+    return records, state, networks[max(networks)]

@@ -15,16 +15,16 @@ from vigilmesh.operators.features import text_features
 from vigilmesh.operators.record_lines import check_upload_lines, upload_verdicts
 from vigilmesh.operators.scoring import score
 from vigilmesh.operators.vocabulary import Vocabulary
-from vigilmesh.plans.inputs import records_state_and_networks, usable_connections
+from vigilmesh.plans.inputs import records_state_and_final_network, usable_connections
 from vigilmesh.plans.scoring.uploads import (
     Detector,
     headed_upload_lines,
     load_detector,
     prediction_store,
-    save_detector,
     score_upload_lines,
 )
 from vigilmesh.session import new_folder
+from vigilmesh.sources.models import save_run
 from vigilmesh.sources.tables import read_table
 from vigilmesh.sources.text_files import read_lines
 
@@ -50,7 +50,7 @@ def score_headed_uploads(
     Such uploads hold only the 41 features. Everything else is as in ``score_uploads``.
     """
     output = output or new_folder(spark, "upload-predictions")
-    detector = load_detector(spark, model) if model else table_detector(spark, tables)
+    detector = final_detector(spark, tables, model)
     lines = read_table(spark, tables, "upload_lines")
     return _score_and_store(lines, detector, output, headed=True).drop("encoded")
 
@@ -60,10 +60,10 @@ def score_upload_folder(
     uploads: str,
     model: str,
     output: str,
-    round_no: int = FINAL_ROUND,
+    round_no: int | None = None,
     headed: bool = False,
 ) -> DataFrame:
-    """Score a folder of uploaded files with one round of the training run in ``model``."""
+    """Score a folder of uploaded files with a round, by default the last, of the run ``model``."""
     detector = load_detector(spark, model, round_no)
     return _score_and_store(read_lines(spark, uploads, "upload_id"), detector, output, headed)
 
@@ -80,14 +80,14 @@ def validate_uploads(spark: SparkSession, tables: str) -> DataFrame:
     return upload_verdicts(check_upload_lines(lines, vocabulary))
 
 
-def upload_threat_summary(spark: SparkSession, tables: str) -> DataFrame:
+def upload_threat_summary(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """Summarise each scored upload: its categories, its share of attacks and its leading threat.
 
     It tells an analyst which uploads to open first, and at which line. Refused and empty uploads
     are left out.
     """
     lines = read_table(spark, tables, "upload_lines")
-    predictions = score_upload_lines(lines, table_detector(spark, tables)).predictions
+    predictions = score_upload_lines(lines, final_detector(spark, tables, model)).predictions
     threats = array_of("0" if c == NORMAL else f"class_counts[{c}]" for c in range(N_CLASSES))
     leading = class_name(predicted_class(threats))
     return (
@@ -109,25 +109,27 @@ def upload_threat_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def network_logits(spark: SparkSession, tables: str) -> DataFrame:
+def network_logits(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """Give the final model's raw scores and predicted class for every usable record.
 
     Scores are in class code order and without softmax, for callers who set their own thresholds.
     """
-    records, state, networks = records_state_and_networks(spark, tables, [FINAL_ROUND])
-    scored = score(state.transform(records), networks[FINAL_ROUND])
+    records, state, network = records_state_and_final_network(spark, tables, model)
+    scored = score(state.transform(records), network)
     return scored.selectExpr("record_id", "logits", "predicted", "predicted_label")
 
 
-def table_detector(spark: SparkSession, tables: str) -> Detector:
-    """The final round of ``model_params``, with the state of the records that it learnt from."""
-    _, state, networks = records_state_and_networks(spark, tables, [FINAL_ROUND])
-    return Detector(state, networks[FINAL_ROUND])
+def final_detector(spark: SparkSession, tables: str, model: str | None = None) -> Detector:
+    """The last round of the run folder ``model``, or else of ``model_params``, with its state."""
+    if model:
+        return load_detector(spark, model)
+    return Detector(*records_state_and_final_network(spark, tables)[1:])
 
 
 def publish_detector(spark: SparkSession, tables: str, folder: str) -> str:
     """Save the detector of the input tables as a model folder, so predictions can be traced."""
-    save_detector(spark, table_detector(spark, tables), folder)
+    state, network = final_detector(spark, tables)
+    save_run(spark, folder, state, {FINAL_ROUND: network})
     return folder
 
 

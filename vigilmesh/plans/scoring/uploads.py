@@ -4,11 +4,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.domain import CLASSES, DETECTOR_LAYERS, FEATURES, FINAL_ROUND, RECORD_WIDTH
-from vigilmesh.functions.sql import literal
+from vigilmesh.domain import FEATURES, RECORD_WIDTH
+from vigilmesh.functions.sql import literal, named
 from vigilmesh.operators.columns import number_vector
 from vigilmesh.operators.features import FeatureState
-from vigilmesh.operators.lookups import lookup_join
+from vigilmesh.operators.lookups import copy_remover, lookup_join
 from vigilmesh.operators.network import Network
 from vigilmesh.operators.record_lines import (
     FEATURE_HEADER,
@@ -19,10 +19,11 @@ from vigilmesh.operators.record_lines import (
     upload_verdicts,
 )
 from vigilmesh.operators.scoring import score
+from vigilmesh.operators.vocabulary import Vocabulary
 from vigilmesh.session import checkpoint, run_together
 from vigilmesh.sources.deliveries import DeliveryStore
-from vigilmesh.sources.files import read_json
-from vigilmesh.sources.models import ModelStore, load_state, save_state
+from vigilmesh.sources.models import load_run
+from vigilmesh.sources.versioned import KeyedTable
 
 
 class Detector(NamedTuple):
@@ -38,29 +39,10 @@ class ScoredUploads(NamedTuple):
     faulty_lines: DataFrame
 
 
-def save_detector(
-    spark: SparkSession, detector: Detector, folder: str, round_no: int = FINAL_ROUND
-) -> None:
-    """Lay a detector out as a training run would."""
-    models = ModelStore(spark, f"{folder}/models", detector.network.layers)
-    run_together(
-        spark,
-        lambda: save_state(spark, detector.state, f"{folder}/state"),
-        lambda: models.save(round_no, detector.network),
-    )
-
-
-def load_detector(spark: SparkSession, folder: str, round_no: int = FINAL_ROUND) -> Detector:
-    """Load one round from the folder of a training run. Anything missing is a ``ModelError``."""
-    settings = read_json(spark, f"{folder}/settings.json")
-    layers = (len(FEATURES), *settings["hidden"], len(CLASSES)) if settings else DETECTOR_LAYERS
-    return Detector(
-        *run_together(
-            spark,
-            lambda: load_state(spark, f"{folder}/state"),
-            lambda: ModelStore(spark, f"{folder}/models", layers).load(round_no),
-        )
-    )
+def load_detector(spark: SparkSession, folder: str, round_no: int | None = None) -> Detector:
+    """Load a round of a run folder, by default the last. Anything missing is a ``ModelError``."""
+    state, networks = load_run(spark, folder, None if round_no is None else [round_no])
+    return Detector(state, networks[max(networks)])
 
 
 def prediction_store(spark: SparkSession, folder: str) -> DeliveryStore:
@@ -81,12 +63,39 @@ def score_upload_lines(
 ) -> ScoredUploads:
     """Check every upload, and predict each line of the accepted ones."""
     state, network = detector
-    verdicts = checkpoint(upload_verdicts(check_upload_lines(lines, state.vocabulary, width)))
-    sound, refused = lines_by_verdict(lines, verdicts, "upload_id")
-    records = typed_records(split_lines(sound.distinct()), before=["upload_id", "line_no"])
+    verdicts, records, faulty_lines = sort_out_uploads(lines, state.vocabulary, width)
     predictions = score(state.transform(records), network, state.classes).selectExpr(
         "upload_id", "line_no", f"{number_vector(FEATURES)} AS encoded", "predicted_label"
     )
-    faulty = check_upload_lines(refused, state.vocabulary, width).where("fault IS NOT NULL")
-    faulty_lines = faulty.selectExpr("upload_id", "line_no", "line", "fault").distinct()
     return ScoredUploads(verdicts, predictions, faulty_lines)
+
+
+def score_new_uploads(lines: DataFrame, detector: Detector, folder: str) -> DataFrame:
+    """Give the predictions for these uploads, scoring only those that the folder lacks.
+
+    An upload is known by its id and a checksum of its lines, so a reused name is scored anew.
+    """
+    checksum = named(checksum="sum(CAST(xxhash64(line_no, line) AS DECIMAL(38)))")
+    current = checkpoint(lines.groupBy("upload_id").agg(*checksum))
+    store = prediction_store(lines.sparkSession, folder)
+    scored = KeyedTable(lines.sparkSession, f"{folder}/checksums", ["upload_id"], current.schema)
+    new = checkpoint(current.join(scored.read().hint("merge"), current.columns, "anti"))
+    if store.is_empty() or not new.isEmpty():
+        store.save(*score_upload_lines(lookup_join(lines, new, ["upload_id"], "semi"), detector))
+        scored.upsert(new)
+    return lookup_join(store.accepted(), current, ["upload_id"], "semi")
+
+
+def sort_out_uploads(
+    lines: DataFrame, vocabulary: Vocabulary, width: int = RECORD_WIDTH
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The verdicts, the typed records of the accepted uploads, and the others' faulty lines."""
+    verdicts, without_copies = run_together(
+        lines.sparkSession,
+        lambda: checkpoint(upload_verdicts(check_upload_lines(lines, vocabulary, width))),
+        lambda: copy_remover(lines, ["upload_id", "line_no"]),
+    )
+    sound, refused = lines_by_verdict(lines, verdicts, "upload_id")
+    records = typed_records(split_lines(without_copies(sound)), before=["upload_id", "line_no"])
+    faulty = check_upload_lines(refused, vocabulary, width).where("fault IS NOT NULL")
+    return verdicts, records, faulty.selectExpr("upload_id", "line_no", "line", "fault").distinct()

@@ -1,7 +1,7 @@
 """The whole flow in one command: load raw files, prepare, train, and score the uploads.
 
 Every stage leaves its result in the output folder, and a restart skips the stages and rounds
-that it finds finished there.
+that it finds finished there. Uploads that are new or have changed since are scored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY
 from vigilmesh.plans.ingest.jobs import load_lines, record_store, stored_records
 from vigilmesh.plans.inputs import read_taxonomy
 from vigilmesh.plans.preparation.jobs import write_prepared
-from vigilmesh.plans.scoring.uploads import load_detector, prediction_store, score_upload_lines
+from vigilmesh.plans.scoring.uploads import load_detector, score_new_uploads
 from vigilmesh.plans.training.jobs import STANDARD_RUN
 from vigilmesh.plans.training.run import TrainingRun, TrainingSettings
 from vigilmesh.session import new_folder
@@ -75,14 +75,12 @@ def _train_and_score(
     run.train(partition_by_class(prepared.where("NOT is_test")), test, _LINE_ID)
 
     detector = load_detector(spark, run.folder, last_round)
-    predictions = prediction_store(spark, f"{run.folder}/uploads/round_{last_round}")
-    if predictions.is_empty():
-        predictions.save(*score_upload_lines(uploads, detector))
+    predictions = score_new_uploads(uploads, detector, f"{run.folder}/uploads/round_{last_round}")
 
     tested = score(test, detector.network).selectExpr(
         "'test' AS origin", *_LINE_ID, "category AS actual_label", "predicted_label"
     )
-    uploaded = predictions.accepted().selectExpr(
+    uploaded = predictions.selectExpr(
         "'upload' AS origin", "upload_id AS file_id", "line_no", "predicted_label"
     )
     return tested.unionByName(uploaded, allowMissingColumns=True)

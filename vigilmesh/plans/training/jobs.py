@@ -5,12 +5,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.domain import CLIENT_CLASSES, FINAL_ROUND, LINEAR_LAYERS
+from vigilmesh.domain import CLIENT_CLASSES, DETECTOR_LAYERS, FINAL_ROUND, LINEAR_LAYERS
 from vigilmesh.errors import ModelError
 from vigilmesh.functions.classes import predicted_class, softmax
 from vigilmesh.functions.sql import array_of, consecutive_slices
 from vigilmesh.operators.features import FeatureState
-from vigilmesh.operators.full_batch_training import train_full_batch
+from vigilmesh.operators.full_batch_training import train_full_batch, train_pooled
 from vigilmesh.operators.metrics import inverse_frequency_weights
 from vigilmesh.operators.network import Descent, Network, tensor_sizes
 from vigilmesh.operators.scoring import score_models
@@ -18,13 +18,14 @@ from vigilmesh.operators.sequential_training import train_sequentially
 from vigilmesh.operators.splits import partition_by_class, partition_uniformly
 from vigilmesh.plans.inputs import records_state_and_networks, saved_networks, usable_connections
 from vigilmesh.plans.preparation.jobs import prepare_connections
-from vigilmesh.plans.training.run import TrainingRun, TrainingSettings
+from vigilmesh.plans.training.run import PooledSettings, TrainingRun, TrainingSettings
 from vigilmesh.session import new_folder
 from vigilmesh.sources.models import ModelStore, complete_rounds, save_state
 from vigilmesh.sources.tables import read_table, write_table
 
 STANDARD_RUN = TrainingSettings()
 FIVE_ROUND_RUN = TrainingSettings(rounds=5)
+POOLED_RUN = PooledSettings()
 
 
 def federated_training(
@@ -141,14 +142,20 @@ def centralized_training(
     spark: SparkSession,
     tables: str,
     output: str | None = None,
-    settings: TrainingSettings = STANDARD_RUN,
+    settings: PooledSettings = POOLED_RUN,
 ) -> DataFrame:
     """Train on all records pooled, as the baseline for the federations; give class probabilities.
 
-    The pool is trained as random shards that are averaged after every few epochs.
+    There is one model throughout. For each of its steps, tasks add up the gradients of the records
+    that they hold. It is saved as round 1 of the run.
     """
     run, train, test = _open_run(spark, tables, output, settings, "pooled")
-    networks = run.train(train.selectExpr("*", "0 AS client_id"), test, reporting=[0])
+    networks = run.models.load_rounds(run.models.rounds())
+    if not networks:
+        start = Network.random(settings.layers, settings.seed)
+        networks = {1: train_pooled(train, start, settings.steps, settings.learning_rate)}
+        run.models.save(1, networks[1])
+    run.report(networks, test, ["record_id"], reporting=[0])
     scored = _final_predictions(test, networks).selectExpr(
         "record_id", "actual", f"{softmax('logits')} AS probabilities"
     )
@@ -185,10 +192,10 @@ def site_local_training(spark: SparkSession, tables: str, output: str | None = N
     per site and tensor.
     """
     output = output or new_folder(spark, "site-updates")
-    trained, start = _train_sites(spark, tables)
+    trained, *_ = train_sites(spark, tables)
     updates = write_table(trained.drop("losses"), f"{output}/site_updates")
-    names = product(range(1, len(start.layers)), ("weight", "bias"))
-    slices = consecutive_slices("params", tensor_sizes(start.layers))
+    names = product(range(1, len(DETECTOR_LAYERS)), ("weight", "bias"))
+    slices = consecutive_slices("params", tensor_sizes(DETECTOR_LAYERS))
     tensors = array_of(
         f"struct({layer} AS layer, '{kind}' AS kind, {values} AS params)"
         for (layer, kind), values in zip(names, slices)
@@ -202,7 +209,7 @@ def site_epoch_losses(spark: SparkSession, tables: str) -> DataFrame:
     A loss that does not fall from epoch to epoch marks a site whose training fails. Divide by
     ``n_batches`` to compare sites of different size.
     """
-    trained, _ = _train_sites(spark, tables)
+    trained, *_ = train_sites(spark, tables)
     return trained.selectExpr("*", "posexplode(losses) AS (passed, loss)").selectExpr(
         "site_id",
         "passed + 1 AS epoch",
@@ -216,7 +223,7 @@ def _open_run(
     spark: SparkSession,
     tables: str,
     output: str | None,
-    settings: TrainingSettings,
+    settings: TrainingSettings | PooledSettings,
     federation: str,
 ) -> tuple[TrainingRun, DataFrame, DataFrame]:
     """A run over the connection records, with its train and its test set."""
@@ -234,8 +241,10 @@ def _final_predictions(test: DataFrame, networks: dict[int, Network]) -> DataFra
     return _predictions(test, {max(networks): networks[max(networks)]})
 
 
-def _train_sites(spark: SparkSession, tables: str) -> tuple[DataFrame, Network]:
+def train_sites(spark: SparkSession, tables: str) -> tuple[DataFrame, FeatureState, DataFrame]:
+    """Each site's local model, the state that all of them share, and the prepared test records."""
     records, state, networks = records_state_and_networks(spark, tables, [0])
     train = state.transform(records.where("NOT is_test"))
     trained = train_sequentially(train, "site_id", "record_id", networks[0], Descent())
-    return trained.withColumnRenamed("client_id", "site_id"), networks[0]
+    test = state.transform(records.where("is_test"))
+    return trained.withColumnRenamed("client_id", "site_id"), state, test

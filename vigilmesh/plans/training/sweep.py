@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from vigilmesh.domain import RARE_CLASSES
 from vigilmesh.errors import InputError
 from vigilmesh.functions.classes import N_CLASSES, f1_score, row_total
+from vigilmesh.operators.metrics import confusion, with_accuracy
 from vigilmesh.operators.network import Network
+from vigilmesh.operators.scoring import score_models
 from vigilmesh.operators.sharded_training import average_shards, pack_shards, train_shards
 from vigilmesh.operators.splits import partition_by_class, partition_summary, partition_uniformly
 from vigilmesh.plans.preparation.jobs import prepare_connections
 from vigilmesh.plans.training.jobs import STANDARD_RUN
-from vigilmesh.plans.training.run import TrainingSettings, evaluate_networks
+from vigilmesh.plans.training.run import TrainingSettings
 from vigilmesh.session import checkpoint, local_table, new_folder, run_together
 from vigilmesh.sources.tables import write_table
 
@@ -93,7 +95,8 @@ def compare_federations(
             descriptions.append(
                 (model, assignment, round_no, settings.epochs, settings.learning_rate, layers)
             )
-    evaluations = evaluate_networks(prepared.where("is_test"), finished, "model")
+    test = prepared.where("is_test").selectExpr("class_code AS actual", "features")
+    evaluations = with_accuracy(confusion(score_models(test, finished, "model"), ["model"]))
     described = F.broadcast(local_table(spark, descriptions, _SETTINGS_SCHEMA))
     return _ranked(described.join(evaluations, "model"))
 

@@ -4,20 +4,22 @@ A saved network is a table with one row per parameter, so it can be queried like
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.domain import DETECTOR_LAYERS
+from vigilmesh.domain import CLASSES, DETECTOR_LAYERS, FEATURES
 from vigilmesh.errors import ModelError
 from vigilmesh.functions.sql import named
 from vigilmesh.operators.features import FeatureState
 from vigilmesh.operators.network import Network, tensor_sizes
 from vigilmesh.operators.scaling import FeatureScale
 from vigilmesh.operators.vocabulary import VOCABULARY_SCHEMA, Vocabulary
+from vigilmesh.session import run_together
 from vigilmesh.sources.files import matching_paths, read_json, write_json
 from vigilmesh.sources.tables import SUCCESS_MARKER
 from vigilmesh.sources.versioned import VersionedTable
@@ -72,6 +74,16 @@ class ModelStore:
     def __init__(self, spark: SparkSession, folder: str, layers: Sequence[int] = DETECTOR_LAYERS):
         self._spark, self._folder, self._layers = spark, folder, tuple(layers)
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, run: str) -> "ModelStore":
+        """The models of a run folder, in the shape that its settings, or else its biases, give."""
+        hidden = (read_json(spark, f"{run}/settings.json") or {}).get("hidden")
+        if hidden is None:
+            biases = cls(spark, f"{run}/models").parameters().where("kind = 'bias'")
+            widths = biases.groupBy("layer").agg(*named(width="count(DISTINCT out_idx)"))
+            hidden = [row.width for row in sorted(widths.collect())[:-1]]
+        return cls(spark, f"{run}/models", (len(FEATURES), *hidden, len(CLASSES)))
+
     def rounds(self) -> list[int]:
         """The completely saved rounds, ascending."""
         return sorted(self._current_folders())
@@ -145,6 +157,31 @@ def load_state(spark: SparkSession, folder: str) -> FeatureState:
     )
 
 
+def save_run(
+    spark: SparkSession, folder: str, state: FeatureState, networks: Mapping[int, Network]
+) -> None:
+    """Lay a state and the networks of some rounds out as a training run would."""
+    saves = (
+        partial(ModelStore(spark, f"{folder}/models", network.layers).save, round_no, network)
+        for round_no, network in networks.items()
+    )
+    run_together(spark, partial(save_state, spark, state, f"{folder}/state"), *saves)
+
+
+def load_run(
+    spark: SparkSession, folder: str, rounds: Sequence[int] | None = None
+) -> tuple[FeatureState, dict[int, Network]]:
+    """A run's state, and some or all of its rounds. Anything missing is a ``ModelError``."""
+
+    def networks() -> dict[int, Network]:
+        store = ModelStore.of_run(spark, folder)
+        if not (wanted := rounds or store.rounds()):
+            raise ModelError(f"there is no saved model in {folder}")
+        return store.load_rounds(wanted)
+
+    return tuple(run_together(spark, partial(load_state, spark, f"{folder}/state"), networks))
+
+
 def _layout(layers: Sequence[int]) -> pa.Table:
     """The coordinates of every parameter, in the order of ``Network.params``."""
     tensors = []
