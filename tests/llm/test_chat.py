@@ -62,10 +62,8 @@ def test_an_overlong_conversation_is_cut_into_bounded_pieces(session):
 
 
 def test_formatting_is_one_shuffle_without_python(spark, capsys):
-    turns = spark.range(9).selectExpr(
-        "id % 3 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text", "1 AS piece", "2 AS count"
-    )
-    result = format_conversations(turns)
+    turns = spark.range(9).selectExpr("id % 3 AS conv_id", "id AS turn", "'' AS role", "id AS text")
+    result = format_conversations(turns.selectExpr("*", "1 AS piece", "2 AS count"))
     result.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan

@@ -23,13 +23,14 @@ ITEMS = [
     (8, prose("long item", 60)),
 ]
 SWAPPED = WALK.replace("back {0}", "back {1}")
+DRIFTING = WALK.replace("twice {2}", "twice 9")
 CASES = {
     "verbatim": (ITEMS[0][1], [1], False),
     "shouted": ("!! ".join(ITEMS[0][1].upper().split()), [1], False),
     "other values": (WALK.format("Mary Jo", "Li", "2,500.5", "twenty-one", "miles"), [1], True),
     "roles change midway": (SWAPPED.format("Mary", "Li", 5, 7, "miles"), [], False),
     "two people become one": (WALK.format("Li", "Li", 5, 7, "miles"), [], False),
-    "a number changes midway": (WALK.replace("ce {2}", "ce 9").format("Bo", "Li", 5, 7, "m"), [], False),
+    "a number changes midway": (DRIFTING.format("Bo", "Li", 5, 7, "m"), [], False),
     "short item": ("Quiz: Which planet has the longest day", [2, 7], False),
     "too short to tell": ("what is it?", [], False),
     "no spaces": (ITEMS[3][1].replace("60", "85"), [4], True),
@@ -45,7 +46,9 @@ def benchmark(spark, items=ITEMS):
 
 def test_items_are_found_only_with_consistent_slots(session):
     rows = [(name, f"{prose(1, 30)}\n{text}\n{prose(2, 30)}") for name, (text, *_) in CASES.items()]
-    found = flag_contamination(documents(session, rows, "case string, text string"), benchmark(session))
+    found = flag_contamination(
+        documents(session, rows, "case string, text string"), benchmark(session)
+    )
     assert {row.case: (row.item_ids, row.reparameterised) for row in found.collect()} == {
         name: tuple(expected) for name, (_, *expected) in CASES.items()
     }

@@ -51,9 +51,8 @@ def test_the_query_matches_its_sql(spark, tables):
 
 def test_odd_rows(spark):
     found = near_duplicate_classes(documents(spark, odd_rows()))
-    assert unordered(found.where("NOT kept").select("doc_id", "component_id").collect()) == unordered(
-        [(5, 4), (None, 6), (2**63 - 1, 6)]
-    )
+    dropped = found.where("NOT kept").select("doc_id", "component_id").collect()
+    assert unordered(dropped) == unordered([(5, 4), (None, 6), (2**63 - 1, 6)])
     assert unordered(found.select("text", "n_shingles").collect()) == unordered(
         (text, len(shingles(text))) for _, text in odd_rows()
     )

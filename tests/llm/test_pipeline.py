@@ -45,15 +45,21 @@ def as_documents(spark, rows, extras=()):
 def corpus(spark, tmp_path_factory, tokenizers_folder):
     folder = tmp_path_factory.mktemp("corpus")
     clean = [(100 + n, prose(n, 200)) for n in range(20)]
-    planted = [(200, reworded(clean[0][1], 0, 3)), (201, f"{prose('x', 90)} {QUESTION}"), (202, PRIVATE)]
+    planted = [
+        (200, reworded(clean[0][1], 0, 3)), (201, f"{prose('x', 90)} {QUESTION}"), (202, PRIVATE)
+    ]
     as_documents(spark, clean + planted + odd_rows()).write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [(0, QUESTION)], SCHEMAS["benchmark"]).write.parquet(f"{folder}/benchmark.parquet")
+    documents(spark, [(0, QUESTION)], SCHEMAS["benchmark"]).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, output):
     tokens = corpus_pipeline.run(spark, corpus, output).collect()
-    kept = {name: spark.read.parquet(f"{output}/{name}").collect() for name, _ in corpus_pipeline.STAGES}
+    kept = {
+        name: spark.read.parquet(f"{output}/{name}").collect() for name, _ in corpus_pipeline.STAGES
+    }
     ids = [row.doc_id for row in spark.read.parquet(f"{corpus}/documents.parquet").collect()]
     dropped = [[1, 2, 3], [5, 6, None, 2**63 - 1, 200], [201], [], []]
     for rows, gone in zip(kept.values(), dropped, strict=True):

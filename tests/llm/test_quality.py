@@ -24,7 +24,9 @@ def test_perplexities_equal_the_textbook_model(request, where, order):
     session = request.getfixturevalue(where)
     model = fit_kneser_ney(documents(session, enumerate(TRUSTED)), order)
     rows = [*odd_rows(), (9, TRUSTED[0]), (10, prose(1, 50, "de"))]
-    found = classify_quality(documents(session, rows).withColumn("lang", F.lit(None)), model).collect()
+    found = classify_quality(
+        documents(session, rows).withColumn("lang", F.lit(None)), model
+    ).collect()
     expected = KneserNey(TRUSTED, order)
     assert len(found) == len(rows)
     for row in found:
@@ -39,7 +41,9 @@ def test_each_language_is_held_to_its_own_quartiles(spark):
     assert [row.doc_id for row in classify_quality(docs, model).where("NOT keep").collect()] == [99]
 
     strict = classify_quality(docs, model, tolerance=0).collect()
-    assert all(row.keep == (row.quartile < 4) == (row.perplexity <= row.threshold) for row in strict)
+    assert all(
+        row.keep == (row.quartile < 4) == (row.perplexity <= row.threshold) for row in strict
+    )
     for lang in ("en", "de"):
         assert 7 <= sum(not row.keep for row in strict if row.lang == lang) <= 10
 
@@ -60,6 +64,8 @@ def test_only_undisputed_good_labels_are_trusted(spark):
 
 
 def test_the_query_drops_most_junk_and_keeps_good_documents(spark, tables):
-    judged = perplexity_quality(spark, tables).join(read_corpus_table(spark, tables, "labels"), "doc_id")
+    judged = perplexity_quality(spark, tables).join(
+        read_corpus_table(spark, tables, "labels"), "doc_id"
+    )
     kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.3

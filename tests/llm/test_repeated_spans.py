@@ -53,7 +53,8 @@ def test_removal_equals_a_dictionary_of_all_windows(session, window):
         for row, (kept, spans) in zip(rows, without_repeats(rows, window))
     ]
     found = remove_repeated_spans(documents(session, rows), window).collect()
-    assert unordered((*row[:4], list(map(tuple, row[4])), row[5]) for row in found) == unordered(expected)
+    plain = [(*row[:4], list(map(tuple, row.removed_spans)), row.kept_bytes) for row in found]
+    assert unordered(plain) == unordered(expected)
 
 
 def test_the_query_checksums_what_is_left(spark, small_tables):

@@ -30,12 +30,16 @@ def test_the_query_is_even_and_keeps_equal_texts_together(spark, tables):
 
 def test_propagation_finds_planted_communities(spark):
     draw = random.Random(0)
-    inside = [pair for first in range(0, 400, 8) for pair in combinations(range(first, first + 8), 2)]
+    inside = [
+        pair for first in range(0, 400, 8) for pair in combinations(range(first, first + 8), 2)
+    ]
     links = [pair for pair in inside if draw.random() < 0.6] + [(None, 1), (3, 3), (5, 9999)]
     docs = documents(spark, [(n, prose(n, 10 + n % 30)) for n in range(500)])
 
     def cut(**options):
-        rows = shard_documents(docs, 4, documents(spark, links, "a long, b long"), **options).collect()
+        rows = shard_documents(
+            docs, 4, documents(spark, links, "a long, b long"), **options
+        ).collect()
         assert all(0.97 < load < 1.03 for load in loads_of(rows, 4))
         shard = {row.doc_id: row.shard for row in rows}
         return sum(shard[a] != shard[b] for a, b in links[:-3])

@@ -12,7 +12,9 @@ from vigilmesh.llm.surrogates import replace_personal_data
 
 # Each text, the kinds in it, and the form that its replacement must have.
 FORMS = {
-    "write to Jo.Doe7@mail.example.org.": ("email", r"write to [A-Z]\w\.[A-Z]\w\w\d@\w{4}\.\w{7}\.org\."),
+    "write to Jo.Doe7@mail.example.org.": (
+        "email", r"write to [A-Z]\w\.[A-Z]\w\w\d@\w{4}\.\w{7}\.org\."
+    ),
     "联系ivan@почта.example吧": ("email", r"联系[a-z]{4}@[а-я]{5}\.example吧"),
     "call +1 (202) 555-0143!": ("phone", r"call \+1 \(\d{3}\) \d{3}-\d{4}!"),
     "or 202.555.0143": ("phone", r"or \d{3}\.\d{3}\.\d{4}"),

@@ -37,10 +37,9 @@ class BpeCodec:
         self.inner_symbols = np.array([vocabulary[c] for c in characters], np.int32)
         self.final_symbols = np.array([vocabulary[c + suffix] for c in characters], np.int32)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.automaton = compile_merges(
-            np.union1d(self.inner_symbols, self.final_symbols).tolist(),
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs],
-        )
+        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        alphabet = np.union1d(self.inner_symbols, self.final_symbols).tolist()
+        self.automaton = compile_merges(alphabet, merges)
         self.splitter = WordSplitter(description)
         self.added = {token["content"]: token["id"] for token in description["added_tokens"]}
 
@@ -123,4 +122,4 @@ def _refuse_unsupported(description: dict) -> None:
     if decoder and decoder["type"] != "ByteLevel":
         options.append(f"the decoder {decoder['type']}")
     if options:
-        raise InputError(f"the tokenizer uses what is not supported: {', '.join(sorted(set(options)))}")
+        raise InputError(f"unsupported in a tokenizer: {', '.join(sorted(set(options)))}")

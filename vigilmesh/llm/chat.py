@@ -60,7 +60,7 @@ def format_conversations(
 
 
 def parse_conversations(formatted: DataFrame) -> DataFrame:
-    """Add the ``turns`` (role, text) that a formatted text holds, and its unescaped ``loss_text``."""
+    """Add the ``turns`` (role, text) of a formatted text, and its unescaped ``loss_text``."""
     messages = f"filter(split(formatted, {_verbatim(START)}), (m, i) -> i > 0)"
     role = f"replace(substring_index(m, '\\n', 1), {literal(LINE_BREAK_IN_ROLE)}, '\\n')"
     body = f"substring(left(m, length(m) - {len(END)}), instr(m, '\\n') + 1)"

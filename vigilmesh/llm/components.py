@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilmesh.functions.sql import named
 from vigilmesh.llm.narrow_tables import narrow_checkpoint
 from vigilmesh.operators.lookups import lookup_join
 
@@ -21,9 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         neighbours = both_directions(links)
-        around = narrow_checkpoint(
-            neighbours.groupBy("node").agg(F.min("other").alias("low"), F.max("other").alias("high"))
-        )
+        extremes = named(low="min(other)", high="max(other)")
+        around = narrow_checkpoint(neighbours.groupBy("node").agg(*extremes))
         # In a forest of stars, a node with a smaller neighbour has no other.
         if not around.where("low < node AND low < high").count():
             return around.selectExpr("node", "least(node, low) AS root")

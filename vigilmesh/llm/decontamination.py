@@ -115,27 +115,21 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
     """The item's token ``places`` that each alignment covers, if its slots are consistent."""
     keys = ["digest", "item", "is_template", "n_tokens"]
     token = "struct(place + i AS place, kind, originals[i] AS original, fillers[i] AS filler)"
-    aligned = (
-        matches.selectExpr(
-            *keys, "position - place AS shift", f"explode(transform(kinds, (kind, i) -> {token})) AS t"
-        )
-        .groupBy(*keys, "shift")
-        .agg(F.collect_set("t").alias("tokens"))
-    )
+    tokens = f"explode(transform(kinds, (kind, i) -> {token})) AS t"
+    placed = matches.selectExpr(*keys, "position - place AS shift", tokens)
+    aligned = placed.groupBy(*keys, "shift").agg(F.collect_set("t").alias("tokens"))
 
     def distinct(fields: str, condition: str) -> str:
         chosen = f"filter(tokens, t -> t.kind {condition})"
         return f"size(array_distinct(transform({chosen}, t -> struct(t.kind, {fields}))))"
 
     slots, names = f"!= {WORD}", f"= {NAME}"
-    return (
-        aligned.where(f"{distinct('t.original', slots)} = {distinct('t.original, t.filler', slots)}")
-        .where(f"{distinct('t.original', names)} = {distinct('t.filler', names)}")
-        .selectExpr(
-            *keys,
-            "sort_array(tokens.place) AS places",
-            "exists(tokens, t -> t.original != t.filler) AS changed",
-        )
+    stay_equal = f"{distinct('t.original', slots)} = {distinct('t.original, t.filler', slots)}"
+    stay_apart = f"{distinct('t.original', names)} = {distinct('t.filler', names)}"
+    return aligned.where(f"{stay_equal} AND {stay_apart}").selectExpr(
+        *keys,
+        "sort_array(tokens.place) AS places",
+        "exists(tokens, t -> t.original != t.filler) AS changed",
     )
 
 

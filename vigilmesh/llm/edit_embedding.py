@@ -98,7 +98,7 @@ class EditEmbedding:
         return (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint8)
 
     def stands(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Run all walks over texts of falling length; tell where they stand at the sampled steps."""
+        """Walk over texts of falling length; tell where each walk stands at its sampled steps."""
         wanted = self.sampled_steps(lengths) + self._walk_phases[:, None]
         stands = np.broadcast_to(lengths[:, None, None], wanted.shape).copy()
         steps = np.tile(self._walk_phases, (len(lengths), 1))
@@ -106,11 +106,13 @@ class EditEmbedding:
             active = np.count_nonzero(lengths > position)
             steps, wanted = steps[:active], wanted[:active]
             slab = starts[:active] + np.arange(position, position + _SLAB)[:, None]
-            arrivals = self._arrivals(steps.T % _PERIOD, self._phases(points.take(slab, mode="clip")))
+            phases = self._phases(points.take(slab, mode="clip"))
+            arrivals = self._arrivals(steps.T % _PERIOD, phases)
             laps = steps - arrivals[0].T
             later = laps + arrivals[-1].T
 
-            text, walk, sample = np.nonzero((wanted >= steps[..., None]) & (wanted < later[..., None]))
+            in_slab = (wanted >= steps[..., None]) & (wanted < later[..., None])
+            text, walk, sample = np.nonzero(in_slab)
             targets, found = wanted[text, walk, sample] - laps[text, walk], np.zeros_like(text)
             for stride in _SLAB >> np.arange(1, _SLAB.bit_length()):
                 found += stride * (arrivals[found + stride, walk, text] <= targets)

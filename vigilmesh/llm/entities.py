@@ -16,10 +16,15 @@ GIVEN_NAMES = {
     ("Latin", "male"): """
         Ahmed Andreas Andrew Anthony Antonio Bob Carlos Charles Christopher Daniel David François
         George Hans Henry Jacques James Javier John Joseph José Juan Jürgen Kevin Klaus Louis Luis
-        Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert Steven Thomas William Wolfgang
+        Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert Steven Thomas William
+        Wolfgang
+    """.split(),
+    ("Cyrillic", "female"): """
+        Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана
+    """.split(),
+    ("Cyrillic", "male"): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
     """.split(),
-    ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
@@ -58,7 +63,9 @@ KINDS = {
         rf"|{_KEY_PREFIX}[A-Za-z0-9][\w.-]{{14,}}\w",
         rf"""{_ASSIGNMENT}["']?|{_KEY_PREFIX}""",
     ),
-    "email": Kind(rf"[{_WORD}][{_WORD}._%+-]{{0,63}}+@(?:[{_WORD}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}"),
+    "email": Kind(
+        rf"[{_WORD}][{_WORD}._%+-]{{0,63}}+@(?:[{_WORD}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}"
+    ),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"),
     "ipv6": Kind(
         rf"(?=[A-Fa-f]{{0,3}}\d){_HEXTET}(?:(?::{_HEXTET}){{7}}"

@@ -61,10 +61,9 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 5) -> NgramModel:
         raise InputError(f"the order must lie between 1 and {MAX_ORDER}")
     counts = checkpoint(_adjusted_counts(trusted, order))
     in_context = "OVER (PARTITION BY shiftright(gram, 8))"
+    discount = f"{literal(_discounts(counts, order))}[n - 1][int(least(count, 3)) - 1]"
     discounted = checkpoint(
-        counts.selectExpr(
-            "*", f"{literal(_discounts(counts, order))}[n - 1][int(least(count, 3)) - 1] AS discount"
-        ).selectExpr(
+        counts.selectExpr("*", f"{discount} AS discount").selectExpr(
             "n",
             "gram",
             f"(count - discount) / sum(count) {in_context} AS share",

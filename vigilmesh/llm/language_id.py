@@ -69,7 +69,9 @@ def fit_language_filters(
     and at least ``min_ratio`` of that in the language that uses it most.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL")
-    counted = labelled.mapInArrow(partial(_count_ngrams, _alphabet()), "lang string, gram long, n long")
+    counted = labelled.mapInArrow(
+        partial(_count_ngrams, _alphabet()), "lang string, gram long, n long"
+    )
     counts = checkpoint(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     totals = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
@@ -117,7 +119,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return with_fields(docs, over_texts(identify, "lang_pred string, score double", _CHUNK_BYTES))
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25
+) -> DataFrame:
     """Drop rows without a letter, and those that resemble no learned language.
 
     If no language was learned there is nothing to resemble, and only the first rule applies.
@@ -155,7 +159,9 @@ def _ngrams(alphabet: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return packed_ngrams(symbols, _ORDER)[counted], sizes
 
 
-def _count_ngrams(alphabet: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(alphabet: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[
+    pa.RecordBatch
+]:
     def counts() -> Iterator[pa.Table]:
         for batch in chunks(batches, 8 * _CHUNK_BYTES):
             for lang in batch["lang"].unique():

@@ -78,7 +78,9 @@ def near_duplicate_classes(
     return with_classes(docs, checkpoint(facts), n_shingles=F.col("n_shingles"))
 
 
-def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: MinHashSettings = MinHashSettings()
+) -> DataFrame:
     """Keep one row with the smallest id of each class, and all rows without words."""
     _, classes = _find_classes(docs, settings)
     return one_per_class(docs, classes)

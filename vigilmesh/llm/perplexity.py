@@ -44,7 +44,8 @@ def text_perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table({"shard": list(parts), "asker": asker, "grams": packed})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return block.select(["digest", "size"]).append_column("weight", [_weigh(block, answers, order)])
+        weights = pa.array(_weigh(block, answers, order))
+        return block.select(["digest", "size"]).append_column("weight", weights)
 
     blocks = (
         docs.select(text_digest(), text_bytes())

@@ -1,4 +1,4 @@
-"""The corpus operators applied to whole tables, each giving one compact row per document."""
+"""The corpus operators applied to whole tables."""
 
 import logging
 import os
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from vigilmesh.errors import InputError
 from vigilmesh.llm.bpe import BpeCodec, round_trip
+from vigilmesh.llm.chat import format_conversations
 from vigilmesh.llm.corpus import read_corpus_table
 from vigilmesh.llm.decontamination import flag_contamination
+from vigilmesh.llm.fingerprints import fingerprint, with_edit_classes
 from vigilmesh.llm.kneser_ney import fit_kneser_ney
 from vigilmesh.llm.language_id import fit_language_filters, identify_languages
 from vigilmesh.llm.near_duplicates import MinHashSettings, near_duplicate_classes
@@ -30,14 +32,14 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 def surrogate_key(spark: SparkSession) -> str:
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        logger.warning("%s is not set: anyone can test guesses at real values", SURROGATE_KEY_SETTING)
+        logger.warning("without %s, anyone can test guesses at real values", SURROGATE_KEY_SETTING)
     return key or _PUBLIC_SURROGATE_KEY
 
 
 def load_codec(tokenizer: str | None = None) -> BpeCodec:
     """Compile a tokenizer file, by default the word-level one in the folder ``TOKENIZER_DIR``."""
     if tokenizer is None and "TOKENIZER_DIR" not in os.environ:
-        raise InputError(f"name a tokenizer, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}")
+        raise InputError(f"set TOKENIZER_DIR to the folder that holds {DEFAULT_TOKENIZER}")
     return BpeCodec.from_file(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
@@ -47,8 +49,9 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, tables: str, n_shards: int = 8) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes that keep equal texts together."""
-    return shard_documents(_documents(spark, tables), n_shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    placed = shard_documents(_documents(spark, tables), n_shards)
+    return placed.selectExpr(
+        "* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 
@@ -70,7 +73,7 @@ def tokenized(docs: DataFrame, codec: BpeCodec) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every text, and give token counts and checksums to compare tokenizers by."""
+    """Encode and decode every text, and give its token count and checksums of both results."""
     return tokenized(_documents(spark, tables), load_codec(tokenizer)).drop("token_ids")
 
 
@@ -101,7 +104,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell for every document which items of ``benchmark`` it holds, as they are or re-worded."""
+    """Tell for every document which items of ``benchmark`` it holds, even with other values."""
     docs = _documents(spark, tables).select("doc_id", "text")
     return flag_contamination(docs, read_corpus_table(spark, tables, "benchmark")).drop("text")
 
@@ -112,6 +115,30 @@ def near_duplicates(spark: SparkSession, tables: str, threshold: float = 0.85) -
     return near_duplicate_classes(docs, MinHashSettings(threshold)).drop("text")
 
 
+def edit_fingerprints(spark: SparkSession, tables: str, similarity: float = 0.9) -> DataFrame:
+    """Give every document's fingerprint, and its class of near copies by edit distance."""
+    classed = with_edit_classes(_documents(spark, tables).select("doc_id", "text"), similarity)
+    return classed.withColumn("fingerprint", fingerprint()).drop("text")
+
+
+def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the ``conversations`` as training texts, with the spans that count for the loss."""
+    return format_conversations(read_corpus_table(spark, tables, "conversations"))
+
+
+CORPUS_JOBS = (
+    held_out_languages,
+    perplexity_quality,
+    near_duplicates,
+    edit_fingerprints,
+    repeated_passages,
+    benchmark_leaks,
+    pii_surrogates,
+    formatted_chats,
+    bpe_round_trip,
+    balanced_shards,
+)
+
 # ``near_duplicates`` in DuckDB's SQL, by comparing all documents that share a shingle.
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE worded AS (

@@ -36,7 +36,7 @@ from vigilmesh.session import Limit, checkpoint
 # The number of suffixes that one bucket should hold.
 BUCKET_SUFFIXES = Limit("spark.vigilmesh.llm.bucketSuffixes", 4_000_000)
 
-_CHUNK_BYTES = 2_200_000
+_CHUNK_BYTES = 2 << 20
 _SORTED_AT_ONCE = 1 << 17
 # An anchor is hot if it would fill this much of a bucket. A sample finds them; missing one costs
 # balance and nothing else.
@@ -61,8 +61,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise InputError(f"the window must have at least {ANCHOR_BYTES} bytes")
     bound_arrow_batches(docs.sparkSession)
     rows = _with_origins(set_aside(docs, F.col("doc_id").cast("long"), text_bytes()))
-    texts = rows.select("doc_id", "origin", "text")
-    repeats = _repeated_windows(texts.where(f"doc_id IS NOT NULL AND length(text) >= {window}"), window)
+    texts = rows.where(f"doc_id IS NOT NULL AND length(text) >= {window}")
+    repeats = _repeated_windows(texts.select("doc_id", "origin", "text"), window)
     joined = lookup_join(rows, checkpoint(_span_edges(repeats)), ["doc_id", "origin"], "left")
 
     starts = "filter(edges, (edge, i) -> i % 2 = 0)"
@@ -78,7 +78,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _with_origins(rows: DataFrame) -> DataFrame:
     """Add the position of each text's first byte, which is 0 unless its id has several texts."""
-    shared_ids = checkpoint(rows.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
+    shared_ids = checkpoint(rows.groupBy("doc_id").count().where("count > 1").dropna())
     if not shared_ids.count():
         return rows.withColumn("origin", F.lit(0).cast("long"))
     keyed = rows.withColumn("digest", text_digest())
@@ -86,7 +86,8 @@ def _with_origins(rows: DataFrame) -> DataFrame:
     origins = with_position(variants.distinct(), ["digest"], ["doc_id"]).selectExpr(
         "doc_id", "digest", f"position * {_TEXT_SPACE} AS origin"
     )
-    return lookup_join(keyed, checkpoint(origins), ["doc_id", "digest"], "left").fillna({"origin": 0})
+    placed = lookup_join(keyed, checkpoint(origins), ["doc_id", "digest"], "left")
+    return placed.fillna({"origin": 0})
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -114,7 +115,9 @@ def _hot_anchors(texts: DataFrame, window: int, capacity: int) -> np.ndarray:
             yield pa.table({"anchor": anchors.view(np.int64), "n": n})
 
     sample = texts.sample(fraction, seed=0)
-    counted = sample.mapInArrow(lambda batches: summed_counts(counts(batches)), "anchor long, n long")
+    counted = sample.mapInArrow(
+        lambda batches: summed_counts(counts(batches)), "anchor long, n long"
+    )
     totals = counted.groupBy("anchor").agg(F.sum("n").alias("n"))
     hot = totals.where(F.col("n") > _HOT_SHARE * capacity * fraction)
     hottest = hot.orderBy(F.desc("n")).limit(_MAX_HOT_ANCHORS).toArrow()
@@ -181,7 +184,8 @@ def _later_occurrences(segments: Segments, n_suffixes: np.ndarray, window: int)
     firsts, sizes = runs(is_repeat)
     firsts, sizes = firsts[is_repeat[firsts]], sizes[is_repeat[firsts]]
     rows = np.searchsorted(offsets, firsts, side="right") - 1
-    return Segments(segments.doc_id[rows], segments.start[rows] + firsts - offsets[rows], sizes, None)
+    in_text = segments.start[rows] + firsts - offsets[rows]
+    return Segments(segments.doc_id[rows], in_text, sizes, None)
 
 
 def _covered_bytes(repeats: Segments, window: int) -> pa.RecordBatch:

@@ -42,14 +42,15 @@ class Segments(NamedTuple):
 
     def pack(self, sizes: np.ndarray, compress: bool) -> dict[str, pa.Array]:
         """Make one row for a shuffle of each run of so many segments."""
-        numbers = np.stack(self[:_COLUMNS], axis=1)
-        places, text = binary_array(numbers, sizes * _PLACE_BYTES), pa.nulls(len(sizes), pa.binary())
+        places = binary_array(np.stack(self[:_COLUMNS], axis=1), sizes * _PLACE_BYTES)
+        text = pa.nulls(len(sizes), pa.binary())
         if self.text is not None:
             data, offsets = flat_bytes(self.text)
             text = binary_array(data, np.diff(offsets[offsets_of(sizes)]))
         if compress:
-            places = _each(lambda raw: zstandard.compress(_transposed(raw, -1, _PLACE_BYTES), 1), places)
-            text = _each(zstandard.ZstdCompressor(level=2).compress, text)
+            shrink = zstandard.ZstdCompressor(level=2).compress
+            places = _each(lambda raw: shrink(_transposed(raw, -1, _PLACE_BYTES)), places)
+            text = _each(shrink, text)
         return {"places": places, "text": text}
 
     @staticmethod
@@ -57,10 +58,13 @@ class Segments(NamedTuple):
         """Undo ``pack`` for rows of which either all have bytes or none."""
         places, text = rows["places"].combine_chunks(), rows["text"].combine_chunks()
         if compressed:
-            places = _each(lambda raw: _transposed(zstandard.decompress(raw), _PLACE_BYTES, -1), places)
-            text = _each(zstandard.ZstdDecompressor().decompress, text)
+            expand = zstandard.ZstdDecompressor().decompress
+            places = _each(lambda raw: _transposed(expand(raw), _PLACE_BYTES, -1), places)
+            text = _each(expand, text)
         doc_id, start, n_windows = flat_bytes(places)[0].view(np.int64).reshape(-1, _COLUMNS).T
-        text = None if text.null_count else binary_array(flat_bytes(text)[0], n_windows + window - 1)
+        if text.null_count:
+            return Segments(doc_id, start, n_windows, None)
+        text = binary_array(flat_bytes(text)[0], n_windows + window - 1)
         return Segments(doc_id, start, n_windows, text)
 
     def anchors(self, window: int) -> np.ndarray:

@@ -74,7 +74,9 @@ def shard_documents(
     by_size = F.expr(f"IF(size > {total // max(n_nodes, 1)}, {_LARGE}, {_SMALL})")
     tiered = lookup_join(nodes.drop("digest"), linked, ["node"], "left")
     tiered = tiered.withColumn("tier", F.coalesce("tier", by_size))
-    queued = narrow_checkpoint(with_running_totals(tiered, {"bytes": "size"}, ["node"], ["tier"], slices))
+    queued = narrow_checkpoint(
+        with_running_totals(tiered, {"bytes": "size"}, ["node"], ["tier"], slices)
+    )
     tier_sizes = defaultdict(int, queued.groupBy("tier").sum("size").collect())
 
     def poured(tier: int, loads: Sequence[int]) -> DataFrame:
@@ -139,8 +141,8 @@ def _node_links(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return edges
     node_of = narrow_checkpoint(nodes.groupBy("doc_id").agg(F.min("node")))
-    given = lookup_join(links.toDF("from_id", "to_id"), node_of.toDF("from_id", "node"), ["from_id"])
-    given = lookup_join(given, node_of.toDF("to_id", "other"), ["to_id"])
+    given = lookup_join(links.toDF("source", "sink"), node_of.toDF("source", "node"), ["source"])
+    given = lookup_join(given, node_of.toDF("sink", "other"), ["sink"])
     return edges.union(given.select("node", "other"))
 
 
@@ -175,7 +177,9 @@ def _wishes(placed: DataFrame, edges: DataFrame, salt: str, n_lots: int) -> Data
     yielding = edges.where(f"xxhash64({salt}, other) < xxhash64({salt}, node)")
     waiting = lookup_join(yielding, wishes.selectExpr("node AS other"), ["other"], "semi")
     going = wishes.join(waiting.select("node").distinct().hint("merge"), "node", "anti")
-    return narrow_checkpoint(going.selectExpr("*", f"int(pmod(xxhash64(node, {salt}), {n_lots})) AS lot"))
+    return narrow_checkpoint(
+        going.selectExpr("*", f"int(pmod(xxhash64(node, {salt}), {n_lots})) AS lot")
+    )
 
 
 def _move(placed: DataFrame, wishes: DataFrame, granted: Sequence[Lot]) -> DataFrame:
@@ -184,4 +188,6 @@ def _move(placed: DataFrame, wishes: DataFrame, granted: Sequence[Lot]) -> DataF
     )
     moves = wishes.join(F.broadcast(lots), lots.columns).select("node", "target")
     moved = placed.join(moves.hint("merge"), "node", "left")
-    return narrow_checkpoint(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+    return narrow_checkpoint(
+        moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilmesh.errors import InputError
-from vigilmesh.functions.sql import computed_once, literal, named
+from vigilmesh.functions.sql import computed_once, literal
 from vigilmesh.llm.corpus import join_text_facts, restored, set_aside, text_digest
 from vigilmesh.llm.entities import (
     GIVEN_NAMES,
@@ -67,11 +67,11 @@ def replace_personal_data(
         raise InputError("each list needs two given names, and no name may be listed twice")
     mentions = checkpoint(_mentions(docs, given_names))
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key, given_names)
-    written = lookup_join(mentions, surrogates, ["kind", "value"]).selectExpr(
-        "digest", "kind", f"struct(position, concat(lead, {_in_format_of_mention()}) AS text) AS new"
-    )
+    new = F.expr(f"struct(position, concat(lead, {_in_format_of_mention()}) AS text)")
+    written = lookup_join(mentions, surrogates, ["kind", "value"]).withColumn("new", new)
     per_text = written.groupBy("digest").agg(
-        *named(replacements="sort_array(collect_set(new)).text", kinds="sort_array(collect_set(kind))")
+        F.expr("sort_array(collect_set(new)).text AS replacements"),
+        F.expr("sort_array(collect_set(kind)) AS kinds"),
     )
 
     gaps = f"split(text, {mention_pattern(person_names('text', given_names))}, -1)"
@@ -97,7 +97,7 @@ def assign_surrogates(
 ) -> DataFrame:
     """Give distinct rows of ``kind`` and ``value`` a ``surrogate`` that is unique in the kind.
 
-    No surrogate is a real value of the corpus, except that given names are exchanged for each other.
+    No surrogate is a real value of the corpus, except that given names are exchanged.
     """
     entities = checkpoint(entities)
     exchanged = f"string(try_element_at({literal(_exchanged_names(key, given_names))}, value))"
@@ -105,7 +105,9 @@ def assign_surrogates(
     pending = entities.where("kind != 'given_name'")
     real_values = pending.selectExpr("kind", "value AS surrogate")
     listed = [name.lower() for name in all_given_names(given_names)]
-    is_first = F.expr("row_number() OVER (PARTITION BY kind, surrogate ORDER BY value NULLS FIRST) = 1")
+    is_first = F.expr(
+        "row_number() OVER (PARTITION BY kind, surrogate ORDER BY value NULLS FIRST) = 1"
+    )
 
     for attempt in count():
         taken = real_values.union(settled.select("kind", "surrogate"))
@@ -123,6 +125,7 @@ def assign_surrogates(
 
 def _mentions(docs: DataFrame, given_names: NamePools) -> DataFrame:
     found = f"regexp_extract_all(text, {mention_pattern('names')}, 0)"
+    value = rf"IF({_IS_NUMERIC}, regexp_replace(body, r'\D', ''), lower(body))"
     return (
         docs.selectExpr("text", f"{computed_once(person_names('text', given_names))} AS names")
         .selectExpr("text", f"{computed_once(found)} AS mentions")
@@ -132,7 +135,7 @@ def _mentions(docs: DataFrame, given_names: NamePools) -> DataFrame:
         .withColumn("kind", F.expr(kind_of("mention", given_names)))
         .withColumn("lead", F.expr(lead_of("mention", "kind")))
         .withColumn("body", F.expr("substring(mention, length(lead) + 1)"))
-        .withColumn("value", F.expr(rf"IF({_IS_NUMERIC}, regexp_replace(body, r'\D', ''), lower(body))"))
+        .withColumn("value", F.expr(value))
         .drop("mention")
     )
 
@@ -167,6 +170,7 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     # A card keeps its first digit, which names the network, and passes Luhn's check if it did.
     card = "concat(left(value, 1), substring(redrawn, 3))"
     check_digit = f"pmod({_luhn_sum('value')} - {_luhn_sum(f'concat({card}, 0)')}, 10)"
+    surrogate = f"IF(kind = 'card', concat({card}, {check_digit}), concat(redrawn, ending))"
     return (
         entities.selectExpr(
             "*",
@@ -174,11 +178,7 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
             f"CASE kind {endings} ELSE '' END AS ending",
         )
         .withColumn("redrawn", F.expr(redrawn))
-        .selectExpr(
-            "kind",
-            "value",
-            f"IF(kind = 'card', concat({card}, {check_digit}), concat(redrawn, ending)) AS surrogate",
-        )
+        .selectExpr("kind", "value", f"{surrogate} AS surrogate")
     )
 
 
@@ -207,7 +207,7 @@ def _luhn_sum(digits: str) -> str:
 
 
 def _in_format_of_mention() -> str:
-    new = _characters("surrogate")
+    old, new = _characters("body"), _characters("surrogate")
     grouped = rf"zip_with(split(body, r'\d', -1), {new}, (gap, digit) -> concat_ws('', gap, digit))"
-    cased = f"zip_with({_characters('body')}, {new}, (old, c) -> IF(old != lower(old), upper(c), c))"
+    cased = f"zip_with({old}, {new}, (old, c) -> IF(old != lower(old), upper(c), c))"
     return f"array_join(IF({_IS_NUMERIC}, {grouped}, {cased}), '')"
