@@ -288,7 +288,7 @@ def net_sessions(rng: random.Random) -> list[tuple]:
             None,
             rng.choice([nan, inf, -inf, None, 0.0, -0.0, -1.0, 100 * rng.random(), rng.random()]),
             0.5 if index == 7 else None,
-            1_771_200_000 + rng.randrange(100_000),
+            1_771_200_000 + rng.randrange(100_000) + 604_800 * (index % 4) ** 2,
             7,
             None if index % 2 else rng.randrange(2),
             rng.choice([None, None, "long " * 400]),

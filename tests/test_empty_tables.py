@@ -11,8 +11,10 @@ from vigilmesh.session import run_together
 
 NEED_TRAINING_ROWS = {
     "attack_detection_rates",
+    "backtest_run_on_deliveries",
     "centralized_training",
     "client_epoch_losses",
+    "compare_models_on_uploads",
     "evaluate_saved_models",
     "federated_linear_training",
     "federated_settings_sweep",
@@ -30,9 +32,11 @@ NEED_TRAINING_ROWS = {
     "score_headed_uploads",
     "score_uploads",
     "site_epoch_losses",
+    "site_federation_gain",
     "site_local_training",
     "site_model_accuracy",
     "stream_score_connections",
+    "train_and_evaluate_run",
     "train_and_score_from_files",
     "upload_threat_summary",
 }

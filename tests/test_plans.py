@@ -1,15 +1,21 @@
 """The shape of the plans that decide the cost on large tables."""
 
 import re
+from functools import partial
 
 import pytest
 
+from tests.work import measured
+from vigilmesh.operators.lookups import copy_remover
+from vigilmesh.operators.ordering import with_position
 from vigilmesh.plans.evaluation.logged_outputs import classification_report, predict_classes
 from vigilmesh.plans.federation.jobs import round_participation, run_progress
 from vigilmesh.plans.logins.log import login_preview, login_value_counts, stable_holdout_split
+from vigilmesh.plans.preparation.daily_scaler import records_of_days
 from vigilmesh.plans.preparation.jobs import attack_category_counts, class_weights
 from vigilmesh.plans.profiling.jobs import top_values
 from vigilmesh.plans.scoring.jobs import network_logits
+from vigilmesh.sources.text_files import read_lines
 
 
 @pytest.fixture
@@ -38,11 +44,47 @@ def test_no_needless_shuffle(plan_of, job, shuffles):
     assert steps(plan_of(job), "Exchange") == shuffles
 
 
+def test_ranking_shuffles_its_rows_once(spark):
+    rows = spark.range(20_000).selectExpr("id % 3 AS side", "-id AS rank_by")
+    with measured(spark) as work:
+        with_position(rows, ["rank_by"], ["side"]).collect()
+    assert 20_000 <= work["shuffled"] < 20_200
+
+
 def test_numbering_rows_broadcasts_nothing(plan_of):
     plan = plan_of(login_value_counts)
     assert [steps(plan, step) for step in ("BroadcastExchange", "ShuffledHashJoin")] == [0, 1]
 
 
+def test_ranking_broadcasts_its_offsets_only_below_a_measured_size(cramped, capsys):
+    with_position(cramped.range(100), ["id"]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert steps(plan, "SortMergeJoin") == 1
+
+
+def test_only_repeated_rows_are_shuffled_to_remove_copies(spark):
+    rows = spark.range(5010).selectExpr("nullif(id % 5000, 3) AS line_no", "'text' AS line")
+    remove_copies = copy_remover(rows, ["line_no"])
+    with measured(spark) as work:
+        assert len(remove_copies(rows).collect()) == 5000
+    assert work["shuffled"] <= 20
+
+
+def test_raw_files_are_read_once_and_their_lines_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("line\n" * 5000)
+    with measured(spark) as work:
+        lines = read_lines(spark, str(tmp_path))
+        (tmp_path / "a.csv").write_text("")
+        assert len(lines.collect()) == 5000
+    assert work["shuffled"] < 20
+
+
+def test_only_the_named_days_are_scanned(plan_of):
+    plan = plan_of(partial(records_of_days, days=("2026-02-18",)))
+    assert "GreaterThanOrEqual(captured_at,2026-02-18T00:00)" in plan
+    assert "LessThan(captured_at,2026-02-19T00:00)" in plan
+
+
 def test_scoring_is_one_scan_and_one_arrow_call(plan_of):
     plan = plan_of(network_logits)
     assert [steps(plan, step) for step in ("Scan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]

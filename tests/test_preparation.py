@@ -5,13 +5,14 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_tables import awkward_rows, write_fixed_tables, write_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from vigilmesh.errors import UnmappedLabelsError
+from vigilmesh.errors import InputError, UnmappedLabelsError
 from vigilmesh.operators.features import FeatureState
 from vigilmesh.operators.taxonomy import STANDARD_TAXONOMY
 from vigilmesh.operators.vocabulary import Vocabulary
 from vigilmesh.plans.ingest.jobs import validate_connection_files
 from vigilmesh.plans.inputs import read_taxonomy, usable_connections
 from vigilmesh.plans.preparation import jobs
+from vigilmesh.plans.preparation.daily_scaler import incremental_scaler_merge
 from vigilmesh.sources.models import load_state
 from vigilmesh.sources.versioned import VersionedTable
 
@@ -78,6 +79,16 @@ def test_strict_modes_name_the_sorted_labels(spark, awkward_tables):
     assert labels == sorted(labels) and " smurf" in labels and last is None
 
 
+def test_a_strict_error_leads_to_all_labels(spark, tmp_path):
+    *start, _, difficulty = awkward_rows()["connections"][0]
+    write_fixed_tables(tmp_path)
+    write_table(tmp_path, "connections", [(*start, f"new{n:03}", difficulty) for n in range(150)])
+    with pytest.raises(UnmappedLabelsError, match="150 labels .* and 50 more") as refusal:
+        jobs.unmapped_labels(spark, str(tmp_path), strict=True)
+    listed = spark.read.parquet(refusal.value.listing).select("place", "label")
+    assert_rows(listed, [(n + 1, f"new{n:03}") for n in range(150)])
+
+
 def test_refreshing_twice_adds_one_version_and_keeps_the_old(spark, awkward_tables, output):
     first = rows_of(jobs.vocabulary_refresh(spark, awkward_tables, output))
     assert rows_of(jobs.vocabulary_refresh(spark, awkward_tables, output)) == first
@@ -96,5 +107,24 @@ def test_days_can_be_merged_out_of_order_twice_and_corrected(spark, awkward_tabl
         folder = tmp_path / f"delivery-{index}"
         write_fixed_tables(folder)
         write_table(folder, "connections", delivery)
-        scalers = jobs.incremental_scaler_merge(spark, str(folder), str(tmp_path / "state"))
+        scalers = incremental_scaler_merge(spark, str(folder), str(tmp_path / "state"))
     assert_matches_sql(scalers, "incremental_scaler_merge", awkward_tables)
+
+
+def test_a_late_record_is_added_once_and_never_replaces_its_day(spark, awkward_tables, tmp_path):
+    usable = usable_connections(spark, awkward_tables).where("NOT is_test").dropna()
+    record = tuple(usable.drop("category", "class_code").first())
+
+    def merge(copies, **options):
+        write_fixed_tables(tmp_path / str(copies))
+        write_table(tmp_path / str(copies), "connections", [record] * copies)
+        folders = (str(tmp_path / name) for name in (str(copies), "state"))
+        return {row.n for row in incremental_scaler_merge(spark, *folders, **options).collect()}
+
+    assert merge(100) == {100}
+    with pytest.raises(InputError, match="would lose records"):
+        merge(1)
+    assert merge(1, delivery="late") == merge(1, delivery="late") == {101}
+    day = (str(record[3].date()),)
+    assert merge(7, days=day) == merge(1, delivery="late") == {7}
+    assert merge(0, days=day) == set()

@@ -1,15 +1,18 @@
 """Every job that the command line offers."""
 
+from vigilmesh.plans.archive import audit
 from vigilmesh.plans.archive import jobs as archive
-from vigilmesh.plans.evaluation import logged_outputs, saved_models
+from vigilmesh.plans.evaluation import logged_outputs, runs, saved_models, sites
 from vigilmesh.plans.federation import jobs as federation
 from vigilmesh.plans.ingest import jobs as ingest
 from vigilmesh.plans.logins import log as login_log
 from vigilmesh.plans.logins import model as login_model
 from vigilmesh.plans.partitioning import jobs as partitioning
+from vigilmesh.plans.preparation import daily_scaler
 from vigilmesh.plans.preparation import jobs as preparation
+from vigilmesh.plans.profiling import drift, report
 from vigilmesh.plans.profiling import jobs as profiling
-from vigilmesh.plans.profiling import report
+from vigilmesh.plans.scoring import comparison
 from vigilmesh.plans.scoring import jobs as scoring
 from vigilmesh.plans.training import from_files, sweep
 from vigilmesh.plans.training import jobs as training
@@ -27,7 +30,7 @@ TABLE_JOBS = (
     preparation.fit_vocabularies,
     preparation.vocabulary_refresh,
     preparation.fit_scaler,
-    preparation.incremental_scaler_merge,
+    daily_scaler.incremental_scaler_merge,
     preparation.scaled_test_shift,
     preparation.class_weights,
     partitioning.label_skew_partition,
@@ -52,10 +55,14 @@ TABLE_JOBS = (
     scoring.validate_uploads,
     scoring.upload_threat_summary,
     scoring.network_logits,
+    comparison.compare_models_on_uploads,
     saved_models.evaluate_saved_models,
     saved_models.attack_detection_rates,
     saved_models.site_model_accuracy,
     saved_models.prediction_changes,
+    runs.train_and_evaluate_run,
+    runs.backtest_run_on_deliveries,
+    sites.site_federation_gain,
     logged_outputs.predict_classes,
     logged_outputs.evaluation_accuracy,
     logged_outputs.confusion_matrices,
@@ -74,6 +81,7 @@ TABLE_JOBS = (
     archive.read_accuracy_histories,
     archive.client_class_accuracy_report,
     archive.archived_run_summary,
+    audit.audit_run_folders,
     login_log.load_login_csv,
     login_log.export_login_csv,
     login_log.login_preview,
@@ -101,6 +109,7 @@ TABLE_JOBS = (
     profiling.profile_csv_exports,
     profiling.load_session_csv,
     report.automatic_profile_report,
+    drift.session_drift_report,
     record_streams.stream_ingest_connection_lines,
     record_streams.stream_score_connections,
     count_streams.stream_hourly_attack_counts,
@@ -115,7 +124,11 @@ FOLDER_JOBS = (
     ingest.load_connection_folders,
     from_files.train_and_score_folders,
     scoring.score_upload_folder,
+    comparison.compare_runs_on_folder,
+    runs.evaluate_run_folder,
+    runs.backtest_folder,
     archive.run_folder_report,
+    audit.audit_runs_on_disk,
     login_log.load_login_folder,
     login_model.decode_login_folder,
     profiling.profile_csv_folder,

@@ -4,23 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmesh.domain import NUMERIC_FEATURES, TEXT_FEATURES
+from vigilmesh.domain import TEXT_FEATURES
 from vigilmesh.errors import LABELS_IN_MESSAGE, NoTrainingRecordsError, UnmappedLabelsError
 from vigilmesh.functions.classes import class_code
-from vigilmesh.functions.sql import named
+from vigilmesh.functions.sql import literal, named
 from vigilmesh.operators.columns import stack_texts
 from vigilmesh.operators.features import FeatureState, text_features
 from vigilmesh.operators.lookups import Lookup
 from vigilmesh.operators.metrics import inverse_frequency_weights
 from vigilmesh.operators.ordering import with_position
 from vigilmesh.operators.record_lines import check_delivered_lines, lines_by_verdict, split_lines
-from vigilmesh.operators.scaling import (
-    cumulative_moments,
-    feature_moments,
-    scaled_shift,
-    scaler_table,
-    with_scale,
-)
+from vigilmesh.operators.scaling import scaled_shift, scaler_table
 from vigilmesh.operators.taxonomy import unmapped_label_counts, unusable_records, usable_records
 from vigilmesh.operators.vocabulary import (
     VOCABULARY_SCHEMA,
@@ -33,7 +27,7 @@ from vigilmesh.plans.inputs import read_taxonomy, training_connections, usable_c
 from vigilmesh.session import checkpoint, new_folder, run_together
 from vigilmesh.sources.models import save_state
 from vigilmesh.sources.tables import read_table, write_table
-from vigilmesh.sources.versioned import KeyedTable, VersionedTable
+from vigilmesh.sources.versioned import VersionedTable
 
 
 def prepare_datasets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -74,12 +68,14 @@ def write_prepared(
     return written
 
 
-def unmapped_labels(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def unmapped_labels(
+    spark: SparkSession, tables: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """List the labels that the taxonomy lacks, sorted, for the train and the test set.
 
     Their records are lost to training, so each label comes with its count and a first record to
     look at. Matching is exact, and null is listed last. With ``strict``, any such label fails the
-    job.
+    job once the whole listing is written to ``output``.
     """
     connections = read_table(spark, tables, "connections")
     counts = unmapped_label_counts(
@@ -89,10 +85,13 @@ def unmapped_labels(spark: SparkSession, tables: str, strict: bool = False) -> D
         "is_test", "position + 1 AS place", "label", "n", "first_row AS first_record_id"
     )
     if strict:
-        first_rows = sorted(listing.where(f"place <= {LABELS_IN_MESSAGE + 1}").collect())
-        for is_test, source in ((False, "the train set"), (True, "the test set")):
-            if labels := [row.label for row in first_rows if row.is_test == is_test]:
-                raise UnmappedLabelsError(source, labels)
+        path = f"{output or new_folder(spark, 'unmapped-labels')}/unmapped_labels"
+        listing = write_table(listing, path)
+        for is_test, total in listing.groupBy("is_test").count().orderBy("is_test").take(1):
+            first = listing.where(f"is_test <=> {literal(is_test)}").orderBy("place")
+            labels = [row.label for row in first.take(LABELS_IN_MESSAGE)]
+            source = "the test set" if is_test else "the train set"
+            raise UnmappedLabelsError(source, labels, total, path)
     return listing
 
 
@@ -196,27 +195,6 @@ def fit_scaler(spark: SparkSession, tables: str, output: str | None = None) -> D
     )
 
 
-def incremental_scaler_merge(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
-    """Merge days of training records into the stored scaler, and give it as of every day.
-
-    The stored state is a few moments per day and feature. The input needs to hold only the new or
-    corrected days, each of them whole: it replaces their moments, and other days are not reread.
-    """
-    output = output or new_folder(spark, "daily-scaler")
-    dated = (
-        training_connections(spark, tables)
-        .where("captured_at IS NOT NULL")
-        .selectExpr("*", "date(captured_at) AS as_of")
-    )
-    daily = feature_moments(dated, NUMERIC_FEATURES, by=["as_of"])
-    state = KeyedTable(spark, f"{output}/daily_moments", ["as_of", "feature"], daily.schema)
-    state.upsert(daily)
-    scalers = with_scale(cumulative_moments(state.read(), "as_of"))
-    return scalers.selectExpr("as_of", "feature", "n", "mean", "scale")
-
-
 def scaled_test_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Show how far each standardised test feature strays from what the scaler saw in training.
 
