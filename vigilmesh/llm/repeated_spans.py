@@ -37,6 +37,7 @@ from vigilmesh.session import Limit, checkpoint
 BUCKET_SUFFIXES = Limit("spark.vigilmesh.llm.bucketSuffixes", 4_000_000)
 
 _CHUNK_BYTES = 2 << 20
+_PIECE_WINDOWS = 1 << 18
 _SORTED_AT_ONCE = 1 << 17
 # An anchor is hot if it would fill this much of a bucket. A sample finds them; missing one costs
 # balance and nothing else.
@@ -61,8 +62,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise InputError(f"the window must have at least {ANCHOR_BYTES} bytes")
     bound_arrow_batches(docs.sparkSession)
     rows = _with_origins(set_aside(docs, F.col("doc_id").cast("long"), text_bytes()))
-    texts = rows.where(f"doc_id IS NOT NULL AND length(text) >= {window}")
-    repeats = _repeated_windows(texts.select("doc_id", "origin", "text"), window)
+    repeats = _repeated_windows(_pieces(rows, window), window)
     joined = lookup_join(rows, checkpoint(_span_edges(repeats)), ["doc_id", "origin"], "left")
 
     starts = "filter(edges, (edge, i) -> i % 2 = 0)"
@@ -90,6 +90,14 @@ def _with_origins(rows: DataFrame) -> DataFrame:
     return placed.fillna({"origin": 0})
 
 
+def _pieces(rows: DataFrame, window: int) -> DataFrame:
+    """Cut long texts so that every window lies in exactly one piece."""
+    offsets = f"explode(sequence(0, length(text) - {window}, {_PIECE_WINDOWS})) AS offset"
+    piece = f"substring(text, offset + 1, {_PIECE_WINDOWS + window - 1}) AS text"
+    texts = rows.where(f"doc_id IS NOT NULL AND length(text) >= {window}")
+    return texts.selectExpr("*", offsets).selectExpr("doc_id", "origin + offset AS origin", piece)
+
+
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """The bytes ``start`` to ``end`` of every run of windows that an earlier document has."""
     capacity = BUCKET_SUFFIXES.of(texts.sparkSession)
