@@ -12,7 +12,7 @@ from vigilmesh.plans.evaluation.logged_outputs import classification_report, pre
 from vigilmesh.plans.federation.jobs import round_participation, run_progress
 from vigilmesh.plans.logins.log import login_preview, login_value_counts, stable_holdout_split
 from vigilmesh.plans.preparation.daily_scaler import records_of_days
-from vigilmesh.plans.preparation.jobs import attack_category_counts, class_weights
+from vigilmesh.plans.preparation.jobs import attack_category_counts, class_weights, prepare_datasets
 from vigilmesh.plans.profiling.jobs import top_values
 from vigilmesh.plans.scoring.jobs import network_logits
 from vigilmesh.sources.text_files import read_lines
@@ -79,6 +79,13 @@ def test_raw_files_are_read_once_and_their_lines_are_not_shuffled(spark, tmp_pat
     assert work["shuffled"] < 20
 
 
+def test_preparing_scans_the_records_twice(spark, small_tables, output):
+    records = spark.read.parquet(f"{small_tables}/connections.parquet").count()
+    with measured(spark) as work:
+        prepare_datasets(spark, small_tables, output)
+    assert 2 * records <= work["read"] < 2.2 * records
+
+
 def test_only_the_named_days_are_scanned(plan_of):
     plan = plan_of(partial(records_of_days, days=("2026-02-18",)))
     assert "GreaterThanOrEqual(captured_at,2026-02-18T00:00)" in plan

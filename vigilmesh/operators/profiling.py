@@ -24,12 +24,22 @@ def preview(df: DataFrame, row_id: str, n: int = 5) -> DataFrame:
     return df.orderBy(quoted(row_id)).limit(n)
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """Per column: its position and type, the table's shape, and how many values are missing."""
+def presence_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n_rows``, and for each column how many values are ``present``."""
     present = array_of(f"count_if({is_present(df, column)})" for column in df.columns)
+    return df.groupBy(*by).agg(*named(n_rows="count(*)", present=present))
+
+
+def column_info(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: its position and type, the table's shape, and how many values are missing.
+
+    Given the table's ``presence_counts``, by any groups, it does not read the table.
+    """
+    present = array_of(f"coalesce(sum(present[{pos}]), 0)" for pos in range(len(df.columns)))
     types = [_type_name(field.dataType) for field in df.schema]
     return (
-        df.selectExpr("count(*) AS n_rows", f"{present} AS present")
+        (presence_counts(df) if counts is None else counts)
+        .selectExpr("coalesce(sum(n_rows), 0) AS n_rows", f"{present} AS present")
         .selectExpr("n_rows", "posexplode(present) AS (pos, n_present)")
         .selectExpr(
             f"{name_at(df.columns)} AS column_name",

@@ -31,20 +31,17 @@ def usable_records(
     )
 
 
-def unusable_records(
+def with_unusable_reason(
     records: DataFrame, taxonomy: Lookup, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Return the records that ``usable_records`` leaves out, each with its ``reason``."""
+    """Add ``category``, and the ``reason`` for which ``usable_records`` leaves a record out."""
     reason = first_that_applies(
         {
             "incomplete_features": f"NOT {is_complete(records, features)}",
             "unmapped_label": "category IS NULL",
         }
     )
-    checked = with_category(records, taxonomy).selectExpr(
-        "* EXCEPT (category)", f"{computed_once(reason)} AS reason"
-    )
-    return checked.where("reason IS NOT NULL")
+    return with_category(records, taxonomy).selectExpr("*", f"{computed_once(reason)} AS reason")
 
 
 def unmapped_label_counts(

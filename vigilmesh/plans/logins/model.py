@@ -9,11 +9,11 @@ from vigilmesh.functions.sql import literal
 from vigilmesh.operators.columns import is_complete
 from vigilmesh.operators.logistic import LogisticModel
 from vigilmesh.operators.metrics import class_report, confusion, with_accuracy
-from vigilmesh.operators.profiling import column_info
+from vigilmesh.operators.profiling import column_info, presence_counts
 from vigilmesh.operators.splits import exact_holdout
 from vigilmesh.operators.vocabulary import Vocabulary, assign_codes, distinct_values
 from vigilmesh.plans.logins.log import with_outcome
-from vigilmesh.session import new_folder, run_together
+from vigilmesh.session import checkpoint, new_folder, run_together
 from vigilmesh.sources.files import write_json
 from vigilmesh.sources.tables import read_table, write_table
 
@@ -96,11 +96,15 @@ def login_success_classifier(
         write_table(report, f"{output}/held_out_report")
         return predictions
 
+    def describe() -> None:
+        counts = checkpoint(presence_counts(cleaned, ["success"]))
+        write_table(column_info(cleaned, counts), f"{output}/missing_values")
+        write_table(counts.selectExpr("success", "n_rows AS count"), f"{output}/outcome_counts")
+
     predictions, *_ = run_together(
         spark,
         fit_and_evaluate,
-        lambda: write_table(column_info(cleaned), f"{output}/missing_values"),
-        lambda: write_table(cleaned.groupBy("success").count(), f"{output}/outcome_counts"),
+        describe,
         lambda: write_table(cleaned.where(f"NOT {complete}"), f"{output}/set_aside"),
     )
     return predictions

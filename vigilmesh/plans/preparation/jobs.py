@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilmesh.domain import TEXT_FEATURES
 from vigilmesh.errors import LABELS_IN_MESSAGE, NoTrainingRecordsError, UnmappedLabelsError
 from vigilmesh.functions.classes import class_code
-from vigilmesh.functions.sql import literal, named
+from vigilmesh.functions.sql import listed, literal, named
 from vigilmesh.operators.columns import stack_texts
 from vigilmesh.operators.features import FeatureState, text_features
 from vigilmesh.operators.lookups import Lookup
@@ -15,7 +15,7 @@ from vigilmesh.operators.metrics import inverse_frequency_weights
 from vigilmesh.operators.ordering import with_position
 from vigilmesh.operators.record_lines import check_delivered_lines, lines_by_verdict, split_lines
 from vigilmesh.operators.scaling import scaled_shift, scaler_table
-from vigilmesh.operators.taxonomy import unmapped_label_counts, unusable_records, usable_records
+from vigilmesh.operators.taxonomy import unmapped_label_counts, usable_records, with_unusable_reason
 from vigilmesh.operators.vocabulary import (
     VOCABULARY_SCHEMA,
     Vocabulary,
@@ -41,28 +41,34 @@ def prepare_datasets(spark: SparkSession, tables: str, output: str | None = None
 
 
 def prepare_connections(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    """The work of ``prepare_datasets``; the result also keeps each record's site."""
+    """The work of ``prepare_datasets``; the result also keeps each record's site.
+
+    One scan fits the state. A second writes all records, the usable ones in a folder of their own.
+    """
     connections, taxonomy = read_table(spark, tables, "connections"), read_taxonomy(spark, tables)
-    usable = usable_records(connections, taxonomy)
-    state, _ = run_together(
-        spark,
-        lambda: FeatureState.fit(usable),
-        lambda: write_table(unusable_records(connections, taxonomy), f"{output}/unusable"),
+    state = FeatureState.fit(usable_records(connections, taxonomy))
+    checked = with_unusable_reason(connections, taxonomy).selectExpr(
+        "*",
+        f"{class_code('category')} AS class_code",
+        f"IF(reason IS NULL, NULL, struct({listed(connections.columns)}, reason)) AS refused",
     )
-    return write_prepared(usable, state, ["record_id", "site_id"], output)
+    kept = ["record_id", "site_id", "refused"]
+    written = write_prepared(checked, state, kept, output, usable="reason IS NULL")
+    write_table(written.where("NOT usable").select("refused.*"), f"{output}/unusable")
+    return written.where("usable").drop("usable", "refused")
 
 
 def write_prepared(
-    usable: DataFrame, state: FeatureState, keep: Sequence[str], output: str
+    records: DataFrame, state: FeatureState, keep: Sequence[str], output: str, usable: str = "TRUE"
 ) -> DataFrame:
-    """Write the prepared sets of any usable records, and the state that they were made with."""
-    spark = usable.sparkSession
-    prepared = state.transform(usable).selectExpr(
-        *keep, "is_test", "class_code", "category", "features"
+    """Write the prepared sets of any records, and the state that they were made with."""
+    spark = records.sparkSession
+    prepared = state.standardize(state.vocabulary.encode(records, strict=False)).selectExpr(
+        *keep, "is_test", "class_code", "category", "features", f"{usable} AS usable"
     )
     written, _ = run_together(
         spark,
-        lambda: write_table(prepared, f"{output}/prepared", partition_by=["is_test"]),
+        lambda: write_table(prepared, f"{output}/prepared", partition_by=["usable", "is_test"]),
         lambda: save_state(spark, state, f"{output}/state"),
     )
     return written
