@@ -47,8 +47,9 @@ def edit_classes(
     """The ``component_id`` of each text that has a copy or a near copy, by its ``digest``.
 
     Texts that agree in a whole band are candidates. They are linked if their exact edit distance,
-    in code points, is at most ``1 - similarity`` of the longer one. No link is false, but the
-    chance to be a candidate falls as edits shift the text further: see the README for figures.
+    in code points, is at most ``1 - similarity`` of the longer one. No link is false. The embedding
+    stretches distances quadratically, so texts of length n are nearly always found up to √n edits
+    apart, and ever less often beyond that.
     """
     if not 0 < similarity <= 1:
         raise InputError("the similarity must lie in (0, 1]")
