@@ -1,15 +1,22 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import edit_distance
 from tests.llm.texts import documents, odd_rows, prose, reworded, unordered
-from vigilmesh.llm.arrays import code_points
 from vigilmesh.llm.edit_distance import within_edits
 from vigilmesh.llm.edit_embedding import EditEmbedding
-from vigilmesh.llm.fingerprints import fingerprint, fingerprint_texts, likeness, with_edit_classes
+from vigilmesh.llm.fingerprints import (
+    band_signatures,
+    fingerprint,
+    fingerprint_texts,
+    likeness,
+    with_edit_classes,
+)
 
 
 def with_typos(text, seed, count):
@@ -40,9 +47,8 @@ def test_the_edit_test_is_exact_over_long_matches():
 def test_walks_stand_where_tossing_one_coin_per_step_leads():
     embedding = EditEmbedding(walks=3, seed=5)
     texts = [prose(1, 6000), prose(2, 100), "é😀" * 128, "a", ""]
-    points, offsets = code_points(texts)
-    stands = embedding.stands(points, offsets[:-1], np.diff(offsets))
-    for text, steps, found in zip(texts, embedding.sampled_steps(np.diff(offsets)), stands):
+    sampled = embedding.sampled_steps(np.array([len(text) for text in texts]))
+    for text, steps, found in zip(texts, sampled, embedding.sample(texts)[1]):
         for walk in range(embedding.walks):
             path = [0]
             for step in range(steps[walk].max()):
@@ -81,6 +87,16 @@ def test_near_copies_are_classed_and_shared_openings_are_not(spark):
     assert classes == [*range(40), *range(40), *range(80, 120)]
 
 
+def test_texts_padded_with_one_line_are_not_all_compared(spark):
+    padded = [prose(seed, 100) + "click here\n" * 250 for seed in range(300)]
+    texts = [*padded, with_typos(padded[0], 0, 3), "ha" * 900, "ha" * 901]
+    found = with_edit_classes(documents(spark, enumerate(texts))).where("NOT kept").collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(300, 0), (302, 301)]
+    signatures = band_signatures(EditEmbedding(), pa.array(padded, pa.binary())).to_pylist()
+    keys = Counter(s["sketch"][8 * walk :][:8] for s in signatures for walk in s["walks"])
+    assert max(keys.values()) < 20
+
+
 def test_odd_rows(spark):
     found = with_edit_classes(documents(spark, odd_rows())).collect()
     assert len(found) == len(odd_rows())

@@ -36,18 +36,21 @@ class EditEmbedding:
 
     def fingerprints(self, texts: list[str]) -> np.ndarray:
         """For each text, its 16-bit samples, band after band."""
+        return self.sample(texts)[0].reshape(len(texts), self.walks * SAMPLES_PER_BAND)
+
+    def sample(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """By text, walk and sample: what was read, and where in the text."""
         points, offsets = code_points(texts, _BEYOND_END * _CONTEXT)
         starts, lengths = offsets[:-1], np.diff(offsets) - _CONTEXT
-        samples = np.empty((len(texts), self.walks, SAMPLES_PER_BAND), "<u2")
+        places = np.empty((len(texts), self.walks, SAMPLES_PER_BAND), np.int64)
         longest_first = np.argsort(-lengths)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             rows = longest_first[first : first + _TEXTS_AT_ONCE]
-            stands = starts[rows, None, None] + self.stands(points, starts[rows], lengths[rows])
-            hashes = self._random(1, (self.walks, SAMPLES_PER_BAND))
-            for shift in range(_CONTEXT):
-                hashes = mix(hashes ^ points[stands + shift])
-            samples[rows] = hashes
-        return samples.reshape(len(texts), self.walks * SAMPLES_PER_BAND)
+            places[rows] = self._walk(points, starts[rows], lengths[rows])
+        hashes = self._random(1, (self.walks, SAMPLES_PER_BAND))
+        for shift in range(_CONTEXT):
+            hashes = mix(hashes ^ points[starts[:, None, None] + places + shift])
+        return hashes.astype("<u2"), places
 
     def moves_on(self, walk: int, step: int, character: str) -> bool:
         """The shared coin that defines the walks."""
@@ -97,7 +100,7 @@ class EditEmbedding:
         places = np.arange(3 * _PERIOD)
         return (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint8)
 
-    def stands(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _walk(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Walk over texts of falling length; tell where each walk stands at its sampled steps."""
         wanted = self.sampled_steps(lengths) + self._walk_phases[:, None]
         stands = np.broadcast_to(lengths[:, None, None], wanted.shape).copy()

@@ -19,6 +19,8 @@ _SAMPLE_BYTES = 2
 _BAND_BYTES = SAMPLES_PER_BAND * _SAMPLE_BYTES
 # Walks over many texts run side by side, which pays for large chunks.
 _CHUNK_BYTES = 8 << 20
+# So many characters do not recur in a text by chance.
+_REPEAT = 24
 
 
 def fingerprint_texts(texts: list[str], embedding: EditEmbedding = EditEmbedding()) -> pa.Array:
@@ -53,12 +55,12 @@ def edit_classes(
     """
     if not 0 < similarity <= 1:
         raise InputError("the similarity must lie in (0, 1]")
-    nodes = sketched_nodes(docs, F.struct(fingerprint("text", embedding).alias("sketch")))
-    bands = (
-        F.xxhash64(F.lit(walk), F.substring("sketch", walk * _BAND_BYTES + 1, _BAND_BYTES))
-        for walk in range(embedding.walks)
+    signature = over_texts(
+        partial(band_signatures, embedding), "sketch binary, walks array<short>", _CHUNK_BYTES
     )
-    postings = nodes.select("node", F.explode(F.array(*bands)).alias("key"))
+    nodes = sketched_nodes(docs, signature)
+    key = f"xxhash64(walk, substring(sketch, walk * {_BAND_BYTES} + 1, {_BAND_BYTES})) AS key"
+    postings = nodes.selectExpr("node", "sketch", "explode(walks) AS walk").selectExpr("node", key)
     return linked_classes(docs, nodes, postings, partial(_EditMatcher, similarity))
 
 
@@ -72,6 +74,30 @@ def with_edit_classes(
     return with_classes(docs, edit_classes(docs, similarity, embedding))
 
 
+def band_signatures(embedding: EditEmbedding, chunk: pa.Array) -> pa.Array:
+    """Each text's fingerprint as ``sketch``, and the ``walks`` by whose bands it is looked up."""
+    texts = decoded(chunk)
+    samples, places = embedding.sample(texts)
+    sketches = binary_array(samples, np.full(len(texts), embedding.walks * _BAND_BYTES))
+    walks = pa.array(map(_telling_walks, texts, places.tolist()), pa.list_(pa.int16()))
+    return pa.StructArray.from_arrays([sketches, walks], ["sketch", "walks"])
+
+
+def _telling_walks(text: str, bands: list[list[int]]) -> list[int]:
+    """The walks whose bands read something that the text had not said before, or else all.
+
+    Where a line is repeated many times, walks fall into step whatever came before it. Bands that
+    lie wholly in such a stretch would make candidates of all texts that are padded with it.
+    """
+
+    def is_new(place: int) -> bool:
+        passage = text[max(place - _REPEAT, 0) : place + 1]
+        return text.find(passage, 0, place) < 0
+
+    walks = [walk for walk, places in enumerate(bands) if any(map(is_new, sorted(places)))]
+    return walks or list(range(len(bands)))
+
+
 class _EditMatcher:
     """Finds the pairs of a block that share a band, and verifies their edit distance."""
 
