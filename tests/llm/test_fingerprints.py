@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -37,9 +38,11 @@ def test_the_edit_test_agrees_with_the_full_table(one, other, limit):
     assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
-def test_the_edit_test_is_exact_over_long_matches():
-    text = prose(0, 100) + "a" * 300
-    for other in (with_typos(text, 1, 6), text[:200] + "x" * 150 + with_typos(text[200:], 2, 40)):
+@pytest.mark.parametrize("seed", range(12))
+def test_the_edit_test_is_exact_over_long_texts(seed):
+    text = prose(seed, 40) + "a" * 100
+    moved = text[5 * seed : 200] + "x" * (10 * seed) + with_typos(text[200:], seed, 20)
+    for other in (with_typos(text, seed, 1 + 8 * seed) + "!", moved):
         distance = edit_distance(text, other)
         assert within_edits(text, other, distance) and not within_edits(text, other, distance - 1)
 

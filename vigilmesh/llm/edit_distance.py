@@ -1,11 +1,7 @@
-"""An exact test for small edit distances, by diagonal transitions (Landau and Vishkin, 1989)."""
+"""An exact test of whether two texts are within some number of edits of each other."""
 
-import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from collections import defaultdict
 
-from vigilmesh.llm.arrays import code_points
-
-_STRIDES = (4, 256)
 # After a difference, the greedy alignment looks this far ahead for so many equal characters.
 _LOOKAHEAD, _ANCHOR = 64, 8
 
@@ -14,57 +10,68 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether ``limit`` insertions, deletions and substitutions turn one text into the other."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _aligns_greedily(one, other, limit) or _aligns_at_best(one, other, limit)
+    # A common beginning or end changes nothing, and neither does reading both texts backwards.
+    for _ in range(2):
+        common = _matching(one, 0, other, 0)
+        one, other = one[common:][::-1], other[common:][::-1]
+    shorter, longer = sorted((one, other), key=len)
+    return _aligns_greedily(longer, shorter, limit) or _aligns_at_best(longer, shorter, limit)
+
+
+def _matching(one: str, i: int, other: str, j: int) -> int:
+    """For how many characters the texts agree from these positions on."""
+    n = 0
+    for stride in (256, 16, 1):
+        while i + n + stride <= len(one) and other.startswith(one[i + n : i + n + stride], j + n):
+            n += stride
+    return n
 
 
 def _aligns_greedily(one: str, other: str, limit: int) -> bool:
     """Try one alignment in linear time. It is proof enough for most near copies."""
     i = j = edits = 0
     while i < len(one):
-        for stride in (256, 16, 1):
-            while i + stride <= len(one) and other.startswith(one[i : i + stride], j):
-                i, j = i + stride, j + stride
-        for skip in range(min(limit - edits, len(one) - i) + 1):
-            found = other.find(one[i + skip : i + skip + _ANCHOR], j, j + 2 * skip + _LOOKAHEAD)
+        for skip in range(min(limit - edits, len(one) - i, _LOOKAHEAD) + 1):
+            found = other.find(one[i + skip : i + skip + _ANCHOR], j, j + _LOOKAHEAD)
             if found >= 0:
                 break
         else:
             return False
-        i, j, edits = i + skip, found, edits + max(skip, found - j)
+        common = _matching(one, i + skip, other, found)
+        i, j, edits = i + skip + common, found + common, edits + max(skip, found - j)
     return edits + len(other) - j <= limit
 
 
-def _aligns_at_best(first: str, second: str, limit: int) -> bool:
-    """For each number of edits, keep how far every diagonal of the edit table gets.
+def _aligns_at_best(longer: str, shorter: str, limit: int) -> bool:
+    """Fill the band of the edit table that a path within the limit can use (Myers, 1999).
 
-    The work grows with the square of the distance, and only linearly with the length.
+    A column is held as its value in the ``top`` row and two bit sets: the rows below at which it
+    rises, and those at which it falls. Values never fall along the diagonal that ends in the last
+    cell, so the test stops as soon as that one passes the limit.
     """
-    n, m = len(first), len(second)
-    # Paddings that match nothing stop every diagonal at the end of either text.
-    one, other = _windows(first, -1), _windows(second, -2)
-    reached = np.full(2 * limit + 3, -2)
-    reached[limit + 1] = -1
-    for edits in range(limit + 1):
-        spare = limit - edits
-        low, high = max(-edits, -n, m - n - spare), min(edits, m, m - n + spare)
-        diagonals = np.arange(low, high + 1)
-        before = reached[limit + low : limit + high + 3]
-        rows = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-        rows = np.minimum(np.minimum(rows, n), m - diagonals)
+    surplus = len(longer) - len(shorter)
+    margin, stride = (limit - surplus) // 2, limit // 2 + 32
+    top = bottom = at_top = rises = falls = 0
 
-        moving, stride = np.flatnonzero(one[rows, 0] == other[rows + diagonals, 0]), _STRIDES[0]
-        while len(moving):
-            at = rows[moving]
-            differs = one[at, :stride] != other[at + diagonals[moving], :stride]
-            stops = differs.any(axis=1)
-            rows[moving] = at + np.where(stops, differs.argmax(axis=1), stride)
-            moving, stride = moving[~stops], _STRIDES[-1]
-        before[1:-1] = rows
-        if reached[limit + 1 + m - n] == n:
-            return True
-    return False
+    def value_at(row: int) -> int:
+        above = (1 << row - top) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
 
+    for first in range(0, len(shorter), stride):
+        last, new_top = min(first + stride, len(shorter)), max(first - margin, 0)
+        at_top, rises, falls = value_at(new_top), rises >> new_top - top, falls >> new_top - top
+        rises |= -1 << bottom - new_top
+        top, bottom = new_top, min(last + surplus + margin, len(longer))
+        band, rows_of = (1 << bottom - top) - 1, defaultdict(int)
+        for row, character in enumerate(longer[top:bottom]):
+            rows_of[character] |= 1 << row
 
-def _windows(text: str, padding: int) -> np.ndarray:
-    points = np.append(code_points([text])[0], np.full(_STRIDES[-1], padding))
-    return sliding_window_view(points.astype(np.int32), _STRIDES[-1])
+        for character in shorter[first:last]:
+            equal = rows_of[character]
+            free = ((equal & rises) + rises) ^ rises | equal | falls
+            grown = (falls | ~(free | rises)) << 1 | 1
+            rises, falls = ((rises & free) << 1 | ~(free | grown)) & band, grown & free & band
+        at_top += last - first
+        if value_at(last + surplus) > limit:
+            return False
+    return True
