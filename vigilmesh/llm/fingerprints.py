@@ -84,17 +84,17 @@ def band_signatures(embedding: EditEmbedding, chunk: pa.Array) -> pa.Array:
 
 
 def _telling_walks(text: str, bands: list[list[int]]) -> list[int]:
-    """The walks whose bands read something that the text had not said before, or else all.
+    """The walks whose bands read something that the text says only once, or else all.
 
     Where a line is repeated many times, walks fall into step whatever came before it. Bands that
     lie wholly in such a stretch would make candidates of all texts that are padded with it.
     """
 
-    def is_new(place: int) -> bool:
-        passage = text[max(place - _REPEAT, 0) : place + 1]
-        return text.find(passage, 0, place) < 0
+    def is_said_once(place: int) -> bool:
+        passage = text[place : place + _REPEAT]
+        return text.find(passage) == text.rfind(passage)
 
-    walks = [walk for walk, places in enumerate(bands) if any(map(is_new, sorted(places)))]
+    walks = [walk for walk, places in enumerate(bands) if any(map(is_said_once, places))]
     return walks or list(range(len(bands)))
 
 
