@@ -38,7 +38,9 @@ def test_each_language_is_held_to_its_own_quartiles(spark):
     rows = [(n, prose(100 + n, 300, lang), lang) for n in range(40) for lang in ("en", "de")]
     rows.append((99, prose(0, 300, "de"), "en"))
     docs = documents(spark, rows, "doc_id long, text string, lang string")
-    assert [row.doc_id for row in classify_quality(docs, model).where("NOT keep").collect()] == [99]
+    flooded = docs.union(documents(spark, rows[:1] * 500, docs.schema.toDDL()))
+    dropped = classify_quality(flooded, model).where("NOT keep").collect()
+    assert [row.doc_id for row in dropped] == [99]
 
     strict = classify_quality(docs, model, tolerance=0).collect()
     assert all(

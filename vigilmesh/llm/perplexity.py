@@ -26,6 +26,7 @@ _MIN_SHARDS = 8
 # A shard is copied once for every so many blocks, which bounds the requests that a task answers.
 _BLOCKS_PER_REPLICA = 128
 _CHUNK_BYTES = 1 << 20
+_REMEMBERED_TEXTS = 200_000
 
 
 def text_perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -77,12 +78,16 @@ def text_perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text takes a third less room in the shuffle this way than with Spark's default codec."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    """Give each of a task's texts once, a third smaller than Spark's default codec makes it."""
+    compressor, seen = zstandard.ZstdCompressor(level=1), set()
     for chunk in chunks(batches):
-        texts = dict(zip(chunk["digest"].to_pylist(), chunk["text"].to_pylist()))
-        sizes, packed = map(len, texts.values()), map(compressor.compress, texts.values())
-        yield pa.record_batch({"digest": list(texts), "size": list(sizes), "text": list(packed)})
+        rows = zip(chunk["digest"].to_pylist(), chunk["text"].to_pylist())
+        texts = {digest: text for digest, text in rows if digest not in seen}
+        if len(seen) < _REMEMBERED_TEXTS:
+            seen.update(texts)
+        if texts:
+            sizes, packed = map(len, texts.values()), map(compressor.compress, texts.values())
+            yield pa.record_batch([[*texts], [*sizes], [*packed]], ["digest", "size", "text"])
 
 
 def _block_ngrams(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -27,22 +27,18 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def classify_quality(docs: DataFrame, model: NgramModel, tolerance: float = 5.0) -> DataFrame:
     """Add ``perplexity``, its ``quartile`` (1 to 4), the ``threshold``, and whether to ``keep``.
 
-    Quartiles are those of all rows with the same ``lang``; rows without one form a group. On a
-    logarithmic scale, the threshold lies ``tolerance`` interquartile ranges above the third
-    quartile. So 0 drops the worst quarter of each language, while the default drops only outliers
-    and leaves a clean corpus whole. Ties with the threshold are kept. A null text is scored as an
-    empty one, by the chance that a text ends at once.
+    Quartiles are those of all distinct texts with the same ``lang``, so copies of one text cannot
+    shift them; rows without a language form a group. On a logarithmic scale, the threshold lies
+    ``tolerance`` interquartile ranges above the third quartile. So 0 drops the worst quarter of
+    each language, while the default drops only outliers and leaves a clean corpus whole. Ties with
+    the threshold are kept. A null text is scored as an empty one, by the chance of ending at once.
     """
     language = F.struct(F.col("lang").cast("string").alias("name")).alias("language")
     rows = join_text_facts(docs, text_perplexities(docs, model), language)
     rows = rows.withColumn("bin", F.ceil(F.log("perplexity") * _BINS))
-    shares = rows.groupBy("language", "bin").count().withColumn(
-        "share",
-        F.expr(
-            "sum(count) OVER (PARTITION BY language ORDER BY bin)"
-            " / sum(count) OVER (PARTITION BY language)"
-        ),
-    )
+    histogram = rows.groupBy("language", "bin").agg(F.count_distinct("digest").alias("n"))
+    running = "sum(n) OVER (PARTITION BY language ORDER BY bin)"
+    shares = histogram.selectExpr("*", f"{running} / sum(n) OVER (PARTITION BY language) AS share")
     quartiles = {f"q{n}": f"min(IF(share >= {n / 4}, bin, NULL))" for n in (1, 2, 3)}
     limits = shares.groupBy("language").agg(*named(**quartiles))
     limits = checkpoint(limits.withColumn("limit", F.expr(f"q3 + {tolerance}D * (q3 - q1)")))
