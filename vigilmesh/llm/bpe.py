@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigilmesh.errors import InputError
 from vigilmesh.llm.arrays import decoded, flat_bytes, list_array, offsets_of, portions, ranges
-from vigilmesh.llm.corpus import over_texts, with_fields
+from vigilmesh.llm.corpus import bound_arrow_batches, over_texts, with_fields
 from vigilmesh.llm.merge_automaton import compile_merges
 from vigilmesh.llm.pre_splitting import BYTE_OF_CHARACTER, WordSplitter, is_byte_level, token_bytes
 
@@ -85,6 +85,7 @@ class BpeCodec:
 
 def encode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add ``token_ids``; a null text has none. Special tokens in a text become their own ids."""
+    bound_arrow_batches(docs.sparkSession)
     ids = over_texts(lambda texts: codec.encode(decoded(texts)), "array<int>", _CHUNK_BYTES)
     return docs.withColumn("token_ids", ids)
 
@@ -109,6 +110,7 @@ def round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
         ids = codec.encode(decoded(texts))
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
+    bound_arrow_batches(docs.sparkSession)
     return with_fields(docs, over_texts(both, "token_ids array<int>, decoded string", _CHUNK_BYTES))
 
 

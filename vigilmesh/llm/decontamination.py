@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from vigilmesh.errors import InputError
 from vigilmesh.functions.sql import named
 from vigilmesh.llm.arrays import chunks, decoded, list_array, window_hashes
-from vigilmesh.llm.corpus import join_text_facts, restored, text_bytes, text_digest
+from vigilmesh.llm.corpus import (
+    bound_arrow_batches,
+    join_text_facts,
+    restored,
+    text_bytes,
+    text_digest,
+)
 from vigilmesh.llm.templates import NAME, WORD, Canonicaliser, Tokens
 from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.session import checkpoint
@@ -97,6 +103,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    bound_arrow_batches(docs.sparkSession)
     canonicaliser = Canonicaliser()
     all_widths = range(settings.min_item_tokens, settings.window + 1)
     items = checkpoint(

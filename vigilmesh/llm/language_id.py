@@ -29,7 +29,14 @@ from vigilmesh.llm.arrays import (
     summed_counts,
     value_counts,
 )
-from vigilmesh.llm.corpus import over_texts, restored, set_aside, text_bytes, with_fields
+from vigilmesh.llm.corpus import (
+    bound_arrow_batches,
+    over_texts,
+    restored,
+    set_aside,
+    text_bytes,
+    with_fields,
+)
 from vigilmesh.session import checkpoint, local_table
 
 UNDETERMINED = "und"
@@ -68,6 +75,7 @@ def fit_language_filters(
     n-gram of one to four letters if its relative frequency there is at least ``min_frequency``,
     and at least ``min_ratio`` of that in the language that uses it most.
     """
+    bound_arrow_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL")
     counted = labelled.mapInArrow(
         partial(_count_ngrams, _alphabet()), "lang string, gram long, n long"
@@ -103,6 +111,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     Only the text is read. A null text, one without a letter, and any text if no language was
     learned gives ``und`` with score 0. A tie goes to the language with more training text.
     """
+    bound_arrow_batches(docs.sparkSession)
     planes = docs.sparkSession.sparkContext.broadcast(filters.planes)
     names = [UNDETERMINED, *filters.languages]
     alphabet, rates = _alphabet(), filters.false_positive_rates()

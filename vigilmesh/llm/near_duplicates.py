@@ -27,7 +27,7 @@ from vigilmesh.llm.arrays import (
     window_hashes,
     word_hashes,
 )
-from vigilmesh.llm.corpus import over_texts
+from vigilmesh.llm.corpus import bound_arrow_batches, over_texts
 from vigilmesh.llm.linking import linked_classes, one_per_class, sketched_nodes, with_classes
 from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.session import checkpoint
@@ -87,6 +87,7 @@ def drop_near_duplicates(
 
 
 def _find_classes(docs: DataFrame, settings: MinHashSettings) -> tuple[DataFrame, DataFrame]:
+    bound_arrow_batches(docs.sparkSession)
     signature = over_texts(partial(_sketches, settings), "n_shingles long, sketch array<long>")
     nodes = sketched_nodes(docs, signature)
     worded = nodes.where("n_shingles > 0")
