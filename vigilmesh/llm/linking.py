@@ -23,8 +23,8 @@ from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.session import Limit, checkpoint
 
 # The bytes of text on each side of a tile of comparisons.
-TILE_BYTES = Limit("spark.vigilmesh.llm.tileBytes", 4 * 1024 * 1024)
-_BLOCKS_PER_TILE = 16
+TILE_BYTES = Limit("spark.vigilmesh.llm.tileBytes", 2 * 1024 * 1024)
+_BLOCKS_PER_TILE = 8
 # Counting this for every node bounds the number of short texts in a block.
 _NODE_BYTES = 2048
 # One task copies a text to at most this many blocks of a cell.
