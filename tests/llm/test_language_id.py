@@ -36,7 +36,8 @@ def test_unseen_texts_are_identified_despite_quotations_in_training(spark, filte
 
 def test_texts_without_a_letter_are_undetermined_and_ties_go_to_the_largest(spark, filters):
     found = predictions(spark, filters, [None, "", "12 ½ !😀", "\N{COMBINING ACUTE ACCENT}", "日本語"])
-    assert found == [("und", 0)] * 4 + [("en", 0)]
+    # Of the last text's sixteen n-grams, every language has just the end of the word.
+    assert found == [("und", 0)] * 4 + [("en", pytest.approx(1 / 16, abs=1e-4))]
 
 
 def test_a_nearly_full_filter_does_not_win_by_false_positives(spark, filters):

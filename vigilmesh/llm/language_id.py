@@ -46,6 +46,8 @@ MAX_LANGUAGES = 512
 _ORDER = 4
 _SLOT_BITS = 20
 _HASHES = 3
+# Equal counts get slightly different corrections, so scores this close are tied.
+_TIE = 1e-4
 _SPACE = ord(" ")
 _CHUNK_BYTES = 1 << 20
 
@@ -121,7 +123,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         scores = _scores(planes.value, rates, *_ngrams(alphabet, texts))
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         scores = np.vstack([np.where(has_letter, -1.0, 2.0), scores])
-        best = scores.argmax(axis=0)
+        best = (scores >= scores.max(axis=0) - _TIE).argmax(axis=0)
         columns = [pa.array(names).take(best), pa.array(np.where(best, scores.max(axis=0), 0))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
