@@ -34,6 +34,8 @@ def cramped(spark):
         session.conf.set(limit.setting, value)
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1024)
+    session.conf.set("spark.sql.files.maxPartitionNum", 2 * spark.sparkContext.defaultParallelism)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     return session

@@ -63,7 +63,8 @@ def test_ranking_broadcasts_its_offsets_only_below_a_measured_size(cramped, caps
 
 
 def test_only_repeated_rows_are_shuffled_to_remove_copies(spark):
-    rows = spark.range(5010).selectExpr("nullif(id % 5000, 3) AS line_no", "'text' AS line")
+    ids = spark.range(5010, numPartitions=spark.sparkContext.defaultParallelism)
+    rows = ids.selectExpr("nullif(id % 5000, 3) AS line_no", "'text' AS line")
     remove_copies = copy_remover(rows, ["line_no"])
     with measured(spark) as work:
         assert len(remove_copies(rows).collect()) == 5000

@@ -85,7 +85,12 @@ def lookup_joiner(
 
 
 def copy_remover(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """``distinct`` for any part of ``rows``, which shuffles only rows whose key comes twice."""
+    """``distinct`` for any part of ``rows``, which shuffles only rows whose key comes twice.
+
+    Rows in fewer partitions than there are cores are all shuffled, as that puts every core to work.
+    """
+    if rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism:
+        return lambda part: part.distinct()
     key = f"xxhash64({listed(keys)}) AS _copy_key"
     counts = rows.selectExpr(key).groupBy("_copy_key").count()
     repeated = checkpoint(counts.where("count > 1").selectExpr("_copy_key", "TRUE AS _repeated"))

@@ -18,7 +18,12 @@ from vigilmesh.operators.sequential_training import train_sequentially
 from vigilmesh.operators.splits import partition_by_class, partition_uniformly
 from vigilmesh.plans.inputs import records_state_and_networks, saved_networks, usable_connections
 from vigilmesh.plans.preparation.jobs import prepare_connections
-from vigilmesh.plans.training.run import PooledSettings, TrainingRun, TrainingSettings
+from vigilmesh.plans.training.run import (
+    PooledSettings,
+    TrainingRun,
+    TrainingSettings,
+    batched_test_set,
+)
 from vigilmesh.session import new_folder
 from vigilmesh.sources.models import ModelStore, complete_rounds, save_state
 from vigilmesh.sources.tables import read_table, write_table
@@ -155,7 +160,7 @@ def centralized_training(
         start = Network.random(settings.layers, settings.seed)
         networks = {1: train_pooled(train, start, settings.steps, settings.learning_rate)}
         run.models.save(1, networks[1])
-    run.report(networks, test, ["record_id"], reporting=[0])
+    run.report(networks, batched_test_set(test), reporting=[0])
     scored = _final_predictions(test, networks).selectExpr(
         "record_id", "actual", f"{softmax('logits')} AS probabilities"
     )
