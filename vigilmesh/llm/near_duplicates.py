@@ -30,7 +30,7 @@ from vigilmesh.llm.arrays import (
 from vigilmesh.llm.corpus import bound_arrow_batches, over_texts
 from vigilmesh.llm.linking import linked_classes, one_per_class, sketched_nodes, with_classes
 from vigilmesh.operators.lookups import lookup_join
-from vigilmesh.session import checkpoint
+from vigilmesh.session import TASK_ROWS, checkpoint
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -103,8 +103,12 @@ def _postings(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """
     retained = nodes.selectExpr("node", "size(sketch) AS size", "explode(sketch) AS key")
     shared = checkpoint(retained.groupBy("key").count().where("count > 1"))
+    # The many rare values meet their counts in a shuffle, and the few hot ones look them up.
+    hot = checkpoint(shared.where(F.col("count") > TASK_ROWS.of(nodes.sparkSession)))
+    marked = lookup_join(retained, hot, ["key"], "left")
+    others = marked.where("count IS NULL").drop("count").join(shared.hint("merge"), "key")
     place = F.expr("row_number() OVER (PARTITION BY node ORDER BY count DESC, key)")
-    ranked = lookup_join(retained, shared, ["key"]).withColumn("place", place)
+    ranked = others.unionByName(marked.where("count IS NOT NULL")).withColumn("place", place)
     rarest = ranked.where(f"place * {settings.sketch_size} >= size * {settings.least_shared}")
     return checkpoint(rarest.select("key", "node"))
 
