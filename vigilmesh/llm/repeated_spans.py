@@ -109,7 +109,8 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(_search_bucket(bucket, window, n_buckets))
 
-    buckets = packed.repartition(n_buckets, "bucket").groupBy("bucket")
+    packed = packed.withColumn("bucket", F.col("bucket").cast("int"))
+    buckets = packed.repartitionById(n_buckets, "bucket").groupBy("bucket")
     return buckets.applyInArrow(search, "doc_id long, start long, end long")
 
 
