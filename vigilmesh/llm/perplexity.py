@@ -51,15 +51,15 @@ def text_perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     blocks = (
         docs.select(text_digest(), text_bytes())
         .mapInArrow(_compress, "digest binary, size long, text binary")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
-        .repartition(2 * n_blocks, "block")
+        .withColumn("block", F.expr(f"int(pmod(xxhash64(digest), {n_blocks}))"))
+        .repartitionById(n_blocks, "block")
         .dropDuplicates(["block", "digest"])
         .groupBy("block")
     )
-    requests = blocks.applyInArrow(ask, "shard long, asker long, grams binary")
+    requests = blocks.applyInArrow(ask, "shard long, asker int, grams binary")
     shard_of = F.arrow_udf(lambda grams: pa.array(_shards(grams.to_numpy(), n_shards)), "long")
     shards = model.weights.withColumns(
-        {"shard": shard_of("gram"), "replica": F.expr(f"explode(sequence(0L, {n_replicas - 1}))")}
+        {"shard": shard_of("gram"), "replica": F.expr(f"explode(sequence(0, {n_replicas - 1}))")}
     )
 
     def by_replica(rows: DataFrame):
@@ -69,9 +69,9 @@ def text_perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     answers = (
         by_replica(requests.withColumn("replica", F.col("asker") % n_replicas))
         .cogroup(by_replica(shards))
-        .applyInArrow(_answer, "asker long, grams binary, weights binary")
+        .applyInArrow(_answer, "asker int, grams binary, weights binary")
     )
-    scored = blocks.cogroup(answers.repartition(2 * n_blocks, "asker").groupBy("asker"))
+    scored = blocks.cogroup(answers.repartitionById(n_blocks, "asker").groupBy("asker"))
     perplexity = f"exp({-model.unseen_log_probability}D - weight / (size + 1)) AS perplexity"
     totals = scored.applyInArrow(score, "digest binary, size long, weight double")
     return checkpoint(totals.selectExpr("digest", perplexity))
