@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +8,10 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import edit_distance
 from tests.llm.texts import documents, odd_rows, prose, reworded, unordered
-from vigilmesh.llm.edit_distance import within_edits
+from vigilmesh.llm.edit_distance import edits_at_least, symbols_of, within_edits
 from vigilmesh.llm.edit_embedding import EditEmbedding
 from vigilmesh.llm.fingerprints import (
-    band_signatures,
+    _EditMatcher,
     fingerprint,
     fingerprint_texts,
     likeness,
@@ -47,6 +46,29 @@ def test_the_edit_test_is_exact_over_long_texts(seed):
         assert within_edits(text, other, distance) and not within_edits(text, other, distance - 1)
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.text("ab😀", max_size=14),
+    st.lists(st.text("ab😀", max_size=14), min_size=1, max_size=4),
+    st.integers(0, 15),
+)
+def test_lower_bounds_never_exceed_the_edit_distance(one, others, depth):
+    bounds = edits_at_least(symbols_of(one), [*map(symbols_of, others)], depth)
+    assert all(bounds <= [edit_distance(one, other) for other in others])
+
+
+@pytest.mark.parametrize("length", [1, 63, 64, 65, 128, 300])
+def test_lower_bounds_rise_with_the_depth_to_the_edit_distance(length):
+    text = (prose(length, 10) + "a" * 140 + prose(0, 40))[:length]
+    others = ["", text, text[9:], "x" * 70 + text, prose(2, 30), with_typos(text + "b" * 9, 0, 9)]
+    bounds = [
+        edits_at_least(symbols_of(text), [*map(symbols_of, others)], depth)
+        for depth in (0, 1, 40, 64, 65, 129, 300)
+    ]
+    assert (np.diff(bounds, axis=0) >= 0).all()
+    assert list(bounds[-1]) == [edit_distance(text, other) for other in others]
+
+
 def test_walks_stand_where_tossing_one_coin_per_step_leads():
     embedding = EditEmbedding(walks=3, seed=5)
     texts = [prose(1, 6000), prose(2, 100), "é😀" * 128, "a", ""]
@@ -95,9 +117,25 @@ def test_texts_padded_with_one_line_are_not_all_compared(spark):
     texts = [*padded, with_typos(padded[0], 0, 3), "ha" * 900, "ha" * 901]
     found = with_edit_classes(documents(spark, enumerate(texts))).where("NOT kept").collect()
     assert sorted((row.doc_id, row.component_id) for row in found) == [(300, 0), (302, 301)]
-    signatures = band_signatures(EditEmbedding(), pa.array(padded, pa.binary())).to_pylist()
-    keys = Counter(s["sketch"][8 * walk :][:8] for s in signatures for walk in s["walks"])
-    assert max(keys.values()) < 20
+    matcher = _EditMatcher(0.9, fingerprint_texts(padded), pa.array(padded, pa.binary()))
+    assert max(len(matcher.likely(one, np.arange(one))) for one in range(250, 300)) < 20
+
+
+def test_padded_texts_with_short_different_openings_are_linked(spark):
+    padding = "click here\n" * 250
+    far = [prose(seed, 100)[:700] + padding for seed in range(60)]
+    near = [prose(seed, 40)[:150] + padding for seed in range(60, 100)]
+    found = with_edit_classes(documents(spark, enumerate(far + near)))
+    assert [row.component_id for row in sorted(found.collect())] == [*range(60), *[60] * 40]
+
+
+@pytest.mark.parametrize("way", [1, -1])
+def test_thinning_out_a_crowd_keeps_every_pair_within_the_limit(way):
+    texts = [(prose(n, 100)[: 450 + 3 * n] + "click here\n" * 250)[::way] for n in range(60)]
+    matcher = _EditMatcher(0.9, pa.array([bytes(8)] * 60), pa.array(texts, pa.binary()))
+    others = np.arange(59, 0, -1)
+    near = [n for n in others if within_edits(texts[0], texts[n], len(texts[n]) // 10)]
+    assert set() < set(near) <= set(matcher.likely(0, others)) < set(others)
 
 
 def test_odd_rows(spark):

@@ -2,8 +2,14 @@
 
 from collections import defaultdict
 
+import numpy as np
+
+from vigilmesh.llm.arrays import code_points
+
 # After a difference, the greedy alignment looks this far ahead for so many equal characters.
 _LOOKAHEAD, _ANCHOR = 64, 8
+# Lower bounds tell so many kinds of character apart. The next symbol stands for no character.
+_SYMBOLS = 255
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -18,6 +24,53 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return _aligns_greedily(longer, shorter, limit) or _aligns_at_best(longer, shorter, limit)
 
 
+def symbols_of(text: str) -> np.ndarray:
+    """One byte per code point. Characters that fall together can only lower an edit distance."""
+    return (code_points([text])[0] % _SYMBOLS).astype(np.uint8)
+
+
+def edits_at_least(one: np.ndarray, others: list[np.ndarray], depth: int) -> np.ndarray:
+    """Lower bounds on the edit distances from one text to many, all given by ``symbols_of``.
+
+    Values never fall along the diagonal that ends in the edit table's last cell, so its value in
+    row ``depth`` is a bound. The tables are filled side by side in words of 64 rows (Myers, 1999),
+    each word one column behind the word above it, whose carries it needs.
+    """
+    depth = min(depth, len(one))
+    surplus = np.array([len(other) for other in others]) - len(one)
+    widths = np.maximum(depth + surplus, 0)
+    if not depth:
+        return abs(surplus)
+    words, rows = -(-depth // 64), np.arange(depth)
+    rows_of = np.zeros((words, _SYMBOLS + 1), np.uint64)
+    np.bitwise_or.at(rows_of, (rows // 64, one[:depth]), 1 << (rows % 64).astype(np.uint64))
+    word_starts = np.arange(words)[:, None] * (_SYMBOLS + 1)
+
+    steps = widths.max() + words - 1
+    columns = np.full((steps + words, len(others)), _SYMBOLS, np.uint8)
+    for index, (other, width) in enumerate(zip(others, widths.tolist())):
+        columns[words - 1 : words - 1 + width, index] = other[:width]
+
+    falls = np.zeros((words, len(others)), np.uint64)
+    rises, grown_above, shrunk_above = ~falls, falls.copy(), falls.copy()
+    grown_above[0] = 1
+    last_grown, last_shrunk = np.zeros((2, steps + 1, len(others)), np.uint64)
+    by_one, top_bit = np.uint64(1), np.uint64(63)
+    for step in range(steps):
+        equal = rows_of.take(columns[step : step + words][::-1] + word_starts) | shrunk_above
+        free = ((equal & rises) + rises) ^ rises | equal | falls
+        grown, shrunk = falls | ~(free | rises), rises & free
+        last_grown[step + 1], last_shrunk[step + 1] = grown[-1], shrunk[-1]
+        below = grown << by_one | grown_above
+        rises, falls = shrunk << by_one | shrunk_above | ~(free | below), below & free
+        np.right_shift(grown[:-1], top_bit, out=grown_above[1:])
+        np.right_shift(shrunk[:-1], top_bit, out=shrunk_above[1:])
+
+    counted = (np.arange(steps + 1)[:, None] < widths + words) * np.uint64(1 << (depth - 1) % 64)
+    ups, downs = (np.count_nonzero(last & counted, axis=0) for last in (last_grown, last_shrunk))
+    return np.maximum(depth + ups - downs, abs(surplus))
+
+
 def _matching(one: str, i: int, other: str, j: int) -> int:
     """For how many characters the texts agree from these positions on."""
     n = 0

@@ -1,7 +1,6 @@
 """Fingerprints that survive character edits, and the classes of near copies that they find."""
 
-import math
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from vigilmesh.errors import InputError
 from vigilmesh.llm.arrays import binary_array, decoded, flat_bytes
 from vigilmesh.llm.corpus import over_texts
-from vigilmesh.llm.edit_distance import within_edits
+from vigilmesh.llm.edit_distance import edits_at_least, symbols_of, within_edits
 from vigilmesh.llm.edit_embedding import SAMPLES_PER_BAND, EditEmbedding
 from vigilmesh.llm.linking import linked_classes, sketched_nodes, with_classes
 
@@ -19,8 +18,8 @@ _SAMPLE_BYTES = 2
 _BAND_BYTES = SAMPLES_PER_BAND * _SAMPLE_BYTES
 # Walks over many texts run side by side, which pays for large chunks.
 _CHUNK_BYTES = 8 << 20
-# So many characters do not recur in a text by chance.
-_REPEAT = 24
+# Fewer candidates than this are verified sooner one by one than bounded side by side.
+_CROWD = 24
 
 
 def fingerprint_texts(texts: list[str], embedding: EditEmbedding = EditEmbedding()) -> pa.Array:
@@ -55,12 +54,10 @@ def edit_classes(
     """
     if not 0 < similarity <= 1:
         raise InputError("the similarity must lie in (0, 1]")
-    signature = over_texts(
-        partial(band_signatures, embedding), "sketch binary, walks array<short>", _CHUNK_BYTES
-    )
-    nodes = sketched_nodes(docs, signature)
+    nodes = sketched_nodes(docs, F.struct(fingerprint(embedding=embedding).alias("sketch")))
+    walks = f"explode(sequence(0, {embedding.walks - 1})) AS walk"
     key = f"xxhash64(walk, substring(sketch, walk * {_BAND_BYTES} + 1, {_BAND_BYTES})) AS key"
-    postings = nodes.selectExpr("node", "sketch", "explode(walks) AS walk").selectExpr("node", key)
+    postings = nodes.selectExpr("node", "sketch", walks).selectExpr("node", key)
     return linked_classes(docs, nodes, postings, partial(_EditMatcher, similarity))
 
 
@@ -74,42 +71,46 @@ def with_edit_classes(
     return with_classes(docs, edit_classes(docs, similarity, embedding))
 
 
-def band_signatures(embedding: EditEmbedding, chunk: pa.Array) -> pa.Array:
-    """Each text's fingerprint as ``sketch``, and the ``walks`` by whose bands it is looked up."""
-    texts = decoded(chunk)
-    samples, places = embedding.sample(texts)
-    sketches = binary_array(samples, np.full(len(texts), embedding.walks * _BAND_BYTES))
-    walks = pa.array(map(_telling_walks, texts, places.tolist()), pa.list_(pa.int16()))
-    return pa.StructArray.from_arrays([sketches, walks], ["sketch", "walks"])
-
-
-def _telling_walks(text: str, bands: list[list[int]]) -> list[int]:
-    """The walks whose bands read something that the text says only once, or else all.
+class _EditMatcher:
+    """Finds the pairs of a block that share a band, and verifies their edit distance.
 
-    Where a line is repeated many times, walks fall into step whatever came before it. Bands that
-    lie wholly in such a stretch would make candidates of all texts that are padded with it.
+    Texts that share a long passage or padding crowd into the same bands. Lower bounds on the edit
+    distance thin such a crowd out, so no pair within the limit is lost.
     """
 
-    def is_said_once(place: int) -> bool:
-        passage = text[place : place + _REPEAT]
-        return text.find(passage) == text.rfind(passage)
-
-    walks = [walk for walk, places in enumerate(bands) if any(map(is_said_once, places))]
-    return walks or list(range(len(bands)))
-
-
-class _EditMatcher:
-    """Finds the pairs of a block that share a band, and verifies their edit distance."""
-
     def __init__(self, similarity: float, sketches: pa.Array, texts: pa.Array):
-        self.similarity = similarity
         self.bands = flat_bytes(sketches)[0].view("<u8").reshape(len(sketches), -1)
         self.texts = decoded(texts)
+        self.lengths = np.array([len(text) for text in self.texts])
+        self.limits = np.floor(np.round((1 - similarity) * self.lengths, 6)).astype(np.int64)
+        self.last_link = None
+
+    @cached_property
+    def symbols(self) -> list[np.ndarray]:
+        return [symbols_of(text) for text in self.texts]
 
     def likely(self, one: int, others: np.ndarray) -> np.ndarray:
-        return others[(self.bands[others] == self.bands[one]).any(axis=1)]
+        others = others[(self.bands[others] == self.bands[one]).any(axis=1)]
+        others = others[abs(self.lengths[others] - self.lengths[one]) <= self._limit(one, others)]
+        # In a group of near copies the first link connects a text to all the rest.
+        if len(others) < _CROWD or self.verify(one, others[0]):
+            return others
+        # Unrelated prose takes more than one edit for every two characters.
+        depth = 2 * int(self._limit(one, others).max()) + 1
+        for way in (1, -1):
+            if len(others) >= _CROWD:
+                crowd = [self.symbols[other][::way] for other in others]
+                bounds = edits_at_least(self.symbols[one][::way], crowd, depth)
+                others = others[bounds <= self._limit(one, others)]
+        return others
 
     def verify(self, one: int, other: int) -> bool:
-        longer = max(len(self.texts[one]), len(self.texts[other]))
-        limit = math.floor(round((1 - self.similarity) * longer, 6))
-        return within_edits(self.texts[one], self.texts[other], limit)
+        if self.last_link == (one, other):
+            return True
+        is_link = within_edits(self.texts[one], self.texts[other], int(self._limit(one, other)))
+        if is_link:
+            self.last_link = (one, other)
+        return is_link
+
+    def _limit(self, one: int, others: np.ndarray | int) -> np.ndarray:
+        return np.maximum(self.limits[one], self.limits[others])
