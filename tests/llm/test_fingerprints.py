@@ -112,6 +112,21 @@ def test_near_copies_are_classed_and_shared_openings_are_not(spark):
     assert classes == [*range(40), *range(40), *range(80, 120)]
 
 
+def test_some_bands_lie_wholly_beyond_the_first_quarter_of_their_walk():
+    lengths = np.array([500, 2000, 5000, 50_000])
+    first_steps = EditEmbedding().sampled_steps(lengths).min(axis=2)
+    assert (first_steps.max(axis=1) > 2 * lengths / 4).all()
+
+
+def test_copies_with_a_line_added_at_either_end_are_classed(spark):
+    originals = [prose(seed, 800)[: (2000, 5000)[seed % 2]] for seed in range(30)]
+    lines = [prose(seed, 40, "de")[: (40, 60, 100)[seed % 3]] for seed in range(30)]
+    titled = [f"{line}\n{text}" for line, text in zip(lines, originals)]
+    signed = [f"{text}\n{line}" for line, text in zip(lines, originals)]
+    found = with_edit_classes(documents(spark, enumerate(originals + titled + signed)))
+    assert [row.component_id for row in sorted(found.collect())] == [*range(30)] * 3
+
+
 def test_texts_padded_with_one_line_are_not_all_compared(spark):
     padded = [prose(seed, 100) + "click here\n" * 250 for seed in range(300)]
     texts = [*padded, with_typos(padded[0], 0, 3), "ha" * 900, "ha" * 901]

@@ -20,9 +20,7 @@ _CONTEXT = 8
 _BEYOND_END = chr(0xFFFF)
 # The coins repeat after this many steps.
 _PERIOD = 1 << 16
-# A band's first sample lies in the first quarter of its walk and its last in the last quarter, so
-# one shared passage seldom fills a band. This is the share of the walk that each sample may reach.
-_REACH = (0.25, 1, 1, 1)
+# Every band samples the last quarter of its walk, so a shared opening alone seldom fills one.
 _LAST_SAMPLE_RATIO = 4 / 3
 _RUNGS = 80
 _TEXTS_AT_ONCE = 128
@@ -64,11 +62,8 @@ class EditEmbedding:
 
         A walk takes about two steps per character. Texts of similar length mostly read the same.
         """
-        steps = [
-            rungs[np.searchsorted(rungs[1:], 2 * lengths * reach)]
-            for band in self._ladders
-            for rungs, reach in zip(band, _REACH)
-        ]
+        ladders = self._ladders.reshape(-1, _RUNGS)
+        steps = [rungs[np.searchsorted(rungs[1:], 2 * lengths)] for rungs in ladders]
         return np.stack(steps, axis=1).astype(np.int64).reshape(-1, self.walks, SAMPLES_PER_BAND)
 
     @cached_property

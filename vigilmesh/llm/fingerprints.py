@@ -1,5 +1,6 @@
 """Fingerprints that survive character edits, and the classes of near copies that they find."""
 
+from dataclasses import replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -50,12 +51,16 @@ def edit_classes(
     Texts that agree in a whole band are candidates. They are linked if their exact edit distance,
     in code points, is at most ``1 - similarity`` of the longer one. No link is false. The embedding
     stretches distances quadratically, so texts of length n are nearly always found up to √n edits
-    apart, and ever less often beyond that.
+    apart, and ever less often beyond that. Bands are read from both ends, so a longer passage that
+    is added or removed at one end is found too.
     """
     if not 0 < similarity <= 1:
         raise InputError("the similarity must lie in (0, 1]")
-    nodes = sketched_nodes(docs, F.struct(fingerprint(embedding=embedding).alias("sketch")))
-    walks = f"explode(sequence(0, {embedding.walks - 1})) AS walk"
+    sketch = over_texts(
+        lambda texts: sketch_texts(decoded(texts), embedding), "binary", _CHUNK_BYTES
+    )
+    nodes = sketched_nodes(docs, F.struct(sketch.alias("sketch")))
+    walks = f"explode(sequence(0, int(length(sketch) / {_BAND_BYTES}) - 1)) AS walk"
     key = f"xxhash64(walk, substring(sketch, walk * {_BAND_BYTES} + 1, {_BAND_BYTES})) AS key"
     postings = nodes.selectExpr("node", "sketch", walks).selectExpr("node", key)
     return linked_classes(docs, nodes, postings, partial(_EditMatcher, similarity))
@@ -71,6 +76,18 @@ def with_edit_classes(
     return with_classes(docs, edit_classes(docs, similarity, embedding))
 
 
+def sketch_texts(texts: list[str], embedding: EditEmbedding = EditEmbedding()) -> pa.Array:
+    """Each text's fingerprint, followed by the bands of half as many walks read from its end.
+
+    After a line of k characters is put on top of a text, walks need some k² steps to fall into step
+    again. Those that come from the end stay in step until they reach that line.
+    """
+    from_end = replace(embedding, walks=(embedding.walks + 1) // 2, seed=embedding.seed + 1)
+    backwards = from_end.fingerprints([text[::-1] for text in texts])
+    samples = np.hstack([embedding.fingerprints(texts), backwards])
+    return binary_array(samples, np.full(len(texts), samples.shape[1] * _SAMPLE_BYTES))
+
+
 class _EditMatcher:
     """Finds the pairs of a block that share a band, and verifies their edit distance.
 
