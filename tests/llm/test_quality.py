@@ -71,3 +71,14 @@ def test_the_query_drops_most_junk_and_keeps_good_documents(spark, tables):
     )
     kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.3
+
+
+def test_junk_is_dropped_even_if_it_is_most_of_a_language(spark, output):
+    # Made up for the test: prose of other syllables stands in for a large source of spam.
+    rows = [(n, prose(n, 200, "en" if n < 80 else "de"), "en") for n in range(200)]
+    docs = documents(spark, rows, "doc_id long, text string, lang string")
+    labels = documents(spark, [(n, 1, 0) for n in range(60)], "doc_id long, quality int, toxic int")
+    docs.write.parquet(f"{output}/documents.parquet")
+    labels.write.parquet(f"{output}/labels.parquet")
+    kept = perplexity_quality(spark, output).where("keep").collect()
+    assert sorted(row.doc_id for row in kept) == [*range(80)]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilmesh.functions.sql import named
-from vigilmesh.llm.corpus import join_text_facts, restored
-from vigilmesh.llm.kneser_ney import NgramModel
+from vigilmesh.llm.corpus import join_text_facts, restored, text_digest
+from vigilmesh.llm.kneser_ney import NgramModel, fit_kneser_ney
 from vigilmesh.llm.perplexity import text_perplexities
 from vigilmesh.operators.lookups import lookup_join
 from vigilmesh.session import checkpoint
@@ -13,35 +13,54 @@ from vigilmesh.session import checkpoint
 # Quantiles are read from a histogram of all documents, with this many bins per unit of log
 # perplexity. A language has some thousands of bins at most, however many documents it has.
 _BINS = 1000
+# One in so many trusted texts is held out, and a language needs so many of those for its quartiles.
+_HELD_OUT_EVERY, _MIN_HELD_OUT = 3, 4
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of the documents that some label calls good, and none calls bad or toxic."""
+    """The documents that some label calls good, and none calls bad or toxic."""
     verdicts = labels.groupBy("doc_id").agg(
         F.expr("min(quality) = 1 AND coalesce(max(toxic), 0) = 0 AS is_trusted")
     )
     trusted = checkpoint(verdicts.where("is_trusted").select("doc_id"))
-    return lookup_join(docs.select("doc_id", "text"), trusted, ["doc_id"], "semi")
+    return lookup_join(docs, trusted, ["doc_id"], "semi")
 
 
-def classify_quality(docs: DataFrame, model: NgramModel, tolerance: float = 5.0) -> DataFrame:
+def held_out_perplexities(trusted: DataFrame, order: int = 5) -> DataFrame:
+    """The ``lang``, ``digest`` and ``perplexity`` of trusted texts under a model of the others.
+
+    A model flatters the texts that it has counted. Copies of a text are held out together.
+    """
+    texts = trusted.select("lang", "text", text_digest())
+    is_held_out = F.expr(f"pmod(crc32(digest), {_HELD_OUT_EVERY}) = 0")
+    held_out = texts.where(is_held_out)
+    scores = text_perplexities(held_out, fit_kneser_ney(texts.where(~is_held_out), order))
+    return lookup_join(held_out.drop("text"), scores, ["digest"])
+
+
+def classify_quality(
+    docs: DataFrame, model: NgramModel, tolerance: float = 5.0, held_out: DataFrame | None = None
+) -> DataFrame:
     """Add ``perplexity``, its ``quartile`` (1 to 4), the ``threshold``, and whether to ``keep``.
 
-    Quartiles are those of all distinct texts with the same ``lang``, so copies of one text cannot
-    shift them; rows without a language form a group. On a logarithmic scale, the threshold lies
-    ``tolerance`` interquartile ranges above the third quartile. So 0 drops the worst quarter of
-    each language, while the default drops only outliers and leaves a clean corpus whole. Ties with
-    the threshold are kept. A null text is scored as an empty one, by the chance of ending at once.
+    ``quartile`` is among all distinct texts with the same ``lang``, so copies of one text cannot
+    shift it; rows without a language form a group. On a logarithmic scale, the threshold lies
+    ``tolerance`` interquartile ranges above the third quartile of the language's texts in
+    ``held_out``, a result of ``held_out_perplexities``. So no amount of junk can loosen it.
+
+    A language with fewer than four held-out texts is held to the quartiles of all its texts, which
+    tells junk only while that is under a quarter of them. Ties with the threshold are kept. A null
+    text is scored as an empty one, by the chance of ending at once.
     """
     language = F.struct(F.col("lang").cast("string").alias("name")).alias("language")
-    rows = join_text_facts(docs, text_perplexities(docs, model), language)
-    rows = rows.withColumn("bin", F.ceil(F.log("perplexity") * _BINS))
-    histogram = rows.groupBy("language", "bin").agg(F.count_distinct("digest").alias("n"))
-    running = "sum(n) OVER (PARTITION BY language ORDER BY bin)"
-    shares = histogram.selectExpr("*", f"{running} / sum(n) OVER (PARTITION BY language) AS share")
-    quartiles = {f"q{n}": f"min(IF(share >= {n / 4}, bin, NULL))" for n in (1, 2, 3)}
-    limits = shares.groupBy("language").agg(*named(**quartiles))
-    limits = checkpoint(limits.withColumn("limit", F.expr(f"q3 + {tolerance}D * (q3 - q1)")))
+    binned = F.ceil(F.log("perplexity") * _BINS).alias("bin")
+    rows = join_text_facts(docs, text_perplexities(docs, model), language).select("*", binned)
+    limits, limit = _quartiles(rows), F.expr(f"q3 + {tolerance}D * (q3 - q1)")
+    if held_out is not None:
+        trusted = _quartiles(held_out.select(language, "digest", binned))
+        trusted = trusted.where(f"n >= {_MIN_HELD_OUT}").select("language", limit.alias("trusted"))
+        limits, limit = limits.join(trusted, "language", "left"), F.coalesce("trusted", limit)
+    limits = checkpoint(limits.select("language", "q1", "q2", "q3", limit.alias("limit")))
     results = {
         "perplexity": F.col("perplexity"),
         "quartile": F.expr("1 + int(bin > q1) + int(bin > q2) + int(bin > q3)"),
@@ -49,3 +68,12 @@ def classify_quality(docs: DataFrame, model: NgramModel, tolerance: float = 5.0)
         "keep": F.col("bin") <= F.col("limit"),
     }
     return restored(lookup_join(rows, limits, ["language"]), docs, results)
+
+
+def _quartiles(rows: DataFrame) -> DataFrame:
+    """For each ``language``, its number of distinct texts and the bins of their quartiles."""
+    histogram = rows.groupBy("language", "bin").agg(F.count_distinct("digest").alias("n"))
+    running = "sum(n) OVER (PARTITION BY language ORDER BY bin)"
+    shares = histogram.selectExpr("*", f"{running} / sum(n) OVER (PARTITION BY language) AS share")
+    quartiles = {f"q{n}": f"min(IF(share >= {n / 4}, bin, NULL))" for n in (1, 2, 3)}
+    return shares.groupBy("language").agg(*named(n="sum(n)", **quartiles))

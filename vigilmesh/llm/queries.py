@@ -16,10 +16,11 @@ from vigilmesh.llm.fingerprints import fingerprint, with_edit_classes
 from vigilmesh.llm.kneser_ney import fit_kneser_ney
 from vigilmesh.llm.language_id import fit_language_filters, identify_languages
 from vigilmesh.llm.near_duplicates import MinHashSettings, near_duplicate_classes
-from vigilmesh.llm.quality import classify_quality, trusted_documents
+from vigilmesh.llm.quality import classify_quality, held_out_perplexities, trusted_documents
 from vigilmesh.llm.repeated_spans import remove_repeated_spans
 from vigilmesh.llm.sharding import shard_documents
 from vigilmesh.llm.surrogates import replace_personal_data
+from vigilmesh.session import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -79,9 +80,12 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = Non
 
 def perplexity_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the documents that ``labels`` vouches for, and judge all by their perplexity."""
-    docs = _documents(spark, tables)
-    model = fit_kneser_ney(trusted_documents(docs, read_corpus_table(spark, tables, "labels")))
-    return classify_quality(docs.select("doc_id", "lang", "text"), model).drop("text")
+    docs = _documents(spark, tables).select("doc_id", "lang", "text")
+    trusted = trusted_documents(docs, read_corpus_table(spark, tables, "labels"))
+    model, held_out = run_together(
+        spark, lambda: fit_kneser_ney(trusted), lambda: held_out_perplexities(trusted)
+    )
+    return classify_quality(docs, model, held_out=held_out).drop("text")
 
 
 def held_out_languages(spark: SparkSession, tables: str) -> DataFrame:
