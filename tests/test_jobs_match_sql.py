@@ -41,7 +41,8 @@ def results(request):
     def run(job, session, folder):
         return JOBS[job](session, folder).toArrow()
 
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in own if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (session, folder, job): pool.submit(
