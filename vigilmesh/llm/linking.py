op1_edit_fingerprints: share a crowd's comparisons evenly between tasks

Symptom: When many texts share padding without being near copies, a few tasks of the tile comparison run far longer than the rest.
Evidence: On the hot-key input that stage's longest task took 12.0 s against a median of 1.5 s, and 57 of 211 tasks had rows. A few large tiles held most of the pairs, and tiles were dealt out by hash.
Fix: Lay a cell out as a staircase of smaller tiles instead of a full grid, and deal the tiles to the tasks in turn, fullest first. The same pairs meet. near_duplicates shares this code.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1153 -> 992 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8490 -> 7056 s, shuffle 17.27 -> 17.27 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 36.24 GB, longest task 76 -> 62 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 17521 -> 20961 s, shuffle 1.29 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 1364 -> 120 s, peak JVM execution memory of a task 304 -> 102 MB.

@@ -20,7 +20,8 @@ from vigilmesh.llm.components import connected_components
 from vigilmesh.llm.corpus import join_text_facts, restored, text_bytes, text_digest
 from vigilmesh.llm.narrow_tables import narrow_checkpoint
 from vigilmesh.operators.lookups import lookup_join
-from vigilmesh.session import Limit, checkpoint
+from vigilmesh.operators.ordering import with_running_totals
+from vigilmesh.session import Limit, checkpoint, shuffle_partitions
 
 # The bytes of text on each side of a tile of comparisons.
 TILE_BYTES = Limit("spark.vigilmesh.llm.tileBytes", 2 * 1024 * 1024)
@@ -128,31 +129,60 @@ def _blocks_around_hubs(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _tiles_for_strays(members: DataFrame, strays: DataFrame, tile_bytes: int) -> DataFrame:
-    """Lay each cell out as a grid, its strays along the rows and all members along the columns."""
+    """Lay each cell out as a staircase of tiles, in which a stray meets every other member once.
+
+    The strays are dealt into ``height`` rows, and the members that reached the hub into ``width``
+    columns. Each row is one more column for the rows below it, and meets itself in its first tile.
+    That takes half the copies of a full grid, so the rows can be half a tile high.
+
+    Tiles are little data but much work. They go to the tasks in turn, the fullest first, because
+    hashing them and merging small partitions would leave several to one task.
+    """
     cells = narrow_checkpoint(strays.select("hub").distinct())
     members = lookup_join(members, cells, ["hub"], "semi")
     grids = members.groupBy("hub").agg(
-        F.expr(f"ceil(sum(IF(root != hub, weight, 0)) / {tile_bytes}) AS height"),
-        F.expr(f"ceil(sum(weight) / {tile_bytes}) AS width"),
+        F.expr(f"ceil(2 * sum(IF(root != hub, weight, 0)) / {tile_bytes}) AS height"),
+        F.expr(f"ceil(sum(IF(root = hub, weight, 0)) / {tile_bytes}) AS width"),
+        F.expr("count_if(root != hub) AS strays"),
+    )
+    grids = with_running_totals(grids, {"tiles": _tiles_above("height")}, ["-strays", "hub"])
+    grids = grids.select("hub", "height", "width", "tiles_before")
+    sized = lookup_join(members, narrow_checkpoint(grids), ["hub"]).selectExpr(
+        "*",
+        "IF(root = hub, -1, pmod(xxhash64(node), height)) AS row",
+        "IF(root = hub, pmod(xxhash64(node), width), width + row) AS col",
+    )
+
+    along = sized.where("root != hub").withColumn("col", F.expr("explode(sequence(0, col - 1))"))
+    down = sized.where("row < height - 1").withColumn(
+        "row", F.expr("explode(sequence(row + 1, height - 1))")
+    )
+    asking = along.selectExpr("*", "true AS asks", "col = 0 AS answers")
+    answering = down.selectExpr("*", "false AS asks", "true AS answers")
+    return asking.union(answering).selectExpr(
+        "node",
+        "hub",
+        f"{_tiles_above('row')} + col AS block",
+        f"int((tiles_before + block) % {shuffle_partitions(members.sparkSession)}) AS task",
+        "true AS is_cut",
+        "root",
+        "asks",
+        "answers",
     )
-    sized = lookup_join(members, narrow_checkpoint(grids), ["hub"])
 
-    def placed(rows: DataFrame, tiles: str, asks: bool) -> DataFrame:
-        roles = [f"{asks} AS asks", f"{not asks} AS answers"]
-        return rows.selectExpr(
-            "node", "hub", f"explode({tiles}) AS block", "true AS is_cut", "root", *roles
-        )
 
-    row = "pmod(xxhash64(node), height) * width"
-    asking = placed(sized.where("root != hub"), f"sequence({row}, {row} + width - 1)", True)
-    column = "sequence(pmod(xxhash64(node), width), height * width - 1, width)"
-    return asking.union(placed(sized, column, False))
+def _tiles_above(row: str) -> str:
+    """SQL for the tiles above a row of a staircase, whose rows grow by one tile each."""
+    return f"{row} * width + {row} * ({row} - 1) DIV 2"
 
 
 def _verify_blocks(
     docs: DataFrame, nodes: DataFrame, places: DataFrame, matcher: MatcherFactory
 ) -> DataFrame:
-    """Send the nodes' texts to their places, and give the smallest node each reaches there."""
+    """Send the nodes' texts to their places, and give the smallest node each reaches there.
+
+    Blocks are dealt out by hash, unless the places name a ``task`` for each.
+    """
     places = narrow_checkpoint(places)
     wanted = nodes.select("node", "digest", "sketch").join(
         places.select("node").distinct().hint("merge"), "node"
@@ -166,6 +196,10 @@ def _verify_blocks(
     if places.where(F.col("block") >= _BLOCKS_PER_LOT).count():
         placed = placed.repartition("node", "lot")
     placed = placed.select("node", "sketch", "text", F.inline("places"))
+    block_key = ["hub", "block"]
+    if "task" in places.columns:
+        placed = placed.repartitionById(shuffle_partitions(docs.sparkSession), "task")
+        block_key.append("task")
 
     def verify(block: pa.Table) -> pa.Table:
         block = block.sort_by("node").combine_chunks().to_batches()[0]
@@ -177,7 +211,7 @@ def _verify_blocks(
         return pa.Table.from_batches([found])
 
     result = "hub long, is_cut boolean, node long, root long"
-    return placed.groupBy("hub", "block").applyInArrow(verify, result)
+    return placed.groupBy(*block_key).applyInArrow(verify, result)
 
 
 def _spanning_roots(
@@ -185,11 +219,12 @@ def _spanning_roots(
 ) -> np.ndarray:
     """Merge the roots of verified pairs, skipping pairs that are already connected.
 
-    A node asks only those that began with a smaller root, so no pair is tried from both its ends.
+    Of two nodes that both ask, only the one that began with the larger root tries the pair.
     """
     first_roots = roots.copy()
     for one in np.flatnonzero(asks):
-        others = np.flatnonzero(answers & (first_roots < first_roots[one]) & (roots != roots[one]))
+        is_asked = answers & (~asks | (first_roots < first_roots[one]))
+        others = np.flatnonzero(is_asked & (roots != roots[one]))
         for other in matcher.likely(one, others) if len(others) else ():
             if roots[one] != roots[other] and matcher.verify(one, other):
                 low, high = sorted((roots[one], roots[other]))
