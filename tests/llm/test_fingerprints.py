@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,18 @@ def test_walks_stand_where_tossing_one_coin_per_step_leads():
             assert [path[step] for step in steps[walk]] == list(found[walk])
 
 
+def test_walks_over_many_texts_work_in_a_few_megabytes():
+    embedding, texts = EditEmbedding(), ["", "é😀", *(prose(seed, 100) for seed in range(126))]
+    alone = np.vstack([embedding.fingerprints([text]) for text in texts])
+    tracemalloc.start()
+    try:
+        together = embedding.fingerprints(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (together == alone).all() and peak < 6 << 20
+
+
 def test_likeness_falls_with_the_edit_distance():
     texts = [prose(seed, 400) for seed in range(20)]
     shares = [

op1_edit_fingerprints: take one table lookup per character of a walk

Symptom: On ordinary text the longest tasks are those that compute fingerprints, and the query needs more than its 900 CPU seconds a GB.
Evidence: On 0.51 GB the two fingerprinting stages took 213 and 226 of 549 task seconds, with a longest task of 8.9 s. A profile puts most of it in the walk's inner loop, three NumPy calls per character over 64-bit arrays.
Fix: Look up the next coin directly and keep coins as 16-bit numbers, which leaves two calls per character over arrays a quarter the size. Fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1153 -> 992 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8490 -> 7056 s, shuffle 17.27 -> 17.27 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 36.24 GB, longest task 76 -> 62 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 17521 -> 20961 s, shuffle 1.29 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 1364 -> 120 s, peak JVM execution memory of a task 304 -> 102 MB.

@@ -8,6 +8,7 @@ same. So few edits leave the two embeddings at a small Hamming distance.
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,7 +19,7 @@ SAMPLES_PER_BAND = 4
 # A sample is 16 bits of a hash of this many characters from where the walk stands.
 _CONTEXT = 8
 _BEYOND_END = chr(0xFFFF)
-# The coins repeat after this many steps.
+# The coins repeat after this many steps, so 16-bit numbers wrap around with them.
 _PERIOD = 1 << 16
 # Every band samples the last quarter of its walk, so a shared opening alone seldom fills one.
 _LAST_SAMPLE_RATIO = 4 / 3
@@ -100,6 +101,11 @@ class EditEmbedding:
         places = np.arange(3 * _PERIOD)
         return (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint8)
 
+    @cached_property
+    def _after_move(self) -> np.ndarray:
+        """For each coin, the one that is up once the walk has moved on."""
+        return (np.arange(_PERIOD) + self._stays[:_PERIOD]).astype(np.uint16)
+
     def _walk(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Walk over texts of falling length; tell where each walk stands at its sampled steps."""
         wanted = self.sampled_steps(lengths) + self._walk_phases[:, None]
@@ -108,15 +114,14 @@ class EditEmbedding:
         for position in range(0, lengths[0], _SLAB):
             active = np.count_nonzero(lengths > position)
             steps, wanted = steps[:active], wanted[:active]
-            slab = starts[:active] + np.arange(position, position + _SLAB)[:, None]
+            slab = starts[:active] + np.arange(position, position + _SLAB + 1)[:, None]
             phases = self._phases(points.take(slab, mode="clip"))
-            arrivals = self._arrivals(steps.T % _PERIOD, phases)
-            laps = steps - arrivals[0].T
-            later = laps + arrivals[-1].T
+            arrivals = self._arrivals(steps.T.astype(np.uint16), phases.astype(np.uint16))
+            later = steps + arrivals[-1].T
 
             in_slab = (wanted >= steps[..., None]) & (wanted < later[..., None])
             text, walk, sample = np.nonzero(in_slab)
-            targets, found = wanted[text, walk, sample] - laps[text, walk], np.zeros_like(text)
+            targets, found = wanted[text, walk, sample] - steps[text, walk], np.zeros_like(text)
             for stride in _SLAB >> np.arange(1, _SLAB.bit_length()):
                 found += stride * (arrivals[found + stride, walk, text] <= targets)
             stands[text, walk, sample] = np.minimum(position + found, lengths[text])
@@ -124,10 +129,14 @@ class EditEmbedding:
         return stands
 
     def _arrivals(self, steps: np.ndarray, phases: np.ndarray) -> np.ndarray:
-        """By position in a slab, walk and text, the step at which the walk gets there."""
-        arrivals = np.empty((_SLAB + 1, steps.size), np.intp)
-        arrivals[0], stay = steps.ravel(), self._stays.take
-        for here, following, coins in zip(arrivals, arrivals[1:], np.tile(phases, self.walks)):
-            coins += here
-            np.add(here, stay(coins), following)
-        return arrivals.reshape(-1, *steps.shape)
+        """By position in a slab, walk and text, the steps from the slab's start to there.
+
+        A character's first coin is the one that was up, shifted by the change of phase.
+        """
+        coins = np.empty((len(phases), *steps.shape), np.uint16)
+        coins[0], coins[1:] = steps + phases[0], np.diff(phases, axis=0)[:, None]
+        after_move = self._after_move.take
+        for here, following in pairwise(coins):
+            following += after_move(here)
+        coins -= phases[:, None]
+        return coins - coins[0]
