@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from vigilmesh.functions.sql import literal
+from vigilmesh.functions.numbers import random_key
 from vigilmesh.operators.lookups import Lookup, lookup_join
 from vigilmesh.operators.ordering import latest, with_running_totals, with_shuffled_position
 from vigilmesh.session import BROADCAST_BYTES, TASK_ROWS
@@ -37,6 +38,18 @@ def test_one_large_group_is_shuffled_in_many_tasks_and_reproducibly(spark, cramp
     assert_rows(elsewhere, [row[:3] for row in rows])
 
 
+@pytest.mark.parametrize("sort_rows", [1000, 50])
+def test_a_random_order_equals_a_plain_window_with_null_and_repeated_keys(spark, sort_rows):
+    session = spark.newSession()
+    session.conf.set("spark.vigilmesh.sortRows", sort_rows)
+    rows = skewed(session).selectExpr("nullif(id % 70, 3) AS id", "key")
+    order = f"ORDER BY {random_key(1, ['key', 'id'])}, id"
+    expected = rows.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY key {order}) - 1", "count(*) OVER (PARTITION BY key)"
+    )
+    assert_rows(with_shuffled_position(rows, ["id"], 1, ["key"]), rows_of(expected))
+
+
 def test_latest_keeps_one_of_equal_rows(spark):
     rows = spark.sql("VALUES (1, 1, 'a'), (1, 2, 'b'), (1, 2, 'b'), (2, 1, NULL) AS t(k, at, v)")
     assert_rows(latest(rows, ["k"], ["at"]), [(1, 2, "b"), (2, 1, None)])

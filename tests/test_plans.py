@@ -7,7 +7,7 @@ import pytest
 
 from tests.work import measured
 from vigilmesh.operators.lookups import copy_remover
-from vigilmesh.operators.ordering import with_position
+from vigilmesh.operators.ordering import with_position, with_shuffled_position
 from vigilmesh.plans.evaluation.logged_outputs import classification_report, predict_classes
 from vigilmesh.plans.federation.jobs import round_participation, run_progress
 from vigilmesh.plans.logins.log import login_preview, login_value_counts, stable_holdout_split
@@ -51,6 +51,22 @@ def test_ranking_shuffles_its_rows_once(spark):
     assert 20_000 <= work["shuffled"] < 20_200
 
 
+def test_a_random_order_shuffles_neither_its_keys_nor_counts_per_input_partition(spark):
+    rows = spark.range(100_000, numPartitions=40).selectExpr("id % 2 AS side", "id")
+    with measured(spark) as work:
+        with_shuffled_position(rows, ["id"], 1, ["side"]).toArrow()
+    assert 100_000 <= work["shuffled"] < 110_000
+    assert work["shuffled_bytes"] < 12 * 100_000
+
+
+def test_a_random_order_takes_more_tasks_for_more_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.vigilmesh.sortRows", 10)
+    ordered = [with_shuffled_position(session.range(n), ["id"], 1) for n in (0, 100, 400)]
+    assert [rows.rdd.getNumPartitions() for rows in ordered[1:]] == [10, 40]
+    assert ordered[0].isEmpty()
+
+
 def test_numbering_rows_broadcasts_nothing(plan_of):
     plan = plan_of(login_value_counts)
     assert [steps(plan, step) for step in ("BroadcastExchange", "ShuffledHashJoin")] == [0, 1]

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def measured(spark):
-    """Yields a dictionary that afterwards holds the rows ``read`` and ``shuffled``."""
+    """Yields a dictionary that gets the rows ``read`` and ``shuffled``, and ``shuffled_bytes``."""
     before, work = _marker_job(spark), {}
     yield work
     tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
@@ -15,6 +15,7 @@ def measured(spark):
     stages = [store.lastStageAttempt(number) for number in numbers]
     work["read"] = sum(stage.inputRecords() for stage in stages)
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 def _marker_job(spark) -> int:

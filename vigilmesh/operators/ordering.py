shuffled_training_batches: keep the sort per task from growing with the data

Symptom: Each row costs more as the table grows, because a task's sort grows with the input, and the shuffle is over four times the input.
Evidence: From 4 to 38 MB of input, CPU went from 2.8 to 25.0 s (power 0.99, helped by fixed costs) and shuffle from 17 to 166 MB (1.04). The sorting stage's CPU grew 11.5 times for 10 times the rows. Rows carried their random key through the shuffle, and every input partition sent a count for every slice.
Fix: Deal the bare rows to a number of tasks that follows the row count (spark.vigilmesh.sortRows), and derive the keys, count the slices and sort there, before the join widens the rows. The order and the batches are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 561 -> 522 s, shuffle 1.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2128 -> 1590 s, shuffle 7.66 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.71 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 738 MB; with hot keys, at 1 GB of input CPU 532 -> 534 s, shuffle 1.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -5,6 +5,7 @@ its order. Slices are numbered independently, and only their totals, a few numbe
 meet in one place to give each slice its starting point.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from vigilmesh.functions.numbers import random_key
 from vigilmesh.functions.sql import listed, named, quoted
 from vigilmesh.operators.lookups import lookup_join
-from vigilmesh.session import checkpoint, shuffle_partitions
+from vigilmesh.session import SORT_ROWS, checkpoint, shuffle_partitions
 
 # Many small slices fill the tasks evenly, and sort faster than a few large ones.
 _MIN_SLICE_BITS = 10
+_ONE_PER_ROW = "1L"
 
 
 def with_running_totals(
@@ -40,27 +42,29 @@ def with_running_totals(
     else:
         sliced = df.selectExpr("*", f"{slices} AS _slice")
 
-    # As a struct, a null group matches itself in a plain join, which shares the window's shuffle.
-    group_key = [f"struct({listed(by)}) AS _group"] if by else []
+    group_key = [f"{key} AS _group" for key in _group_key(by)]
     keys = ["_slice", "_group"] if by else ["_slice"]
     group = f"PARTITION BY {listed(by)}" if by else ""
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    slice_starts, results = [], []
+    within = f"PARTITION BY {listed(keys)} ORDER BY {', '.join(order)}"
+    slice_starts, in_slice, results = [], [], []
     for name, amount in amounts.items():
         slice_starts += [
             f"coalesce(sum(_{name}) OVER ({group} ORDER BY _slice {earlier}), 0) AS _{name}_start",
             f"sum(_{name}) OVER ({group}) AS {name}_total",
         ]
-        within = f"OVER (PARTITION BY {listed(keys)} ORDER BY {', '.join(order)} {earlier})"
-        results += [
-            f"_{name}_start + coalesce(sum({amount}) {within}, 0) AS {name}_before",
-            f"{name}_total",
-        ]
+        if amount == _ONE_PER_ROW:
+            in_slice.append(f"row_number() OVER ({within}) - 1 AS _{name}")
+        else:
+            in_slice.append(f"coalesce(sum({amount}) OVER ({within} {earlier}), 0) AS _{name}")
+        results += [f"_{name}_start + _{name} AS {name}_before", f"{name}_total"]
     totals = named(**{f"_{name}": f"sum({amount})" for name, amount in amounts.items()})
     per_slice = sliced.groupBy(*by, "_slice").agg(*totals)
     starts = per_slice.selectExpr("_slice", *group_key, *slice_starts)
+    # The rows are sorted before the join makes them wider.
+    summed = sliced.selectExpr("*", *group_key).selectExpr("*", *in_slice)
     # Size estimates cannot tell the two sides apart, and might have the rows broadcast.
-    joined = sliced.selectExpr("*", *group_key).join(starts.hint("shuffle_hash"), keys)
+    joined = summed.join(starts.hint("shuffle_hash"), keys)
     return joined.selectExpr(*map(quoted, df.columns), *results)
 
 
@@ -73,7 +77,7 @@ def with_position(
         return with_position_as_read(
             df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys), by
         )
-    numbered = with_running_totals(df, {"members": "1L"}, order, by, slices)
+    numbered = with_running_totals(df, {"members": _ONE_PER_ROW}, order, by, slices)
     return numbered.withColumnsRenamed(
         {"members_before": "position", "members_total": "group_size"}
     )
@@ -108,12 +112,22 @@ def with_shuffled_position(
 ) -> DataFrame:
     """``with_position`` in a seeded random order that differs from group to group.
 
-    Random keys are uniform, so their leading bits make even slices without any sampling.
+    Random keys are uniform, so their leading bits make even slices without any sampling. The rows
+    are counted first, so that neither a task's sort nor a slice grows with the input.
     """
-    bits = max(_MIN_SLICE_BITS, (4 * shuffle_partitions(df.sparkSession)).bit_length())
-    keyed = df.selectExpr("*", f"{random_key(seed, [*by, *row_id])} AS _random")
-    order = ["_random", *map(quoted, row_id)]
-    return with_position(keyed, order, by, f"shiftright(_random, {64 - bits})").drop("_random")
+    spark = df.sparkSession
+    tasks = max(shuffle_partitions(spark), math.ceil(df.count() / SORT_ROWS.of(spark)))
+    bits = max(_MIN_SLICE_BITS, (4 * tasks).bit_length())
+    key = random_key(seed, [*by, *row_id])
+    slices = f"shiftright({key}, {64 - bits})"
+    # The rows move first. That keeps their random keys, which do not compress, out of the shuffle,
+    # and each slice is then counted by one task instead of once in every input partition.
+    dealt = df.repartition(tasks, *map(F.expr, [slices, *_group_key(by)]))
+    # Spark sorts by a single number in linear time, which leaves the window little to compare.
+    # It holds a task's rows twice, so it is kept for tasks of at most half the configured size.
+    if tasks >= 2 * shuffle_partitions(spark):
+        dealt = dealt.sortWithinPartitions(F.expr(key))
+    return with_position(dealt, [key, *map(quoted, row_id)], by, slices)
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -124,3 +138,8 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     newest_first = ", ".join(f"{quoted(column)} DESC" for column in order)
     recency = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {newest_first})"
     return df.selectExpr("*", f"{recency} AS _recency").where("_recency = 1").drop("_recency")
+
+
+def _group_key(by: Sequence[str]) -> list[str]:
+    """As a struct, a null group matches itself in a plain join, on the window's own shuffle."""
+    return [f"struct({listed(by)})"] if by else []

@@ -45,6 +45,8 @@ INLINE_ENTRIES = Limit("spark.vigilmesh.inlineEntries", 256)
 BROADCAST_BYTES = Limit("spark.vigilmesh.broadcastBytes", 64 * 1024 * 1024)
 # The number of rows that one task should get when a hot key is split.
 TASK_ROWS = Limit("spark.vigilmesh.taskRows", 1_000_000)
+# The number of rows that one task should sort into a random order.
+SORT_ROWS = Limit("spark.vigilmesh.sortRows", 250_000)
 # The most records of one client that a task holds during strictly sequential training.
 LEG_ROWS = Limit("spark.vigilmesh.legRows", 262_144)
 # Not a strategy but a guard: files without a header name a new column with every value.
