@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from tests.compare import STATEMENTS, assert_rows, rows_of, run_sql
+from tests.work import measured
 from vigilmesh.domain import NUMERIC_FEATURES
 from vigilmesh.operators.associations import correlations, variance_ratios
-from vigilmesh.operators.profiling import number_counts, number_summaries
+from vigilmesh.operators.profiling import duplicate_counts, number_counts, number_summaries
 from vigilmesh.operators.sketches import frequent_value_estimates
 from vigilmesh.plans.logins.log import approx_frequent_logins
 from vigilmesh.plans.profiling.jobs import (
@@ -22,6 +23,38 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+def test_counting_duplicates_shuffles_a_few_bytes_of_a_wide_row(spark):
+    columns = (f"xxhash64(id % 19000, {n}) AS c{n}" for n in range(20))
+    rows = spark.range(20_000).selectExpr(*columns)
+    with measured(spark) as work:
+        assert_rows(duplicate_counts(rows), [(20_000, 19_000, 1000, 2)])
+    assert work["shuffled_bytes"] < 30 * 20_000
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        # The last two texts are invalid UTF-8, made up for the test.
+        "NULL, '', ',', 'a', 'A', 'a,', ',a', '0:', '1:a,', 'null', string(X'FE'), string(X'FF')",
+        "NULL, 0D, -0D, double('NaN'), -double('NaN'), double('inf'), 0.3D, 0.1D + 0.2D",
+        "NULL, 0F, -0F, float('NaN'), 1F, 1.0000001F",
+        "NULL, 1L, 11L, 111L, 9223372036854775806L, 9223372036854775807L",
+        "NULL, 0.00BD, 0.01BD, 1.10BD, 1.1BD",
+        "NULL, true, false, true",
+        "NULL, 'a' COLLATE UTF8_LCASE, 'A' COLLATE UTF8_LCASE",
+        "NULL, array(), array(NULL), array('null'), array('a, b'), array('a', 'b')",
+        "NULL, timestamp_micros(1), timestamp_micros(2)",
+    ],
+)
+def test_duplicates_are_the_rows_that_spark_groups_together(spark, values):
+    each = f"explode(array({values}))"
+    rows = spark.range(3).selectExpr("id % 2 AS id", f"{each} AS `a.b`").selectExpr("*", each)
+    sizes = [row["count"] for row in rows.groupBy("id", "`a.b`", "col").count().collect()]
+    expected = (sum(sizes), len(sizes), sum(sizes) - len(sizes), max(sizes))
+    assert_rows(duplicate_counts(rows), [expected])
+    assert_rows(duplicate_counts(rows.limit(0)), [(0, 0, 0, 0)])
+
+
 def test_distinct_estimates_are_close(spark, folder):
     estimates = approx_distinct_counts(spark, folder).collect()
     assert len(estimates) == 7 + 13

duplicate_row_counts: shuffle a digest of each row instead of the row

Symptom: Counting duplicates shuffles three times the bytes that it reads.
Evidence: 55 MB of input gave 171 MB written and read, 108 MB of it for connections. Nearly all rows differ, so partial counts save little and every column crosses the shuffle.
Fix: Group by 128 bits of a SHA-256 over an unambiguous spelling of a row's texts and numbers; columns of other types stay plain keys. Nothing is broadcast. Among a trillion rows, the chance of any false match is about 1e-15.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 371 -> 331 s, shuffle 1.71 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 1835 -> 1128 s, shuffle 8.30 -> 3.20 GB, spill 3.65 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 371 -> 288 s, shuffle 1.69 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
 from vigilmesh.functions.sql import array_of, named, quoted
 from vigilmesh.operators.columns import (
@@ -54,8 +54,12 @@ def column_info(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
 
 
 def duplicate_counts(df: DataFrame) -> DataFrame:
-    """One row: how many rows there are, how many differ, and the size of the largest group."""
-    contents = df.groupBy(*map(quoted, df.columns)).agg(*named(_copies="count(*)"))
+    """One row: how many rows there are, how many differ, and the size of the largest group.
+
+    Rows are compared by 128 bits of a SHA-256 digest, so their width does not add to the shuffle.
+    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    """
+    contents = df.groupBy(*map(F.expr, _content_keys(df))).agg(*named(_copies="count(*)"))
     return contents.selectExpr(
         "coalesce(sum(_copies), 0) AS n_rows",
         "count(*) AS n_distinct",
@@ -212,6 +216,25 @@ def number_summaries(numbers: DataFrame) -> DataFrame:
     )
 
 
+def _content_keys(df: DataFrame) -> list[str]:
+    """SQL keys for a row: one digest of its texts and numbers, and other columns as they are."""
+    spelled, others = [], []
+    for field in df.schema:
+        name, kind = quoted(field.name), field.dataType
+        if kind == StringType():
+            # The length tells empty text from null, and a comma in a text from a separator.
+            spelled.append(f"concat(octet_length({name}), ':', {name})")
+        elif isinstance(kind, NumericType):
+            # -0 equals 0, so both are spelled alike.
+            spelled.append(f"IF({name} = 0, '0', string({name}))")
+        else:
+            others.append(name)
+    if not spelled:
+        return others
+    fields = ", ".join(f"coalesce({text}, '')" for text in spelled)
+    return [f"unhex(substring(sha2(concat_ws(',', {fields}), 256), 1, 32))", *others]
+
+
 def _interpolated_quantile(pct: int) -> str:
     """SQL aggregate: the value at sorted position ``pct / 100 * (n - 1)``."""
     hundredths = f"{pct} * (finite_total - 1)"
